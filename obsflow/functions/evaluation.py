@@ -1,7 +1,9 @@
-"""Keep costly expressions from being evaluated more than once."""
+"""Control how often an expression is evaluated."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def computed_once(value: Column) -> Column:
     through the output of a generator, and this one yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def constant(value: list | dict, ddl: str) -> Column:
+    """A nested literal of the given type, built in one call and folded once by Catalyst."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)

@@ -1,26 +1,36 @@
 """Turn arrays of text values into named, typed columns.
 
-A document, be it a report or a CSV file, is a row with the arrays ``names`` and ``records``; a record is a
-row with a ``values`` array. The wide projections are built as SQL text, which takes one call into the JVM
-instead of thousands.
+A document, be it a report or a CSV file, is a row with the arrays ``names`` and ``records``. A record is a
+row with the array ``values``. Binding adds ``texts``: the values in the order of the wanted fields, with
+null for empty and absent ones.
+
+Records stay arrays until the last projection. Working on 56 separate columns would generate a method too
+long for the JVM to compile, which makes a load three times slower.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.functions.evaluation import constant
 from obsflow.schemas import Field
 
 # The only spellings accepted. Spark's casts alone would also take " 1", "1d", "0x1p3" and "NaN".
-DATE_PATTERN = r"(?!0000)\d{8}"
-INTEGER_PATTERN = r"[+-]?\d++"
-NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-
-_PATTERNS = {"date": DATE_PATTERN, "bigint": INTEGER_PATTERN, "double": NUMBER_PATTERN}
+_SPELLINGS = {
+    "date": r"(?!0000)\d{8}",
+    "bigint": r"[+-]?\d++",
+    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+}
+# Everyday spellings that cannot overflow or name an impossible day. One match clears a record of them.
+_HARMLESS = {
+    "date": r"[12]\d{3}(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])",
+    "bigint": r"\d{1,18}+",
+    "double": r"-?+\d{1,99}+\.?+\d*+",
+    "string": r"[^,]*+",
+}
 _REASONS = {"date": "date", "bigint": "integer", "double": "number", "string": "text"}
 
 
@@ -35,57 +45,63 @@ def one_row_per_record(documents: DataFrame, *columns: str) -> DataFrame:
 
 
 def bind_by_name(documents: DataFrame, fields: Sequence[Field], *columns: str) -> DataFrame:
-    """One row per record: ``columns``, ``row_no``, the text of each field, ``values`` and ``surplus``.
+    """One row per record: ``columns``, ``row_no``, ``values``, ``texts`` and ``surplus``.
 
-    A field takes the value under the first use of its header in the document's ``names``, and is null if
-    that is empty or absent. ``surplus`` is the number of values less the number of names. Headers are
-    looked up once per document, so documents with any mix of headers share one scan.
+    A field takes the value under the first use of its header. ``surplus`` is the number of values less the
+    number of names. Headers are looked up once per document, so any mix of headers can share one scan.
     """
-    headers = F.from_json(F.lit(json.dumps([field.header for field in fields])), "array<string>")
+    headers = constant([field.header for field in fields], "array<string>")
     places = F.transform(headers, lambda header: F.array_position("names", header).cast("int") - 1)
-    located = documents.withColumns({"places": places, "width": F.size("names")})
-    return one_row_per_record(located, *columns, "places", "width").selectExpr(
-        *columns,
-        "row_no",
-        *(f"nullif(get(`values`, get(places, {i})), '') AS {field.name}" for i, field in enumerate(fields)),
-        "`values`",
-        "size(`values`) - width AS surplus",
+    located = documents.withColumns({"places": F.when(F.col("names") != headers, places), "width": F.size("names")})
+    reordered = "if(places IS NULL, slice(`values`, 1, width), transform(places, place -> get(`values`, place)))"
+    records = one_row_per_record(located, *columns, "places", "width").selectExpr(
+        *columns, "row_no", "`values`", f"{reordered} AS texts", "size(`values`) - width AS surplus"
     )
+    return _without_blanks(records, "texts")
 
 
-def by_position(fields: Sequence[Field]) -> list[str]:
-    """SQL for each field's text, taken in order; null where empty or absent."""
-    return [f"nullif(get(`values`, {i}), '') AS {field.name}" for i, field in enumerate(fields)]
+def bind_by_position(records: DataFrame) -> DataFrame:
+    """Add ``texts`` to records whose ``values`` already stand in field order."""
+    return _without_blanks(records, "`values`")
 
 
-def typed_value(text: str, sql_type: str) -> str:
-    """SQL that converts well-spelled text; see ``fits`` for whether the result may be used."""
-    if sql_type == "date":
-        text = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7))"
-    return f"try_cast({text} AS {sql_type})"
+def text_columns(fields: Sequence[Field]) -> list[str]:
+    """SQL that gives each of a bound record's ``texts`` a column."""
+    return [f"get(texts, {place}) AS {field.name}" for place, field in enumerate(fields)]
+
+
+def convert_fields(records: DataFrame, fields: Sequence[Field], *columns: str) -> DataFrame:
+    """``columns``, a typed column for each of a bound record's ``texts``, and ``field_no`` and ``reason``.
+
+    Those two name the first field that does not fit its type, and are null for a good record.
+    """
+    harmless = ",".join(_HARMLESS[field.type] for field in fields)
+    types = ", ".join(f"'{field.type}'" for field in fields)
+    checks = " ".join(f"WHEN '{sql_type}' THEN {fits('text', sql_type)}" for sql_type in _SPELLINGS)
+    verdicts = f"zip_with(texts, array({types}), (text, kind) -> text IS NULL OR CASE kind {checks} END)"
+    misfit = rf"if(array_join(texts, ',', '0') RLIKE r'^{harmless}\z', 0, array_position({verdicts}, false))"
+    typed = [f"{_cast(f'get(texts, {place})', field.type)} AS {field.name}" for place, field in enumerate(fields)]
+    reasons = ", ".join(f"'{_REASONS[field.type]}'" for field in fields)
+    return records.selectExpr(*columns, *typed, f"int({misfit}) AS misfit").selectExpr(
+        "* EXCEPT (misfit)",
+        "if(misfit > 0, misfit, NULL) AS field_no",
+        f"get(array({reasons}), misfit - 1) AS reason",
+    )
 
 
 def fits(text: str, sql_type: str) -> str:
     """SQL that is true for a real ``yyyyMMdd`` date, a 64-bit integer or a finite decimal number."""
-    value = typed_value(text, sql_type)
+    value = _cast(text, sql_type)
     exists = f"abs({value}) < double('inf')" if sql_type == "double" else f"{value} IS NOT NULL"
-    return rf"({text} RLIKE r'^{_PATTERNS[sql_type]}\z' AND {exists})"
+    return rf"({text} RLIKE r'^{_SPELLINGS[sql_type]}\z' AND {exists})"
 
 
-def convert_fields(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Give the text columns of ``fields`` their types, and add ``field_no`` and ``reason``.
+def _cast(text: str, sql_type: str) -> str:
+    if sql_type == "date":
+        text = f"concat(substr({text}, 1, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7))"
+    return f"try_cast({text} AS {sql_type})"
 
-    Those two name the first field that does not fit its type, and are null for a good record.
-    """
-    others = [f"`{name}`" for name in texts.columns if name not in {field.name for field in fields}]
-    misfits = " ".join(
-        f"WHEN {field.name} IS NOT NULL AND NOT {fits(field.name, field.type)} THEN {field_no}"
-        for field_no, field in enumerate(fields, start=1)
-        if field.type != "string"
-    )
-    reasons = ", ".join(f"'{_REASONS[field.type]}'" for field in fields)
-    return texts.selectExpr(
-        *others,
-        *(f"{typed_value(field.name, field.type)} AS {field.name}" for field in fields),
-        f"CASE {misfits} END AS field_no",
-    ).selectExpr("*", f"elt(field_no, {reasons}) AS reason")
+
+def _without_blanks(records: DataFrame, values: str) -> DataFrame:
+    nulled = f"transform({values}, value -> if(value = '', NULL, value))"
+    return records.withColumn("texts", F.expr(f"if(array_contains({values}, ''), {nulled}, {values})"))

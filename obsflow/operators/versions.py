@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.validity import is_plausible
@@ -21,9 +21,8 @@ def has_key(key: Sequence[str]) -> Column:
 def latest_fetch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per complete key: the one with the greatest ``fetched_at``.
 
-    This is an aggregate rather than a ranking window, so any number of copies of one row collapses before
-    the shuffle. One fetch gives one version, so rows that tie are copies and each column may be picked on
-    its own. That keeps numeric columns in a hash aggregate and lets Catalyst prune the unused ones.
+    One fetch gives one version, so rows that tie are copies. Each task reduces its own rows to one per key
+    before the shuffle, so no number of copies or refetches can make a key heavy.
     """
     return _one_fetch(rows, key, "max")
 
@@ -33,6 +32,12 @@ def earliest_fetch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _one_fetch(rows, key, "min")
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's first row in ``order``. Catalyst plans this as a group limit on both sides of the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def station_days(surface_obs: DataFrame, *columns: str) -> DataFrame:
     """``stn``, ``tm`` and ``columns`` from the latest fetch of each land station-day."""
     chosen = surface_obs.select(*STATION_DAY, *columns, "fetched_at")
@@ -51,14 +56,9 @@ def mean_temperatures(surface_obs: DataFrame) -> DataFrame:
 
 
 def _one_fetch(rows: DataFrame, key: Sequence[str], extreme: str) -> DataFrame:
-    picks = [
-        F.expr(f"{extreme}_by({name}, fetched_at) AS {name}")
-        for name in rows.columns
-        if name not in (*key, "fetched_at")
-    ]
-    return (
-        rows.where(has_key(key))
-        .groupBy(*key)
-        .agg(F.expr(f"{extreme}(fetched_at) AS fetched_at"), *picks)
-        .selectExpr(*rows.columns)
-    )
+    keyed = rows.where(has_key(key))
+    # Numbers fit a hash aggregate. Text would force an aggregate to sort and copy, and then ranking is faster.
+    if any(sql_type == "string" for _, sql_type in rows.dtypes):
+        return first_per_key(keyed, key, F.desc("fetched_at") if extreme == "max" else F.asc("fetched_at"))
+    picks = (F.expr(f"{extreme}_by({name}, fetched_at) AS {name}") for name in rows.columns if name not in key)
+    return keyed.groupBy(*key).agg(*picks).selectExpr(*rows.columns)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.operators.records import bind_by_name
+from obsflow.operators.records import bind_by_name, text_columns
 from obsflow.operators.reports import is_intact, parse_reports, report_as_csv
 from obsflow.plans.extract.requests import plan_requests
 from obsflow.schemas import MARINE, SURFACE, Layout
@@ -52,7 +52,8 @@ def backfill(fetch_runs: DataFrame, layout: Layout, service: Service, folder: st
     )
     written = write_run_snapshots(kept, folder)
     log.info("Wrote %d %s snapshots; runs that stopped are in %s", written, layout.feed, stop_table.location())
-    rows = bind_by_name(kept, layout.fields, "run_id", "slot").drop("values", "surplus")
+    records = bind_by_name(kept, layout.fields, "run_id", "slot")
+    rows = records.selectExpr("run_id", "slot", "row_no", *text_columns(layout.fields))
     return Backfill(f"{folder}/snapshots/*/{layout.feed}", rows, stops)
 
 

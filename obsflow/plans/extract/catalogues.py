@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.operators.records import bind_by_name
+from obsflow.operators.records import bind_by_name, text_columns
 from obsflow.operators.reports import arrival, intact_reports, report_as_csv
 from obsflow.operators.sequences import with_previous
 from obsflow.plans.extract.reparse import report_cells
@@ -63,7 +63,8 @@ def catalogue_changes(fetch_runs: DataFrame, api_responses: DataFrame) -> DataFr
         .selectExpr("*", "stack(2, response_id, true, previous_response_id, false) AS (listed_in, is_later)")
     )
     fields = [field for field in STATIONS.fields if field.name in ("stn_id", *_DESCRIPTION)]
-    lines = bind_by_name(catalogues.withColumnRenamed("response_id", "listed_in"), fields, "listed_in")
+    records = bind_by_name(catalogues, fields, "response_id")
+    lines = records.selectExpr("response_id AS listed_in", *text_columns(fields))
 
     station = ["network", "response_id", "previous_response_id", "stn_id"]
     change = """CASE WHEN NOT any(in_earlier) THEN 'added'

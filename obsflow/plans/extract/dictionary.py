@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obsflow.operators.reports import OBSERVATION_FEEDS, arrival, intact_reports
 from obsflow.sources.files import write_files
 from obsflow.sources.scratch import materialize, scratch_folder
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_texts
 
 # An entry such as "11. TA_AVG : mean temperature (C)": ordinal, field and description.
 _ENTRY = r"(?s)^(\d{1,9})\. +([^ \t:]+) *:(.*)"
@@ -51,7 +51,7 @@ def refresh_dictionary(api_responses: DataFrame, folder: str) -> DataFrame:
 
 def field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field descriptions of all stored land and sea reports."""
-    return refresh_dictionary(read_table(spark, data_dir, "api_responses"), scratch_folder(spark, "fields"))
+    return refresh_dictionary(read_texts(spark, data_dir, "api_responses"), scratch_folder(spark, "fields"))
 
 
 def _as_text(current: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.operators.records import bind_by_name, one_row_per_record
+from obsflow.operators.records import bind_by_name, one_row_per_record, text_columns
 from obsflow.operators.reports import intact_reports, is_intact, parse_reports
 from obsflow.schemas import MARINE, STATIONS
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.stored import StoredTable
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_texts
 
 # The catalogue fields that are worth listing across networks, and their names in that list.
 _COMMON_STATION_FIELDS = {
@@ -41,7 +41,7 @@ def marine_report_rows(api_responses: DataFrame) -> DataFrame:
     """Every line of every intact sea report. A ``surplus`` above 0 shows that its fields have shifted."""
     reports = intact_reports(api_responses, ["marine"]).withColumnRenamed("tm", "slot")
     rows = bind_by_name(reports, MARINE.fields, "response_id", "slot")
-    return rows.select("response_id", "row_no", "slot", *MARINE.names, "surplus")
+    return rows.selectExpr("response_id", "row_no", "slot", *text_columns(MARINE.fields), "surplus")
 
 
 def station_report_rows(api_responses: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def station_report_rows(api_responses: DataFrame) -> DataFrame:
         if field.name in _COMMON_STATION_FIELDS
     ]
     rows = bind_by_name(intact_reports(api_responses, ["stations"]), fields, "response_id", "network")
-    return rows.select("response_id", "row_no", "network", *_COMMON_STATION_FIELDS.values(), "surplus")
+    return rows.selectExpr("response_id", "row_no", "network", *text_columns(fields), "surplus")
 
 
 def quarantine_failures(api_responses: DataFrame, quarantine: StoredTable) -> DataFrame:
@@ -76,20 +76,20 @@ def quarantine_failures(api_responses: DataFrame, quarantine: StoredTable) -> Da
 
 def parse_surface_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored land reports, one row per line and field."""
-    return surface_report_cells(read_table(spark, data_dir, "api_responses"))
+    return surface_report_cells(read_texts(spark, data_dir, "api_responses"))
 
 
 def parse_marine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored sea reports, one row per line."""
-    return marine_report_rows(read_table(spark, data_dir, "api_responses"))
+    return marine_report_rows(read_texts(spark, data_dir, "api_responses"))
 
 
 def parse_station_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored station catalogues as one list."""
-    return station_report_rows(read_table(spark, data_dir, "api_responses"))
+    return station_report_rows(read_texts(spark, data_dir, "api_responses"))
 
 
 def failed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stored answers that cannot be used, and list them without their bodies."""
     quarantine = StoredTable(spark, scratch_folder(spark, "failed-reports"))
-    return quarantine_failures(read_table(spark, data_dir, "api_responses"), quarantine).drop("body")
+    return quarantine_failures(read_texts(spark, data_dir, "api_responses"), quarantine).drop("body")

@@ -11,7 +11,7 @@ from obsflow.sources.files import qualify, relative_path, safe_name, write_files
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.snapshots import read_snapshots
 from obsflow.sources.stored import StoredTable
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_texts
 
 _SLOT = ["feed", "slot"]
 
@@ -62,7 +62,7 @@ class SlotSnapshots:
 def snapshot_slot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stored answers in two deliveries, earlier fetches first, and list the snapshots left."""
     snapshots = SlotSnapshots(spark, scratch_folder(spark, "slots"))
-    for delivery in split_by_arrival(read_table(spark, data_dir, "api_responses"), 2):
+    for delivery in split_by_arrival(read_texts(spark, data_dir, "api_responses"), 2):
         snapshots.apply(delivery)
     return snapshots.contents()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.clock import HOUR, hour_start, to_micros
 from obsflow.functions.validity import is_plausible, plausible
 from obsflow.operators.sequences import collapse_runs, with_previous
-from obsflow.operators.versions import SEA_READING, has_key, sea_readings
+from obsflow.operators.versions import SEA_READING, first_per_key, has_key, sea_readings
 from obsflow.schemas import MARINE
 from obsflow.sources.tables import read_table
 
@@ -18,24 +18,16 @@ from obsflow.sources.tables import read_table
 def daily_slot_readings(marine_obs: DataFrame, slot: timedelta = timedelta(hours=14)) -> DataFrame:
     """Per station and day, the last reading in the hour up to the ``slot`` time, in its latest version.
 
-    Choosing the reading and its version in one aggregate, after the time filter, takes a single shuffle.
+    Choosing the reading and its version together, after the time filter, takes a single shuffle.
     """
     early = F.lit(slot) - (F.col("tm_kst") - F.to_date("tm_kst").cast("timestamp_ntz"))
-    described = MARINE.names[2:]
-    return (
+    candidates = (
         marine_obs.where(has_key(SEA_READING))
-        .withColumn("early", early)
+        .withColumns({"obs_date": F.to_date("tm_kst"), "early": early})
         .where("early >= INTERVAL 0 HOURS AND early < INTERVAL 1 HOUR")
-        .groupBy("stn_id", F.to_date("tm_kst").alias("obs_date"))
-        .agg(F.max_by(F.struct("tm_kst", *described, "early"), F.struct("tm_kst", "fetched_at")).alias("pick"))
-        .selectExpr(
-            "obs_date",
-            "pick.tm_kst",
-            "stn_id",
-            *(f"pick.{name}" for name in described),
-            "int(pick.early div INTERVAL 1 MINUTE) AS minutes_early",
-        )
     )
+    picks = first_per_key(candidates, ["stn_id", "obs_date"], F.desc("tm_kst"), F.desc("fetched_at"))
+    return picks.selectExpr("obs_date", *MARINE.names, "int(early div INTERVAL 1 MINUTE) AS minutes_early")
 
 
 def hourly_series(

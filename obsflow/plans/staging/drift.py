@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.records import fits
 from obsflow.sources.snapshots import snapshot_feed, split_csv_files
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_texts
 
 
 def scan_columns(snapshots: DataFrame) -> DataFrame:
@@ -41,5 +41,5 @@ def scan_columns(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of all archived land and sea snapshots."""
-    files = read_table(spark, data_dir, "snapshot_files").withColumn("feed", snapshot_feed(F.col("file_path")))
+    files = read_texts(spark, data_dir, "snapshot_files").withColumn("feed", snapshot_feed(F.col("file_path")))
     return scan_columns(split_csv_files(files.where("feed <> ''")))

@@ -8,14 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.functions.csv_text import split_fields
-from obsflow.operators.records import bind_by_name, by_position
+from obsflow.operators.records import bind_by_name, text_columns
 from obsflow.schemas import MARINE, Field, Layout, observation_layout
 from obsflow.session import session_settings
 from obsflow.sources.archive import restore_snapshots
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.snapshots import read_snapshots
-from obsflow.sources.staged import read_data_lines
 from obsflow.sources.stored import WHOLE, VersionedFolder
 from obsflow.sources.tables import read_table
 
@@ -42,17 +40,21 @@ def merge_snapshots(spark: SparkSession, folders: Sequence[str], feed: str, expo
     """
     layout = observation_layout(feed)
     snapshots = read_snapshots(spark, folders)
-    write_export(snapshots, layout, export_folder, extra_fields(snapshots, layout))
-    lines = read_data_lines(spark, export_folder)
-    merged = lines.select(split_fields(F.col("line_text")).alias("values")).selectExpr(*by_position(layout.fields))
+    extras = extra_fields(snapshots, layout)
+    export = write_export(snapshots, layout, export_folder, extras)
+    as_text = ", ".join(f"{field.name} string" for field in (*layout.fields, *extras))
+    merged = spark.read.options(**_CSV_OPTIONS).csv(export.location(), as_text).selectExpr(*layout.names)
     log.info("Merged into %s, beginning:\n%s", export_folder, preview(merged))
     return merged
 
 
-def snapshot_rows(snapshots: DataFrame, layout: Layout, *columns: str, extras: Sequence[Field] = ()) -> DataFrame:
-    """Each data line as ``bind_by_name`` gives it, with sea stamps cut to their day."""
-    rows = bind_by_name(snapshots, [*layout.fields, *extras], *columns).drop("surplus")
-    return rows.withColumn("tm_kst", F.substring("tm_kst", 1, 8)) if layout is MARINE else rows
+def snapshot_records(snapshots: DataFrame, layout: Layout, extras: Sequence[Field] = ()) -> DataFrame:
+    """Each data line with its ``file_path``, bound by name. Sea stamps are cut to their day."""
+    fields = [*layout.fields, *extras]
+    records = bind_by_name(snapshots, fields, "file_path")
+    if layout is not MARINE:
+        return records
+    return records.withColumn("texts", F.expr(f"concat(array(left(texts[0], 8)), slice(texts, 2, {len(fields)}))"))
 
 
 def extra_fields(snapshots: DataFrame, layout: Layout) -> list[Field]:
@@ -73,7 +75,7 @@ def write_export(
     version = export.new_version()
     # Headers that differ only in case are different columns.
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        rows = snapshot_rows(snapshots, layout, extras=extras).drop("row_no", "values")
+        rows = snapshot_records(snapshots, layout, extras).selectExpr(*text_columns(fields))
         rows = rows.toDF(*(field.header for field in fields))
         rows.write.options(**_CSV_OPTIONS).csv(export.path(version))
     export.commit({WHOLE: version}, rows.schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow.plans.warehouse import marts
 from obsflow.plans.warehouse.journal import logged
 from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_STATIONS, RAW_SURFACE, TABLES
-from obsflow.session import session_settings
+from obsflow.session import run_together, session_settings
 from obsflow.sources.catalog import Warehouse
 from obsflow.sources.scratch import cut_lineage, scratch_folder
 from obsflow.sources.tables import read_table, table_path
@@ -54,7 +54,10 @@ def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = LAND_AND_SEA_
     raw = {table: read_table(spark, data_dir, name) for table, name in inputs.items()}
     for table, name in inputs.items():
         warehouse.link(table, table_path(data_dir, name), raw[table].schema)
-    marts.build_surface_daily(warehouse, raw[RAW_SURFACE], raw[RAW_STATIONS])
-    marts.build_marine_daily(warehouse, raw[RAW_MARINE])
+    run_together(
+        spark,
+        lambda: marts.build_surface_daily(warehouse, raw[RAW_SURFACE], raw[RAW_STATIONS]),
+        lambda: marts.build_marine_daily(warehouse, raw[RAW_MARINE]),
+    )
     marts.build_annual_trend(warehouse)
     return run_sql(warehouse, statement)

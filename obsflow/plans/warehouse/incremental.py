@@ -10,6 +10,7 @@ from obsflow.operators.deliveries import split_by_year
 from obsflow.operators.upsert import Period, merge_by_period, period_of
 from obsflow.operators.versions import STATION_DAY, has_key, latest_fetch
 from obsflow.operators.yearly import temperature_means
+from obsflow.session import run_together
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.stored import StoredTable
 from obsflow.sources.tables import read_table
@@ -37,10 +38,11 @@ class CurrentObservations:
 
     def apply(self, name: str, delivery: DataFrame) -> None:
         """Merge one delivery. After a stop, apply it again under the same name."""
-        keyless = delivery.where(~has_key(STATION_DAY))
-        if not keyless.isEmpty():
-            self.keyless.put(name, keyless)
-        upsert_station_days(self.table, delivery, self.period)
+        run_together(
+            delivery.sparkSession,
+            lambda: upsert_station_days(self.table, delivery, self.period),
+            lambda: self.keyless.put(name, delivery.where(~has_key(STATION_DAY))),
+        )
 
 
 class AnnualMeans:

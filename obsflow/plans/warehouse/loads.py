@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.csv_text import has_unclosed_quote, split_fields
 from obsflow.functions.evaluation import computed_once
-from obsflow.operators.records import by_position, convert_fields
+from obsflow.operators.records import bind_by_position, convert_fields
 from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_STATIONS, RAW_SURFACE
 from obsflow.schemas import MARINE, STATIONS, SURFACE, Layout
 from obsflow.sources.archive import restore_stage
@@ -19,7 +19,7 @@ from obsflow.sources.files import make_folder
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.staged import read_data_lines
 from obsflow.sources.stored import WHOLE, StoredTable
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_table, read_texts
 
 LAYOUTS = {RAW_STATIONS: STATIONS, RAW_SURFACE: SURFACE, RAW_MARINE: MARINE}
 
@@ -35,12 +35,8 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     line = F.col("line_text")
     misshapen = has_unclosed_quote(line) | (F.size("values") != len(layout.fields))
-    texts = (
-        lines.withColumn("values", split_fields(line))
-        .withColumn("misshapen", misshapen)
-        .selectExpr(*lines.columns, "misshapen", *by_position(layout.fields))
-    )
-    return convert_fields(texts, layout.fields).selectExpr(
+    records = bind_by_position(lines.withColumn("values", split_fields(line)).withColumn("misshapen", misshapen))
+    return convert_fields(records, layout.fields, *lines.columns, "misshapen").selectExpr(
         *lines.columns,
         *layout.names,
         "if(misshapen, 'shape', reason) AS reason",
@@ -110,7 +106,7 @@ def load_marine(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every archived line that cannot be loaded to a quarantine table, and return it."""
     quarantine = StoredTable(spark, scratch_folder(spark, "load-rejects"))
-    return quarantine.replace(unloadable_lines(read_table(spark, data_dir, "stage_lines")))
+    return quarantine.replace(unloadable_lines(read_texts(spark, data_dir, "stage_lines")))
 
 
 def _load_archived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from obsflow.plans.warehouse import marts
 from obsflow.plans.warehouse.journal import logged
 from obsflow.plans.warehouse.loads import LAYOUTS, load_table, rejected_lines
 from obsflow.plans.warehouse.tables import (
+    LAYERS,
     MARINE_DAILY,
     RAW_MARINE,
     RAW_STATIONS,
@@ -22,6 +23,7 @@ from obsflow.plans.warehouse.tables import (
     find_table,
     short_name,
 )
+from obsflow.session import run_together
 from obsflow.sources.archive import restore_stage
 from obsflow.sources.catalog import Warehouse
 from obsflow.sources.scratch import scratch_folder
@@ -38,13 +40,14 @@ _AIR_TEMPERATURE = {
 def refresh(warehouse: Warehouse, stage_folder: str, tables: Iterable[str] = TABLES) -> None:
     """Rebuild the named tables, inputs before marts.
 
-    Each table is replaced whole, so running again after a stop ends with the same tables. The first error
-    is logged and raised, and leaves that table as it was. A mart whose input has never been built raises
-    ``MissingTableError``.
+    Each table is replaced whole, so running again after a stop ends with the same tables. An error is
+    logged and raised; it leaves its table as it was, and no later layer is started. A mart whose input has
+    never been built raises ``MissingTableError``.
     """
-    for table in sorted({find_table(name) for name in tables}, key=TABLES.index):
-        with logged(f"build {table}"):
-            _build(warehouse, table, stage_folder)
+    wanted = {find_table(name) for name in tables}
+    for layer in LAYERS:
+        builds = (partial(_build, warehouse, table, stage_folder) for table in layer if table in wanted)
+        run_together(warehouse.spark, *builds)
 
 
 def summarize(warehouse: Warehouse) -> DataFrame:
@@ -79,11 +82,12 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build(warehouse: Warehouse, table: str, stage_folder: str) -> None:
-    if table in LAYOUTS:
-        load_table(warehouse, table, stage_folder)
-    elif table == SURFACE_DAILY:
-        marts.build_surface_daily(warehouse, warehouse.read(RAW_SURFACE), warehouse.read(RAW_STATIONS))
-    elif table == MARINE_DAILY:
-        marts.build_marine_daily(warehouse, warehouse.read(RAW_MARINE))
-    else:
-        marts.build_annual_trend(warehouse)
+    with logged(f"build {table}"):
+        if table in LAYOUTS:
+            load_table(warehouse, table, stage_folder)
+        elif table == SURFACE_DAILY:
+            marts.build_surface_daily(warehouse, warehouse.read(RAW_SURFACE), warehouse.read(RAW_STATIONS))
+        elif table == MARINE_DAILY:
+            marts.build_marine_daily(warehouse, warehouse.read(RAW_MARINE))
+        else:
+            marts.build_annual_trend(warehouse)

@@ -9,8 +9,9 @@ SURFACE_DAILY = "analytics.surface_kor_daily_analytics"
 MARINE_DAILY = "analytics.marine_kor_daily_analytics"
 ANNUAL_TEMPERATURE = "analytics.surface_kor_annualy_temperature"
 
-# Every table comes after those it is built from.
-TABLES = (RAW_STATIONS, RAW_SURFACE, RAW_MARINE, SURFACE_DAILY, MARINE_DAILY, ANNUAL_TEMPERATURE)
+# The tables of one layer are built only from those of earlier layers.
+LAYERS = ((RAW_STATIONS, RAW_SURFACE, RAW_MARINE), (SURFACE_DAILY, MARINE_DAILY), (ANNUAL_TEMPERATURE,))
+TABLES = tuple(table for layer in LAYERS for table in layer)
 
 # Per mart, each column's name in code and its stored display name.
 STORED_NAMES = {

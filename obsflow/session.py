@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +20,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block, then put the caller's own back."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
@@ -30,3 +33,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def scan_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A sibling of the session with its own SQL settings, to read files with.
+
+    A scan cuts its files into tasks only when it runs, by the settings of the session that created it.
+    Settings that a lazy scan depends on therefore cannot be lent for a moment and taken back.
+    """
+    sibling = spark.newSession()
+    defaults = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent actions at once, so that one fills the cores that another leaves idle.
+
+    All of them run to their end. Their results come back in order, or the first one's error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

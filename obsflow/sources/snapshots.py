@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.csv_text import split_fields, strip_byte_order_mark, with_plain_breaks
+from obsflow.session import scan_session
 
 
 def read_snapshots(spark: SparkSession, folders: Sequence[str], *, required: bool = True) -> DataFrame:
@@ -22,7 +23,7 @@ def read_snapshots(spark: SparkSession, folders: Sequence[str], *, required: boo
     Raises ``FileNotFoundError`` if there is no such file, unless none is ``required``.
     """
     try:
-        files = spark.read.text(list(folders), wholetext=True, pathGlobFilter="*.csv")
+        files = small_file_session(spark).read.text(list(folders), wholetext=True, pathGlobFilter="*.csv")
         texts = files.selectExpr("_metadata.file_path", "value AS file_text")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -36,6 +37,17 @@ def read_snapshots(spark: SparkSession, folders: Sequence[str], *, required: boo
     return split_csv_files(texts)
 
 
+def small_file_session(spark: SparkSession) -> SparkSession:
+    """A session that packs hundreds of small files into a task, where the defaults allow 32 or list just one."""
+    return scan_session(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        },
+    )
+
+
 def split_csv_files(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by the header's ``names`` and the ``records`` of the data lines.
 

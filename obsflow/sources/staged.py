@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.session import scan_session
 from obsflow.sources.stored import VersionedFolder
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
@@ -25,15 +26,13 @@ def read_data_lines(spark: SparkSession, path: str, split_size: str | None = Non
     """
     export = VersionedFolder(spark, path)
     size = split_size or spark.conf.get("spark.sql.files.maxPartitionBytes")
-    scan_session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key.startswith("spark.sql.") and spark.conf.isModifiable(key) or key.startswith("fs."):
-            scan_session.conf.set(key, value)
-    scan_session.conf.set("spark.sql.files.maxPartitionBytes", size)
-    scan_session.conf.set("spark.sql.files.openCostInBytes", size)
-    scan_session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
-
-    lines = scan_session.read.text(export.location() if export.exists() else export.folder, lineSep="\n")
+    one_split_per_task = {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.files.openCostInBytes": size,
+        "spark.sql.files.maxPartitionNum": 2**31 - 1,
+    }
+    reader = scan_session(spark, one_split_per_task).read
+    lines = reader.text(export.location() if export.exists() else export.folder, lineSep="\n")
     numbered = lines.select(
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),

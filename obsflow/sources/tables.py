@@ -1,22 +1,37 @@
-"""The input tables: one Parquet dataset ``<name>.parquet`` each, side by side in a data folder.
-
-=====================  ==========================================================================
-``surface_obs``        daily land summaries, one version per fetch
-``marine_obs``         sea readings by the minute, one version per fetch
-``surface_stations``   the land station catalogue; an id may be listed more than once
-``buoy_stations``      the buoy catalogue; one id may name two stations
-``fetch_runs``         the date ranges that operators asked for
-``api_responses``      the service's stored answers, one per attempt
-``snapshot_files``     an archive of the collectors' folders, one row per file
-``store_objects``      the inventory of the object store that files are published to
-``stage_lines``        an archive of the CSV files staged for loading, one row per line
-=====================  ==========================================================================
-"""
+"""The input tables: one Parquet dataset ``<name>.parquet`` each, side by side in a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsflow.schemas import MARINE_OBS_DDL, STATIONS, SURFACE_OBS_DDL
+
+INPUT_TABLES = {
+    # Daily land summaries and sea readings by the minute, with one version per fetch.
+    "surface_obs": SURFACE_OBS_DDL,
+    "marine_obs": MARINE_OBS_DDL,
+    # The station catalogues. In both, an id may be listed more than once.
+    "surface_stations": STATIONS.ddl,
+    "buoy_stations": (
+        "stn_id bigint, lon_degree double, lat_degree double, stn_sp string, ht_m double, ad_id string, "
+        "stn_ko string, stn_en string"
+    ),
+    # The ranges that operators asked for, and the service's stored answers, one per attempt.
+    "fetch_runs": (
+        "run_id bigint, feed string, network string, start_text string, end_text string, stn_list string, "
+        "submitted_at timestamp_ntz"
+    ),
+    "api_responses": (
+        "response_id bigint, run_id bigint, feed string, network string, tm string, "
+        "fetched_at timestamp_ntz, status int, body string"
+    ),
+    # Archives of the collectors' folders, by file, and of the files staged for loading, by line.
+    "snapshot_files": "file_path string, modified_at timestamp_ntz, file_text string",
+    "stage_lines": "batch_id bigint, file_name string, line_no bigint, line_text string",
+    # The inventory of the object store that files are published to.
+    "store_objects": "object_key string, size_bytes bigint, etag string, last_modified timestamp_ntz",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -25,4 +40,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A lazy scan of an input table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for text that is about to be parsed.
+
+    Reports compress so well that minutes of parsing fit in one row group, which only one task can read. A
+    table too small to give every core a split is therefore dealt out first; a larger one is not shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

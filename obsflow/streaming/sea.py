@@ -17,7 +17,7 @@ from obsflow.functions.validity import is_plausible, plausible
 from obsflow.operators.upsert import Period, merge_by_period, period_of
 from obsflow.operators.versions import SEA_READING, earliest_fetch, has_key
 from obsflow.schemas import MARINE, MARINE_OBS_DDL
-from obsflow.session import session_settings
+from obsflow.session import run_together, session_settings
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.stored import StoredTable
 from obsflow.sources.tables import read_table
@@ -51,11 +51,14 @@ class FirstArrivals:
             return
         is_late = F.col("fetched_at") - F.col("tm_kst") > F.lit(self.patience)
         reason = F.when(~has_key(SEA_READING), "keyless").when(is_late, "late")
-        self.set_aside.put(str(batch_id), batch.withColumn("reason", reason).where("reason IS NOT NULL"))
-
+        diverted = batch.withColumn("reason", reason).where("reason IS NOT NULL")
         known = self.recent.read(like=batch.select(*SEA_READING))
         unseen = earliest_fetch(batch.where(reason.isNull()), SEA_READING).join(known, list(SEA_READING), "left_anti")
-        passed = self.table.put(str(batch_id), unseen.select(*batch.columns))
+        passed, _ = run_together(
+            batch.sparkSession,
+            lambda: self.table.put(str(batch_id), unseen.selectExpr(*batch.columns)),
+            lambda: self.set_aside.put(str(batch_id), diverted),
+        )
 
         horizon = batch.agg(F.max("fetched_at") - F.lit(self.patience)).scalar()
         keys = known.unionByName(passed.select(*SEA_READING))
@@ -123,7 +126,7 @@ class SeaStateBoard:
             .selectExpr("stn_id", "last_seen", *shown)
         )
         spark = readings.sparkSession
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
             return start(board.writeStream.outputMode("complete").foreachBatch(self.table.replace), self.folder, interval)
 
 

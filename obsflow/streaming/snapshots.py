@@ -12,7 +12,7 @@ from obsflow.schemas import MARINE, Layout
 from obsflow.sources.archive import restore_snapshots
 from obsflow.sources.files import qualify, relative_path
 from obsflow.sources.scratch import scratch_folder
-from obsflow.sources.snapshots import split_csv_files
+from obsflow.sources.snapshots import small_file_session, split_csv_files
 from obsflow.sources.tables import read_table
 from obsflow.streaming.running import REPLAY_DELIVERIES, start
 
@@ -35,7 +35,8 @@ class SnapshotIngest:
         """Take up the files that no earlier start has loaded."""
         root = qualify(self.spark, collectors)
         files = (
-            self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+            small_file_session(self.spark)
+            .readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
             .text(f"{root}/*/{self.layout.feed}", wholetext=True, pathGlobFilter="*.csv")
             .select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"), F.col("value").alias("file_text"))
         )
