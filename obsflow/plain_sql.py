@@ -19,6 +19,11 @@ def plain_sql(name: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda placeholder: plain_sql(placeholder[1]), _pieces()[name]).strip()
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether SQL states the query. Estimates and learned models have no single right result."""
+    return name in _pieces()
+
+
 @cache
 def _pieces() -> dict[str, str]:
     files = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
