@@ -6,6 +6,8 @@ readings that fall into a daylight-saving gap. Interval arithmetic does not, so
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def to_micros(moment: str) -> Column:
@@ -22,6 +25,11 @@ def to_micros(moment: str) -> Column:
     return F.expr(f"({moment} - {_EPOCH}) div INTERVAL 1 MICROSECOND")
 
 
+def block_of(moment: Column, length: timedelta) -> Column:
+    """The number of the block that a zoneless timestamp falls in, when time is cut into blocks of ``length``."""
+    return F.call_function("div", moment - F.expr(_YEAR_ONE), F.lit(length))
+
+
 def hour_start(hours: Column) -> Column:
     """The zoneless timestamp that lies a whole number of hours after 1970."""
     return F.expr(_EPOCH) + hours.cast("interval hour")

@@ -2,5 +2,5 @@ list_transform(
     regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
     lambda field: if(
         starts_with(field, '"'),
-        replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'),
+        replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(field, '^"(?:[^"]|"")*"?', ''),
         field))

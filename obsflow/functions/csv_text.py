@@ -29,8 +29,9 @@ def split_fields(line: Column) -> Column:
     """The unquoted, untrimmed fields of a line. Only lines that hold a quote pay for pattern matching."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inside, after = (F.regexp_extract(field, f'(?s)^"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+        unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
     return F.when(line.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(line, ","))

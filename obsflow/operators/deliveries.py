@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def arrival_cuts(rows: DataFrame, deliveries: int, arrived: str = "fetched_at") -> list[str]:
+    """The times that cut the rows into ``deliveries`` parts of about equal size; none if there are no rows."""
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.agg(F.percentile_approx(arrived, shares, 100).cast("array<string>")).first()[0] if shares else None
+    return cuts or []
+
+
+def delivery_number(cuts: list[str], arrived: str = "fetched_at") -> Column:
+    """The part that a row falls in, counted from 0 for the earliest."""
+    return sum(((F.col(arrived) > F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts), F.lit(0))
+
+
 def split_by_arrival(rows: DataFrame, deliveries: int, arrived: str = "fetched_at") -> list[DataFrame]:
     """Up to ``deliveries`` parts of about equal size, earliest first. Each row is in exactly one."""
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(arrived, shares).cast("array<string>")).first()[0] if shares else None
-    parts, rest = [], rows
-    for cut in dict.fromkeys(cuts or []):
-        in_time = F.col(arrived) <= F.lit(cut).cast("timestamp_ntz")
-        parts.append(rest.where(in_time))
-        rest = rows.where(~in_time)
-    return [*parts, rest]
+    cuts = arrival_cuts(rows, deliveries, arrived)
+    return [rows.where(delivery_number(cuts, arrived) == number) for number in range(len(cuts) + 1)]
 
 
 def split_by_year(rows: DataFrame, arrived: str = "fetched_at") -> dict[str, DataFrame]:

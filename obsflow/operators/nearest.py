@@ -1,36 +1,31 @@
 """Exact nearest-neighbour and radius joins on the sphere, as equi-joins on grid cells.
 
-Points are placed in a grid of cubes, and each level of the grid is four times finer than the one before.
-Where no cube holds more than ``CELL_CAPACITY`` target positions, one join on the cube finds the
-candidates. Otherwise the search walks down the levels, and at each one an origin keeps only the cubes that
-could still hold one of its nearest targets. A dense cluster therefore costs a few more levels instead of
-a comparison of all its pairs, and no candidate is ever dropped on a guess.
+Points are placed in a grid of cubes. Where a cube holds at most ``CELL_CAPACITY`` target sites, one join on
+the cube finds the candidates. A crowded cube is searched through ever finer grids, and at each one an origin
+keeps only the cubes that could still hold one of its nearest targets. A dense cluster therefore costs a few
+more joins instead of a comparison of all its pairs, and no candidate is ever dropped on a guess.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsflow.functions.evaluation import constant
 from obsflow.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great_circle_km
+from obsflow.sources.scratch import materialize
 
-CELL_CAPACITY = 64
+CELL_CAPACITY = 128
 _REFINEMENT = 4
+_FINEST_KM = 1e-6
 _SLACK_KM = 1e-7  # far above floating-point error, so that pruning never loses a tie
 _AXES = "xyz"
 
 
-class _Level(NamedTuple):
-    side_km: float
-    cells: int
-    fullest_cell: int
-    fullest_position: int
-
-
 def nearest(
     origins: DataFrame,
     targets: DataFrame,
@@ -45,34 +40,19 @@ def nearest(
 
     ``origins`` have ``lat`` and ``lon`` and are unique by ``origin_key``. ``targets`` have ``target``, an
     id that settles ties, ``target_lat`` and ``target_lon``. Only rows equal in the ``by`` columns meet,
-    for example those of one day. If targets repeat from day to day, pass each once as ``sites``, which
-    spares a scan of all of them when the grid is sized.
+    for example those of one day. If targets repeat from day to day, pass each once as ``sites``, by which
+    the grid is then sized.
     """
-    top_km = 2 * (EARTH_RADIUS_KM if within_km is None else chord_km(within_km)) + 4 * _SLACK_KM
-    levels = _census(targets if sites is None else sites, top_km)
-    if levels and levels[0].fullest_position > max(k, _REFINEMENT):
-        # Of the targets that share one position, only the k least ids can ever win.
-        here = Window.partitionBy(*by, "target_lat", "target_lon").orderBy("target")
-        targets = targets.withColumn("_rank", F.row_number().over(here)).where(f"_rank <= {k}").drop("_rank")
-
-    targets = targets.withColumn("_target_point", cartesian_km("target_lat", "target_lon"))
-    frontier = _cells_in_reach(origins, top_km, within_km)
-    side_km = top_km
-    for finer_km in _descent(levels):
-        boxes = _boxes(targets, by, side_km, finer_km)
-        frontier = _promising(frontier.join(boxes, [*by, "_cell"]), origin_key, k, within_km)
-        side_km = finer_km
-
-    candidates = _measure(frontier, targets, by, side_km, within_km)
+    grid = _Grid(within_km, tuple(by))
+    candidates = _candidates(grid, origins, targets, targets if sites is None else sites, origin_key, k)
     ranking = Window.partitionBy(*origin_key).orderBy("distance_km", "target")
     return candidates.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
 
 
 def within(origins: DataFrame, targets: DataFrame, km: float, *, by: Sequence[str] = ()) -> DataFrame:
     """Join each origin to every target at most ``km`` away. Columns are as for ``nearest``."""
-    side_km = 2 * chord_km(km) + 4 * _SLACK_KM
-    placed = targets.withColumn("_target_point", cartesian_km("target_lat", "target_lon"))
-    return _measure(_cells_in_reach(origins, side_km, km), placed, by, side_km, km)
+    grid = _Grid(km, tuple(by))
+    return grid.pairs(grid.in_reach(origins), _placed(targets), grid.side_km)
 
 
 def grid_cell(point: str, side_km: float) -> Column:
@@ -80,42 +60,100 @@ def grid_cell(point: str, side_km: float) -> Column:
     return F.expr(f"struct({_per_axis(f'floor({point}.@ / {side_km!r}D) AS @')})")
 
 
-def _census(sites: DataFrame, top_km: float) -> list[_Level]:
-    """How crowded the grid is at each level, from the coarsest down to a millimetre."""
-    depth = max(1, math.ceil(math.log(top_km / 1e-6, _REFINEMENT)))
-    sides = F.lit([top_km / _REFINEMENT**level for level in range(depth + 1)])
-    per_level = (
-        sites.groupBy("target_lat", "target_lon")
+@dataclass(frozen=True)
+class _Grid:
+    """The coarsest grid of a search: cubes as wide as its circle, or one around the Earth if it has no radius."""
+
+    within_km: float | None
+    by: tuple[str, ...]
+
+    @property
+    def reach_km(self) -> float:
+        """The longest straight line from an origin to a target that may count."""
+        return chord_km(math.inf if self.within_km is None else self.within_km) + _SLACK_KM
+
+    @property
+    def side_km(self) -> float:
+        return 2 * (min(self.reach_km, EARTH_RADIUS_KM) + _SLACK_KM)
+
+    def in_reach(self, origins: DataFrame) -> DataFrame:
+        """Each origin once per ``_cell`` that its radius touches, which is eight at most."""
+        placed = origins.withColumn("_point", cartesian_km("lat", "lon"))
+        if self.within_km is None:
+            return placed.withColumn("_cell", grid_cell("_point", self.side_km))
+        for axis in _AXES:
+            first, last = (f"floor((_point.{axis} {sign} {self.reach_km!r}D) / {self.side_km!r}D)" for sign in "-+")
+            placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
+        return placed.withColumn("_cell", F.expr(f"struct({_per_axis('_@ AS @')})")).drop("_x", "_y", "_z")
+
+    def pairs(self, frontier: DataFrame, targets: DataFrame, side_km: float) -> DataFrame:
+        """Each origin with the targets in its cells that are within the radius, and their ``distance_km``."""
+        celled = targets.withColumn("_cell", grid_cell("_target_point", side_km))
+        pairs = frontier.join(celled, [*self.by, "_cell"]).withColumn(
+            "distance_km", great_circle_km("lat", "lon", "target_lat", "target_lon")
+        )
+        if self.within_km is not None:
+            # The straight line rules out most candidates before any trigonometry runs.
+            straight = F.expr(_per_axis("(_point.@ - _target_point.@) * (_point.@ - _target_point.@)", " + "))
+            pairs = pairs.where((straight <= self.reach_km**2) & (F.col("distance_km") <= self.within_km))
+        return pairs.drop("_cell", "_point", "_target_point")
+
+
+def _candidates(
+    grid: _Grid, origins: DataFrame, targets: DataFrame, sites: DataFrame, origin_key: Sequence[str], k: int
+) -> DataFrame:
+    """Pairs that include each origin's ``k`` nearest targets, and not many more."""
+    cell = grid_cell("_target_point", grid.side_km)
+    targets, sites = _placed(targets), _placed(sites).withColumn("_cell", cell)
+    if grid.within_km is None:
+        return _descend(grid, grid.in_reach(origins), targets, sites, origin_key, k)
+
+    crowded = sites.groupBy("_cell").agg((F.count("*") > CELL_CAPACITY).alias("_crowded")).where("_crowded")
+    if crowded.isEmpty():
+        return grid.pairs(grid.in_reach(origins), targets, grid.side_km)
+
+    crowded = materialize(crowded, "crowded-cells")
+    frontier = grid.in_reach(materialize(origins, "origins"))
+    marked = materialize(targets.withColumn("_cell", cell).join(crowded, "_cell", "left").drop("_cell"), "targets")
+    sparse, dense = (marked.where(f"_crowded IS {state}").drop("_crowded") for state in ("NULL", "TRUE"))
+    in_crowds = _descend(grid, frontier, dense, sites.join(crowded, "_cell", "left_semi"), origin_key, k)
+    return grid.pairs(frontier, sparse, grid.side_km).unionByName(in_crowds)
+
+
+def _descend(
+    grid: _Grid, frontier: DataFrame, targets: DataFrame, sites: DataFrame, origin_key: Sequence[str], k: int
+) -> DataFrame:
+    """Refine the frontier's cells until none is crowded, then pair it with the targets in them."""
+    sides_km, most_in_one_place = _plan_descent(sites, grid.side_km)
+    if most_in_one_place > max(k, _REFINEMENT):
+        # Of the targets that share one position, only the k least ids can ever win.
+        here = Window.partitionBy(*grid.by, "target_lat", "target_lon").orderBy("target")
+        targets = targets.withColumn("_rank", F.row_number().over(here)).where(f"_rank <= {k}").drop("_rank")
+    for side_km, finer_km in zip(sides_km, sides_km[1:]):
+        options = frontier.join(_boxes(targets, grid.by, side_km, finer_km), [*grid.by, "_cell"])
+        frontier = _promising(options, origin_key, k, grid.reach_km)
+    return grid.pairs(frontier, targets, sides_km[-1])
+
+
+def _plan_descent(sites: DataFrame, top_km: float) -> tuple[list[float], int]:
+    """The cube sizes to walk through, from ``top_km`` down, and the most sites that share one position."""
+    depth = max(1, math.ceil(math.log(top_km / _FINEST_KM, _REFINEMENT)))
+    sides = constant([top_km / _REFINEMENT**level for level in range(depth + 1)], "array<double>")
+    census = (
+        sites.groupBy("_target_point")
         .agg(F.count("*").alias("sharing"))
-        .select("sharing", cartesian_km("target_lat", "target_lon").alias("point"), F.explode(sides).alias("side"))
-        .groupBy("side", F.expr(f"struct({_per_axis('floor(point.@ / side)')})"))
+        .withColumn("side", F.explode(sides))
+        .groupBy("side", F.expr(f"struct({_per_axis('floor(_target_point.@ / side)')})"))
         .agg(F.count("*").alias("positions"), F.max("sharing").alias("sharing"))
         .groupBy("side")
-        .agg(F.count("*"), F.max("positions"), F.max("sharing"))
+        .agg(F.count("*").alias("cells"), F.max("positions").alias("fullest"), F.max("sharing").alias("sharing"))
     )
-    return sorted((_Level(*row) for row in per_level.collect()), reverse=True)
-
-
-def _descent(levels: list[_Level]) -> list[float]:
-    """The cube sizes to walk through, skipping levels whose successor has only a few cubes in all."""
-    return [
-        level.side_km
-        for coarser, level, finer in zip(levels, levels[1:], [*levels[2:], None])
-        if coarser.fullest_cell > CELL_CAPACITY
-        and (finer is None or level.fullest_cell <= CELL_CAPACITY or finer.cells > CELL_CAPACITY)
-    ]
-
-
-def _cells_in_reach(origins: DataFrame, side_km: float, within_km: float | None) -> DataFrame:
-    """Each origin once per cube that its radius touches: eight at most, or the one around the Earth."""
-    placed = origins.withColumn("_point", cartesian_km("lat", "lon"))
-    if within_km is None:
-        return placed.withColumn("_cell", grid_cell("_point", side_km))
-    reach = chord_km(within_km) + _SLACK_KM
-    for axis in _AXES:
-        first, last = (f"floor((_point.{axis} {sign} {reach!r}D) / {side_km!r}D)" for sign in "-+")
-        placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
-    return placed.withColumn("_cell", F.expr(f"struct({_per_axis('_@ AS @')})")).drop("_x", "_y", "_z")
+    levels = sorted(census.collect(), reverse=True)
+    needed = levels[: sum(level.fullest > CELL_CAPACITY for level in levels) + 1]
+    # A level can be jumped over when the next one has only a few cubes in all.
+    stops = [level.side for level, finer in zip(needed[1:], needed[2:]) if finer.cells > CELL_CAPACITY]
+    last = [needed[-1].side] if len(needed) > 1 else []
+    return [top_km, *stops, *last], levels[0].sharing if levels else 0
 
 
 def _boxes(targets: DataFrame, by: Sequence[str], side_km: float, finer_km: float) -> DataFrame:
@@ -128,17 +166,16 @@ def _boxes(targets: DataFrame, by: Sequence[str], side_km: float, finer_km: floa
     ).agg(F.expr(f"struct(count(*) AS targets, {bounds}) AS _box"))
 
 
-def _promising(options: DataFrame, origin_key: Sequence[str], k: int, within_km: float | None) -> DataFrame:
+def _promising(options: DataFrame, origin_key: Sequence[str], k: int, reach_km: float) -> DataFrame:
     """Keep the boxes that begin no farther away than some ``k`` targets are certain to lie."""
     to_nearest_side = _per_axis("pow(greatest(_box.low_@ - _point.@, _point.@ - _box.high_@, 0), 2)", " + ")
     to_farthest_side = _per_axis("pow(greatest(_point.@ - _box.low_@, _box.high_@ - _point.@), 2)", " + ")
-    measured = options.selectExpr("*", f"sqrt({to_nearest_side}) AS _near", f"sqrt({to_farthest_side}) AS _far")
-    if within_km is not None:
-        measured = measured.where(F.col("_near") <= chord_km(within_km) + _SLACK_KM)
     of_origin = Window.partitionBy(*origin_key)
     enough = F.sum("_box.targets").over(of_origin.orderBy("_far")) >= k
     return (
-        measured.withColumn("_certain", F.when(enough, F.col("_far")))
+        options.selectExpr("*", f"sqrt({to_nearest_side}) AS _near", f"sqrt({to_farthest_side}) AS _far")
+        .where(F.col("_near") <= reach_km)
+        .withColumn("_certain", F.when(enough, F.col("_far")))
         .withColumn("_certain", F.min("_certain").over(of_origin))
         .where(F.col("_certain").isNull() | (F.col("_near") <= F.col("_certain") + _SLACK_KM))
         .withColumn("_cell", F.col("_finer"))
@@ -146,19 +183,8 @@ def _promising(options: DataFrame, origin_key: Sequence[str], k: int, within_km:
     )
 
 
-def _measure(
-    frontier: DataFrame, targets: DataFrame, by: Sequence[str], side_km: float, within_km: float | None
-) -> DataFrame:
-    pairs = (
-        frontier.join(targets.withColumn("_cell", grid_cell("_target_point", side_km)), [*by, "_cell"])
-        .withColumn("distance_km", great_circle_km("lat", "lon", "target_lat", "target_lon"))
-    )
-    if within_km is not None:
-        # The straight line rules out most candidates before any trigonometry runs.
-        straight = F.expr(_per_axis("(_point.@ - _target_point.@) * (_point.@ - _target_point.@)", " + "))
-        reach = chord_km(within_km) + _SLACK_KM
-        pairs = pairs.where((straight <= reach**2) & (F.col("distance_km") <= within_km))
-    return pairs.drop("_cell", "_point", "_target_point")
+def _placed(targets: DataFrame) -> DataFrame:
+    return targets.withColumn("_target_point", cartesian_km("target_lat", "target_lon"))
 
 
 def _per_axis(template: str, separator: str = ", ") -> str:

@@ -28,7 +28,7 @@ _SPELLINGS = {
 _HARMLESS = {
     "date": r"[12]\d{3}(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])",
     "bigint": r"\d{1,18}+",
-    "double": r"-?+\d{1,99}+\.?+\d*+",
+    "double": r"-?+\d{1,99}+(?!\d)\.?+\d*+",
     "string": r"[^,]*+",
 }
 _REASONS = {"date": "date", "bigint": "integer", "double": "number", "string": "text"}

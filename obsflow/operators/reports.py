@@ -90,6 +90,7 @@ _FORMATS = {
 
 FEEDS = tuple(_FORMATS)
 OBSERVATION_FEEDS = ("surface", "marine")
+FAILURE_REASONS = ("no_answer", "http_error", "no_header", "repeated_name", "short_line")
 
 
 def parse_reports(answers: DataFrame, feeds: Collection[str] = FEEDS) -> DataFrame:
@@ -97,8 +98,8 @@ def parse_reports(answers: DataFrame, feeds: Collection[str] = FEEDS) -> DataFra
 
     Adds ``names``, ``records`` (the values of each data line, surplus ones included), ``descriptions``
     (the comments that describe fields) and ``reason``. The reason is null for an intact report, and else
-    the first of ``no_answer``, ``http_error``, ``no_header``, ``repeated_name`` and ``short_line``.
-    A short line fails its whole report, because nothing tells which of its values is the missing one.
+    the first of ``FAILURE_REASONS`` that applies. A short line fails its whole report, because nothing tells
+    which of its values is the missing one.
     """
 
     def per_feed(part: str) -> str:

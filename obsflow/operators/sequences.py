@@ -1,120 +1,204 @@
 """Ordered work per key that never sorts a whole key in one task.
 
 A window partitioned by station sends all of a busy station's rows to one task. These operators partition
-by key and week instead, then stitch the weeks together from a summary that has at most two rows per week.
-The result is exactly that of the plain window.
+by key and block of time instead, then stitch the blocks together from a summary of one or two rows each,
+whose size the calendar bounds. The result is exactly that of the plain window.
+
+Throughout, ``time`` names a zoneless timestamp, and neither it nor the keys may be null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsflow.functions.clock import block_of
+
+WEEK = timedelta(days=7)
+
 Combiner = Callable[[str], Column]
+"""An aggregate that gives the same result when applied in stages, such as ``min``, ``max`` or ``sum``."""
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], tie: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Sequence[str],
+    *,
+    tie: Sequence[str] = (),
+    block: timedelta = WEEK,
 ) -> DataFrame:
     """Add ``previous_<column>`` from the key's row just before in ``time``; null for its first row.
 
-    Keys and times must not be null, and ``time`` followed by ``tie`` must be unique within a key.
+    ``time`` followed by ``tie`` must be unique within a key.
     """
     order = F.struct(time, *tie) if tie else F.col(time)
-    weekly = rows.withColumn("_week", _week(time))
-    across_weeks = Window.partitionBy(*keys).orderBy("_week")
+    blocks = _in_blocks(rows, keys, time, block)
+    across_blocks = Window.partitionBy(*keys).orderBy("_block")
     carried = (
-        weekly.groupBy(*keys, "_week")
+        blocks.groupBy("_block", *keys)
         .agg(*(F.max_by(name, order).alias(name) for name in columns))
-        .select(*keys, "_week", *(F.lag(name).over(across_weeks).alias(f"_last_{name}") for name in columns))
+        .select("_block", *keys, *(F.lag(name).over(across_blocks).alias(f"_last_{name}") for name in columns))
     )
-    in_week = Window.partitionBy(*keys, "_week").orderBy(time, *tie)
-    opens_week = F.lag(time).over(in_week).isNull()
+    in_block = Window.partitionBy("_block", *keys).orderBy(time, *tie)
+    opens_block = F.lag(time).over(in_block).isNull()
     previous = [
-        F.when(opens_week, F.col(f"_last_{name}")).otherwise(F.lag(name).over(in_week)).alias(f"previous_{name}")
+        F.when(opens_block, F.col(f"_last_{name}")).otherwise(F.lag(name).over(in_block)).alias(f"previous_{name}")
         for name in columns
     ]
-    return weekly.join(carried, [*keys, "_week"]).select(*rows.columns, *previous)
+    return blocks.join(carried, ["_block", *keys]).select(*rows.columns, *previous)
+
+
+def with_recent_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], max_gap: timedelta
+) -> DataFrame:
+    """Like ``with_previous``, but null also where the row before is more than ``max_gap`` older.
+
+    That needs no stitching: rows near the end of a block are lent to the next one as well.
+    """
+    block, reach = max(WEEK, max_gap), F.col(time) + F.lit(max_gap)
+    in_block = Window.partitionBy("_block", *keys).orderBy(time)
+    is_recent = F.lag("_reach").over(in_block) >= F.col(time)
+    return (
+        rows.withColumns({"_home": block_of(F.col(time), block), "_reach": reach})
+        .withColumn("_block", F.explode(F.sequence("_home", block_of(F.col("_reach"), block))))
+        .withColumns({f"previous_{name}": F.when(is_recent, F.lag(name).over(in_block)) for name in columns})
+        .where("_block = _home")
+        .drop("_block", "_home", "_reach")
+    )
 
 
 def number_in_time(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add ``position``, counting a key's rows from 1, and ``next_time``, the time of the following row.
 
-    Keys and times must not be null, and ``time`` must be unique within a key.
+    ``time`` must be unique within a key.
     """
-    weekly = rows.withColumn("_week", _week(time))
-    across_weeks = Window.partitionBy(*keys).orderBy("_week")
+    blocks = rows.withColumn("_block", block_of(F.col(time), WEEK))
+    across_blocks = Window.partitionBy(*keys).orderBy("_block")
     carried = (
-        weekly.groupBy(*keys, "_week")
+        blocks.groupBy("_block", *keys)
         .agg(F.count("*").alias("_rows"), F.min(time).alias("_first"))
         .select(
+            "_block",
             *keys,
-            "_week",
-            (F.sum("_rows").over(across_weeks) - F.col("_rows")).alias("_rows_before"),
-            F.lead("_first").over(across_weeks).alias("_next_first"),
+            (F.sum("_rows").over(across_blocks) - F.col("_rows")).alias("_rows_before"),
+            F.lead("_first").over(across_blocks).alias("_next_first"),
         )
     )
-    in_week = Window.partitionBy(*keys, "_week").orderBy(time)
-    return weekly.join(carried, [*keys, "_week"]).select(
+    in_block = Window.partitionBy("_block", *keys).orderBy(time)
+    return blocks.join(carried, ["_block", *keys]).select(
         *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(in_week)).alias("position"),
-        F.coalesce(F.lead(time).over(in_week), "_next_first").alias("next_time"),
+        (F.col("_rows_before") + F.row_number().over(in_block)).alias("position"),
+        F.coalesce(F.lead(time).over(in_block), "_next_first").alias("next_time"),
     )
 
 
-def collapse_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    *,
-    same: Sequence[str] = (),
-    max_gap: timedelta | None = None,
-    combine: Mapping[str, Combiner] | None = None,
-    keep: Column | None = None,
+def equal_runs(
+    rows: DataFrame, keys: Sequence[str], time: str, series: Sequence[str], min_readings: int = 1
 ) -> DataFrame:
-    """One row per maximal run of a key's consecutive rows.
+    """The maximal runs of equal values in each of the ``series`` columns, which share a type.
 
-    A run goes on while the ``same`` columns stay equal and rows are at most ``max_gap`` apart. It has the
-    keys, the ``same`` columns, ``first_at``, ``last_at``, ``readings``, and each column of ``combine``
-    reduced by its function, which must give the same result when applied in stages (``min``, ``max``,
-    ``sum``). ``keep`` filters the finished runs; stating it here drops most short runs before stitching.
+    A run has the keys, ``series`` (the column's name), ``value``, ``first_at``, ``last_at`` and ``readings``.
+    Nulls are passed over. ``time`` must be unique within a key.
     """
-    combine = {"first_at": F.min, "last_at": F.max, "readings": F.sum, **(combine or {})}
-    keep = F.lit(True) if keep is None else keep
-    singles = rows.withColumns(
-        {"first_at": F.col(time), "last_at": F.col(time), "readings": F.lit(1), "_lane": _week(time)}
+    pieces = _runs_within_blocks(rows, keys, time, series, with_singles=min_readings <= 1)
+    is_long, at_edge = F.col("readings") >= min_readings, F.col("_opens") | F.col("_closes")
+
+    # Only a block's first and last run can reach into another block. Those of a key share the null lane,
+    # where a block's first run directly follows the last one of the block before. All others stay apart.
+    in_lane = Window.partitionBy(*keys, "series", "_lane").orderBy("first_at")
+    continues = F.col("_opens") & F.col("value").eqNullSafe(F.lag("value").over(in_lane))
+    return (
+        pieces.where(at_edge | is_long)
+        .withColumn("_lane", F.when(~at_edge, F.col("_block")))
+        .withColumn("_starts", ~continues)
+        .withColumn("_run", F.count_if("_starts").over(in_lane))
+        .groupBy(*keys, "series", "_lane", "_run", "value")
+        .agg(*_combined(first_at=F.min, last_at=F.max, readings=F.sum))
+        .drop("_lane", "_run")
+        .where(is_long)
     )
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy("first_at")
-    continues = F.lag("last_at").over(in_lane).isNotNull()
-    for name in same:
-        continues &= F.col(name).eqNullSafe(F.lag(name).over(in_lane))
-    if max_gap is not None:
-        continues &= F.col("first_at") - F.lag("last_at").over(in_lane) <= F.lit(max_gap)
-
-    def merge(pieces: DataFrame, joins_previous: Column, reducers: Mapping[str, Combiner]) -> DataFrame:
-        so_far = in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            pieces.withColumn("_starts", ~joins_previous)
-            .withColumn("_run", F.count_if("_starts").over(so_far))
-            .groupBy(*keys, "_lane", "_run", *same)
-            .agg(*(reduce(name).alias(name) for name, reduce in reducers.items()))
+
+
+def block_spans(rows: DataFrame, keys: Sequence[str], time: str, block: timedelta, **combine: Combiner) -> DataFrame:
+    """``first_at``, ``last_at`` and the combined columns of each key's rows in each ``block`` of time.
+
+    This is a map-side aggregate. With a block as long as ``max_gap`` it loses nothing that ``merge_spans`` needs.
+    """
+    return (
+        rows.groupBy(*keys, block_of(F.col(time), block).alias("_block"))
+        .agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"), *_combined(**combine))
+        .drop("_block")
+    )
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: timedelta, **combine: Combiner) -> DataFrame:
+    """Merge those of a key's spans, ``first_at`` to ``last_at``, that overlap or are at most ``max_gap`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_at", "last_at")
+    covered_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("_after_gap", F.col("first_at") - covered_until > F.lit(max_gap))
+        .withColumn("_span", F.count_if("_after_gap").over(in_order))
+        .groupBy(*keys, "_span")
+        .agg(*_combined(first_at=F.min, last_at=F.max, **combine))
+        .drop("_span")
+    )
+
+
+def _runs_within_blocks(
+    rows: DataFrame, keys: Sequence[str], time: str, series: Sequence[str], with_singles: bool
+) -> DataFrame:
+    """Runs cut at block edges, with whether each ``_opens`` or ``_closes`` its block.
+
+    One sort serves all series, and only the rows at the two ends of a run go on from there.
+    """
+    in_block = Window.partitionBy("_block", *keys).orderBy(time)
+
+    def marks(name: str) -> Column:
+        """``_starts`` and ``_ends`` are null where the value's neighbour lies in another block."""
+        return F.struct(
+            F.lit(name).alias("series"),
+            F.col(name).alias("value"),
+            F.count(name).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("_place"),
+            (F.expr(f"lag({name}) IGNORE NULLS").over(in_block) != F.col(name)).alias("_starts"),
+            (F.expr(f"lead({name}) IGNORE NULLS").over(in_block) != F.col(name)).alias("_ends"),
+        )
+
+    run_ends = (
+        rows.withColumn("_block", block_of(F.col(time), WEEK))
+        .withColumn("_marks", F.array(*map(marks, series)))
+        .select("_block", *keys, time, F.inline_outer("_marks"))
+        .where("value IS NOT NULL AND (_starts OR _ends) IS NOT FALSE")
+        .where("true" if with_singles else "(_starts AND _ends) IS NOT TRUE")
+    )
+    this_end = F.struct(time, "_place", "_ends")
+    next_end = F.lead(this_end).over(Window.partitionBy("_block", *keys, "series").orderBy(time))
+    return (
+        run_ends.withColumn("_last", F.when(~F.col("_ends"), next_end).otherwise(this_end))
+        .where("_starts IS NOT FALSE")
+        .selectExpr(
+            "_block",
+            *keys,
+            "series",
+            "value",
+            f"{time} AS first_at",
+            f"_last.{time} AS last_at",
+            "_last._place - _place + 1 AS readings",
+            "_starts IS NULL AS _opens",
+            "_last._ends IS NULL AS _closes",
         )
+    )
 
-    edges = {
-        "_opens": F.lag("last_at").over(in_lane).isNull(),
-        "_closes": F.lead("first_at").over(in_lane).isNull(),
-    }
-    weekly = merge(singles.withColumns(edges), continues, combine | dict.fromkeys(edges, F.max))
 
-    # Only a week's first and last run can reach into another week. Those of a key share the null lane,
-    # where a week's first run directly follows the last one of the week before. All others stay put.
-    at_edge = F.col("_opens") | F.col("_closes")
-    stitchable = weekly.where(at_edge | keep).withColumn("_lane", F.when(~at_edge, F.col("_lane")))
-    return merge(stitchable, F.col("_opens") & continues, combine).drop("_lane", "_run").where(keep)
+def _in_blocks(rows: DataFrame, keys: Sequence[str], time: str, block: timedelta) -> DataFrame:
+    """The rows shuffled by key and block, once for both the summary and the window."""
+    # A join on a nullable block would add a filter to one side only, and the two could not share the shuffle.
+    return rows.withColumn("_block", F.coalesce(block_of(F.col(time), block), F.lit(0))).repartition("_block", *keys)
 
 
-def _week(time: str) -> Column:
-    return F.floor(F.unix_date(F.to_date(time)) / 7)
+def _combined(**combine: Combiner) -> list[Column]:
+    return [combiner(name).alias(name) for name, combiner in combine.items()]

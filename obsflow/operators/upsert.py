@@ -14,13 +14,14 @@ Period = Literal["year", "month", "week"]
 
 
 def period_of(day: Column | str, period: Period) -> Column:
-    """The name of the table part that a day belongs to: the first day of its period."""
-    return F.trunc(F.to_date(day), period).cast("string")
+    """The table part that a day belongs to, which is named after the first day of its period."""
+    return F.trunc(F.to_date(day), period)
 
 
 def touched_parts(rows: DataFrame, part_of_row: Column) -> list[str]:
     """The periods that the rows fall in. The calendar bounds their number."""
-    return [part for (part,) in rows.select(part_of_row).distinct().collect()]
+    periods = rows.select(part_of_row.alias("part")).distinct()
+    return [part for (part,) in periods.selectExpr("string(part)").collect()]
 
 
 def merge_by_period(

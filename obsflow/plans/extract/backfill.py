@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.operators.records import bind_by_name, text_columns
-from obsflow.operators.reports import is_intact, parse_reports, report_as_csv
+from obsflow.operators.reports import OBSERVATION_FEEDS, is_intact, parse_reports, report_as_csv
 from obsflow.plans.extract.requests import plan_requests
 from obsflow.schemas import MARINE, SURFACE, Layout
 from obsflow.sources.files import write_files
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.service import RecordedService, Service
+from obsflow.sources.snapshots import split_csv_files
 from obsflow.sources.stored import StoredTable
 from obsflow.sources.tables import read_table
 
@@ -30,7 +31,7 @@ class Backfill:
     rows: DataFrame
     """``run_id``, ``slot``, ``row_no`` and the text of the feed's fields, for each data line written."""
     stops: DataFrame
-    """``run_id``, ``failed_no``, ``failed_slot`` and ``reason`` of each run's first failure."""
+    """``run_id``, ``feed``, ``failed_no``, ``failed_slot`` and ``reason`` of each run's first failure."""
 
 
 def backfill(fetch_runs: DataFrame, layout: Layout, service: Service, folder: str) -> Backfill:
@@ -40,10 +41,7 @@ def backfill(fetch_runs: DataFrame, layout: Layout, service: Service, folder: st
     is on disk is an unbroken range. A rerun replaces the snapshots it fetches and touches no others.
     """
     requests = plan_requests(fetch_runs.where(F.col("feed") == layout.feed))
-    parsed = parse_reports(service.ask(requests), [layout.feed])
-    reports = materialize(
-        parsed.select("run_id", "request_no", "feed", "slot", "reason", "names", "records"), "reports"
-    )
+    reports = as_snapshots(parse_reports(service.ask(requests), [layout.feed]))
 
     stop_table = StoredTable(fetch_runs.sparkSession, f"{folder}/stops/{layout.feed}")
     stops = stop_table.replace(first_failures(reports))
@@ -52,22 +50,31 @@ def backfill(fetch_runs: DataFrame, layout: Layout, service: Service, folder: st
     )
     written = write_run_snapshots(kept, folder)
     log.info("Wrote %d %s snapshots; runs that stopped are in %s", written, layout.feed, stop_table.location())
-    records = bind_by_name(kept, layout.fields, "run_id", "slot")
+    records = bind_by_name(split_csv_files(kept), layout.fields, "run_id", "slot")
     rows = records.selectExpr("run_id", "slot", "row_no", *text_columns(layout.fields))
     return Backfill(f"{folder}/snapshots/*/{layout.feed}", rows, stops)
 
 
+def as_snapshots(reports: DataFrame, *carried: str) -> DataFrame:
+    """Parsed answers, computed once, with the ``data_lines`` and CSV ``file_text`` of each that is intact."""
+    snapshot = [
+        F.when(is_intact(), F.size("records")).alias("data_lines"),
+        F.when(is_intact(), report_as_csv()).alias("file_text"),
+    ]
+    return materialize(reports.select("run_id", "request_no", "feed", "slot", "reason", *carried, *snapshot), "reports")
+
+
 def first_failures(reports: DataFrame) -> DataFrame:
     """The first slot of each run that has no intact report, and why."""
     failure = F.expr("struct(request_no AS failed_no, slot AS failed_slot, reason)")
-    first = reports.where(~is_intact()).groupBy("run_id").agg(F.min(failure).alias("failure"))
-    return first.select("run_id", "failure.*")
+    first = reports.where(~is_intact()).groupBy("run_id", "feed").agg(F.min(failure).alias("failure"))
+    return first.select("run_id", "feed", "failure.*")
 
 
 def write_run_snapshots(reports: DataFrame, folder: str) -> int:
-    """Write each parsed report as the snapshot of its run and slot."""
+    """Write each report's ``file_text`` as the snapshot of its run and slot."""
     path = F.format_string("run-%d/%s/%s.csv", "run_id", "feed", "slot")
-    return write_files(reports.select(path.alias("path"), report_as_csv().alias("content")), f"{folder}/snapshots")
+    return write_files(reports.select(path.alias("path"), F.col("file_text").alias("content")), f"{folder}/snapshots")
 
 
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
@@ -85,6 +92,12 @@ def marine_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, MARINE).rows
 
 
+def backfill_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot at which each land or sea run stopped, and why, without writing any snapshot."""
+    runs = read_table(spark, data_dir, "fetch_runs").where(F.col("feed").isin(*OBSERVATION_FEEDS))
+    return first_failures(parse_reports(recorded_service(spark, data_dir).ask(plan_requests(runs)), OBSERVATION_FEEDS))
+
+
 def _replay(spark: SparkSession, data_dir: str, layout: Layout) -> Backfill:
     runs = read_table(spark, data_dir, "fetch_runs")
     return backfill(runs, layout, recorded_service(spark, data_dir), scratch_folder(spark, "backfill"))

@@ -14,6 +14,9 @@ from obsflow.sources.files import safe_name, write_files
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.tables import read_table
 
+# The service's station networks: manned land, automatic, northern, ultraviolet and buoys.
+NETWORKS = ("SFC", "AWS", "NKO", "UV", "BUOY")
+
 _DESCRIPTION = ["lon_degree", "lat_degree", "stn_ko"]
 
 

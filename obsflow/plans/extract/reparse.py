@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.functions.clock import month_start
 from obsflow.operators.records import bind_by_name, one_row_per_record, text_columns
-from obsflow.operators.reports import intact_reports, is_intact, parse_reports
+from obsflow.operators.reports import FAILURE_REASONS, intact_reports, is_intact, parse_reports
 from obsflow.schemas import MARINE, STATIONS
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.stored import StoredTable
@@ -74,6 +75,19 @@ def quarantine_failures(api_responses: DataFrame, quarantine: StoredTable) -> Da
     return quarantine.replace(failures)
 
 
+def monthly_outcomes(api_responses: DataFrame) -> DataFrame:
+    """Per feed and month of fetching: the ``attempts``, how many were ``intact``, and the others by reason."""
+    return (
+        parse_reports(api_responses)
+        .groupBy("feed", month_start("fetched_at").alias("month"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(is_intact()).alias("intact"),
+            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in FAILURE_REASONS),
+        )
+    )
+
+
 def parse_surface_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored land reports, one row per line and field."""
     return surface_report_cells(read_texts(spark, data_dir, "api_responses"))
@@ -93,3 +107,8 @@ def failed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stored answers that cannot be used, and list them without their bodies."""
     quarantine = StoredTable(spark, scratch_folder(spark, "failed-reports"))
     return quarantine_failures(read_texts(spark, data_dir, "api_responses"), quarantine).drop("body")
+
+
+def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and in which way, the service has failed each feed, month by month."""
+    return monthly_outcomes(read_texts(spark, data_dir, "api_responses"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import compact_day, parse_compact_stamp
 from obsflow.operators.reports import FEEDS, OBSERVATION_FEEDS
+from obsflow.sources.http import SERVICE_ZONE
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.service import LiveService
 from obsflow.sources.stored import StoredTable
@@ -16,6 +18,31 @@ from obsflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_ASKED = ("feed", "network", "start_text", "end_text", "stn_list")
+_SLOT_FORMATS = {"surface": "%Y%m%d", "marine": "%Y%m%d%H%M"}
+
+
+def as_fetch_runs(ranges: DataFrame) -> DataFrame:
+    """Give each range a ``run_id`` that follows from what it asks for, so that asking again continues it."""
+    run_id = f"bigint(conv(left(md5(concat_ws('|', {', '.join(_ASKED)})), 15), 16, 10)) AS run_id"
+    return ranges.selectExpr(run_id, *_ASKED)
+
+
+def single_run(
+    spark: SparkSession,
+    feed: str,
+    start: str | None = None,
+    end: str | None = None,
+    stations: str | None = None,
+    network: str | None = None,
+) -> DataFrame:
+    """One fetch run. Observations without a start are those of now, and without an end those of one slot."""
+    if feed in _SLOT_FORMATS:
+        start = start or datetime.now(SERVICE_ZONE).strftime(_SLOT_FORMATS[feed])
+        end = end or start
+    asked = zip(_ASKED, (feed, network, start, end, stations))
+    return as_fetch_runs(spark.range(1).select(*(F.lit(text).cast("string").alias(name) for name, text in asked)))
+
 
 def with_bounds(fetch_runs: DataFrame) -> DataFrame:
     """Add ``start_at`` and ``end_at`` (null if unreadable) and ``planned``, the number of daily slots.

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.operators.reports import OBSERVATION_FEEDS, arrival, is_intact, parse_reports
-from obsflow.plans.extract.backfill import recorded_service, write_run_snapshots
+from obsflow.plans.extract.backfill import as_snapshots, write_run_snapshots
 from obsflow.plans.extract.requests import plan_requests, slot_name, with_bounds
 from obsflow.sources.scratch import materialize, scratch_folder
-from obsflow.sources.service import Service
+from obsflow.sources.service import RecordedService, Service
 from obsflow.sources.stored import StoredTable
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_table, read_texts
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,8 @@ def resume_backfills(fetch_runs: DataFrame, service: Service, folder: str) -> Da
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drive every observation run as far as the stored answers go, and return each run's progress."""
-    runs = read_table(spark, data_dir, "fetch_runs")
-    return resume_backfills(runs, recorded_service(spark, data_dir), scratch_folder(spark, "resume"))
+    service = RecordedService(read_texts(spark, data_dir, "api_responses"))
+    return resume_backfills(read_table(spark, data_dir, "fetch_runs"), service, scratch_folder(spark, "resume"))
 
 
 def _not_started(runs: DataFrame) -> DataFrame:
@@ -79,8 +79,7 @@ def _new_attempts(runs: DataFrame, before: DataFrame, service: Service) -> DataF
         .withColumn("arrival", arrival())
         .where("request_no > done + 1 OR last_failure IS NULL OR arrival > last_failure")
     )
-    parsed = parse_reports(attempts, OBSERVATION_FEEDS)
-    return materialize(parsed.select(*_REQUEST, "feed", "slot", "arrival", "reason", "names", "records"), "attempts")
+    return as_snapshots(parse_reports(attempts, OBSERVATION_FEEDS), "arrival")
 
 
 def _slots_reached(attempts: DataFrame, before: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def _advance(before: DataFrame, consumed: DataFrame) -> DataFrame:
     gains = consumed.groupBy("run_id").agg(
         F.count_if(is_intact()).alias("new_done"),
         F.count_if(~is_intact()).alias("new_stops"),
-        F.sum(F.when(is_intact(), F.size("records"))).alias("new_data_lines"),
+        F.sum("data_lines").alias("new_data_lines"),
         F.max(F.when(F.col("success").isNull(), F.col("arrival"))).alias("new_failure"),
     )
     totals = {name: F.col(name) + F.coalesce(f"new_{name}", F.lit(0)) for name in _COUNTS}

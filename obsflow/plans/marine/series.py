@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.clock import HOUR, hour_start, to_micros
 from obsflow.functions.validity import is_plausible, plausible
-from obsflow.operators.sequences import collapse_runs, with_previous
+from obsflow.operators.sequences import block_spans, merge_spans, with_recent_previous
 from obsflow.operators.versions import SEA_READING, first_per_key, has_key, sea_readings
 from obsflow.schemas import MARINE
 from obsflow.sources.tables import read_table
@@ -39,12 +39,12 @@ def hourly_series(
     value, previous_value = F.col(measure), F.col(f"previous_{measure}")
 
     # A reading supplies the hours since the one before it, or only its own instant after a long gap.
-    since = F.when(at - previous_at <= max_gap // timedelta(microseconds=1), previous_at).otherwise(at - 1)
+    since = F.coalesce(previous_at, at - 1)
     first, last = (F.call_function("div", time - F.pmod(time, HOUR), F.lit(HOUR)) for time in (since + HOUR, at))
     interpolated = hour * HOUR != at
     on_line = previous_value + (value - previous_value) * ((hour * HOUR - previous_at) / (at - previous_at))
     return (
-        with_previous(readings, ["stn_id"], "tm_kst", ["at", measure])
+        with_recent_previous(readings, ["stn_id"], "tm_kst", ["at", measure], max_gap)
         .withColumn("hour", F.explode(F.when(first <= last, F.sequence(first, last))))
         .select(
             "stn_id",
@@ -64,12 +64,14 @@ def wave_episodes(
         .where(plausible("wh_m") >= min_height)
         .select(
             *SEA_READING,
+            F.lit(1).alias("readings"),
             F.struct(-F.col("wh_m"), "tm_kst", "wh_m").alias("peak"),
             plausible("ws_gst").alias("peak_gust"),
         )
     )
-    episodes = collapse_runs(high, ["stn_id"], "tm_kst", max_gap=max_gap, combine={"peak": F.min, "peak_gust": F.max})
-    return episodes.selectExpr(
+    totals = {"readings": F.sum, "peak": F.min, "peak_gust": F.max}
+    spans = block_spans(high, ["stn_id"], "tm_kst", max_gap, **totals)
+    return merge_spans(spans, ["stn_id"], max_gap, **totals).selectExpr(
         "stn_id", "first_at", "last_at", "readings", "peak.wh_m AS peak_wave", "peak.tm_kst AS peak_at", "peak_gust"
     )
 

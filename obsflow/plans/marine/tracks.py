@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from obsflow.functions.clock import HOUR, to_micros
 from obsflow.functions.geo import great_circle_km
 from obsflow.functions.validity import has_sea_position
-from obsflow.operators.sequences import collapse_runs, number_in_time, with_previous
+from obsflow.operators.joins import prefilter
+from obsflow.operators.sequences import equal_runs, number_in_time, with_previous
 from obsflow.operators.versions import sea_readings
 from obsflow.sources.scratch import materialize
 from obsflow.sources.tables import read_table
@@ -22,7 +23,9 @@ def station_history(marine_obs: DataFrame) -> DataFrame:
 
     A period is valid until the next one begins, so a station's periods neither overlap nor leave holes.
     """
-    periods = materialize(collapse_runs(_fixes(marine_obs), ["stn_id"], "tm_kst", same=_IDENTITY), "periods")
+    identities = _fixes(marine_obs).select("stn_id", "tm_kst", F.struct(*_IDENTITY).alias("identity"))
+    runs = equal_runs(identities, ["stn_id"], "tm_kst", ["identity"])
+    periods = materialize(runs.select("stn_id", "value.*", "first_at", "readings"), "periods")
     return number_in_time(periods, ["stn_id"], "first_at").selectExpr(
         "stn_id", "position AS version", *_IDENTITY, "first_at AS valid_from", "next_time AS valid_to", "readings"
     )
@@ -40,7 +43,7 @@ def buoy_tracks(marine_obs: DataFrame, min_positions: int = 3) -> DataFrame:
         .agg(F.count_distinct("lat_deg", "lon_deg").alias("positions"))
         .where(F.col("positions") >= min_positions)
     )
-    fixes = _fixes(marine_obs.join(materialize(may_drift, "drifters"), "stn_id", "left_semi"))
+    fixes = _fixes(prefilter(marine_obs, may_drift.select("stn_id"), ["stn_id"], "drifters"))
     legs = with_previous(fixes, _BUOY, "tm_kst", ["tm_kst", "lat_deg", "lon_deg"]).withColumn(
         "leg_km", great_circle_km("previous_lat_deg", "previous_lon_deg", "lat_deg", "lon_deg")
     )

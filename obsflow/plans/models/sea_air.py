@@ -13,7 +13,8 @@ from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.tables import read_table
 
 _OTHER_MEASURES = ("lat_deg", "lon_deg", "wd_deg", "ws_m_s", "pa_hpa", "hm_percent")
-FEATURES = ("tw_c", "latitude", "longitude", "wind", "north_wind", "pressure", "humidity", "day_sin", "day_cos", *SEASON)
+_WEATHER = ("tw_c", "wind", "north_wind", "pressure", "humidity")
+FEATURES = (*_WEATHER, "latitude", "longitude", "day_sin", "day_cos", *SEASON)
 
 
 def air_cases(marine_obs: DataFrame) -> DataFrame:

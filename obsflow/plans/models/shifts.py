@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.operators.joins import lighter_side
 from obsflow.operators.nearest import nearest
 from obsflow.operators.versions import mean_temperatures
 from obsflow.plans.spatial.positions import as_targets, land_positions
@@ -29,6 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SHIFT_COLUMNS = {"stn": "bigint", "day": "int", "shift": "double", "score": "double", "neighbours": "int"}
 
+Comparison = tuple[np.ndarray, np.ndarray]
+"""The days that a station shares with a neighbour, and how much warmer it was on each."""
+
 
 @dataclass(frozen=True)
 class ShiftSearch:
@@ -41,28 +46,44 @@ class ShiftSearch:
     min_score: float = 5.0
     """The step in units of its standard error."""
 
-    def find(self, pairs: pd.DataFrame) -> pd.DataFrame:
-        """Take the strongest step, refit with it, and repeat. ``pairs`` has one row per neighbour."""
-        days = np.unique(np.concatenate(pairs["days"].to_list()))
-        found: list[int] = []
-        while True:
-            shift, score, _ = self._consensus(pairs, days, found)
-            strength = np.where(np.abs(shift) >= self.min_shift, score, 0.0)
-            if strength.max() < self.min_score:
-                break
-            found.append(int(days[strength.argmax()]))
+    def find(self, series: pd.DataFrame) -> pd.DataFrame:
+        """One station's shifts, from a row for each ``target`` it is compared with and one for itself."""
+        stn = series["stn"].iloc[0]
+        own = series[series["target"] == stn].iloc[0]
+        pairs = []
+        for neighbour in series[series["target"] != stn].itertuples():
+            common, here, there = np.intersect1d(own["days"], neighbour.days, assume_unique=True, return_indices=True)
+            if len(common) >= 2 * self.min_days:
+                pairs.append(_without_spikes(common, own["temperatures"][here] - neighbour.temperatures[there]))
+        steps = self._strongest_steps(pairs, own["days"]) if pairs else []
 
         # Each step's size is taken last, with all the others accounted for.
         shifts = []
-        for day in found:
-            shift, score, votes = self._consensus(pairs, np.array([day]), [other for other in found if other != day])
-            shifts.append((pairs["stn"].iloc[0], day, shift[0], score[0], votes[0]))
+        for day in steps:
+            shift, score, votes = self._consensus(pairs, np.array([day]), [other for other in steps if other != day])
+            shifts.append((stn, day, shift[0], score[0], votes[0]))
         table = pd.DataFrame(shifts, columns=list(_SHIFT_COLUMNS))
         return table[(table["shift"].abs() >= self.min_shift) & (table["score"] >= self.min_score)]
 
-    def _consensus(self, pairs: pd.DataFrame, days: np.ndarray, known: list[int]) -> tuple[np.ndarray, ...]:
+    def _strongest_steps(self, pairs: list[Comparison], days: np.ndarray) -> list[int]:
+        """Take the strongest step, refit with it, and repeat until none is strong enough."""
+        found: list[int] = []
+        while (day := self._strongest_step(pairs, days, found)) is not None:
+            found.append(day)
+            # A step that was still unknown has pulled the earlier ones off their days, so place those again.
+            for place, earlier in enumerate(found[:-1]):
+                better = self._strongest_step(pairs, days, found[:place] + found[place + 1 :])
+                found[place] = earlier if better is None else better
+        return found
+
+    def _strongest_step(self, pairs: list[Comparison], days: np.ndarray, known: list[int]) -> int | None:
+        shift, score, _ = self._consensus(pairs, days, known)
+        strength = np.where(np.abs(shift) >= self.min_shift, score, 0.0)
+        return int(days[strength.argmax()]) if strength.max() >= self.min_score else None
+
+    def _consensus(self, pairs: list[Comparison], days: np.ndarray, known: list[int]) -> tuple[np.ndarray, ...]:
         """For a step on each day: its median size, the score a majority reaches, and how many can tell."""
-        fits = [self._steps(pair.days, pair.differences, days, known) for pair in pairs.itertuples()]
+        fits = [self._steps(common, differences, days, known) for common, differences in pairs]
         shifts, scores = (np.sort(np.array(values), axis=0) for values in zip(*fits))  # NaN sorts last
         votes = (~np.isnan(scores)).sum(axis=0)
         middle, each_day = np.array([np.maximum(votes - 1, 0) // 2, votes // 2]), np.arange(len(days))
@@ -75,13 +96,11 @@ class ShiftSearch:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The least-squares size and t-value of a step on each of ``days``; NaN where the pair cannot tell."""
         angle = 2 * np.pi * common / 365.25
-        design = np.column_stack([np.ones(len(common)), np.sin(angle), np.cos(angle), *(common >= day for day in known)])
+        known_steps = [common >= day for day in known]
+        design = np.column_stack([np.ones(len(common)), np.sin(angle), np.cos(angle), *known_steps])
         directions, weights, _ = np.linalg.svd(design, full_matrices=False)
         basis = directions[:, weights > 1e-9 * weights[0]]
         residual = differences - basis @ (basis.T @ differences)
-        noise = max(1.4826 * np.median(np.abs(residual)), 0.05)
-        residual = np.clip(residual, -4 * noise, 4 * noise)  # single spikes are no shifts
-        residual -= basis @ (basis.T @ residual)
 
         # Running sums give the fit of every possible step at once.
         before = np.searchsorted(common, days)
@@ -92,7 +111,19 @@ class ShiftSearch:
             usable &= np.abs(days - day) >= self.min_days
         unexplained = np.where(usable, unexplained, np.nan)
         shift = -np.cumsum(residual)[last] / unexplained
-        return shift, shift * np.sqrt(unexplained) / noise
+        return shift, shift * np.sqrt(unexplained) / _noise(residual)
+
+
+def _without_spikes(days: np.ndarray, differences: np.ndarray) -> Comparison:
+    """Drop the days far from the median of the week around them. A median follows a step but not a spike."""
+    weekly = np.median(sliding_window_view(np.pad(differences, 3, mode="reflect"), 7), axis=1)
+    usual = np.abs(differences - weekly) <= 4 * _noise(np.diff(differences)) / np.sqrt(2)
+    return days[usual], differences[usual]
+
+
+def _noise(errors: np.ndarray) -> float:
+    """A standard deviation from the median error, and at least half the tenth of a degree that is reported."""
+    return max(1.4826 * np.median(np.abs(errors)), 0.05)
 
 
 def find_shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch = ShiftSearch()) -> DataFrame:
@@ -102,32 +133,22 @@ def find_shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch = Shif
     and ``neighbours`` the number that could judge it. Neighbours are chosen per year, because stations open
     and close. One search sees one station's days against a few neighbours, which the calendar bounds.
     """
-    positions = land_positions(stations)
-    years = (
-        days.groupBy("stn", F.year("tm").alias("year"))
-        .count()
-        .where(F.col("count") >= search.min_days)
-        .join(positions, "stn")
-        .drop("count")
-    )
-    pairs = (
-        nearest(years, as_targets(years), ["stn", "year"], search.neighbours + 1, by=["year"], sites=as_targets(positions))
-        .where("stn <> target")
-        .select("stn", "target")
-        .distinct()
-    )
-    entry = F.expr("struct(unix_date(tm) AS day, ta_avg - target_ta_avg AS difference)")
-    comparisons = (
-        days.join(pairs, "stn")
-        .join(days.selectExpr("stn AS target", "tm", "ta_avg AS target_ta_avg"), ["target", "tm"])
-        .groupBy("stn", "target")
+    entry = F.expr("struct(unix_date(tm) AS day, ta_avg)")
+    series = (
+        days.repartition("stn")
+        .groupBy("stn")
         .agg(F.sort_array(F.collect_list(entry)).alias("series"))
-        .selectExpr("stn", "series.day AS days", "series.difference AS differences")
+        .selectExpr("stn AS target", "series.day AS days", "series.ta_avg AS temperatures")
     )
+    compared = lighter_side(_neighbours_and_self(days, stations, search), "neighbours").join(series, "target")
     ddl = ", ".join(f"{name} {sql_type}" for name, sql_type in _SHIFT_COLUMNS.items())
-    shifts = comparisons.groupBy("stn").applyInPandas(lambda station: search.find(station), ddl)
+    shifts = compared.groupBy("stn").applyInPandas(lambda station: search.find(station), ddl)
     return shifts.selectExpr(
-        "stn", "date_from_unix_date(day) AS shift_day", "round(shift, 3) AS shift", "round(score, 1) AS score", "neighbours"
+        "stn",
+        "date_from_unix_date(day) AS shift_day",
+        "round(shift, 3) AS shift",
+        "round(score, 1) AS score",
+        "neighbours",
     )
 
 
@@ -155,3 +176,13 @@ def detect_station_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasting jumps in the land stations' mean temperatures. The adjusted series are stored."""
     stations = read_table(spark, data_dir, "surface_stations")
     return homogenize(read_table(spark, data_dir, "surface_obs"), stations, scratch_folder(spark, "shifts"))
+
+
+def _neighbours_and_self(days: DataFrame, stations: DataFrame, search: ShiftSearch) -> DataFrame:
+    """Each ``stn`` with every ``target`` that was among its nearest in some year in which both reported."""
+    positions = land_positions(stations)
+    active = days.groupBy("stn", F.year("tm").alias("year")).count().where(F.col("count") >= search.min_days)
+    years = materialize(active.join(positions, "stn").drop("count"), "station-years")
+    count = search.neighbours + 1
+    found = nearest(years, as_targets(years), ["stn", "year"], count, by=["year"], sites=as_targets(positions))
+    return found.selectExpr("stn", "explode(array(stn, target)) AS target").distinct()

@@ -7,11 +7,10 @@ sums are exact integers, so the same data always gives the same zones.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.functions.evaluation import constant
 from obsflow.functions.validity import plausible
 from obsflow.operators.versions import station_days
 from obsflow.sources.scratch import cut_lineage
@@ -49,7 +48,7 @@ def assign_zones(profiles: DataFrame, zones: int = 4) -> DataFrame:
     centres, _ = _centres(profiles, group, group)
     while centres:
         if len(centres) < zones and (outlier := _worst_fit(profiles, group, centres)):
-            group = F.when(F.col("profile") == _constant(outlier, "array<double>"), max(centres) + 1).otherwise(group)
+            group = F.when(F.col("profile") == constant(outlier, "array<double>"), max(centres) + 1).otherwise(group)
             centres, _ = _centres(profiles, group, group)
             continue
         nearest = _nearest(centres)
@@ -62,7 +61,7 @@ def assign_zones(profiles: DataFrame, zones: int = 4) -> DataFrame:
     return profiles.withColumn("label", group).select(
         "stn",
         "profile_mean",
-        F.array_position(_constant(coldest_first, "array<int>"), F.col("label")).cast("int").alias("zone"),
+        F.array_position(constant(coldest_first, "array<int>"), F.col("label")).cast("int").alias("zone"),
         _distance(_centre_of(F.col("label"), centres)).alias("distance"),
     )
 
@@ -78,7 +77,7 @@ def _by_warmth(profiles: DataFrame, zones: int) -> Column:
     size, larger = divmod(stations, zones)
     shares = [(size * cut + min(cut, larger) - 0.5) / stations for cut in range(1, zones)] if stations else []
     cuts = profiles.agg(F.percentile_approx("profile_mean", shares)).first()[0] if shares else []
-    return F.size(F.filter(_constant(cuts, "array<double>"), lambda cut: cut < F.col("profile_mean")))
+    return F.size(F.filter(constant(cuts, "array<double>"), lambda cut: cut < F.col("profile_mean")))
 
 
 def _centres(profiles: DataFrame, group: Column, before: Column) -> tuple[dict[int, Centre], float]:
@@ -102,8 +101,10 @@ def _worst_fit(profiles: DataFrame, group: Column, centres: dict[int, Centre]) -
 
 
 def _nearest(centres: dict[int, Centre]) -> Column:
-    options = F.transform(_table(centres), lambda zone: F.struct(_distance(zone["centre"]), zone["label"].alias("label")))
-    return F.array_min(options)["label"]
+    def option(zone: Column) -> Column:
+        return F.struct(_distance(zone["centre"]), zone["label"].alias("label"))
+
+    return F.array_min(F.transform(_table(centres), option))["label"]
 
 
 def _centre_of(label: Column, centres: dict[int, Centre]) -> Column:
@@ -117,11 +118,7 @@ def _distance(centre: Column) -> Column:
 
 def _table(centres: dict[int, Centre]) -> Column:
     entries = [{"label": label, "centre": centre} for label, centre in centres.items()]
-    return _constant(entries, "array<struct<label: int, centre: array<double>>>")
-
-
-def _constant(value: list, ddl: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), ddl)
+    return constant(entries, "array<struct<label: int, centre: array<double>>>")
 
 
 def _exact_mean(value: Column) -> Column:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsflow.functions.clock import compact_day
 from obsflow.functions.validity import is_plausible
 from obsflow.operators.versions import STATION_DAY, has_key
+from obsflow.plans.extract.requests import as_fetch_runs
+from obsflow.schemas import SURFACE
 from obsflow.sources.tables import read_table
 
 
@@ -20,6 +23,26 @@ def missing_ranges(surface_obs: DataFrame) -> DataFrame:
     )
 
 
+def runs_for_gaps(gaps: DataFrame, ids_per_run: int = 100) -> DataFrame:
+    """The fetch runs that ask for ``missing_ranges``, with stations that lack the same days sharing a run.
+
+    A run's stations come from one stretch of ``ids_per_run`` ids. That keeps its address short even when
+    an outage hit the whole network.
+    """
+    ranges = (
+        gaps.groupBy("gap_start", "gap_end", F.col("stn") - F.pmod("stn", ids_per_run))
+        .agg(F.array_join(F.sort_array(F.collect_list("stn")).cast("array<string>"), ":").alias("stn_list"))
+        .select(
+            F.lit(SURFACE.feed).alias("feed"),
+            F.lit(None).cast("string").alias("network"),
+            compact_day(F.col("gap_start")).alias("start_text"),
+            compact_day(F.col("gap_end")).alias("end_text"),
+            "stn_list",
+        )
+    )
+    return as_fetch_runs(ranges)
+
+
 def yearly_completeness(surface_obs: DataFrame) -> DataFrame:
     """Per station and year of its span: the days expected, reported, usable and first delivered late.
 
@@ -99,6 +122,11 @@ def surface_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_ranges(read_table(spark, data_dir, "surface_obs"))
 
 
+def gap_backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch runs that would close the gaps in the land stations' histories."""
+    return runs_for_gaps(surface_gap_ranges(spark, data_dir))
+
+
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete and punctual each land station's record is, year by year."""
     return yearly_completeness(read_table(spark, data_dir, "surface_obs"))

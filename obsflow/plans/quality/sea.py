@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.validity import has_sea_position, plausible
-from obsflow.operators.sequences import collapse_runs
-from obsflow.operators.versions import SEA_READING, sea_readings
+from obsflow.operators.sequences import equal_runs
+from obsflow.operators.versions import sea_readings
 from obsflow.schemas import MARINE
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.stored import StoredTable
@@ -39,16 +39,13 @@ def stuck_runs(
     marine_obs: DataFrame, min_readings: int = 12, min_duration: timedelta = timedelta(hours=6)
 ) -> DataFrame:
     """Long runs of exactly equal values. Missing values and pauses are passed over and do not end a run."""
-    measured = F.array(*(plausible(measure) for measure in RESTLESS_MEASURES))
-    values = (
-        sea_readings(marine_obs, *RESTLESS_MEASURES)
-        .select(*SEA_READING, F.posexplode(measured).alias("sensor", "stuck_value"))
-        .where("stuck_value IS NOT NULL")
+    readings = sea_readings(marine_obs, *RESTLESS_MEASURES)
+    valid = readings.withColumns({measure: plausible(measure) for measure in RESTLESS_MEASURES})
+    return (
+        equal_runs(valid, ["stn_id"], "tm_kst", RESTLESS_MEASURES, min_readings)
+        .where(F.col("last_at") - F.col("first_at") >= F.lit(min_duration))
+        .selectExpr("stn_id", "series AS measure", "first_at", "last_at", "value AS stuck_value", "readings")
     )
-    is_long = (F.col("readings") >= min_readings) & (F.col("last_at") - F.col("first_at") >= F.lit(min_duration))
-    runs = collapse_runs(values, ["stn_id", "sensor"], "tm_kst", same=["stuck_value"], keep=is_long)
-    measure = F.lit(list(RESTLESS_MEASURES))[F.col("sensor")].alias("measure")
-    return runs.select("stn_id", measure, "first_at", "last_at", "stuck_value", "readings")
 
 
 def clean_marine_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
-"""How believable the land values are: profiles, contradictions, revisions, and the cost of the floor."""
+"""How believable the observed values are: profiles, contradictions, revisions, and the cost of the floor."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.validity import MISSING_MARKER, PLAUSIBLE_RANGES, TEMPERATURE_FLOOR
+from obsflow.operators.joins import prefilter
 from obsflow.operators.sequences import with_previous
-from obsflow.operators.versions import STATION_DAY, has_key, station_days
-from obsflow.plans.warehouse.marts import SURFACE_MART_MEASURES
-from obsflow.schemas import SURFACE
-from obsflow.sources.scratch import materialize
+from obsflow.operators.versions import SEA_READING, STATION_DAY, has_key, station_days
+from obsflow.plans.warehouse.marts import MARINE_MART_MEASURES, SURFACE_MART_MEASURES
+from obsflow.schemas import MARINE, SURFACE, Layout
 from obsflow.sources.tables import read_table
 
 # Pairs of measures whose first cannot exceed the second on the same day.
@@ -28,37 +31,35 @@ ORDERED_PAIRS = (
 )
 
 
-def profile_measures(surface_obs: DataFrame) -> DataFrame:
+def profile_measures(observations: DataFrame, layout: Layout) -> DataFrame:
     """Per year and numeric measure: how many values are null or marked missing, and the range of the rest.
 
-    Measures travel as numbers and are summed per station first, so the map-side aggregate stays on
-    primitive keys and the distinct count of stations becomes a plain count.
+    All measures are summed side by side per station first. Only those sums are turned into a row per
+    measure, and the distinct count of stations becomes a plain count.
     """
-    value = F.nullif("raw", F.lit(MISSING_MARKER))
-    per_station = (
-        surface_obs.where("tm IS NOT NULL")
-        .selectExpr("year(tm) AS year", "stn", f"posexplode(array({', '.join(SURFACE.measures)})) AS (place, raw)")
-        .groupBy("year", "place", "stn")
+    time, station = layout.names[:2]
+
+    def sums(measure: str) -> str:
+        value = f"nullif({measure}, {MISSING_MARKER}D)"
+        return f"""struct('{measure}' AS measure, count({measure}) AS filled, count({value}) AS measured,
+                          min({value}) AS least, max({value}) AS greatest, sum({value}) AS total)"""
+
+    return (
+        observations.where(F.col(time).isNotNull())
+        .groupBy(F.year(time).alias("year"), F.col(station).alias("stn"))
+        .agg(F.count("*").alias("rows"), F.expr(f"array({', '.join(map(sums, layout.measures))}) AS sums"))
+        .selectExpr("year", "stn", "rows", "inline_outer(sums)")
+        .groupBy("year", "measure")
         .agg(
-            F.count("*").alias("rows"),
-            F.count("raw").alias("filled"),
-            F.count(value).alias("measured"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
-            F.sum(value).alias("total"),
+            F.expr("sum(rows - filled) AS null_count"),
+            F.expr("sum(filled - measured) AS marker_count"),
+            F.expr("sum(measured) AS value_count"),
+            F.expr("min(least) AS min_value"),
+            F.expr("max(greatest) AS max_value"),
+            F.expr("try_divide(sum(total), sum(measured)) AS mean_value"),
+            F.expr("count_if(stn IS NOT NULL AND measured > 0) AS stations"),
         )
     )
-    profile = per_station.groupBy("year", "place").agg(
-        F.expr("sum(rows - filled) AS null_count"),
-        F.expr("sum(filled - measured) AS marker_count"),
-        F.expr("sum(measured) AS value_count"),
-        F.expr("min(least) AS min_value"),
-        F.expr("max(greatest) AS max_value"),
-        F.expr("try_divide(sum(total), sum(measured)) AS mean_value"),
-        F.expr("count_if(stn IS NOT NULL AND measured > 0) AS stations"),
-    )
-    measure = F.split(F.lit(" ".join(SURFACE.measures)), " ")[F.col("place")]
-    return profile.withColumn("place", measure).withColumnRenamed("place", "measure")
 
 
 def contradictions(surface_obs: DataFrame) -> DataFrame:
@@ -80,24 +81,19 @@ def contradictions(surface_obs: DataFrame) -> DataFrame:
     )
 
 
-def revisions(surface_obs: DataFrame) -> DataFrame:
-    """What each later fetch of a station-day changed in the measures that the land mart shows."""
-    measures = list(SURFACE_MART_MEASURES)
-    fetches = surface_obs.where(has_key(STATION_DAY)).select(*STATION_DAY, "fetched_at", *measures)
-    # Few station-days are ever fetched twice. Finding those first keeps all others out of the sort.
-    refetched = (
-        fetches.groupBy(*STATION_DAY)
-        .agg((F.min("fetched_at") < F.max("fetched_at")).alias("refetched"))
-        .where("refetched")
-    )
-    versions = materialize(fetches.join(refetched, list(STATION_DAY), "left_semi").distinct(), "versions")
+def revisions(observations: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per fetch of an observation and measure that differs from the fetch before."""
+    fetches = observations.where(has_key(key)).select(*key, "fetched_at", *measures)
+    # Few observations are ever fetched twice. Finding those first keeps all others out of the sort.
+    refetched = fetches.groupBy(*key).agg(F.expr("min(fetched_at) < max(fetched_at) AS twice")).where("twice")
+    versions = prefilter(fetches, refetched.select(*key), list(key), "refetched").distinct()
     compared = ", ".join(f"'{measure}', previous_{measure}, {measure}" for measure in measures)
     return (
-        with_previous(versions, STATION_DAY, "fetched_at", ["fetched_at", *measures])
+        with_previous(versions, key, "fetched_at", ["fetched_at", *measures], block=timedelta(hours=1))
         .where("previous_fetched_at IS NOT NULL")
         .selectExpr("*", f"stack({len(measures)}, {compared}) AS (measure, old_value, new_value)")
         .where("old_value IS DISTINCT FROM new_value")
-        .select(*STATION_DAY, "fetched_at", "measure", "previous_fetched_at", "old_value", "new_value")
+        .select(*key, "fetched_at", "measure", "previous_fetched_at", "old_value", "new_value")
     )
 
 
@@ -121,7 +117,12 @@ def audit_floor(surface_obs: DataFrame, floor: float = TEMPERATURE_FLOOR) -> Dat
 
 def surface_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly profile of every numeric land measure."""
-    return profile_measures(read_table(spark, data_dir, "surface_obs"))
+    return profile_measures(read_table(spark, data_dir, "surface_obs"), SURFACE)
+
+
+def marine_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly profile of every sea measure, which shows how many stations carry each sensor."""
+    return profile_measures(read_table(spark, data_dir, "marine_obs"), MARINE)
 
 
 def surface_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +131,13 @@ def surface_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surface_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The land values that later fetches changed."""
-    return revisions(read_table(spark, data_dir, "surface_obs"))
+    """What later fetches changed in the measures that the daily land mart shows."""
+    return revisions(read_table(spark, data_dir, "surface_obs"), STATION_DAY, list(SURFACE_MART_MEASURES))
+
+
+def marine_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What later fetches changed in the measures that the daily sea mart shows."""
+    return revisions(read_table(spark, data_dir, "marine_obs"), SEA_READING, list(MARINE_MART_MEASURES))
 
 
 def temperature_floor_audit(spark: SparkSession, data_dir: str) -> DataFrame:

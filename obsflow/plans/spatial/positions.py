@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.validity import has_catalogue_position, has_sea_position
+from obsflow.operators.joins import prefilter
 from obsflow.operators.versions import sea_readings
 
 
@@ -23,7 +24,7 @@ def sea_positions(marine_obs: DataFrame, *columns: str) -> DataFrame:
     """``stn_id``, ``lat``, ``lon`` and ``columns`` of each sea station's last reading with a position."""
     reading = {"lat_deg": "lat", "lon_deg": "lon"} | {name: name for name in columns}
     return (
-        sea_readings(marine_obs, *reading)
+        sea_readings(_may_be_last_placed(marine_obs), *reading)
         .where(has_sea_position())
         .groupBy("stn_id")
         .agg(*(F.max_by(column, "tm_kst").alias(name) for column, name in reading.items()))
@@ -33,3 +34,18 @@ def sea_positions(marine_obs: DataFrame, *columns: str) -> DataFrame:
 def as_targets(land_rows: DataFrame) -> DataFrame:
     """Positioned land rows under the column names that the spatial joins search among."""
     return land_rows.withColumnsRenamed({"stn": "target", "lat": "target_lat", "lon": "target_lon"})
+
+
+def _may_be_last_placed(marine_obs: DataFrame) -> DataFrame:
+    """The few rows that can decide a station's last position, found without shuffling the readings.
+
+    Those are the versions of its last reading with a position, unless a row without one is as recent. That
+    could be a refetch that withdrew the position, so then all of the station's rows are needed.
+    """
+    time = F.col("tm_kst")
+    latest = marine_obs.groupBy(F.col("stn_id").alias("station")).agg(
+        F.max(F.when(has_sea_position(), time)).alias("placed_at"),
+        F.max(F.when(has_sea_position(), None).otherwise(time)).alias("unplaced_at"),
+    )
+    decides = F.expr("stn_id = station AND (tm_kst = placed_at OR unplaced_at >= placed_at)")
+    return prefilter(marine_obs, latest, decides, "last-placed")

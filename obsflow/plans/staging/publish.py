@@ -34,18 +34,19 @@ def plan_publication(local: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def publish_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy the new and resized files under ``source`` to the same paths under ``target``; return the plan."""
-    plan = materialize(plan_publication(list_files(spark, source), list_files(spark, target)), "publication")
-    log.info("Published %d files to %s", copy_files(plan.where("action <> 'skip'"), source, target), target)
-    return plan
-
+    """Copy the new and resized files under ``source`` to the same paths under ``target``; return the plan.
 
-def publish_export(export: VersionedFolder, target: str) -> None:
-    """Publish an export's current part files, and only then make them the current ones at ``target``."""
-    published, version = VersionedFolder(export.spark, target), export.parts()[WHOLE]
-    publish_folder(export.spark, export.path(version), published.path(version))
-    if published.parts() != export.parts():
-        published.commit(export.parts(), export.schema())
+    Of a merged export only the current part files are copied. They become current at ``target`` once all
+    of them are there, so a load never sees half an export.
+    """
+    export, published = VersionedFolder(spark, source), VersionedFolder(spark, target)
+    commit = export.last_commit()
+    if commit is None:
+        return _copy_changed(spark, source, target)
+    plan = _copy_changed(spark, export.path(commit.parts[WHOLE]), published.path(commit.parts[WHOLE]))
+    if published.parts() != commit.parts:
+        published.commit(commit.parts, export.schema())
+    return plan
 
 
 def publish_archive(snapshot_files: DataFrame, store_objects: DataFrame, target: str) -> DataFrame:
@@ -55,7 +56,7 @@ def publish_archive(snapshot_files: DataFrame, store_objects: DataFrame, target:
     itself overrides it, and a second run has nothing left to write.
     """
     files = snapshot_files.select(_object_key().alias("path"), F.col("file_text").alias("content"))
-    found = list_files(snapshot_files.sparkSession, target)
+    found = list_files(snapshot_files.sparkSession, target, missing_ok=True)
     inventory = store_objects.selectExpr("object_key AS path", "size_bytes")
     stored = inventory.join(found, "path", "left_anti").unionByName(found)
     local = files.selectExpr("path", "bigint(octet_length(content)) AS size_bytes")
@@ -95,5 +96,12 @@ def publish_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_contents(read_table(spark, data_dir, "snapshot_files"), read_table(spark, data_dir, "store_objects"))
 
 
+def _copy_changed(spark: SparkSession, source: str, target: str) -> DataFrame:
+    local, stored = list_files(spark, source), list_files(spark, target, missing_ok=True)
+    plan = materialize(plan_publication(local, stored), "publication")
+    log.info("Published %d files to %s", copy_files(plan.where("action <> 'skip'"), source, target), target)
+    return plan
+
+
 def _object_key() -> Column:
     return F.concat(F.lit(KEY_PREFIX), "file_path")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.plans.extract.backfill import backfill, recorded_service
 from obsflow.plans.staging.merge import write_export
-from obsflow.plans.staging.publish import publish_export
+from obsflow.plans.staging.publish import publish_folder
 from obsflow.plans.warehouse import marts
 from obsflow.plans.warehouse.loads import LAYOUTS, load_table
 from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_SURFACE
@@ -57,7 +57,7 @@ def _collect_and_load(fetch_runs: DataFrame, table: str, service: Service, folde
     snapshots = read_snapshots(spark, [collected.snapshot_folders], required=False)
     # The load binds by position, so this export has the table's columns and no others.
     export = write_export(snapshots, layout, f"{folder}/export/{layout.staged_name}")
-    publish_export(export, f"{folder}/stage/{layout.staged_name}")
+    publish_folder(spark, export.folder, f"{folder}/stage/{layout.staged_name}")
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     load_table(warehouse, table, f"{folder}/stage")
     return warehouse

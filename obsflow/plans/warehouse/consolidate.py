@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from obsflow.operators.records import convert_fields
 from obsflow.plans.staging.merge import snapshot_records
 from obsflow.plans.warehouse.loads import rejected_lines, store_judged
-from obsflow.schemas import SURFACE, Layout
+from obsflow.schemas import MARINE, SURFACE, Layout
 from obsflow.sources.archive import restore_snapshots
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.snapshots import read_snapshots
@@ -28,9 +28,12 @@ def judge_snapshot_rows(snapshots: DataFrame, layout: Layout) -> DataFrame:
     return convert_fields(snapshot_records(snapshots, layout), layout.fields, "file_path", "row_no", "`values`")
 
 
-def consolidate(folders: Sequence[str], layout: Layout, table: StoredTable) -> DataFrame:
-    """Replace ``table``, stored by year, with the good lines of the snapshots in ``folders``; return them."""
-    judged = judge_snapshot_rows(read_snapshots(table.spark, folders), layout)
+def consolidate(folders: Sequence[str], layout: Layout, table: StoredTable, *, allow_empty: bool = False) -> DataFrame:
+    """Replace ``table``, stored by year, with the good lines of the snapshots in ``folders``; return them.
+
+    Finding no snapshot is an error unless allowed, so that a mistyped folder does not empty the table.
+    """
+    judged = judge_snapshot_rows(read_snapshots(table.spark, folders, required=not allow_empty), layout)
     store_judged(table, judged.withColumn("year", F.year(layout.names[0])), layout, partition_by=["year"])
     return table.read()
 
@@ -41,7 +44,16 @@ def rejected_rows(table: StoredTable) -> DataFrame:
 
 
 def consolidate_surface_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consolidate the archived land snapshots of all collectors."""
+    """Turn the archived land snapshots of all collectors into one typed table stored by year."""
+    return _consolidate_archived(spark, data_dir, SURFACE)
+
+
+def consolidate_marine_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the archived sea snapshots of all collectors into one typed table stored by year."""
+    return _consolidate_archived(spark, data_dir, MARINE)
+
+
+def _consolidate_archived(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     work = scratch_folder(spark, "consolidate")
-    folders = restore_snapshots(read_table(spark, data_dir, "snapshot_files"), SURFACE.feed, f"{work}/collectors")
-    return consolidate([folders], SURFACE, StoredTable(spark, f"{work}/surface")).drop("year")
+    folders = restore_snapshots(read_table(spark, data_dir, "snapshot_files"), layout.feed, f"{work}/collectors")
+    return consolidate([folders], layout, StoredTable(spark, f"{work}/{layout.feed}"), allow_empty=True).drop("year")

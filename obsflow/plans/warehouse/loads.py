@@ -52,12 +52,16 @@ def store_judged(table: StoredTable, judged: DataFrame, layout: Layout, partitio
     """
     details = [name for name in judged.columns if name not in (*layout.names, *partition_by)]
     version = table.new_version()
-    judged.selectExpr(
+    rows = judged.selectExpr(
         *layout.names,
         f"if(reason IS NULL, NULL, struct({', '.join(details)})) AS reject",
         "if(reason IS NULL, 'accepted', 'rejected') AS outcome",
         *partition_by,
-    ).write.partitionBy("outcome", *partition_by).parquet(table.path(version))
+    )
+    if partition_by:
+        # Else every task would leave a small file in every partition. Large partitions are split again.
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.partitionBy("outcome", *partition_by).parquet(table.path(version))
     make_folder(table.spark, table.path(f"{version}/{_REJECTED}"))
     table.commit({WHOLE: f"{version}/{_ACCEPTED}"}, judged.selectExpr(*layout.names, *partition_by).schema)
 

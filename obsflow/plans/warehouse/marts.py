@@ -12,7 +12,7 @@ from obsflow.sources.catalog import Warehouse
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.tables import read_table
 
-# The measures of the land mart and their names there. Rainfall is the 9-to-9 total, not the calendar day's.
+# The measures of the daily marts and their names there. Rainfall is the 9-to-9 total, not the calendar day's.
 SURFACE_MART_MEASURES = {
     "ta_avg": "avg_temp",
     "ta_max": "high_temp",
@@ -20,6 +20,7 @@ SURFACE_MART_MEASURES = {
     "hm_avg": "humidity",
     "rn_d99": "rainfall",
 }
+MARINE_MART_MEASURES = {"tw_c": "sea_temp", "ta_c": "air_temp", "hm_percent": "humidity"}
 
 
 def surface_daily(observations: DataFrame, stations: DataFrame, *carried: str) -> DataFrame:
@@ -49,9 +50,7 @@ def marine_daily(readings: DataFrame) -> DataFrame:
         "stn_ko AS station_name",
         "lon_deg AS lon",
         "lat_deg AS lat",
-        "tw_c AS sea_temp",
-        "ta_c AS air_temp",
-        "hm_percent AS humidity",
+        *(f"{measure} AS {name}" for measure, name in MARINE_MART_MEASURES.items()),
     )
 
 

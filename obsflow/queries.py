@@ -34,6 +34,8 @@ _ALL: tuple[Query, ...] = (
     slots.snapshot_slot_overwrite,
     catalogues.station_catalogue_changes,
     requests.unusable_runs,
+    backfill.backfill_stops,
+    reparse.service_reliability,
     merge.merge_surface_snapshots,
     merge.merge_marine_snapshots,
     publish.publish_changed_files,
@@ -50,6 +52,7 @@ _ALL: tuple[Query, ...] = (
     chains.surface_reports_to_trend,
     chains.marine_reports_to_mart,
     consolidate.consolidate_surface_snapshots,
+    consolidate.consolidate_marine_snapshots,
     loads.load_rejects,
     incremental.surface_upsert,
     incremental.annual_means_incremental,
@@ -62,6 +65,9 @@ _ALL: tuple[Query, ...] = (
     values.surface_consistency_checks,
     coverage.station_completeness,
     sea.stuck_marine_sensors,
+    coverage.gap_backfill_runs,
+    values.marine_column_profile,
+    values.marine_revisions,
     summaries.monthly_station_climate,
     summaries.district_climate_rollup,
     summaries.station_annual_trend,

@@ -102,16 +102,20 @@ def copy_files(paths: DataFrame, source_folder: str, target_folder: str) -> int:
     return _for_each_batch(spread, copy)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, *, missing_ok: bool = False) -> DataFrame:
     """``path`` and ``size_bytes`` of every file under ``folder``, with subfolders walked by tasks.
 
-    A folder that does not exist is empty. Any other error of the file system is raised.
+    With ``missing_ok``, a folder that does not exist is empty. Any other error of the file system is raised.
     """
     uri = qualify(spark, folder)
     system, root = open_folder(uri)
-    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    cores, entries, subfolders = spark.sparkContext.defaultParallelism, [], [root]
+    # The top of the tree is opened here, until there is a subfolder for every core.
+    while 0 < len(subfolders) < cores:
+        found = system.get_file_info(fs.FileSelector(subfolders.pop(0), allow_not_found=missing_ok))
+        entries += found
+        subfolders += [entry.path for entry in found if entry.type == fs.FileType.Directory]
     on_top = spark.createDataFrame(_describe(entries, root))
-    subfolders = [entry.path for entry in entries if entry.type == fs.FileType.Directory]
     if not subfolders:
         return on_top
 
@@ -122,8 +126,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                 selector = fs.FileSelector(subfolder, recursive=True, allow_not_found=True)
                 yield from _describe(task_system.get_file_info(selector), root).to_batches()
 
-    tasks = min(len(subfolders), spark.sparkContext.defaultParallelism)
-    to_walk = spark.createDataFrame(pa.table({"folder": subfolders})).repartition(tasks)
+    to_walk = spark.createDataFrame(pa.table({"folder": subfolders})).repartition(cores)
     return on_top.unionByName(to_walk.mapInArrow(walk, on_top.schema))
 
 
@@ -155,4 +158,4 @@ def _for_each_batch(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) -
             handled += batch.num_rows
         yield pa.record_batch({"handled": [handled]})
 
-    return rows.mapInArrow(run, "handled bigint").agg(F.sum("handled")).first()[0] or 0
+    return sum(task.handled for task in rows.mapInArrow(run, "handled bigint").collect())

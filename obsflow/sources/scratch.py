@@ -22,8 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder inside the shared one."""
-    return f"{shared_folder(spark)}/obsflow/{purpose}-{uuid.uuid4().hex[:12]}"
+    """The path of a new folder inside the shared one. All of one application lie together, to expire together."""
+    return f"{shared_folder(spark)}/obsflow/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

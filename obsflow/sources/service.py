@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.csv_text import strip_byte_order_mark
+from obsflow.operators.joins import lighter_side
 from obsflow.operators.reports import arrival, is_intact, parse_reports
 from obsflow.sources.http import ANSWER_DDL, HttpClient
 from obsflow.sources.stored import StoredTable
 
 SLOT = ["run_id", "slot"]
 
+_ANSWER = ["response_id", "fetched_at", "status", "body"]
+# A catalogue may be asked for without a slot, and that request has its answers too.
+_ANSWERS_REQUEST = "run_id = answered_run AND coalesce(slot, '') = answered_slot"
+
 
 class Service(Protocol):
     """Answers requests (``run_id``, ``feed``, ``slot``, ``query_string`` and any other columns).
@@ -34,20 +39,25 @@ class Service(Protocol):
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Replays stored answers, in the order they once came, by joining them to the requests."""
+    """Replays stored answers, in the order they once came, by joining them to the requests.
+
+    Reports compress so well that they would pass for a small table. The joins are therefore told never to
+    broadcast them, which would also leave all parsing to the few tasks that hold the requests.
+    """
 
     api_responses: DataFrame
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        answer = F.struct("response_id", "fetched_at", "status", "body")
-        first = self._answers().groupBy(*SLOT).agg(F.min_by(answer, arrival()).alias("answer"))
-        return requests.join(first, SLOT, "left").select(*requests.columns, "answer.*")
+        answer = F.struct(*_ANSWER)
+        first = self._answers().groupBy("answered_run", "answered_slot").agg(F.min_by(answer, arrival()).alias("first"))
+        return requests.join(first.hint("merge"), F.expr(_ANSWERS_REQUEST), "left").select(*requests.columns, "first.*")
 
     def ask_with_retries(self, requests: DataFrame) -> DataFrame:
-        return requests.join(self._answers(), SLOT)
+        attempts = lighter_side(requests, "requests").join(self._answers(), F.expr(_ANSWERS_REQUEST))
+        return attempts.select(*requests.columns, *_ANSWER)
 
     def _answers(self) -> DataFrame:
-        return self.api_responses.selectExpr("run_id", "tm AS slot", "response_id", "fetched_at", "status", "body")
+        return self.api_responses.selectExpr("run_id AS answered_run", "coalesce(tm, '') AS answered_slot", *_ANSWER)
 
 
 @dataclass(frozen=True)

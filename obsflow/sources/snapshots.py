@@ -54,11 +54,10 @@ def split_csv_files(files: DataFrame) -> DataFrame:
     A leading byte-order mark and empty lines are ignored. A file without lines has no names.
     """
     text = with_plain_breaks(strip_byte_order_mark(F.col("file_text")))
-    lines = F.array_remove(F.split(text, "\n"), "")
-    return files.withColumn("lines", F.transform(lines, split_fields)).selectExpr(
+    return files.withColumn("lines", F.array_remove(F.split(text, "\n"), "")).select(
         *(name for name in files.columns if name != "file_text"),
-        "coalesce(get(lines, 0), array()) AS names",
-        "slice(lines, 2, size(lines)) AS records",
+        F.coalesce(split_fields(F.get("lines", 0)), F.array()).alias("names"),
+        F.transform(F.expr("slice(lines, 2, size(lines))"), split_fields).alias("records"),
     )
 
 

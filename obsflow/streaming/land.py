@@ -67,9 +67,10 @@ class RunningAnnualMeans:
             .groupBy(F.year("tm").alias("year"))
             .agg(F.count("*").alias("observations"), *temperature_means())
         )
+        writer = means.writeStream.outputMode("complete").foreachBatch(self.table.replace)
         # Every state partition writes a file per batch, so a cluster's usual thousands would only cost time.
         with session_settings(observations.sparkSession, {"spark.sql.shuffle.partitions": self._STATE_PARTITIONS}):
-            return start(means.writeStream.outputMode("complete").foreachBatch(self.table.replace), self.folder, interval)
+            return start(writer, self.folder, interval)
 
 
 def stream_surface_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:

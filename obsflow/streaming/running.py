@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from obsflow.operators.deliveries import split_by_arrival
+from obsflow.operators.deliveries import arrival_cuts, delivery_number
+from obsflow.sources.files import make_folder
 
 REPLAY_DELIVERIES = 3
 
@@ -28,10 +29,18 @@ def replay(
     job: Callable[[DataFrame], StreamingQuery],
     deliveries: int = REPLAY_DELIVERIES,
 ) -> None:
-    """Bring a new streaming job up to date by delivering ``history`` to its inbox in order of arrival.
+    """Bring a new streaming job up to date by delivering ``history`` to it in order of arrival.
 
-    The job is started anew for each delivery and continues from its checkpoint, as on a schedule.
+    One pass sorts the history into a folder per delivery. The job is then started once for each, is shown
+    the folders that have arrived by then, and continues from its checkpoint, as it would on a schedule.
     """
-    for delivery in split_by_arrival(history, deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        job(history.sparkSession.readStream.schema(schema).parquet(inbox)).awaitTermination()
+    spark, cuts = history.sparkSession, arrival_cuts(history, deliveries)
+    if cuts:
+        history.withColumn("delivery", delivery_number(cuts)).write.partitionBy("delivery").parquet(inbox)
+    else:
+        # Unlike a partitioned write this leaves a file even for no rows, so the job still creates its tables.
+        history.write.parquet(f"{inbox}/delivery=0")
+    for latest in range(len(cuts) + 1):
+        make_folder(spark, f"{inbox}/delivery={latest}")
+        arrived = ",".join(map(str, range(latest + 1)))
+        job(spark.readStream.schema(schema).parquet(f"{inbox}/delivery={{{arrived}}}")).awaitTermination()

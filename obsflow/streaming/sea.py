@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.functions.validity import is_plausible, plausible
+from obsflow.operators.sequences import block_spans, merge_spans
 from obsflow.operators.upsert import Period, merge_by_period, period_of
 from obsflow.operators.versions import SEA_READING, earliest_fetch, has_key
 from obsflow.schemas import MARINE, MARINE_OBS_DDL
@@ -95,7 +96,8 @@ class SeaWindows:
         merge_by_period(self.table, arrivals, period_of("window_start", self.period), self._add_up, batch_id)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("stn_id", "window_start").agg(*(total(name).alias(name) for name, total in self._TOTALS.items()))
+        totals = (total(name).alias(name) for name, total in self._TOTALS.items())
+        return rows.groupBy("stn_id", "window_start").agg(*totals)
 
 
 class SeaStateBoard:
@@ -125,9 +127,9 @@ class SeaStateBoard:
             .agg(F.max("tm_kst").alias("last_seen"), *latest)
             .selectExpr("stn_id", "last_seen", *shown)
         )
-        spark = readings.sparkSession
+        spark, writer = readings.sparkSession, board.writeStream.outputMode("complete").foreachBatch(self.table.replace)
         with session_settings(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
-            return start(board.writeStream.outputMode("complete").foreachBatch(self.table.replace), self.folder, interval)
+            return start(writer, self.folder, interval)
 
 
 class SilenceAlerts:
@@ -140,8 +142,6 @@ class SilenceAlerts:
     INPUT = (*SEA_READING, "fetched_at")
 
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = timedelta(hours=48)) -> None:
-        if limit < timedelta(days=1):
-            raise ValueError("Readings are summarised by day, so the limit must be at least one day")
         self.folder = folder
         self.limit = limit
         self.table = StoredTable(spark, f"{folder}/alerts")
@@ -153,34 +153,18 @@ class SilenceAlerts:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the spans and derive the alerts anew. A replay changes nothing."""
-        days = (
-            batch.where(has_key(SEA_READING))
-            .groupBy("stn_id", F.to_date("tm_kst").alias("day"))
-            .agg(F.min("tm_kst").alias("first_heard"), F.max("tm_kst").alias("last_heard"))
-            .drop("day")
-        )
-        spans = self.spans.replace(self._merge(self.spans.read(like=days).unionByName(days)), batch_id)
-        self.table.replace(self._gaps(spans), batch_id)
-
-    def _merge(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("stn_id").orderBy("first_heard", "last_heard")
-        heard_until = F.max("last_heard").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            spans.withColumn("after_silence", F.col("first_heard") - heard_until > F.lit(self.limit))
-            .withColumn("span", F.count_if("after_silence").over(in_order))
-            .groupBy("stn_id", "span")
-            .agg(F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard"))
-            .drop("span")
-        )
+        heard = block_spans(batch.where(has_key(SEA_READING)), ["stn_id"], "tm_kst", self.limit)
+        merged = merge_spans(self.spans.read(like=heard).unionByName(heard), ["stn_id"], self.limit)
+        self.table.replace(self._gaps(self.spans.replace(merged, batch_id)), batch_id)
 
     def _gaps(self, spans: DataFrame) -> DataFrame:
         """The gaps between spans, and from a station's last span to the newest time of any station."""
-        newest = spans.agg(F.max("last_heard")).scalar()
+        newest = spans.agg(F.max("last_at")).scalar()
         return (
-            spans.withColumn("heard_again", F.lead("first_heard").over(Window.partitionBy("stn_id").orderBy("first_heard")))
-            .withColumn("silence", F.coalesce("heard_again", newest) - F.col("last_heard"))
+            spans.withColumn("heard_again", F.lead("first_at").over(Window.partitionBy("stn_id").orderBy("first_at")))
+            .withColumn("silence", F.coalesce("heard_again", newest) - F.col("last_at"))
             .where(F.col("silence") > F.lit(self.limit))
-            .selectExpr("stn_id", "last_heard", "heard_again", "silence div INTERVAL 1 MINUTE AS minutes")
+            .selectExpr("stn_id", "last_at AS last_heard", "heard_again", "silence div INTERVAL 1 MINUTE AS minutes")
         )
 
 

@@ -38,7 +38,8 @@ class SnapshotIngest:
             small_file_session(self.spark)
             .readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
             .text(f"{root}/*/{self.layout.feed}", wholetext=True, pathGlobFilter="*.csv")
-            .select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"), F.col("value").alias("file_text"))
+            .selectExpr("_metadata.file_path", "value AS file_text")
+            .withColumn("file_path", relative_path(F.col("file_path"), root))
         )
         lines = judge_snapshot_rows(split_csv_files(files), self.layout).withColumns(
             {
