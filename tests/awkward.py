@@ -52,7 +52,7 @@ def _surface_stations() -> list[dict]:
         station(1, 35.0, 127.0, stn_ko="가", fct_id="B"),
         station(1, 35.0, 127.0, stn_ko="가", fct_id="B"),
         station(2, 35.07, 127.02, stn_ko="😀", fct_id="a"),
-        station(2, 35.05, 127.03, stn_ko="￮", fct_id="Z"),
+        station(2, 35.05, 127.03, stn_ko="\uffee", fct_id="Z"),
         station(3, 35.0, 127.0),
         station(4, 35.13, 127.05, stn_ko="", fct_id="unknown"),
         station(5, None, 127.0, stn_ko="나 "),
@@ -150,7 +150,7 @@ def _marine_obs(rng: random.Random) -> list[dict]:
                     "ws_gst": rng.choice([0.0, 12.5, 100.1]),
                     "hm_percent": rng.choice([50.0, 101.0]),
                 }
-                values = {key: rng.choice([None, -99.0, 999.0]) if rng.random() < 0.05 else values[key] for key in values}
+                values |= {key: rng.choice([None, -99.0, 999.0]) for key in values if rng.random() < 0.05}
                 stn_ko = None if rng.random() < 0.03 else name
                 reading = sea_reading(stn_id, moment, moment + timedelta(minutes=delay), stn_ko=stn_ko, **values)
                 rows += [reading] * rng.choice([1, 1, 2])
@@ -230,7 +230,7 @@ def _api_responses() -> list[dict]:
         (99, "marine", "2", marine_report(names=["TM_KST", "TM_KST"]), {}),
         (99, "marine", "3", "# TM\n# KST", {}),
         (99, "marine", "4", "", {}),
-        (99, "marine", "5", "## # TM STN EXTRA\n#\tKST ID\n B  a\tb　c  = \n#", {}),
+        (99, "marine", "5", "## # TM STN EXTRA\n#\tKST ID\n B  a\tb\u3000c  = \n#", {}),
         (6, "stations", None, station_report(*listed), {"network": "SFC"}),
         (7, "stations", None, station_report(*reversed(listed), listed[0], " "), {"network": "SFC"}),
         (8, "stations", None, station_report(listed[0]), {"network": "SFC"}),
@@ -249,11 +249,11 @@ def _api_responses() -> list[dict]:
 def _snapshot_files() -> list[dict]:
     sea = "TM_KST,STN_ID,STN_KO,WS_m/s\n"
     texts = {
-        "a/surface/1.csv": "﻿TM,STN,TA_AVG\r\n" + "".join(f"20240101,1,{n}\r\n" for n in NUMBERS + NOT_NUMBERS),
+        "a/surface/1.csv": "\ufeffTM,STN,TA_AVG\r\n" + "".join(f"20240101,1,{n}\r\n" for n in NUMBERS + NOT_NUMBERS),
         "a/surface/2.csv": '\n\nSTN,"TM",TM,tm,a.b`c,\n\n1,20230101,x,y,z,w,surplus\n1\n \n,\n1\n',
         "a/surface/3.csv": "TM,WS_MAX_TM\n" + "\n".join(f"{day},0005" for day in DAYS),
         "a/surface/empty.csv": "",
-        "a/surface/mark only.csv": "﻿",
+        "a/surface/mark only.csv": "\ufeff",
         "b/surface/header.csv": "ONLY_HERE,TM",
         "b/surface/upper.CSV": "TM\n20240101\n",
         "b/surface/1.csv.bak": "TM\n20240101\n",
@@ -294,7 +294,7 @@ def _stage_lines() -> list[dict]:
             " ",
             f"{good_day},",
             good_day[:-1],
-            f"﻿{good_day}",
+            f"\ufeff{good_day}",
             ",".join(SURFACE.headers),
             csv_line(SURFACE, ta_avg="1", ta_max="2", ta_min="0"),
             *(csv_line(SURFACE, tm=day, te_50="x" * (day == "2024011")) for day in DAYS),

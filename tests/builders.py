@@ -46,6 +46,17 @@ def write_text_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
+def read_text_files(folder: Path) -> dict[str, str]:
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {path.relative_to(folder).as_posix(): path.read_bytes().decode() for path in files}
+
+
+def file_stamps(folder: Path) -> dict[str, tuple[int, int]]:
+    """Something per file that changes whenever it is written again, even with the same bytes."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {path.relative_to(folder).as_posix(): (path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
+
+
 def days_from(first: date, count: int) -> list[date]:
     return [first + timedelta(days=offset) for offset in range(count)]
 

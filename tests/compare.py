@@ -22,7 +22,7 @@ def duck(data_dir: str, statement: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in an order that floating-point noise does not disturb."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_table(result)
     is_float = [pa.types.is_floating(field.type) for field in table.schema]
 
     def order(row: tuple) -> tuple:
@@ -33,15 +33,24 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows, with numbers equal within ``TOLERANCE``."""
-    actual = result.toArrow()
+    actual, expected = _as_table(result), _as_table(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} differs from {wanted}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=TOLERANCE, abs_tol=TOLERANCE)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from obsflow.session import build_session
+from obsflow.sources.catalog import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -16,17 +17,24 @@ from tests.builders import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any job that shifts wall-clock times fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic set of input tables."""

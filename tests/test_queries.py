@@ -1,21 +1,76 @@
-"""Every query that plain SQL can state gives exactly that statement's result."""
+"""Every query that plain SQL can state gives exactly that statement's result, with a plan that scales."""
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
 
 from obsflow.plain_sql import has_plain_sql, plain_sql
 from obsflow.queries import QUERIES
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, duck, physical_plan
+
+EXACT = [name for name in QUERIES if has_plain_sql(name)]
+ESTIMATED = [name for name in QUERIES if not has_plain_sql(name)]
+MERGES = ["merge_surface_snapshots", "merge_marine_snapshots"]
+COMPARED = [
+    (name, tables)
+    for name in EXACT
+    for tables in ("sample_dir", "awkward_dir", "empty_dir")
+    if not (name in MERGES and tables == "empty_dir")
+]
+
+
+class Outcome(NamedTuple):
+    rows: pa.Table
+    plan: str
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases by query and tables. They run a few at a time, since small ones leave most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # Each lane has its own session. Queries that create tables share a lane, as they share the catalog.
+    lanes = [(ThreadPoolExecutor(1), spark.newSession()) for _ in range(4)]
+
+    def run(name: str, session, data_dir: str) -> Outcome:
+        result = QUERIES[name](session, data_dir)
+        return Outcome(result.toArrow(), physical_plan(result))
+
+    started = {}
+    for name, tables in dict.fromkeys((case["name"], case["tables"]) for case in cases):
+        creates_tables = re.search(r"warehouse\.(loads|marts|refresh|adhoc|chains)", QUERIES[name].__module__)
+        lane, session = lanes[0 if creates_tables else 1 + list(QUERIES).index(name) % 3]
+        started[name, tables] = lane.submit(run, name, session, request.getfixturevalue(tables))
+    yield started
+    for lane, _ in lanes:
+        lane.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), COMPARED)
+def test_query_matches_its_plain_sql(outcomes, request, name, tables):
+    expected = duck(request.getfixturevalue(tables), plain_sql(name))
+    assert_same_rows(outcomes[name, tables].result().rows, expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", MERGES)
+def test_merging_an_empty_archive_fails(outcomes, name, tables):
+    assert isinstance(outcomes[name, tables].exception(), FileNotFoundError)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
-def test_query_matches_its_plain_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir), duck(data_dir, plain_sql(name)))
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", ESTIMATED)
+def test_estimate_of_no_rows_has_no_rows(outcomes, name, tables):
+    assert outcomes[name, tables].result().rows.num_rows == 0
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_plain_sql(name)])
-def test_estimate_of_no_rows_has_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["sample_dir"])
+@pytest.mark.parametrize("name", EXACT)
+def test_result_has_rows_and_needs_neither_all_pairs_nor_python_per_row(outcomes, name, tables):
+    outcome = outcomes[name, tables].result()
+    assert outcome.rows.num_rows > 0
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", outcome.plan)
