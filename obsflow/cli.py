@@ -24,15 +24,25 @@ from obsflow.plans.warehouse.loads import load_table
 from obsflow.plans.warehouse.refresh import refresh, summarize
 from obsflow.plans.warehouse.tables import RAW_STATIONS, TABLES
 from obsflow.queries import QUERIES
-from obsflow.schemas import MARINE, observation_layout
+from obsflow.schemas import MARINE, MARINE_OBS_DDL, SURFACE_OBS_DDL, observation_layout
 from obsflow.session import build_session
 from obsflow.sources.catalog import Warehouse
 from obsflow.sources.http import HttpClient
 from obsflow.sources.service import LiveService, Service
 from obsflow.sources.stored import StoredTable
+from obsflow.streaming.land import LiveSurfaceMart, RunningAnnualMeans
+from obsflow.streaming.sea import FirstArrivals, SeaStateBoard, SeaWindows, SilenceAlerts
+from obsflow.streaming.snapshots import SnapshotIngest
 
 KEY_VARIABLE = "OBSFLOW_ACCESS_KEY"
 
+_SEA_STREAMS = {
+    "sea-dedup": FirstArrivals,
+    "sea-windows": SeaWindows,
+    "sea-state": SeaStateBoard,
+    "sea-silences": SilenceAlerts,
+}
+
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 log = logging.getLogger(__name__)
@@ -108,6 +118,28 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_sql(Warehouse(spark, options.warehouse), options.statement)
 
 
+def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load each new snapshot under COLLECTORS/<collector>/<feed>/ once into a typed table."""
+    job = SnapshotIngest(spark, options.folder, observation_layout(options.feed))
+    job.start(options.collectors, options.interval).awaitTermination()
+    return job.accepted()
+
+
+def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep a table current from the Parquet files of observations that appear in INBOX."""
+    if options.job in _SEA_STREAMS:
+        job = _SEA_STREAMS[options.job](spark, options.folder)
+    elif options.job == "annual-means":
+        job = RunningAnnualMeans(spark, options.folder)
+    elif options.catalogue:
+        job = LiveSurfaceMart(spark.read.parquet(options.catalogue), options.folder)
+    else:
+        raise ValueError("The land mart needs --catalogue")
+    schema = MARINE_OBS_DDL if options.job in _SEA_STREAMS else SURFACE_OBS_DDL
+    job.start(spark.readStream.schema(schema).parquet(options.inbox), options.interval).awaitTermination()
+    return job.table.read()
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
     return QUERIES[options.name](spark, options.data)
@@ -186,6 +218,19 @@ def _parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True)
 
+    watching = ArgumentParser(add_help=False)
+    watching.add_argument("--folder", required=True, help="where the job keeps its tables and its progress")
+    watching.add_argument("--interval", help="such as '5 minutes'; without it the job ends once it has caught up")
+
+    ingest = add("ingest", _ingest, watching)
+    ingest.add_argument("feed", choices=OBSERVATION_FEEDS)
+    ingest.add_argument("collectors")
+
+    stream = add("stream", _stream, watching)
+    stream.add_argument("job", choices=["land-mart", "annual-means", *_SEA_STREAMS])
+    stream.add_argument("inbox")
+    stream.add_argument("--catalogue", help="the Parquet table of land stations, for land-mart")
+
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
     query.add_argument("--data", required=True)

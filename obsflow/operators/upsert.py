@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obsflow.sources.stored import StoredTable
 
-Period = Literal["year", "month", "week"]
+Period = Literal["year", "quarter", "month", "week"]
 
 
 def period_of(day: Column | str, period: Period) -> Column:

@@ -73,8 +73,9 @@ def catalogue_changes(fetch_runs: DataFrame, api_responses: DataFrame) -> DataFr
     change = """CASE WHEN NOT any(in_earlier) THEN 'added'
                      WHEN NOT any(in_later) THEN 'removed'
                      WHEN any(in_earlier <> in_later) THEN 'changed' END"""
+    # Successive catalogues compress to almost nothing, so without the hint all their lines might be broadcast.
     return (
-        lines.join(sides, "listed_in")
+        lines.join(sides.hint("shuffle_hash"), "listed_in")
         .groupBy(*station, *_DESCRIPTION)
         .agg(F.expr("any(is_later) AS in_later"), F.expr("any(NOT is_later) AS in_earlier"))
         .groupBy(*station)

@@ -17,37 +17,34 @@ _SLOT = ["feed", "slot"]
 
 
 class SlotSnapshots:
-    """The files ``<folder>/snapshots/<feed>/<slot>.csv``, and a ledger of which answer wrote each."""
+    """The files ``<folder>/snapshots/<feed>/<slot>.csv``, and a ledger of what each delivery wrote."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.snapshots = qualify(spark, f"{folder}/snapshots")
         self.ledger = StoredTable(spark, f"{folder}/ledger")
 
-    def apply(self, api_responses: DataFrame) -> None:
-        """Write the intact answers. Those no later than a slot's last write are replays and do nothing."""
-        reports = (
-            intact_reports(api_responses.where("tm IS NOT NULL"), OBSERVATION_FEEDS)
-            .select("feed", F.col("tm").alias("slot"), arrival().alias("arrival"), report_as_csv().alias("content"))
-        )
-        ledger = self.ledger.read(like=reports.selectExpr(*_SLOT, "arrival AS last_write", "0L AS writes"))
+    def apply(self, name: str, api_responses: DataFrame) -> None:
+        """Write one delivery's intact answers. The latest fetch of a slot wins, whichever delivery has it.
+
+        After a stop, apply the delivery again under the same name.
+        """
         newest = (
-            reports.join(ledger, _SLOT, "left")
-            .where("last_write IS NULL OR arrival > last_write")
-            .groupBy(*_SLOT)
+            intact_reports(api_responses.where("tm IS NOT NULL"), OBSERVATION_FEEDS)
+            .withColumn("content", report_as_csv())
+            .groupBy("feed", F.col("tm").alias("slot"))
             .agg(
-                F.max("arrival").alias("last_write"),
+                F.max(arrival()).alias("last_write"),
                 F.count("*").alias("writes"),
-                F.max_by("content", "arrival").alias("content"),
+                F.max_by("content", arrival()).alias("content"),
             )
         )
         newest = materialize(newest, "slot-writes")
-        write_files(newest.select(_path(), "content"), self.snapshots)
-        self.ledger.replace(
-            ledger.unionByName(newest.drop("content"))
-            .groupBy(*_SLOT)
-            .agg(F.max("last_write").alias("last_write"), F.sum("writes").alias("writes"))
-        )
+        entries = newest.drop("content")
+        held = self.ledger.read(like=entries).groupBy(*_SLOT).agg(F.max("last_write").alias("held"))
+        winners = newest.join(held, _SLOT, "left").where("held IS NULL OR held < last_write")
+        write_files(winners.select(_path(), "content"), self.snapshots)
+        self.ledger.put(name, entries)
 
     def contents(self) -> DataFrame:
         """Per snapshot: the answer it holds, the ``data_lines`` in its file, and its number of ``writes``."""
@@ -55,15 +52,16 @@ class SlotSnapshots:
             relative_path(F.col("file_path"), self.snapshots).alias("path"),
             F.size("records").cast("bigint").alias("data_lines"),
         )
-        entries = self.ledger.read().select("*", _path())
+        totals = F.max("last_write").alias("last_write"), F.sum("writes").alias("writes")
+        entries = self.ledger.read().groupBy(*_SLOT).agg(*totals).select("*", _path())
         return entries.join(files, "path", "left").select(*_SLOT, "last_write.response_id", "data_lines", "writes")
 
 
 def snapshot_slot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stored answers in two deliveries, earlier fetches first, and list the snapshots left."""
     snapshots = SlotSnapshots(spark, scratch_folder(spark, "slots"))
-    for delivery in split_by_arrival(read_texts(spark, data_dir, "api_responses"), 2):
-        snapshots.apply(delivery)
+    for number, delivery in enumerate(split_by_arrival(read_texts(spark, data_dir, "api_responses"), 2)):
+        snapshots.apply(str(number), delivery)
     return snapshots.contents()
 
 

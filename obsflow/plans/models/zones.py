@@ -3,6 +3,9 @@
 This is k-means. MLlib's picks its starting points at random per partition, so its zones would change with
 the layout of the files. Here the start is the stations cut into equal groups from cold to warm, and all
 sums are exact integers, so the same data always gives the same zones.
+
+A grouping is held as a column expression that gives each station its label, so a pass over the stations
+is one aggregate that returns a row per zone.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ from obsflow.operators.versions import station_days
 from obsflow.sources.scratch import cut_lineage
 from obsflow.sources.tables import read_table
 
-Centre = list[float]
+Profile = list[float]
+Centres = dict[int, Profile]
 
-_SEASONS = [(quarter, measure) for quarter in (1, 2, 3, 4) for measure in ("ta_max", "ta_min")]
-_UNITS_PER_DEGREE = 10**12
+_MEASURES = ("ta_max", "ta_min")
+_SEASONS = [(quarter, measure) for quarter in (1, 2, 3, 4) for measure in _MEASURES]
+_PROFILE_VALUES = [f"profile[{place}]" for place in range(len(_SEASONS))]
 
 # The search ends once no more than this share of the stations would still prefer another zone.
 UNSETTLED_SHARE = 0.002
@@ -27,13 +32,12 @@ UNSETTLED_SHARE = 0.002
 
 def seasonal_profiles(surface_obs: DataFrame) -> DataFrame:
     """The ``profile`` of each station that has all eight: its mean high and low in each quarter."""
-    means = [_exact_mean(F.when(F.quarter("tm") == quarter, plausible(measure))) for quarter, measure in _SEASONS]
-    total = " + ".join(f"profile[{i}]" for i in range(len(_SEASONS)))
     return (
-        station_days(surface_obs, "ta_max", "ta_min")
+        station_days(surface_obs, *_MEASURES)
+        .withColumns({measure: plausible(measure) for measure in _MEASURES})
         .groupBy("stn")
-        .agg(F.array(*means).alias("profile"))
-        .withColumn("profile_mean", F.expr(f"({total}) / {len(_SEASONS)}"))
+        .agg(_exact_means([f"if(quarter(tm) = {quarter}, {measure}, NULL)" for quarter, measure in _SEASONS]))
+        .withColumn("profile_mean", F.expr(f"({' + '.join(_PROFILE_VALUES)}) / {len(_SEASONS)}"))
         .where("profile_mean IS NOT NULL")
     )
 
@@ -44,26 +48,22 @@ def assign_zones(profiles: DataFrame, zones: int = 4) -> DataFrame:
     There are fewer zones only if there are fewer distinct profiles.
     """
     profiles = cut_lineage(profiles)
-    group = _by_warmth(profiles, zones)
-    centres, _ = _centres(profiles, group, group)
+    label = _by_warmth(profiles, zones)
+    centres, _ = _centres(profiles, label, label)
     while centres:
-        if len(centres) < zones and (outlier := _worst_fit(profiles, group, centres)):
-            group = F.when(F.col("profile") == constant(outlier, "array<double>"), max(centres) + 1).otherwise(group)
-            centres, _ = _centres(profiles, group, group)
+        if len(centres) < zones and (outlier := _worst_fit(profiles, label, centres)):
+            label = F.when(F.col("profile") == constant(outlier, "array<double>"), max(centres) + 1).otherwise(label)
+            centres, _ = _centres(profiles, label, label)
             continue
         nearest = _nearest(centres)
-        moved_centres, unsettled = _centres(profiles, nearest, group)
+        moved_centres, unsettled = _centres(profiles, nearest, label)
         if unsettled <= UNSETTLED_SHARE:
             break
-        group, centres = nearest, moved_centres
-
-    coldest_first = sorted(centres, key=lambda label: (sum(centres[label]), centres[label]))
-    return profiles.withColumn("label", group).select(
-        "stn",
-        "profile_mean",
-        F.array_position(constant(coldest_first, "array<int>"), F.col("label")).cast("int").alias("zone"),
-        _distance(_centre_of(F.col("label"), centres)).alias("distance"),
-    )
+        label, centres = nearest, moved_centres
+
+    coldest_first = constant(sorted(centres, key=lambda name: (sum(centres[name]), centres[name])), "array<int>")
+    zone = F.array_position(coldest_first, F.col("label")).cast("int")
+    return _with_distance(profiles, label, centres).select("stn", "profile_mean", zone.alias("zone"), "distance")
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,35 +80,33 @@ def _by_warmth(profiles: DataFrame, zones: int) -> Column:
     return F.size(F.filter(constant(cuts, "array<double>"), lambda cut: cut < F.col("profile_mean")))
 
 
-def _centres(profiles: DataFrame, group: Column, before: Column) -> tuple[dict[int, Centre], float]:
-    """The mean profile under each label of ``group``, and the share of stations labelled otherwise ``before``."""
-    means = [_exact_mean(F.col("profile")[i]) for i in range(len(_SEASONS))]
+def _nearest(centres: Centres) -> Column:
+    """Labels that put each station with its nearest centre."""
+    options = F.transform_values(_lookup(centres), lambda name, centre: F.struct(_distance(centre), name.alias("name")))
+    return F.array_min(F.map_values(options))["name"]
+
+
+def _centres(profiles: DataFrame, label: Column, before: Column) -> tuple[Centres, float]:
+    """The mean profile under each label, and the share of stations that had another label ``before``."""
     groups = (
-        profiles.withColumns({"label": group, "before": before})
+        profiles.withColumns({"label": label, "before": before})
         .groupBy("label")
-        .agg(F.array(*means).alias("centre"), F.expr("count(*) AS size"), F.expr("count_if(label <> before) AS moved"))
+        .agg(_exact_means(_PROFILE_VALUES), F.expr("count(*) AS size"), F.expr("count_if(label <> before) AS moved"))
         .collect()
     )
-    moved, stations = sum(row.moved for row in groups), sum(row.size for row in groups)
-    return {row.label: row.centre for row in groups}, moved / max(stations, 1)
+    moved, stations = sum(group.moved for group in groups), sum(group.size for group in groups)
+    return {group.label: group.profile for group in groups}, moved / max(stations, 1)
 
 
-def _worst_fit(profiles: DataFrame, group: Column, centres: dict[int, Centre]) -> Centre | None:
+def _worst_fit(profiles: DataFrame, label: Column, centres: Centres) -> Profile | None:
     """The profile farthest from its centre, to found an empty zone; None if all lie on their centres."""
-    distances = profiles.select("profile", _distance(_centre_of(group, centres)).alias("distance"))
-    worst = distances.where("distance > 1e-9").orderBy(F.desc("distance"), "profile").first()
+    misfits = _with_distance(profiles, label, centres).where("distance > 1e-9")
+    worst = misfits.orderBy(F.desc("distance"), "profile").first()
     return worst.profile if worst else None
 
 
-def _nearest(centres: dict[int, Centre]) -> Column:
-    def option(zone: Column) -> Column:
-        return F.struct(_distance(zone["centre"]), zone["label"].alias("label"))
-
-    return F.array_min(F.transform(_table(centres), option))["label"]
-
-
-def _centre_of(label: Column, centres: dict[int, Centre]) -> Column:
-    return F.map_from_entries(_table(centres))[label]
+def _with_distance(profiles: DataFrame, label: Column, centres: Centres) -> DataFrame:
+    return profiles.withColumn("label", label).withColumn("distance", _distance(_lookup(centres)[F.col("label")]))
 
 
 def _distance(centre: Column) -> Column:
@@ -116,11 +114,12 @@ def _distance(centre: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def _table(centres: dict[int, Centre]) -> Column:
-    entries = [{"label": label, "centre": centre} for label, centre in centres.items()]
-    return constant(entries, "array<struct<label: int, centre: array<double>>>")
+def _lookup(centres: Centres) -> Column:
+    return constant(centres, "map<string, array<double>>").cast("map<int, array<double>>")
 
 
-def _exact_mean(value: Column) -> Column:
-    units = F.rint(value * _UNITS_PER_DEGREE).cast("bigint").cast("decimal(20, 0)")
-    return F.try_divide(F.sum(units), F.count(value)).cast("double") / _UNITS_PER_DEGREE
+def _exact_means(values: list[str]) -> Column:
+    """The ``profile`` of the values' means, summed in trillionths of a degree so that order cannot matter."""
+    sums = {value: f"sum(cast(bigint(rint({value} * 1e12)) AS decimal(20, 0)))" for value in values}
+    means = (f"double(try_divide({total}, count({value}))) / 1e12" for value, total in sums.items())
+    return F.expr(f"array({', '.join(means)}) AS profile")

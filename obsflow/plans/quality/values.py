@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,24 +31,31 @@ ORDERED_PAIRS = (
     ("rn_60m_max", "rn_day"),
 )
 
+# Spark compiles an aggregate into one loop only up to 100 fields, and each measure takes five.
+_MEASURES_PER_SCAN = 14
+
 
 def profile_measures(observations: DataFrame, layout: Layout) -> DataFrame:
     """Per year and numeric measure: how many values are null or marked missing, and the range of the rest.
 
-    All measures are summed side by side per station first. Only those sums are turned into a row per
-    measure, and the distinct count of stations becomes a plain count.
+    Measures are summed side by side per station first, a few in each scan, so every column is read once.
+    Only those sums are turned into a row per measure, and counting distinct stations becomes a plain count.
     """
     time, station = layout.names[:2]
 
     def sums(measure: str) -> str:
-        value = f"nullif({measure}, {MISSING_MARKER}D)"
+        value = f"if({measure} = {MISSING_MARKER}D, NULL, {measure})"
         return f"""struct('{measure}' AS measure, count({measure}) AS filled, count({value}) AS measured,
                           min({value}) AS least, max({value}) AS greatest, sum({value}) AS total)"""
 
+    station_years = observations.dropna(subset=[time]).groupBy(F.year(time).alias("year"), F.col(station).alias("stn"))
+
+    def scan(first: int) -> DataFrame:
+        summed = ", ".join(map(sums, layout.measures[first : first + _MEASURES_PER_SCAN]))
+        return station_years.agg(F.count("*").alias("rows"), F.expr(f"array({summed}) AS sums"))
+
     return (
-        observations.where(F.col(time).isNotNull())
-        .groupBy(F.year(time).alias("year"), F.col(station).alias("stn"))
-        .agg(F.count("*").alias("rows"), F.expr(f"array({', '.join(map(sums, layout.measures))}) AS sums"))
+        reduce(DataFrame.union, map(scan, range(0, len(layout.measures), _MEASURES_PER_SCAN)))
         .selectExpr("year", "stn", "rows", "inline_outer(sums)")
         .groupBy("year", "measure")
         .agg(

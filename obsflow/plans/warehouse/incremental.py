@@ -28,7 +28,8 @@ def upsert_station_days(table: StoredTable, delivery: DataFrame, period: Period)
 class CurrentObservations:
     """The latest fetch of each land station-day, with keyless rows set aside per delivery.
 
-    Choose a ``period`` of about the span of one delivery, and keep it for the life of the folder.
+    A delivery rewrites the periods it touches, so a short ``period`` makes late rows cheap and a long one makes
+    large files. Keep the choice for the life of the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = "month") -> None:
@@ -67,7 +68,7 @@ class AnnualMeans:
 
 def surface_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the land observations into an empty table, one year of arrivals at a time; return the table."""
-    current = CurrentObservations(spark, scratch_folder(spark, "upsert"), period="year")
+    current = CurrentObservations(spark, scratch_folder(spark, "upsert"), period="quarter")
     for name, delivery in split_by_year(read_table(spark, data_dir, "surface_obs")).items():
         current.apply(name, delivery)
     return current.table.read()

@@ -10,12 +10,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Split a busy key's side of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running the jobs. Without ``master`` the submit command decides where they run."""
-    builder = SparkSession.builder.appName("obsflow").config(
-        map={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("obsflow").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

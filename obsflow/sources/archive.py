@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.schemas import Layout
-from obsflow.sources.files import make_folder, write_files
+from obsflow.sources.files import escape_path, make_folder, write_files
 from obsflow.sources.snapshots import snapshot_feed
 
 LINES_PER_PART = 50_000
 
 
 def restore_snapshots(snapshot_files: DataFrame, feed: str, folder: str) -> str:
-    """Write a feed's snapshots back to ``<folder>/<collector>/<feed>/`` and return a glob of those folders."""
+    """Write a feed's snapshots back to ``<folder>/<collector>/<feed>/`` and return a glob of those folders.
+
+    Paths go through ``escape_path``, so that a scan finds every file whatever its name.
+    """
     of_feed = snapshot_files.where(snapshot_feed(F.col("file_path")) == feed)
     make_folder(snapshot_files.sparkSession, folder)
-    write_files(of_feed.selectExpr("file_path AS path", "file_text AS content"), folder)
+    write_files(of_feed.withColumns({"path": escape_path(F.col("file_path")), "content": F.col("file_text")}), folder)
     return f"{folder}/*/{feed}"
 
 

@@ -12,6 +12,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ def qualify(spark: SparkSession, path: str) -> str:
         return "file:///" + path.removeprefix("file:").lstrip("/")
     if "://" in path:
         return path
-    default = spark.sql("SET fs.defaultFS").first()["value"].rstrip("/")
+    default = _default_file_system(spark)
     if default.startswith("file:"):
         return f"file://{Path(path).resolve()}"
     return f"{default}/{path.lstrip('/')}"
@@ -134,8 +135,24 @@ def relative_path(uri: Column, folder: str) -> Column:
     """The part of a file scan's ``_metadata.file_path`` that lies below the qualified ``folder``."""
     root = "/" + folder.split("://", 1)[1].partition("/")[2]
     absolute = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(absolute, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root.rstrip("/")) + 2))
+    return F.substr(unescape_path(absolute), F.lit(len(root.rstrip("/")) + 2))
+
+
+def escape_path(path: Column) -> Column:
+    """Percent-encode what a file scan cannot take: colons, and a ``_`` or ``.`` that would hide a name."""
+    for pattern, escape in (("%", "%25"), (":", "%3A"), ("(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E")):
+        path = F.regexp_replace(path, pattern, escape)
+    return path
+
+
+def unescape_path(path: Column) -> Column:
+    """Undo percent-encoding."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+@lru_cache(maxsize=4)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first()["value"].rstrip("/")
 
 
 def _describe(entries: list[fs.FileInfo], root: str) -> pa.Table:

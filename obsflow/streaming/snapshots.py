@@ -10,9 +10,9 @@ from obsflow.operators.deliveries import split_by_arrival
 from obsflow.plans.warehouse.consolidate import REJECTED_ROW_DDL, judge_snapshot_rows
 from obsflow.schemas import MARINE, Layout
 from obsflow.sources.archive import restore_snapshots
-from obsflow.sources.files import qualify, relative_path
+from obsflow.sources.files import qualify, relative_path, unescape_path
 from obsflow.sources.scratch import scratch_folder
-from obsflow.sources.snapshots import small_file_session, split_csv_files
+from obsflow.sources.snapshots import small_file_session, snapshot_feed, split_csv_files
 from obsflow.sources.tables import read_table
 from obsflow.streaming.running import REPLAY_DELIVERIES, start
 
@@ -34,12 +34,14 @@ class SnapshotIngest:
     def start(self, collectors: str, interval: str | None = None, files_per_batch: int = 100_000) -> StreamingQuery:
         """Take up the files that no earlier start has loaded."""
         root = qualify(self.spark, collectors)
+        # If some file has an unusual name, a plain lookup reads other files twice. A recursive one does not.
         files = (
             small_file_session(self.spark)
-            .readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+            .readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
             .text(f"{root}/*/{self.layout.feed}", wholetext=True, pathGlobFilter="*.csv")
             .selectExpr("_metadata.file_path", "value AS file_text")
             .withColumn("file_path", relative_path(F.col("file_path"), root))
+            .where(snapshot_feed(F.col("file_path")) == self.layout.feed)
         )
         lines = judge_snapshot_rows(split_csv_files(files), self.layout).withColumns(
             {
@@ -70,4 +72,4 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for files in split_by_arrival(read_table(spark, data_dir, "snapshot_files"), REPLAY_DELIVERIES, "modified_at"):
         restore_snapshots(files, MARINE.feed, f"{work}/collectors")
         ingest.start(f"{work}/collectors").awaitTermination()
-    return ingest.accepted()
+    return ingest.accepted().withColumn("file_path", unescape_path(F.col("file_path")))

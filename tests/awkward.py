@@ -263,6 +263,7 @@ def _snapshot_files() -> list[dict]:
         "a/marine/names.csv": sea + "".join(f"202401011400,1,{name},2\n" for name in NAMES),
         "수집 1+1/marine/100% [x].csv": sea + "".join(f"20240101,{stn},부이\n" for stn in IDS),
         "b/marine/stamps.csv": "STN_ID,TM_KST\n1,2024\n2,\n3,202402301400\n4,20240101 14:00\n",
+        "_c=1/marine/.14:00 %5F.csv": sea + "202401011400,8\n",
         "b/notes.txt.gz": "not compressed",
         "b/_hidden": "x",
     }

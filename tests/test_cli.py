@@ -52,6 +52,14 @@ def test_a_whole_chain_and_a_query_print_their_results(fetching, tmp_path, capsy
     assert "Alpha" in capsys.readouterr().out
 
 
+def test_streams_catch_up_and_end(fetching, awkward_dir, tmp_path, capsys):
+    main(["backfill", "marine", *fetching])
+    main(["ingest", "marine", f"{tmp_path}/work/snapshots", "--folder", f"{tmp_path}/ingest"])
+    assert "run-3/marine/202401011400.csv" in capsys.readouterr().out
+    main(["stream", "annual-means", f"{awkward_dir}/surface_obs*", "--folder", f"{tmp_path}/means"])
+    assert "|1969|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("end", "complaint"), [("2023-12-31", "reversed"), ("2024-01-02", KEY_VARIABLE)])
 def test_bad_bounds_or_a_missing_key_stop_a_backfill_before_it_fetches(spark, tmp_path, monkeypatch, end, complaint):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from obsflow.session import session_settings
 from obsflow.sources.files import list_files, open_folder, replacing, write_files
 from obsflow.sources.scratch import scratch_folder, shared_folder
 from obsflow.sources.stored import StoredTable
-from tests.builders import write_text_files
+from tests.builders import read_text_files, write_text_files
 from tests.compare import rows_of
 from tests.faults import STOP
 
@@ -25,6 +27,20 @@ def test_a_file_is_kept_until_its_replacement_is_complete(spark, tmp_path):
     assert rows_of(list_files(spark, folder)) == [("day.csv", 3)]
 
 
+def test_tasks_that_die_half_way_and_are_tried_again_leave_each_file_once(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 5 and TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError(STOP)
+            yield batch
+
+    files = spark.range(0, 200, 1, 2).selectExpr("concat(id, '.csv') AS path", "string(id) AS content")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        assert write_files(files.mapInArrow(die_on_first_attempt, files.schema), str(tmp_path)) == 200
+    assert list_files(spark, str(tmp_path)).count() == 200
+    assert read_text_files(tmp_path).items() >= {f"{number}.csv": str(number) for number in range(200)}.items()
+
+
 def test_a_path_from_the_data_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="leaves its folder"):
         write_files(spark.sql("SELECT 'a/../../outside' AS path, 'x' AS content"), str(tmp_path / "inside"))
