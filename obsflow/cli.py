@@ -115,7 +115,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one SQL statement over the warehouse."""
-    return run_sql(Warehouse(spark, options.warehouse), options.statement)
+    return run_sql(Warehouse(spark, options.warehouse), options.statement, options.into)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -217,6 +217,7 @@ def _parser() -> ArgumentParser:
     sql = add("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True)
+    sql.add_argument("--into", metavar="DATABASE.TABLE", help="create or replace this table with the result")
 
     watching = ArgumentParser(add_help=False)
     watching.add_argument("--folder", required=True, help="where the job keeps its tables and its progress")

@@ -6,7 +6,7 @@ how few rows a filter on an aggregate will leave.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.sources.scratch import materialize
@@ -37,6 +37,5 @@ def _measured(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """Flat rows computed once, and their uncompressed size in bytes."""
     texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 1)
-    size = Observation()
-    stored = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")), purpose)
-    return stored, size.get["bytes"] or 0
+    stored = materialize(rows, purpose)
+    return stored, stored.agg(F.sum(row_bytes)).first()[0] or 0

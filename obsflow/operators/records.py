@@ -10,7 +10,7 @@ long for the JVM to compile, which makes a load three times slower.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,17 +75,12 @@ def convert_fields(records: DataFrame, fields: Sequence[Field], *columns: str) -
 
     Those two name the first field that does not fit its type, and are null for a good record.
     """
-    harmless = ",".join(_HARMLESS[field.type] for field in fields)
-    types = ", ".join(f"'{field.type}'" for field in fields)
-    checks = " ".join(f"WHEN '{sql_type}' THEN {fits('text', sql_type)}" for sql_type in _SPELLINGS)
-    verdicts = f"zip_with(texts, array({types}), (text, kind) -> text IS NULL OR CASE kind {checks} END)"
-    misfit = rf"if(array_join(texts, ',', '0') RLIKE r'^{harmless}\z', 0, array_position({verdicts}, false))"
     typed = [f"{_cast(f'get(texts, {place})', field.type)} AS {field.name}" for place, field in enumerate(fields)]
-    reasons = ", ".join(f"'{_REASONS[field.type]}'" for field in fields)
-    return records.selectExpr(*columns, *typed, f"int({misfit}) AS misfit").selectExpr(
+    reasons = _sql_array(_REASONS[field.type] for field in fields)
+    return records.selectExpr(*columns, *typed, f"{_first_misfit(fields)} AS misfit").selectExpr(
         "* EXCEPT (misfit)",
         "if(misfit > 0, misfit, NULL) AS field_no",
-        f"get(array({reasons}), misfit - 1) AS reason",
+        f"get({reasons}, misfit - 1) AS reason",
     )
 
 
@@ -96,6 +91,21 @@ def fits(text: str, sql_type: str) -> str:
     return rf"({text} RLIKE r'^{_SPELLINGS[sql_type]}\z' AND {exists})"
 
 
+def _first_misfit(fields: Sequence[Field]) -> str:
+    """SQL for the position of the first of ``texts`` that does not fit its field's type, or 0 if all do."""
+    harmless_record = ",".join(_HARMLESS[field.type] for field in fields)
+    checks = " ".join(f"WHEN '{sql_type}' THEN {fits('text', sql_type)}" for sql_type in _SPELLINGS)
+    types = _sql_array(field.type for field in fields)
+    verdicts = f"zip_with(texts, {types}, (text, kind) -> text IS NULL OR CASE kind {checks} ELSE true END)"
+    # With as many texts as fields, a comma inside a text is one too many for the pattern.
+    is_harmless = rf"size(texts) = {len(fields)} AND array_join(texts, ',', '0') RLIKE r'^{harmless_record}\z'"
+    return f"if({is_harmless}, 0, int(array_position({verdicts}, false)))"
+
+
+def _sql_array(words: Iterable[str]) -> str:
+    return f"array({', '.join(map(repr, words))})"
+
+
 def _cast(text: str, sql_type: str) -> str:
     if sql_type == "date":
         text = f"concat(substr({text}, 1, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7))"

@@ -115,7 +115,8 @@ def _distance(centre: Column) -> Column:
 
 
 def _lookup(centres: Centres) -> Column:
-    return constant(centres, "map<string, array<double>>").cast("map<int, array<double>>")
+    labels, profiles = constant(list(centres), "array<int>"), constant(list(centres.values()), "array<array<double>>")
+    return F.map_from_arrays(labels, profiles)
 
 
 def _exact_means(values: list[str]) -> Column:

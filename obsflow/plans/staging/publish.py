@@ -40,12 +40,12 @@ def publish_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     of them are there, so a load never sees half an export.
     """
     export, published = VersionedFolder(spark, source), VersionedFolder(spark, target)
-    commit = export.last_commit()
-    if commit is None:
+    if not export.exists():
         return _copy_changed(spark, source, target)
-    plan = _copy_changed(spark, export.path(commit.parts[WHOLE]), published.path(commit.parts[WHOLE]))
-    if published.parts() != commit.parts:
-        published.commit(commit.parts, export.schema())
+    current = export.parts()
+    plan = _copy_changed(spark, export.path(current[WHOLE]), published.path(current[WHOLE]))
+    if published.parts() != current:
+        published.commit(current, export.schema())
     return plan
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.plans.warehouse import marts
 from obsflow.plans.warehouse.journal import logged
-from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_STATIONS, RAW_SURFACE, TABLES
+from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_STATIONS, RAW_SURFACE
 from obsflow.session import run_together, session_settings
 from obsflow.sources.catalog import Warehouse
 from obsflow.sources.scratch import cut_lineage, scratch_folder
@@ -36,15 +36,16 @@ FROM land FULL JOIN sea USING (obs_date)
 """
 
 
-def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+def run_sql(warehouse: Warehouse, statement: str, into: str | None = None) -> DataFrame:
     """Run one Spark SQL statement in which double quotes name columns, and log its outcome and time.
 
-    The statement runs to its end here, into a checkpoint, so that the log tells the truth about it and
-    the result may be of any size.
+    The statement runs to its end here, so that the log tells the truth about it. Its result may be of any
+    size: it goes to a checkpoint, or creates or replaces the warehouse table ``into``.
     """
-    warehouse.offer(TABLES)
+    warehouse.offer(warehouse.names())
     with logged(" ".join(statement.split())), session_settings(warehouse.spark, _STANDARD_QUOTING):
-        return cut_lineage(warehouse.spark.sql(statement))
+        result = warehouse.spark.sql(statement)
+        return cut_lineage(result) if into is None else warehouse.replace(into, result)
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = LAND_AND_SEA_BY_DAY) -> DataFrame:

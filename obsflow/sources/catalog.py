@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from obsflow.sources.files import qualify
+from obsflow.sources.files import qualify, subfolders
 from obsflow.sources.stored import StoredTable
 
+_TABLE_NAME = re.compile(r"[a-z]\w*\.[a-z]\w*", re.ASCII | re.IGNORECASE)
+
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been built yet."""
@@ -27,7 +30,14 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """The storage behind ``database.table``."""
-        return StoredTable(self.spark, f"{self.folder}/{name.replace('.', '/')}")
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not of the form database.table")
+        return StoredTable(self.spark, f"{self.folder}/{name.lower().replace('.', '/')}")
+
+    def names(self) -> list[str]:
+        """Every table that has been built here."""
+        found = (f"{base}.{table}" for base in subfolders(self.folder) for table in subfolders(f"{self.folder}/{base}"))
+        return [name for name in found if _TABLE_NAME.fullmatch(name) and self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:
         """The table's rows as they are now; a later replacement does not disturb the reader."""

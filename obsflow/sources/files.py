@@ -54,6 +54,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.create_dir(root)
 
 
+def subfolders(uri: str) -> list[str]:
+    """The names of the folders directly inside a qualified path; none if it does not exist."""
+    system, root = open_folder(uri)
+    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
+
+
 @contextmanager
 def replacing(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """An output stream whose bytes take the place of ``path`` only once they are all written."""
@@ -110,14 +117,14 @@ def list_files(spark: SparkSession, folder: str, *, missing_ok: bool = False) ->
     """
     uri = qualify(spark, folder)
     system, root = open_folder(uri)
-    cores, entries, subfolders = spark.sparkContext.defaultParallelism, [], [root]
+    cores, entries, unopened = spark.sparkContext.defaultParallelism, [], [root]
     # The top of the tree is opened here, until there is a subfolder for every core.
-    while 0 < len(subfolders) < cores:
-        found = system.get_file_info(fs.FileSelector(subfolders.pop(0), allow_not_found=missing_ok))
+    while 0 < len(unopened) < cores:
+        found = system.get_file_info(fs.FileSelector(unopened.pop(0), allow_not_found=missing_ok))
         entries += found
-        subfolders += [entry.path for entry in found if entry.type == fs.FileType.Directory]
+        unopened += [entry.path for entry in found if entry.type == fs.FileType.Directory]
     on_top = spark.createDataFrame(_describe(entries, root))
-    if not subfolders:
+    if not unopened:
         return on_top
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +134,7 @@ def list_files(spark: SparkSession, folder: str, *, missing_ok: bool = False) ->
                 selector = fs.FileSelector(subfolder, recursive=True, allow_not_found=True)
                 yield from _describe(task_system.get_file_info(selector), root).to_batches()
 
-    to_walk = spark.createDataFrame(pa.table({"folder": subfolders})).repartition(cores)
+    to_walk = spark.createDataFrame(pa.table({"folder": unopened})).repartition(cores)
     return on_top.unionByName(to_walk.mapInArrow(walk, on_top.schema))
 
 

@@ -1,8 +1,8 @@
 """Outputs that stay readable while they are being replaced.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a failed write loses the table.
-Here every write goes to a new subfolder, and a small commit file then names the subfolders that are
-current. Nothing is ever deleted; ``superseded`` lists what a retention job may expire. An output has one
+Here Spark writes each version to a new subfolder, and a small pointer file then names the subfolders that
+are current. Nothing is ever deleted; ``superseded`` lists what a retention job may expire. An output has one
 writer at a time.
 """
 
@@ -11,61 +11,44 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from obsflow.sources.files import open_folder, qualify, replacing
+from obsflow.sources.files import open_folder, qualify, replacing, subfolders
 
 WHOLE = "all"
-_COMMITS = "_commits"
+_POINTER = "_current.json"
 _VERSION = "version-"
 
 
-@dataclass(frozen=True)
-class Commit:
-    """The current subfolder of each part, their schema, and the stream batch that wrote last."""
-
-    parts: dict[str, str]
-    schema: dict
-    batch_id: int | None = None
-
-
 class VersionedFolder:
-    """A folder of written versions, of which the latest commit names the current ones."""
+    """A folder of written versions, and the pointer to the current version of each part."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = qualify(spark, folder)
         self._system, self._root = open_folder(self.folder)
 
-    def last_commit(self) -> Commit | None:
-        """The commit in force, or None if nothing was ever committed."""
-        names = self._commit_names()
-        if not names:
-            return None
-        with self._system.open_input_stream(f"{self._root}/{_COMMITS}/{max(names)}") as stream:
-            return Commit(**json.loads(stream.read()))
-
     def exists(self) -> bool:
         """Whether anything was committed."""
-        return bool(self._commit_names())
+        return self._system.get_file_info(f"{self._root}/{_POINTER}").is_file
 
     def parts(self) -> dict[str, str]:
         """The current subfolder of each part."""
-        commit = self.last_commit()
-        return commit.parts if commit else {}
+        return self._pointer()["parts"] if self.exists() else {}
 
     def schema(self) -> StructType:
         """The columns of the current rows."""
-        return StructType.fromJson(self._required_commit().schema)
+        return StructType.fromJson(self._pointer()["schema"])
 
     def location(self) -> str:
         """The folder that holds the current files of an output written as a whole."""
-        return self.path(self._required_commit().parts[WHOLE])
+        return self.path(self._pointer()["parts"][WHOLE])
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this stream batch wrote last, as it has when Spark replays it after a stop."""
+        return self.exists() and self._pointer()["batch_id"] == batch_id
 
     def path(self, subfolder: str) -> str:
         """The full path of a subfolder."""
@@ -79,36 +62,18 @@ class VersionedFolder:
         """Make ``parts`` current in one step."""
         if WHOLE in parts:
             self._system.create_dir(f"{self._root}/{parts[WHOLE]}")
-        number = int(max(self._commit_names(), default="0").removesuffix(".json")) + 1
-        commit = Commit(dict(parts), schema.jsonValue(), batch_id)
-        with replacing(self._system, f"{self._root}/{_COMMITS}/{number:012d}.json") as stream:
-            stream.write(json.dumps(asdict(commit)).encode())
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream batch is already committed, as when it is replayed after a stop."""
-        commit = self.last_commit()
-        return commit is not None and commit.batch_id is not None and commit.batch_id >= batch_id
+        with replacing(self._system, f"{self._root}/{_POINTER}") as stream:
+            stream.write(json.dumps({"parts": parts, "schema": schema.jsonValue(), "batch_id": batch_id}).encode())
 
     def superseded(self) -> list[str]:
         """Version folders that hold nothing current, including those of failed or running writes."""
         current = {subfolder.split("/")[0] for subfolder in self.parts().values()}
-        versions = {name for name in self._names_in("") if name.startswith(_VERSION)}
-        return [self.path(name) for name in sorted(versions - current)]
-
-    def _required_commit(self) -> Commit:
-        commit = self.last_commit()
-        if commit is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder}")
-        return commit
-
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._names_in(_COMMITS) if name.endswith(".json")]
+        versions = (name for name in subfolders(self.folder) if name.startswith(_VERSION))
+        return [self.path(name) for name in versions if name not in current]
 
-    def _names_in(self, subfolder: str) -> list[str]:
-        folder = f"{self._root}/{subfolder}".rstrip("/")
-        if self._system.get_file_info(folder).type != fs.FileType.Directory:
-            return []
-        return [entry.base_name for entry in self._system.get_file_info(fs.FileSelector(folder))]
+    def _pointer(self) -> dict:
+        with self._system.open_input_stream(f"{self._root}/{_POINTER}") as stream:
+            return json.loads(stream.read())
 
 
 class StoredTable(VersionedFolder):
@@ -119,12 +84,10 @@ class StoredTable(VersionedFolder):
 
         With ``like``, only its columns are read, and a table that was never written reads as empty.
         """
-        schema = self.schema() if like is None else like.schema
         paths = [self.path(sub) for part, sub in self.parts().items() if parts is None or part in parts]
-        if not paths:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*columns).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not paths and like is not None:
+            return like.limit(0)
+        return self.spark.read.schema(self.schema() if like is None else like.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Replace the whole table and return the stored rows."""
@@ -147,9 +110,5 @@ class StoredTable(VersionedFolder):
         version = self.new_version()
         rows.withColumn("part", part_of_row).write.partitionBy("part").parquet(self.path(version))
         kept = {part: subfolder for part, subfolder in self.parts().items() if part not in parts}
-        written = {
-            name.removeprefix("part="): f"{version}/{name}"
-            for name in self._names_in(version)
-            if name.startswith("part=")
-        }
-        self.commit(kept | written, rows.schema, batch_id)
+        names = (name for name in subfolders(self.path(version)) if name.startswith("part="))
+        self.commit(kept | {name.removeprefix("part="): f"{version}/{name}" for name in names}, rows.schema, batch_id)

@@ -264,6 +264,7 @@ def _snapshot_files() -> list[dict]:
         "수집 1+1/marine/100% [x].csv": sea + "".join(f"20240101,{stn},부이\n" for stn in IDS),
         "b/marine/stamps.csv": "STN_ID,TM_KST\n1,2024\n2,\n3,202402301400\n4,20240101 14:00\n",
         "_c=1/marine/.14:00 %5F.csv": sea + "202401011400,8\n",
+        "b/marine/short.csv": ",".join(MARINE.headers) + '\n202401011400,1,x,"1,5"' + ",1" * 8,
         "b/notes.txt.gz": "not compressed",
         "b/_hidden": "x",
     }

@@ -120,6 +120,15 @@ def test_sql_sees_all_six_tables_and_reads_double_quotes_as_names(spark, built):
     assert spark.sql('SELECT "text again"').first()[0] == "text again"
 
 
+def test_a_result_kept_as_a_table_outlives_the_catalog_and_can_replace_itself(spark, warehouse):
+    run_sql(warehouse, 'SELECT 1 AS "첫 번째"', into="ANALYTICS.own")
+    spark.sql("DROP TABLE analytics.own")
+    run_sql(warehouse, 'SELECT "첫 번째" + 1 AS next FROM analytics.own', into="analytics.own")
+    assert rows_of(run_sql(warehouse, "SELECT next FROM analytics.own")) == [(2,)]
+    with pytest.raises(ValueError, match="database.table"):
+        run_sql(warehouse, "SELECT 1", into="../elsewhere")
+
+
 def test_each_statement_is_logged_with_its_outcome_and_time(built, caplog):
     with caplog.at_level(logging.INFO, "obsflow"):
         run_sql(built, "SHOW TABLES IN raw_data")
