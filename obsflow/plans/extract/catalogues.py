@@ -12,7 +12,7 @@ from obsflow.plans.extract.reparse import report_cells
 from obsflow.schemas import STATIONS
 from obsflow.sources.files import safe_name, write_files
 from obsflow.sources.scratch import materialize, scratch_folder
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_table, read_texts
 
 # The service's station networks: manned land, automatic, northern, ultraviolet and buoys.
 NETWORKS = ("SFC", "AWS", "NKO", "UV", "BUOY")
@@ -86,9 +86,9 @@ def catalogue_changes(fetch_runs: DataFrame, api_responses: DataFrame) -> DataFr
 
 def station_catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest stored catalogue of every network, and return their values."""
-    return refresh_catalogues(read_table(spark, data_dir, "api_responses"), scratch_folder(spark, "stations"))
+    return refresh_catalogues(read_texts(spark, data_dir, "api_responses"), scratch_folder(spark, "stations"))
 
 
 def station_catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes between all successive stored catalogues."""
-    return catalogue_changes(read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "api_responses"))
+    return catalogue_changes(read_table(spark, data_dir, "fetch_runs"), read_texts(spark, data_dir, "api_responses"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+STANDARD_PRESSURE_HPA = 1013
 SEASON = ("year_sin", "year_cos", "half_year_sin", "half_year_cos")
 
 

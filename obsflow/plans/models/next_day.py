@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from obsflow.functions.validity import is_plausible, plausible
-from obsflow.operators.regression import LinearModel, fit_linear
+from obsflow.operators.regression import Family, LinearModel, fit_linear
 from obsflow.operators.versions import STATION_DAY, station_days
 from obsflow.plans.climate.thresholds import WET_DAY_MM
-from obsflow.plans.models.features import SEASON, in_latest_year, season
+from obsflow.plans.models.features import SEASON, STANDARD_PRESSURE_HPA, in_latest_year, season
+from obsflow.session import run_together
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.tables import read_table
 
@@ -19,51 +23,34 @@ RAIN_FEATURES = ("lowest_pressure", "pressure_dip", "humidity", "cloud", "was_we
 
 
 def temperature_cases(surface_obs: DataFrame) -> DataFrame:
-    """Days with a plausible mean (``actual``) after another such day (``previous``), with their features.
+    """The day after each plausible mean (``previous``), with its features and, if known, its ``actual`` mean.
 
     Weather returns to normal, so the features tell how far the previous day stood above the days before it,
-    and outside its own extremes, which gives away a spike. Nothing of the day itself is used but its date.
+    and outside its own extremes, which gives away a spike.
     """
-    by_day = Window.partitionBy("stn").orderBy(F.unix_date("tm"))
-    previous = F.lag("ta_avg").over(by_day)
-    low, high = plausible("ta_min"), plausible("ta_max")
-    within_range = F.when(low <= high, F.least(F.greatest("ta_avg", low), high))
+    mean, low, high = F.col("ta_avg"), plausible("ta_min"), plausible("ta_max")
+    recent = {days: F.avg(mean).over(_by_day().rangeBetween(1 - days, 0)) for days in _LOOKBACK_DAYS}
     features = {
-        **{
-            f"above_{days}_days": previous - F.avg("ta_avg").over(by_day.rangeBetween(-days, -1))
-            for days in _LOOKBACK_DAYS
-        },
-        "outside_range": F.lag(F.col("ta_avg") - within_range).over(by_day),
-        "previous": previous,
-        **season("tm"),
+        **{f"above_{days}_days": mean - average for days, average in recent.items()},
+        "outside_range": mean - F.when(low <= high, F.least(F.greatest(mean, low), high)),
+        "previous": mean,
     }
-    return (
-        station_days(surface_obs, "ta_avg", "ta_max", "ta_min")
-        .where(is_plausible("ta_avg"))
-        .withColumns({**features, "follows": _follows_a_day(by_day)})
-        .where("follows")
-        .selectExpr(*STATION_DAY, "ta_avg AS actual", *TEMPERATURE_FEATURES)
-    )
+    days = station_days(surface_obs, "ta_avg", "ta_max", "ta_min").where(is_plausible("ta_avg"))
+    return _for_next_day(days, features, "actual", mean)
 
 
 def rain_cases(surface_obs: DataFrame) -> DataFrame:
-    """Days with measured rain that follow a reported day, with ``rained`` and that earlier day's weather."""
-    by_day = Window.partitionBy("stn").orderBy("tm")
+    """The day after each reported one, with that earlier day's weather and, if known, whether it ``rained``."""
     is_wet = plausible("rn_d99") >= WET_DAY_MM
-    weather = {
-        "lowest_pressure": plausible("ps_min") - 1013,
+    features = {
+        "lowest_pressure": plausible("ps_min") - STANDARD_PRESSURE_HPA,
         "pressure_dip": F.when(plausible("ps_avg") >= plausible("ps_min"), F.col("ps_avg") - F.col("ps_min")),
         "humidity": plausible("hm_avg"),
         "cloud": plausible("ca_tot"),
         "was_wet": is_wet.cast("double"),
     }
-    features = {name: F.lag(value).over(by_day) for name, value in weather.items()} | season("tm")
-    return (
-        station_days(surface_obs, "ps_min", "ps_avg", "hm_avg", "ca_tot", "rn_d99")
-        .withColumns({**features, "rained": is_wet, "follows": _follows_a_day(by_day)})
-        .where("follows AND rained IS NOT NULL")
-        .select(*STATION_DAY, "rained", *RAIN_FEATURES)
-    )
+    days = station_days(surface_obs, "ps_min", "ps_avg", "hm_avg", "ca_tot", "rn_d99")
+    return _for_next_day(days, features, "rained", is_wet)
 
 
 def score_temperature(cases: DataFrame, model: LinearModel) -> DataFrame:
@@ -79,20 +66,30 @@ def score_rain(cases: DataFrame, model: LinearModel) -> DataFrame:
 
 def train_temperature_forecast(surface_obs: DataFrame, model_path: str) -> DataFrame:
     """Fit and save the temperature model, and return its forecasts for the held-out year."""
-    cases = materialize(temperature_cases(surface_obs), "cases")
-    held_out = in_latest_year(cases, "tm")
-    model = fit_linear(cases.where(~held_out), TEMPERATURE_FEATURES, F.expr("actual - previous"), "gaussian")
-    model.save(cases.sparkSession, model_path)
-    return score_temperature(cases.where(held_out), model)
+    cases, change = temperature_cases(surface_obs), F.expr("actual - previous")
+    return score_temperature(*_train(cases, TEMPERATURE_FEATURES, change, "gaussian", model_path))
 
 
 def train_rain_forecast(surface_obs: DataFrame, model_path: str) -> DataFrame:
     """Fit and save the rain model, and return its probabilities for the held-out year."""
-    cases = materialize(rain_cases(surface_obs), "cases")
-    held_out = in_latest_year(cases, "tm")
-    model = fit_linear(cases.where(~held_out), RAIN_FEATURES, F.col("rained"), "binomial")
-    model.save(cases.sparkSession, model_path)
-    return score_rain(cases.where(held_out), model)
+    return score_rain(*_train(rain_cases(surface_obs), RAIN_FEATURES, F.col("rained"), "binomial", model_path))
+
+
+def outlook(surface_obs: DataFrame, temperature_path: str, rain_path: str, today: date | None = None) -> DataFrame:
+    """Tomorrow's mean temperature and chance of rain, from saved models, at each station that reported ``today``.
+
+    By default today is the latest day observed. Only the last weeks of observations are read.
+    """
+    spark = surface_obs.sparkSession
+    last_day = F.lit(today or surface_obs.agg(F.max("tm")).first()[0]).cast("date")
+    recent = surface_obs.where(F.col("tm").between(last_day - max(_LOOKBACK_DAYS), last_day))
+    temperatures = score_temperature(temperature_cases(recent), LinearModel.load(spark, temperature_path))
+    return (
+        score_rain(rain_cases(recent), LinearModel.load(spark, rain_path))
+        .join(temperatures, list(STATION_DAY), "left")
+        .where(F.col("tm") > last_day)
+        .selectExpr(*STATION_DAY, "predicted AS mean_temp", "probability AS rain_chance")
+    )
 
 
 def forecast_next_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +102,41 @@ def predict_next_day_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_rain_forecast(read_table(spark, data_dir, "surface_obs"), _model_path(spark))
 
 
-def _follows_a_day(by_day: Window) -> Column:
-    return F.datediff("tm", F.lag("tm").over(by_day)) == 1
+def tomorrow_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save both models, and forecast the day after the latest observations."""
+    observations = read_table(spark, data_dir, "surface_obs")
+    temperature_path, rain_path = _model_path(spark), _model_path(spark)
+    run_together(
+        spark,
+        lambda: train_temperature_forecast(observations, temperature_path),
+        lambda: train_rain_forecast(observations, rain_path),
+    )
+    return outlook(observations, temperature_path, rain_path)
+
+
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("stn").orderBy(F.unix_date("tm"))
+
+
+def _for_next_day(days: DataFrame, features: dict[str, Column], label: str, outcome: Column) -> DataFrame:
+    """Date each day's ``features`` to the next day, whose own ``outcome`` becomes the column ``label``."""
+    is_followed = F.lead("tm").over(_by_day()) == F.col("tm") + 1
+    return (
+        days.withColumns({**features, label: F.when(is_followed, F.lead(outcome).over(_by_day()))})
+        .selectExpr("stn", "tm + 1 AS tm", label, *features)
+        .withColumns(season("tm"))
+    )
+
+
+def _train(
+    cases: DataFrame, features: Sequence[str], label: Column, family: Family, model_path: str
+) -> tuple[DataFrame, LinearModel]:
+    """Fit to the known cases before the latest year and save the model; return that year's cases with it."""
+    known = materialize(cases.where(label.isNotNull()), "cases")
+    held_out = in_latest_year(known, "tm")
+    model = fit_linear(known.where(~held_out), features, label, family)
+    model.save(known.sparkSession, model_path)
+    return known.where(held_out), model
 
 
 def _model_path(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.validity import has_sea_position, is_plausible, plausible
 from obsflow.operators.regression import LinearModel, fit_linear
 from obsflow.operators.versions import SEA_READING, sea_readings
-from obsflow.plans.models.features import SEASON, in_latest_year, season
+from obsflow.plans.models.features import SEASON, STANDARD_PRESSURE_HPA, in_latest_year, season
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def _with_features(cases: DataFrame) -> DataFrame:
             "longitude": F.when(has_sea_position(), F.col("lon_deg")),
             "wind": plausible("ws_m_s"),
             "north_wind": plausible("ws_m_s") * F.cos(F.radians(plausible("wd_deg"))),
-            "pressure": plausible("pa_hpa") - 1013,
+            "pressure": plausible("pa_hpa") - STANDARD_PRESSURE_HPA,
             "humidity": plausible("hm_percent"),
             "day_sin": F.sin(time_of_day),
             "day_cos": F.cos(time_of_day),

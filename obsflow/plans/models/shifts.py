@@ -29,6 +29,7 @@ from obsflow.sources.tables import read_table
 # Tasks receive the search below by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_YEAR_DAYS = 365.25
 _SHIFT_COLUMNS = {"stn": "bigint", "day": "int", "shift": "double", "score": "double", "neighbours": "int"}
 
 Comparison = tuple[np.ndarray, np.ndarray]
@@ -39,22 +40,25 @@ Comparison = tuple[np.ndarray, np.ndarray]
 class ShiftSearch:
     """How strong the evidence for a shift must be, and the search within one station's comparisons."""
 
-    neighbours: int = 6
+    candidates: int = 12
+    neighbours: int = 5
+    """Of the nearest ``candidates``, so many judge a station: those whose weather follows its own most closely."""
     min_days: int = 60
     """Days in common that a neighbour needs on each side of a step, and the least time between two steps."""
     min_shift: float = 0.5
-    min_score: float = 5.0
-    """The step in units of its standard error."""
+    min_score: float = 4.0
+    """The step in units of its standard error. The best step in years of pure noise rarely reaches 3.7."""
 
     def find(self, series: pd.DataFrame) -> pd.DataFrame:
         """One station's shifts, from a row for each ``target`` it is compared with and one for itself."""
         stn = series["stn"].iloc[0]
         own = series[series["target"] == stn].iloc[0]
         pairs = []
-        for neighbour in series[series["target"] != stn].itertuples():
+        for neighbour in series[series["target"] != stn].sort_values("target").itertuples():
             common, here, there = np.intersect1d(own["days"], neighbour.days, assume_unique=True, return_indices=True)
-            if len(common) >= 2 * self.min_days:
+            if len(common) >= _YEAR_DAYS:  # with fewer, a step cannot be told from the yearly wave
                 pairs.append(_without_spikes(common, own["temperatures"][here] - neighbour.temperatures[there]))
+        pairs = sorted(pairs, key=lambda pair: np.diff(pair[1]).std())[: self.neighbours]
         steps = self._strongest_steps(pairs, own["days"]) if pairs else []
 
         # Each step's size is taken last, with all the others accounted for.
@@ -95,7 +99,7 @@ class ShiftSearch:
         self, common: np.ndarray, differences: np.ndarray, days: np.ndarray, known: list[int]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The least-squares size and t-value of a step on each of ``days``; NaN where the pair cannot tell."""
-        angle = 2 * np.pi * common / 365.25
+        angle = 2 * np.pi * common / _YEAR_DAYS
         known_steps = [common >= day for day in known]
         design = np.column_stack([np.ones(len(common)), np.sin(angle), np.cos(angle), *known_steps])
         directions, weights, _ = np.linalg.svd(design, full_matrices=False)
@@ -111,7 +115,7 @@ class ShiftSearch:
             usable &= np.abs(days - day) >= self.min_days
         unexplained = np.where(usable, unexplained, np.nan)
         shift = -np.cumsum(residual)[last] / unexplained
-        return shift, shift * np.sqrt(unexplained) / _noise(residual)
+        return shift, shift * np.sqrt(unexplained * _independent_share(residual)) / _noise(residual)
 
 
 def _without_spikes(days: np.ndarray, differences: np.ndarray) -> Comparison:
@@ -121,6 +125,12 @@ def _without_spikes(days: np.ndarray, differences: np.ndarray) -> Comparison:
     return days[usual], differences[usual]
 
 
+def _independent_share(errors: np.ndarray) -> float:
+    """What one day is worth as evidence. Local weather lasts for days, and would else pass for a step."""
+    persistence = np.clip(errors[1:] @ errors[:-1] / max(errors @ errors, 1e-12), 0.0, 0.9)
+    return (1 - persistence) / (1 + persistence)
+
+
 def _noise(errors: np.ndarray) -> float:
     """A standard deviation from the median error, and at least half the tenth of a degree that is reported."""
     return max(1.4826 * np.median(np.abs(errors)), 0.05)
@@ -183,6 +193,6 @@ def _neighbours_and_self(days: DataFrame, stations: DataFrame, search: ShiftSear
     positions = land_positions(stations)
     active = days.groupBy("stn", F.year("tm").alias("year")).count().where(F.col("count") >= search.min_days)
     years = materialize(active.join(positions, "stn").drop("count"), "station-years")
-    count = search.neighbours + 1
+    count = search.candidates + 1
     found = nearest(years, as_targets(years), ["stn", "year"], count, by=["year"], sites=as_targets(positions))
     return found.selectExpr("stn", "explode(array(stn, target)) AS target").distinct()

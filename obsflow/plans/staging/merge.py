@@ -15,7 +15,7 @@ from obsflow.sources.archive import restore_snapshots
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.snapshots import read_snapshots
 from obsflow.sources.stored import WHOLE, VersionedFolder
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_texts
 
 log = logging.getLogger(__name__)
 
@@ -100,5 +100,5 @@ def merge_marine_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_archived(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     work = scratch_folder(spark, "merge")
-    folders = restore_snapshots(read_table(spark, data_dir, "snapshot_files"), feed, f"{work}/collectors")
+    folders = restore_snapshots(read_texts(spark, data_dir, "snapshot_files"), feed, f"{work}/collectors")
     return merge_snapshots(spark, [folders], feed, f"{work}/{observation_layout(feed).staged_name}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from obsflow.sources.files import copy_files, list_files, write_files
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.stored import WHOLE, VersionedFolder
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_table, read_texts
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def audit_contents(snapshot_files: DataFrame, store_objects: DataFrame) -> DataF
 
 def publish_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived files that the store's inventory lacks or lists with another size."""
-    files, objects = read_table(spark, data_dir, "snapshot_files"), read_table(spark, data_dir, "store_objects")
+    files, objects = read_texts(spark, data_dir, "snapshot_files"), read_table(spark, data_dir, "store_objects")
     return publish_archive(files, objects, scratch_folder(spark, "store"))
 
 

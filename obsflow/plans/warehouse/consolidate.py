@@ -15,7 +15,7 @@ from obsflow.sources.archive import restore_snapshots
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.snapshots import read_snapshots
 from obsflow.sources.stored import StoredTable
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_texts
 
 REJECTED_ROW_DDL = "file_path string, row_no int, reason string, field_no int, `values` array<string>"
 
@@ -55,5 +55,5 @@ def consolidate_marine_snapshots(spark: SparkSession, data_dir: str) -> DataFram
 
 def _consolidate_archived(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     work = scratch_folder(spark, "consolidate")
-    folders = restore_snapshots(read_table(spark, data_dir, "snapshot_files"), layout.feed, f"{work}/collectors")
+    folders = restore_snapshots(read_texts(spark, data_dir, "snapshot_files"), layout.feed, f"{work}/collectors")
     return consolidate([folders], layout, StoredTable(spark, f"{work}/{layout.feed}"), allow_empty=True).drop("year")

@@ -99,6 +99,7 @@ _ALL: tuple[Query, ...] = (
     neighbours.station_groups,
     next_day.forecast_next_day_temperature,
     next_day.predict_next_day_rain,
+    next_day.tomorrow_outlook,
     sea_air.impute_marine_air_temperature,
     zones.climate_zones,
     shifts.detect_station_shifts,

@@ -44,9 +44,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for text that is about to be parsed.
+    """Like ``read_table``, for texts that are about to be parsed or written out as files.
 
-    Reports compress so well that minutes of parsing fit in one row group, which only one task can read. A
+    Reports compress so well that minutes of work fit in one row group, which only one task can read. A
     table too small to give every core a split is therefore dealt out first; a larger one is not shuffled.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism

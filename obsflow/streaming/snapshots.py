@@ -13,7 +13,7 @@ from obsflow.sources.archive import restore_snapshots
 from obsflow.sources.files import qualify, relative_path, unescape_path
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.snapshots import small_file_session, snapshot_feed, split_csv_files
-from obsflow.sources.tables import read_table
+from obsflow.sources.tables import read_texts
 from obsflow.streaming.running import REPLAY_DELIVERIES, start
 
 # By default Spark ignores a file that is a week older than the newest one, as a late copy may well be.
@@ -69,7 +69,7 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived sea snapshots appear in their folders, oldest first, and return the table they fill."""
     work = scratch_folder(spark, "snapshot-ingest")
     ingest = SnapshotIngest(spark, work)
-    for files in split_by_arrival(read_table(spark, data_dir, "snapshot_files"), REPLAY_DELIVERIES, "modified_at"):
+    for files in split_by_arrival(read_texts(spark, data_dir, "snapshot_files"), REPLAY_DELIVERIES, "modified_at"):
         restore_snapshots(files, MARINE.feed, f"{work}/collectors")
         ingest.start(f"{work}/collectors").awaitTermination()
     return ingest.accepted().withColumn("file_path", unescape_path(F.col("file_path")))

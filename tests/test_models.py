@@ -86,6 +86,18 @@ def test_features_of_a_day_use_nothing_measured_on_or_after_it(spark, cases, lab
     assert features_of_third_day(0.0) == features_of_third_day(9.0) != []
 
 
+def test_the_outlook_for_an_unseen_day_is_what_the_models_say_once_it_is_seen(spark, awkward_dir, tmp_path):
+    observations = read_table(spark, awkward_dir, "surface_obs")
+    paths = str(tmp_path / "temperature.json"), str(tmp_path / "rain.json")
+    temperatures = next_day.train_temperature_forecast(observations, paths[0]).select("stn", "tm", "predicted")
+    rain = next_day.train_rain_forecast(observations, paths[1]).drop("rained")
+    in_hindsight = rows_of(temperatures.join(rain, ["stn", "tm"]).where("tm = '2024-02-11'"))
+    ahead = rows_of(next_day.outlook(observations.where("tm <= '2024-02-10'"), *paths))
+    assert in_hindsight and set(in_hindsight) <= set(ahead)
+    reporting = observations.where("tm = '2024-02-10'").selectExpr("stn", "tm + 1").distinct()
+    assert [row[:2] for row in ahead] == rows_of(reporting)
+
+
 @pytest.mark.parametrize("model", TRAININGS)
 def test_every_case_of_the_awkward_tables_gets_a_finite_estimate(spark, awkward_dir, tmp_path, model):
     train, table, cases = TRAININGS[model]
