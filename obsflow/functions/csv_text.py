@@ -43,7 +43,7 @@ def has_unclosed_quote(line: Column) -> Column:
 
 
 def join_fields(fields: Column) -> Column:
-    """One CSV line from an array of non-null strings, quoting only where a reader needs it."""
+    """One CSV line from an array of strings, with nulls left empty and quotes only where needed."""
 
     def quote(field: Column) -> Column:
         escaped = F.replace(field, F.lit('"'), F.lit('""'))
@@ -52,8 +52,8 @@ def join_fields(fields: Column) -> Column:
     return (
         # A lone empty field must not look like an empty line, which readers skip.
         F.when(fields == F.array(F.lit("")), F.lit('""'))
-        .when(F.array_join(fields, "").rlike('[",\r]'), F.array_join(F.transform(fields, quote), ","))
-        .otherwise(F.array_join(fields, ","))
+        .when(F.array_join(fields, "").rlike('[",\r]'), F.array_join(F.transform(fields, quote), ",", ""))
+        .otherwise(F.array_join(fields, ",", ""))
     )
 
 

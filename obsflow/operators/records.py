@@ -1,4 +1,4 @@
-"""Turn arrays of text values into named, typed columns.
+"""Turn arrays of text values into named columns.
 
 A document, be it a report or a CSV file, is a row with the arrays ``names`` and ``records``. A record is a
 row with the array ``values``. Binding adds ``texts``: the values in the order of the wanted fields, with
@@ -10,7 +10,7 @@ long for the JVM to compile, which makes a load three times slower.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +18,6 @@ from pyspark.sql import functions as F
 from obsflow.functions.evaluation import constant
 from obsflow.schemas import Field
 
-# The only spellings accepted. Spark's casts alone would also take " 1", "1d", "0x1p3" and "NaN".
-_SPELLINGS = {
-    "date": r"(?!0000)\d{8}",
-    "bigint": r"[+-]?\d++",
-    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
-}
-# Everyday spellings that cannot overflow or name an impossible day. One match clears a record of them.
-_HARMLESS = {
-    "date": r"[12]\d{3}(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])",
-    "bigint": r"\d{1,18}+",
-    "double": r"-?+\d{1,99}+(?!\d)\.?+\d*+",
-    "string": r"[^,]*+",
-}
-_REASONS = {"date": "date", "bigint": "integer", "double": "number", "string": "text"}
-
 
 def one_row_per_record(documents: DataFrame, *columns: str) -> DataFrame:
     """``columns``, ``row_no`` (from 1) and ``values`` for each entry of a document's ``records``."""
@@ -52,8 +37,10 @@ def bind_by_name(documents: DataFrame, fields: Sequence[Field], *columns: str) -
     """
     headers = constant([field.header for field in fields], "array<string>")
     places = F.transform(headers, lambda header: F.array_position("names", header).cast("int") - 1)
+    # Under the usual header there is nothing to reorder.
     located = documents.withColumns({"places": F.when(F.col("names") != headers, places), "width": F.size("names")})
-    reordered = "if(places IS NULL, slice(`values`, 1, width), transform(places, place -> get(`values`, place)))"
+    padded = "slice(concat(`values`, array_repeat('', width - size(`values`))), 1, width)"
+    reordered = f"if(places IS NULL, {padded}, transform(places, place -> get(`values`, place)))"
     records = one_row_per_record(located, *columns, "places", "width").selectExpr(
         *columns, "row_no", "`values`", f"{reordered} AS texts", "size(`values`) - width AS surplus"
     )
@@ -70,48 +57,6 @@ def text_columns(fields: Sequence[Field]) -> list[str]:
     return [f"get(texts, {place}) AS {field.name}" for place, field in enumerate(fields)]
 
 
-def convert_fields(records: DataFrame, fields: Sequence[Field], *columns: str) -> DataFrame:
-    """``columns``, a typed column for each of a bound record's ``texts``, and ``field_no`` and ``reason``.
-
-    Those two name the first field that does not fit its type, and are null for a good record.
-    """
-    typed = [f"{_cast(f'get(texts, {place})', field.type)} AS {field.name}" for place, field in enumerate(fields)]
-    reasons = _sql_array(_REASONS[field.type] for field in fields)
-    return records.selectExpr(*columns, *typed, f"{_first_misfit(fields)} AS misfit").selectExpr(
-        "* EXCEPT (misfit)",
-        "if(misfit > 0, misfit, NULL) AS field_no",
-        f"get({reasons}, misfit - 1) AS reason",
-    )
-
-
-def fits(text: str, sql_type: str) -> str:
-    """SQL that is true for a real ``yyyyMMdd`` date, a 64-bit integer or a finite decimal number."""
-    value = _cast(text, sql_type)
-    exists = f"abs({value}) < double('inf')" if sql_type == "double" else f"{value} IS NOT NULL"
-    return rf"({text} RLIKE r'^{_SPELLINGS[sql_type]}\z' AND {exists})"
-
-
-def _first_misfit(fields: Sequence[Field]) -> str:
-    """SQL for the position of the first of ``texts`` that does not fit its field's type, or 0 if all do."""
-    harmless_record = ",".join(_HARMLESS[field.type] for field in fields)
-    checks = " ".join(f"WHEN '{sql_type}' THEN {fits('text', sql_type)}" for sql_type in _SPELLINGS)
-    types = _sql_array(field.type for field in fields)
-    verdicts = f"zip_with(texts, {types}, (text, kind) -> text IS NULL OR CASE kind {checks} ELSE true END)"
-    # With as many texts as fields, a comma inside a text is one too many for the pattern.
-    is_harmless = rf"size(texts) = {len(fields)} AND array_join(texts, ',', '0') RLIKE r'^{harmless_record}\z'"
-    return f"if({is_harmless}, 0, int(array_position({verdicts}, false)))"
-
-
-def _sql_array(words: Iterable[str]) -> str:
-    return f"array({', '.join(map(repr, words))})"
-
-
-def _cast(text: str, sql_type: str) -> str:
-    if sql_type == "date":
-        text = f"concat(substr({text}, 1, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7))"
-    return f"try_cast({text} AS {sql_type})"
-
-
 def _without_blanks(records: DataFrame, values: str) -> DataFrame:
     nulled = f"transform({values}, value -> if(value = '', NULL, value))"
     return records.withColumn("texts", F.expr(f"if(array_contains({values}, ''), {nulled}, {values})"))

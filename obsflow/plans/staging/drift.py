@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.operators.records import fits
+from obsflow.operators.field_types import fits
 from obsflow.sources.snapshots import snapshot_feed, split_csv_files
 from obsflow.sources.tables import read_texts
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.operators.records import convert_fields
+from obsflow.operators.field_types import convert_fields
 from obsflow.plans.staging.merge import snapshot_records
 from obsflow.plans.warehouse.loads import rejected_lines, store_judged
 from obsflow.schemas import MARINE, SURFACE, Layout
@@ -25,7 +25,7 @@ def judge_snapshot_rows(snapshots: DataFrame, layout: Layout) -> DataFrame:
 
     ``reason`` is null unless a field is bad. Fields that a file or a short line lacks are just null.
     """
-    return convert_fields(snapshot_records(snapshots, layout), layout.fields, "file_path", "row_no", "`values`")
+    return convert_fields(snapshot_records(snapshots, layout), layout, "file_path", "row_no", "`values`")
 
 
 def consolidate(folders: Sequence[str], layout: Layout, table: StoredTable, *, allow_empty: bool = False) -> DataFrame:

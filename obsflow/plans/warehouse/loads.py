@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.csv_text import has_unclosed_quote, split_fields
 from obsflow.functions.evaluation import computed_once
-from obsflow.operators.records import bind_by_position, convert_fields
+from obsflow.operators.field_types import convert_fields
+from obsflow.operators.records import bind_by_position
 from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_STATIONS, RAW_SURFACE
 from obsflow.schemas import MARINE, STATIONS, SURFACE, Layout
 from obsflow.sources.archive import restore_stage
@@ -28,20 +29,13 @@ _REJECT_DDL = "file_path string, split_start bigint, line_no bigint, reason stri
 
 
 def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the typed fields of each ``line_text``, bound by position, and ``reason`` and ``field_no``.
+    """Add the typed fields of each ``line_text``, bound by position, and its ``reason`` and ``field_no``.
 
-    ``reason`` is null for a loadable line. It is ``shape`` for an unclosed quote or a wrong number of
-    fields, and else ``date``, ``integer`` or ``number`` after the first bad field, which is ``field_no``.
+    A line with an unclosed quote has no values at all, and so the wrong shape.
     """
     line = F.col("line_text")
-    misshapen = has_unclosed_quote(line) | (F.size("values") != len(layout.fields))
-    records = bind_by_position(lines.withColumn("values", split_fields(line)).withColumn("misshapen", misshapen))
-    return convert_fields(records, layout.fields, *lines.columns, "misshapen").selectExpr(
-        *lines.columns,
-        *layout.names,
-        "if(misshapen, 'shape', reason) AS reason",
-        "if(misshapen, NULL, field_no) AS field_no",
-    )
+    records = bind_by_position(lines.withColumn("values", F.when(~has_unclosed_quote(line), split_fields(line))))
+    return convert_fields(records, layout, *lines.columns)
 
 
 def store_judged(table: StoredTable, judged: DataFrame, layout: Layout, partition_by: Sequence[str] = ()) -> None:

@@ -29,7 +29,9 @@ NUMBERS = ["1", "-1.5", "+.5", "5.", "1e3", "1E-400", "-99", "999", '"2.5"', '""
 NOT_NUMBERS = ["1e400", "9" * 400, "NaN", "inf", "0x1p3", "1d", " 1", "1 ", ".", "1e", "--1", "１", '"1,5"', "1\r"]
 IDS = ["9223372036854775807", "9223372036854775808", "-5", "+5", "0005", "1.0", "1e3", "5L", " 5"]
 DAYS = ["20240229", "20230229", "00000101", "15821010", "99991231", "2024011", "202401011400", "2024-1-1"]
+DAYS += ["20240230", "20240430", "20240431", "20241231", "20241301"]
 NAMES = ['"a,b"', '"say ""hi"""', '""""', 'mid"quote', '"closed"tail', '"open', '"open"",', " padded ", "\\", "#"]
+NAMES += ["\0", " ", "a\uffffb", '"a\\""b"', '" ,"" "', '"a\r,b"']
 
 
 def awkward_tables() -> dict[str, list[dict]]:
