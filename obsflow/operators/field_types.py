@@ -1,6 +1,6 @@
 """Check that a record's texts fit their declared types, and convert them.
 
-Spark's casts and its CSV parser are too forgiving to judge: they take " 1", "1d", "0x1p3" and "NaN" for numbers.
+Spark's casts and its CSV parser are too forgiving for this: they take " 1", "1d", "0x1p3" and "NaN" for numbers.
 """
 
 from __future__ import annotations
@@ -14,14 +14,17 @@ from obsflow.schemas import Layout
 # The only spellings accepted for each type, and the reason given for a field that has none of them.
 _SPELLINGS = {
     "date": r"(?!0000)\d{8}",
+    "timestamp_ntz": r"(?!0000)\d{12}",
     "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
 }
-_REASONS = {"date": "date", "bigint": "integer", "double": "number"}
+_REASONS = {"date": "date", "timestamp_ntz": "date", "bigint": "integer", "double": "number"}
 
 # Everyday spellings, the empty one included, which can neither overflow nor name an impossible day.
+_PLAIN_DAY = r"[12]\d{3}(?!0229|0230)(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|30)"
 _PLAIN = {
-    "date": r"(?:[12]\d{3}(?!0229|0230)(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|30))?+",
+    "date": rf"(?:{_PLAIN_DAY})?+",
+    "timestamp_ntz": rf"(?:{_PLAIN_DAY}(?:[01]\d|2[0-3])[0-5]\d)?+",
     "bigint": r"\d{0,18}+",
     "double": r"(?:-?+\d{1,99}+\.?+\d{0,99}+)?+",
     "string": r"[^,]*+",
@@ -46,7 +49,7 @@ def convert_fields(records: DataFrame, layout: Layout, *columns: str) -> DataFra
 
 
 def fits(text: str, sql_type: str) -> str:
-    """SQL that is true for a real ``yyyyMMdd`` date, a 64-bit integer or a finite decimal number."""
+    """SQL that is true for a real day or minute in digits, a 64-bit integer or a finite decimal number."""
     value = _cast(text, sql_type)
     exists = f"abs({value}) < double('inf')" if sql_type == "double" else f"{value} IS NOT NULL"
     return rf"({text} RLIKE r'^{_SPELLINGS[sql_type]}\z' AND {exists})"
@@ -65,9 +68,9 @@ def _first_misfit(layout: Layout) -> str:
 
 
 def _cast(text: str, sql_type: str) -> str:
-    if sql_type == "date":
-        text = f"concat(substr({text}, 1, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7))"
-    return f"try_cast({text} AS {sql_type})"
+    day = f"concat(substr({text}, 1, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7, 2))"
+    punctuated = {"date": day, "timestamp_ntz": f"concat({day}, ' ', substr({text}, 9, 2), ':', substr({text}, 11))"}
+    return f"try_cast({punctuated.get(sql_type, text)} AS {sql_type})"
 
 
 def _sql_array(words: Iterable[str]) -> str:

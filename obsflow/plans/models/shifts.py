@@ -42,7 +42,7 @@ class ShiftSearch:
 
     candidates: int = 12
     neighbours: int = 5
-    """Of the nearest ``candidates``, so many judge a station: those whose weather follows its own most closely."""
+    """Of the nearest ``candidates``, so many get a vote: those whose weather follows the station's best."""
     min_days: int = 60
     """Days in common that a neighbour needs on each side of a step, and the least time between two steps."""
     min_shift: float = 0.5
@@ -140,7 +140,7 @@ def find_shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch = Shif
     """One row per shift in ``days`` (``stn``, ``tm``, ``ta_avg``).
 
     ``shift_day`` is the first day at the new level, ``shift`` the jump in degrees, ``score`` its strength
-    and ``neighbours`` the number that could judge it. Neighbours are chosen per year, because stations open
+    and ``neighbours`` the number that could vote on it. Neighbours are chosen per year, because stations open
     and close. One search sees one station's days against a few neighbours, which the calendar bounds.
     """
     entry = F.expr("struct(unix_date(tm) AS day, ta_avg)")

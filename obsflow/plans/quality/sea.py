@@ -19,20 +19,15 @@ from obsflow.sources.tables import read_table
 RESTLESS_MEASURES = ("tw_c", "ta_c", "pa_hpa")
 
 
-def clean_readings(marine_obs: DataFrame) -> DataFrame:
-    """The latest version of each reading, with markers and impossible values turned into nulls.
+def clear_impossible(readings: DataFrame) -> DataFrame:
+    """Turn markers and impossible values into nulls. Doing so again changes no value.
 
     Half a position is no position, so the coordinates go together. ``cleared`` counts a row's lost values.
     """
     cleaned = {measure: plausible(measure) for measure in MARINE.measures}
     cleaned |= {axis: F.when(has_sea_position(), F.col(axis)) for axis in ("lon_deg", "lat_deg")}
     cleared = sum((F.col(name).isNotNull() & value.isNull()).cast("int") for name, value in cleaned.items())
-    return (
-        sea_readings(marine_obs, "stn_ko", *MARINE.measures)
-        .withColumn("cleared", cleared)
-        .withColumns(cleaned)
-        .select(*MARINE.names, "cleared")
-    )
+    return readings.withColumn("cleared", cleared).withColumns(cleaned).select(*MARINE.names, "cleared")
 
 
 def stuck_runs(
@@ -49,9 +44,9 @@ def stuck_runs(
 
 
 def clean_marine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean sea table beside the untouched raw one, and return it."""
-    table = StoredTable(spark, scratch_folder(spark, "clean-marine"))
-    return table.replace(clean_readings(read_table(spark, data_dir, "marine_obs")))
+    """Write a table of each sea reading's latest version without impossible values, and return it."""
+    readings = sea_readings(read_table(spark, data_dir, "marine_obs"), "stn_ko", *MARINE.measures)
+    return StoredTable(spark, scratch_folder(spark, "clean-marine")).replace(clear_impossible(readings))
 
 
 def stuck_marine_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

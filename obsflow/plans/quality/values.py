@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.validity import MISSING_MARKER, PLAUSIBLE_RANGES, TEMPERATURE_FLOOR
-from obsflow.operators.joins import prefilter
+from obsflow.operators.joins import lighter_side
 from obsflow.operators.sequences import with_previous
 from obsflow.operators.versions import SEA_READING, STATION_DAY, has_key, station_days
 from obsflow.plans.warehouse.marts import MARINE_MART_MEASURES, SURFACE_MART_MEASURES
 from obsflow.schemas import MARINE, SURFACE, Layout
+from obsflow.sources.scratch import materialize
 from obsflow.sources.tables import read_table
 
 # Pairs of measures whose first cannot exceed the second on the same day.
@@ -71,7 +72,7 @@ def profile_measures(observations: DataFrame, layout: Layout) -> DataFrame:
 
 
 def contradictions(surface_obs: DataFrame) -> DataFrame:
-    """One row per station-day and pair of ``ORDERED_PAIRS`` that stands the wrong way round."""
+    """One row per station-day and pair of ``ORDERED_PAIRS`` that is out of order."""
     measures = dict.fromkeys(measure for pair in ORDERED_PAIRS for measure in pair)
     rules = ", ".join(f"'{low}', '{high}', {low}, {high}" for low, high in ORDERED_PAIRS)
 
@@ -94,7 +95,9 @@ def revisions(observations: DataFrame, key: Sequence[str], measures: Sequence[st
     fetches = observations.where(has_key(key)).select(*key, "fetched_at", *measures)
     # Few observations are ever fetched twice. Finding those first keeps all others out of the sort.
     refetched = fetches.groupBy(*key).agg(F.expr("min(fetched_at) < max(fetched_at) AS twice")).where("twice")
-    versions = prefilter(fetches, refetched.select(*key), list(key), "refetched").distinct()
+    # Written before copies are removed, since Spark splits a busy key of a join only if nothing reuses its shuffle.
+    affected = fetches.join(lighter_side(refetched.select(*key), "refetched"), list(key), "left_semi")
+    versions = materialize(affected, "versions").distinct()
     compared = ", ".join(f"'{measure}', previous_{measure}, {measure}" for measure in measures)
     return (
         with_previous(versions, key, "fetched_at", ["fetched_at", *measures], block=timedelta(hours=1))

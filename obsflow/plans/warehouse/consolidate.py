@@ -9,38 +9,29 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.field_types import convert_fields
 from obsflow.plans.staging.merge import snapshot_records
-from obsflow.plans.warehouse.loads import rejected_lines, store_judged
 from obsflow.schemas import MARINE, SURFACE, Layout
 from obsflow.sources.archive import restore_snapshots
+from obsflow.sources.checked import CheckedTable
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.snapshots import read_snapshots
-from obsflow.sources.stored import StoredTable
 from obsflow.sources.tables import read_texts
 
-REJECTED_ROW_DDL = "file_path string, row_no int, reason string, field_no int, `values` array<string>"
-
 
 def judge_snapshot_rows(snapshots: DataFrame, layout: Layout) -> DataFrame:
-    """The typed fields of each data line, with the columns of ``REJECTED_ROW_DDL``.
+    """The typed fields of each data line, with ``file_path``, ``row_no``, ``values``, ``reason`` and ``field_no``.
 
     ``reason`` is null unless a field is bad. Fields that a file or a short line lacks are just null.
     """
     return convert_fields(snapshot_records(snapshots, layout), layout, "file_path", "row_no", "`values`")
 
 
-def consolidate(folders: Sequence[str], layout: Layout, table: StoredTable, *, allow_empty: bool = False) -> DataFrame:
+def consolidate(folders: Sequence[str], layout: Layout, table: CheckedTable, *, allow_empty: bool = False) -> DataFrame:
     """Replace ``table``, stored by year, with the good lines of the snapshots in ``folders``; return them.
 
     Finding no snapshot is an error unless allowed, so that a mistyped folder does not empty the table.
     """
     judged = judge_snapshot_rows(read_snapshots(table.spark, folders, required=not allow_empty), layout)
-    store_judged(table, judged.withColumn("year", F.year(layout.names[0])), layout, partition_by=["year"])
-    return table.read()
-
-
-def rejected_rows(table: StoredTable) -> DataFrame:
-    """The lines that the table's latest consolidation set aside, with their values as the file had them."""
-    return rejected_lines(table, REJECTED_ROW_DDL)
+    return table.load(judged.withColumn("year", F.year(layout.names[0])), layout.names, partition_by=["year"])
 
 
 def consolidate_surface_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +47,4 @@ def consolidate_marine_snapshots(spark: SparkSession, data_dir: str) -> DataFram
 def _consolidate_archived(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     work = scratch_folder(spark, "consolidate")
     folders = restore_snapshots(read_texts(spark, data_dir, "snapshot_files"), layout.feed, f"{work}/collectors")
-    return consolidate([folders], layout, StoredTable(spark, f"{work}/{layout.feed}"), allow_empty=True).drop("year")
+    return consolidate([folders], layout, CheckedTable(spark, f"{work}/{layout.feed}"), allow_empty=True).drop("year")

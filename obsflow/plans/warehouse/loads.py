@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +15,14 @@ from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_STATIONS, RAW_SURFACE
 from obsflow.schemas import MARINE, STATIONS, SURFACE, Layout
 from obsflow.sources.archive import restore_stage
 from obsflow.sources.catalog import Warehouse
-from obsflow.sources.files import make_folder
+from obsflow.sources.checked import CheckedTable
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.staged import read_data_lines
-from obsflow.sources.stored import WHOLE, StoredTable
+from obsflow.sources.stored import StoredTable
 from obsflow.sources.tables import read_table, read_texts
 
 LAYOUTS = {RAW_STATIONS: STATIONS, RAW_SURFACE: SURFACE, RAW_MARINE: MARINE}
 
-_ACCEPTED, _REJECTED = "outcome=accepted", "outcome=rejected"
-_REJECT_DDL = "file_path string, split_start bigint, line_no bigint, reason string, field_no int, line_text string"
-
 
 def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the typed fields of each ``line_text``, bound by position, and its ``reason`` and ``field_no``.
@@ -38,43 +34,20 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return convert_fields(records, layout, *lines.columns)
 
 
-def store_judged(table: StoredTable, judged: DataFrame, layout: Layout, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table by the accepted rows, and keep the rejected ones beside them.
-
-    One pass writes both and one commit shows both, so together they always equal the input. Whatever
-    ``judged`` has besides fields and partition columns describes a reject; see ``rejected_lines``.
-    """
-    details = [name for name in judged.columns if name not in (*layout.names, *partition_by)]
-    version = table.new_version()
-    rows = judged.selectExpr(
-        *layout.names,
-        f"if(reason IS NULL, NULL, struct({', '.join(details)})) AS reject",
-        "if(reason IS NULL, 'accepted', 'rejected') AS outcome",
-        *partition_by,
-    )
-    if partition_by:
-        # Else every task would leave a small file in every partition. Large partitions are split again.
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.partitionBy("outcome", *partition_by).parquet(table.path(version))
-    make_folder(table.spark, table.path(f"{version}/{_REJECTED}"))
-    table.commit({WHOLE: f"{version}/{_ACCEPTED}"}, judged.selectExpr(*layout.names, *partition_by).schema)
-
-
-def rejected_lines(table: StoredTable, details_ddl: str = _REJECT_DDL) -> DataFrame:
-    """The lines that the table's latest load set aside, with where they stood and why."""
-    folder = table.location().removesuffix(_ACCEPTED) + _REJECTED
-    return table.spark.read.schema(f"reject struct<{details_ddl}>").parquet(folder).select("reject.*")
-
-
 def load_table(warehouse: Warehouse, name: str, stage_folder: str) -> DataFrame:
     """Create or replace one of the raw tables from its staged file, and return the stored rows."""
     layout = LAYOUTS[name]
     lines = read_data_lines(warehouse.spark, f"{stage_folder}/{layout.staged_name}")
-    store_judged(warehouse.table(name), judge_lines(lines, layout), layout)
+    _checked(warehouse, name).load(judge_lines(lines, layout), layout.names)
     warehouse.offer([name])
     return warehouse.read(name)
 
 
+def rejected_lines(warehouse: Warehouse, name: str) -> DataFrame:
+    """The lines that a raw table's latest load set aside, with where they stood and why."""
+    return _checked(warehouse, name).rejected()
+
+
 def unloadable_lines(stage_lines: DataFrame) -> DataFrame:
     """The archived data lines that the three loads would skip, with the reason and the first bad field."""
 
@@ -107,6 +80,10 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.replace(unloadable_lines(read_texts(spark, data_dir, "stage_lines")))
 
 
+def _checked(warehouse: Warehouse, name: str) -> CheckedTable:
+    return CheckedTable(warehouse.spark, warehouse.table(name).folder)
+
+
 def _load_archived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     work = scratch_folder(spark, "load")
     restore_stage(read_table(spark, data_dir, "stage_lines"), [LAYOUTS[name]], f"{work}/stage")

@@ -63,7 +63,7 @@ def summarize(warehouse: Warehouse) -> DataFrame:
         rows = warehouse.read(table).select(F.lit(True).alias("stored"), temperature.cast("double").alias("temp"))
         rejected = F.lit(None).cast("bigint")
         if table in LAYOUTS:
-            rows = rows.union(rejected_lines(warehouse.table(table)).select(F.lit(False), F.lit(None)))
+            rows = rows.union(rejected_lines(warehouse, table).select(F.lit(False), F.lit(None)))
             rejected = F.count_if(~F.col("stored"))
         return rows.select(
             name, F.count_if("stored").alias("row_count"), rejected.alias("rejected"), F.avg("temp").alias("mean_temp")

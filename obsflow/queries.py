@@ -13,7 +13,7 @@ from obsflow.plans.models import next_day, sea_air, shifts, zones
 from obsflow.plans.quality import coverage, sea, values
 from obsflow.plans.spatial import coast, neighbours
 from obsflow.plans.staging import drift, merge, publish
-from obsflow.plans.warehouse import adhoc, chains, consolidate, incremental, loads, marts, refresh
+from obsflow.plans.warehouse import adhoc, chains, consolidate, incremental, loads, marts, observations, refresh
 from obsflow.streaming import land as land_streams
 from obsflow.streaming import sea as sea_streams
 from obsflow.streaming import snapshots as snapshot_streams
@@ -51,6 +51,8 @@ _ALL: tuple[Query, ...] = (
     adhoc.adhoc_sql,
     chains.surface_reports_to_trend,
     chains.marine_reports_to_mart,
+    observations.surface_reports_to_observations,
+    observations.marine_reports_to_observations,
     consolidate.consolidate_surface_snapshots,
     consolidate.consolidate_marine_snapshots,
     loads.load_rejects,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 
@@ -108,10 +108,9 @@ STATIONS = Layout(
 
 # The observation tables keep every fetch, and sea readings keep their minute. All timestamps are local
 # wall-clock times and are never shifted between zones.
+MARINE_BY_MINUTE = replace(MARINE, fields=(Field("tm_kst", "timestamp_ntz", "TM_KST"), *MARINE.fields[1:]))
 SURFACE_OBS_DDL = f"{SURFACE.ddl}, fetched_at timestamp_ntz"
-MARINE_OBS_DDL = ", ".join(
-    ["tm_kst timestamp_ntz", *(f"{f.name} {f.type}" for f in MARINE.fields[1:]), "fetched_at timestamp_ntz"]
-)
+MARINE_OBS_DDL = f"{MARINE_BY_MINUTE.ddl}, fetched_at timestamp_ntz"
 
 
 def observation_layout(feed: str) -> Layout:

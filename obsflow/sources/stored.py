@@ -48,7 +48,7 @@ class VersionedFolder:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this stream batch wrote last, as it has when Spark replays it after a stop."""
-        return self.exists() and self._pointer()["batch_id"] == batch_id
+        return self.exists() and self._pointer().get("batch_id") == batch_id
 
     def path(self, subfolder: str) -> str:
         """The full path of a subfolder."""
@@ -58,12 +58,12 @@ class VersionedFolder:
         """The name of a subfolder that no earlier attempt has used."""
         return f"{_VERSION}{uuid.uuid4().hex[:12]}"
 
-    def commit(self, parts: Mapping[str, str], schema: StructType, batch_id: int | None = None) -> None:
-        """Make ``parts`` current in one step."""
+    def commit(self, parts: Mapping[str, str], schema: StructType, **notes: object) -> None:
+        """Make ``parts`` current in one step, together with whatever ``notes`` must never disagree with them."""
         if WHOLE in parts:
             self._system.create_dir(f"{self._root}/{parts[WHOLE]}")
         with replacing(self._system, f"{self._root}/{_POINTER}") as stream:
-            stream.write(json.dumps({"parts": parts, "schema": schema.jsonValue(), "batch_id": batch_id}).encode())
+            stream.write(json.dumps({"parts": parts, "schema": schema.jsonValue(), **notes}).encode())
 
     def superseded(self) -> list[str]:
         """Version folders that hold nothing current, including those of failed or running writes."""
@@ -93,7 +93,7 @@ class StoredTable(VersionedFolder):
         """Replace the whole table and return the stored rows."""
         version = self.new_version()
         rows.write.parquet(self.path(version))
-        self.commit({WHOLE: version}, rows.schema, batch_id)
+        self.commit({WHOLE: version}, rows.schema, batch_id=batch_id)
         return self.read()
 
     def put(self, part: str, rows: DataFrame) -> DataFrame:
@@ -111,4 +111,5 @@ class StoredTable(VersionedFolder):
         rows.withColumn("part", part_of_row).write.partitionBy("part").parquet(self.path(version))
         kept = {part: subfolder for part, subfolder in self.parts().items() if part not in parts}
         names = (name for name in subfolders(self.path(version)) if name.startswith("part="))
-        self.commit(kept | {name.removeprefix("part="): f"{version}/{name}" for name in names}, rows.schema, batch_id)
+        written = {name.removeprefix("part="): f"{version}/{name}" for name in names}
+        self.commit(kept | written, rows.schema, batch_id=batch_id)

@@ -47,7 +47,8 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, for texts that are about to be parsed or written out as files.
 
     Reports compress so well that minutes of work fit in one row group, which only one task can read. A
-    table too small to give every core a split is therefore dealt out first; a larger one is not shuffled.
+    small table in few files is therefore dealt out first. Any other is not shuffled.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    leaves_cores_idle = rows.rdd.getNumPartitions() <= cores and 2 * len(rows.inputFiles()) <= cores
+    return rows.repartition(cores) if leaves_cores_idle else rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.operators.deliveries import split_by_arrival
-from obsflow.plans.warehouse.consolidate import REJECTED_ROW_DDL, judge_snapshot_rows
+from obsflow.plans.warehouse.consolidate import judge_snapshot_rows
 from obsflow.schemas import MARINE, Layout
 from obsflow.sources.archive import restore_snapshots
 from obsflow.sources.files import qualify, relative_path, unescape_path
@@ -18,6 +18,7 @@ from obsflow.streaming.running import REPLAY_DELIVERIES, start
 
 # By default Spark ignores a file that is a week older than the newest one, as a late copy may well be.
 _ANY_AGE = "36500d"
+_VERDICT_DDL = "file_path string, row_no int, reason string, field_no int, `values` array<string>"
 
 
 class SnapshotIngest:
@@ -61,7 +62,7 @@ class SnapshotIngest:
         return self._lines("rejected").drop("outcome", *self.layout.names)
 
     def _lines(self, outcome: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{REJECTED_ROW_DDL}, {self.layout.ddl}, outcome string")
+        reader = self.spark.read.schema(f"{_VERDICT_DDL}, {self.layout.ddl}, outcome string")
         return reader.parquet(f"{self.folder}/lines").where(F.col("outcome") == outcome)
 
 

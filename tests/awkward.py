@@ -30,6 +30,7 @@ NOT_NUMBERS = ["1e400", "9" * 400, "NaN", "inf", "0x1p3", "1d", " 1", "1 ", ".",
 IDS = ["9223372036854775807", "9223372036854775808", "-5", "+5", "0005", "1.0", "1e3", "5L", " 5"]
 DAYS = ["20240229", "20230229", "00000101", "15821010", "99991231", "2024011", "202401011400", "2024-1-1"]
 DAYS += ["20240230", "20240430", "20240431", "20241231", "20241301"]
+MINUTES = ["202402292359", "202401012400", "202401011360", "202302291400", "20240101", "2024010114000"]
 NAMES = ['"a,b"', '"say ""hi"""', '""""', 'mid"quote', '"closed"tail', '"open', '"open"",', " padded ", "\\", "#"]
 NAMES += ["\0", " ", "a\uffffb", '"a\\""b"', '" ,"" "', '"a\r,b"']
 
@@ -228,6 +229,7 @@ def _api_responses() -> list[dict]:
         (3, "marine", "202403110230", marine_report("B, 202403110230,1, fused, ="), {}),
         (3, "marine", "202403110230", marine_report("B 7 202403110230 =", names=["TA_C", "TM_KST"]), {}),
         (4, "marine", "202403110230", marine_report(described=["1. TP : platform"]), {}),
+        (99, "marine", "0", marine_report(*(f"B, {stamp}, 1, x, =" for stamp in MINUTES)), {}),
         (99, "marine", "1", marine_report(", ,"), {}),
         (99, "marine", "2", marine_report(names=["TM_KST", "TM_KST"]), {}),
         (99, "marine", "3", "# TM\n# KST", {}),

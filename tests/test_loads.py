@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from obsflow.plans.warehouse.consolidate import consolidate, rejected_rows
+from obsflow.plans.warehouse.consolidate import consolidate
 from obsflow.plans.warehouse.loads import load_table, rejected_lines
 from obsflow.plans.warehouse.tables import RAW_MARINE
 from obsflow.schemas import MARINE, SURFACE
+from obsflow.sources.checked import CheckedTable
 from obsflow.sources.staged import read_data_lines
-from obsflow.sources.stored import StoredTable
 from tests.builders import csv_line, write_text_files
 from tests.compare import rows_of
 from tests.faults import stopping_before_commit
@@ -38,7 +38,7 @@ def test_every_line_is_either_loaded_or_set_aside(spark, warehouse, tmp_path):
     table = spark.table(RAW_MARINE)
     assert rows_of(table.select("tm_kst", "stn_ko", "tw_c")) == [(date(2024, 2, 29), "가,나", -99.0), (None, None, None)]
     assert table.count() == len(table.select("stn_ko").collect()) == len(GOOD_LINES)
-    rejected = rejected_lines(warehouse.table(RAW_MARINE))
+    rejected = rejected_lines(warehouse, RAW_MARINE)
     assert rows_of(rejected.select("line_no", "line_text", "reason", "field_no")) == [
         (line_no, line, *verdict) for line_no, (line, verdict) in enumerate(BAD_LINES.items(), start=2)
     ]
@@ -63,11 +63,12 @@ def test_only_the_first_line_of_each_file_is_skipped_wherever_splits_fall(spark,
 
 def test_consolidation_stores_by_year_and_sets_bad_lines_aside(spark, tmp_path):
     files = {"1.csv": "TM,STN\n20230101,1\n20240101,err\n", "2.csv": "STN,TM\n2,20240101\n3\n"}
-    folder, table = write_text_files(tmp_path / "land", files), StoredTable(spark, str(tmp_path / "table"))
+    folder, table = write_text_files(tmp_path / "land", files), CheckedTable(spark, str(tmp_path / "table"))
     for _ in range(2):
         consolidate([folder], SURFACE, table)
     with stopping_before_commit("table"):
         consolidate([write_text_files(tmp_path / "other", {"1.csv": "STN\n9\n"})], SURFACE, table)
     assert rows_of(table.read().select("stn", "year")) == [(1, 2023), (2, 2024), (3, None)]
     assert {Path(file).parent.name for file in table.read().inputFiles()} > {"year=2023", "year=2024"}
-    assert [row[1:] for row in rejected_rows(table).collect()] == [(2, "integer", 2, ["20240101", "err"])]
+    rejected = table.rejected().select("row_no", "reason", "field_no", "values")
+    assert rows_of(rejected) == [(2, "integer", 2, ["20240101", "err"])]

@@ -8,10 +8,12 @@ from datetime import date, timedelta
 import pytest
 
 from obsflow.plain_sql import plain_sql
+from obsflow.plans.warehouse.marts import in_day_order, surface_daily
 from obsflow.queries import QUERIES
 from obsflow.session import session_settings
-from tests.builders import NOON, land_day, sea_reading, write_tables
-from tests.compare import assert_same_rows, duck
+from obsflow.sources.tables import read_table
+from tests.builders import NOON, frame, land_day, sea_reading, station, write_tables
+from tests.compare import assert_same_rows, duck, physical_plan
 
 THIRD = 20_000
 AS_ON_A_CLUSTER = {
@@ -69,3 +71,17 @@ def test_no_task_gets_a_sixth_of_the_largest_shuffle(spark, skewed_dir, name):
         assert_same_rows(result, duck(skewed_dir, plain_sql(name)))
     shuffles = shuffles_of(result)
     assert max(map(max, shuffles)) < max(map(sum, shuffles)) / 6
+
+
+def test_a_busy_station_is_split_when_the_catalogue_is_too_large_to_broadcast(spark, skewed_dir):
+    # The sizes at which Spark splits a partition, scaled down to those of this table.
+    in_proportion = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, AS_ON_A_CLUSTER | in_proportion):
+        observations = read_table(spark, skewed_dir, "surface_obs").repartition(8)
+        mart = in_day_order(surface_daily(observations, frame(spark, "surface_stations", [station(-2, 35.0, 127.0)])))
+        assert mart.toArrow().num_rows == 3 * THIRD
+    assert "SortMergeJoin(skew=true)" in physical_plan(mart)
