@@ -7,11 +7,12 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.operators.reports import OBSERVATION_FEEDS
-from obsflow.plans.extract.backfill import backfill, recorded_service
+from obsflow.plans.extract.backfill import backfill
 from obsflow.plans.extract.catalogues import NETWORKS, refresh_catalogues
 from obsflow.plans.extract.dictionary import refresh_dictionary
 from obsflow.plans.extract.requests import plan_requests, runs_without_slots, single_run
@@ -28,8 +29,9 @@ from obsflow.schemas import MARINE, MARINE_OBS_DDL, SURFACE_OBS_DDL, observation
 from obsflow.session import build_session
 from obsflow.sources.catalog import Warehouse
 from obsflow.sources.http import HttpClient
-from obsflow.sources.service import LiveService, Service
+from obsflow.sources.service import LiveService, RecordedService, Service
 from obsflow.sources.stored import StoredTable
+from obsflow.sources.tables import read_table
 from obsflow.streaming.land import LiveSurfaceMart, RunningAnnualMeans
 from obsflow.streaming.sea import FirstArrivals, SeaStateBoard, SeaWindows, SilenceAlerts
 from obsflow.streaming.snapshots import SnapshotIngest
@@ -115,7 +117,8 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one SQL statement over the warehouse."""
-    return run_sql(Warehouse(spark, options.warehouse), options.statement, options.into)
+    statement = options.file.read_text(encoding="utf-8") if options.file else options.statement
+    return run_sql(Warehouse(spark, options.warehouse), statement, options.into)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -160,7 +163,7 @@ def _runs(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _service(spark: SparkSession, options: Namespace) -> Service:
     if options.replay:
-        return recorded_service(spark, options.replay)
+        return RecordedService(read_table(spark, options.replay, "api_responses"))
     if KEY_VARIABLE not in os.environ:
         raise ValueError(f"Put the service's access key in the environment variable {KEY_VARIABLE}")
     client = HttpClient(options.url, os.environ[KEY_VARIABLE], options.timeout)
@@ -215,7 +218,9 @@ def _parser() -> ArgumentParser:
     rebuild.add_argument("--warehouse", required=True)
 
     sql = add("sql", _sql)
-    sql.add_argument("statement")
+    text = sql.add_mutually_exclusive_group(required=True)
+    text.add_argument("statement", nargs="?")
+    text.add_argument("--file", type=Path, help="read it from a UTF-8 file; spark-submit may garble Korean arguments")
     sql.add_argument("--warehouse", required=True)
     sql.add_argument("--into", metavar="DATABASE.TABLE", help="create or replace this table with the result")
 

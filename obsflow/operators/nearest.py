@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from obsflow.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great
 from obsflow.sources.scratch import materialize
 
 CELL_CAPACITY = 128
+_BROADCAST_ROWS = 100_000
 _REFINEMENT = 4
 _FINEST_KM = 1e-6
 _SLACK_KM = 1e-7  # far above floating-point error, so that pruning never loses a tie
@@ -60,6 +62,15 @@ def grid_cell(point: str, side_km: float) -> Column:
     return F.expr(f"struct({_per_axis(f'floor({point}.@ / {side_km!r}D) AS @')})")
 
 
+class _Level(NamedTuple):
+    """How the sites fill one grid: its occupied cubes, and the positions in the fullest of them."""
+
+    side_km: float
+    cells: int
+    fullest: int
+    most_in_one_place: int
+
+
 @dataclass(frozen=True)
 class _Grid:
     """The coarsest grid of a search: cubes as wide as its circle, or one around the Earth if it has no radius."""
@@ -124,19 +135,25 @@ def _descend(
     grid: _Grid, frontier: DataFrame, targets: DataFrame, sites: DataFrame, origin_key: Sequence[str], k: int
 ) -> DataFrame:
     """Refine the frontier's cells until none is crowded, then pair it with the targets in them."""
-    sides_km, most_in_one_place = _plan_descent(sites, grid.side_km)
-    if most_in_one_place > max(k, _REFINEMENT):
+    levels = _levels(sites, grid.side_km)
+    if levels[0].most_in_one_place > max(k, _REFINEMENT):
         # Of the targets that share one position, only the k least ids can ever win.
         here = Window.partitionBy(*grid.by, "target_lat", "target_lon").orderBy("target")
         targets = targets.withColumn("_rank", F.row_number().over(here)).where(f"_rank <= {k}").drop("_rank")
-    for side_km, finer_km in zip(sides_km, sides_km[1:]):
-        options = frontier.join(_boxes(targets, grid.by, side_km, finer_km), [*grid.by, "_cell"])
-        frontier = _promising(options, origin_key, k, grid.reach_km)
-    return grid.pairs(frontier, targets, sides_km[-1])
+
+    def of_at_most(count: int, rows: DataFrame) -> DataFrame:
+        """A coarse grid has too few cubes to shuffle the origins by. Without ``by``, the census bounds its rows."""
+        return F.broadcast(rows) if not grid.by and count <= _BROADCAST_ROWS else rows
+
+    for level, finer in zip(levels, levels[1:]):
+        boxes = of_at_most(finer.cells, _boxes(targets, grid.by, level.side_km, finer.side_km))
+        frontier = _promising(frontier.join(boxes, [*grid.by, "_cell"]), origin_key, k, grid.reach_km)
+    last = levels[-1]
+    return grid.pairs(frontier, of_at_most(last.cells * last.fullest * max(k, _REFINEMENT), targets), last.side_km)
 
 
-def _plan_descent(sites: DataFrame, top_km: float) -> tuple[list[float], int]:
-    """The cube sizes to walk through, from ``top_km`` down, and the most sites that share one position."""
+def _levels(sites: DataFrame, top_km: float) -> list[_Level]:
+    """The grids to walk through, from ``top_km`` down to the first without a crowded cube."""
     depth = max(1, math.ceil(math.log(top_km / _FINEST_KM, _REFINEMENT)))
     sides = constant([top_km / _REFINEMENT**level for level in range(depth + 1)], "array<double>")
     census = (
@@ -146,14 +163,13 @@ def _plan_descent(sites: DataFrame, top_km: float) -> tuple[list[float], int]:
         .groupBy("side", F.expr(f"struct({_per_axis('floor(_target_point.@ / side)')})"))
         .agg(F.count("*").alias("positions"), F.max("sharing").alias("sharing"))
         .groupBy("side")
-        .agg(F.count("*").alias("cells"), F.max("positions").alias("fullest"), F.max("sharing").alias("sharing"))
+        .agg(F.count("*"), F.max("positions"), F.max("sharing"))
     )
-    levels = sorted(census.collect(), reverse=True)
-    needed = levels[: sum(level.fullest > CELL_CAPACITY for level in levels) + 1]
+    top, *finer = sorted((_Level(*row) for row in census.collect()), reverse=True) or [_Level(top_km, 0, 0, 0)]
+    finer = finer[: sum(level.fullest > CELL_CAPACITY for level in (top, *finer))]
     # A level can be jumped over when the next one has only a few cubes in all.
-    stops = [level.side for level, finer in zip(needed[1:], needed[2:]) if finer.cells > CELL_CAPACITY]
-    last = [needed[-1].side] if len(needed) > 1 else []
-    return [top_km, *stops, *last], levels[0].sharing if levels else 0
+    stops = [level for level, following in zip(finer, finer[1:]) if following.cells > CELL_CAPACITY]
+    return [top, *stops, *finer[-1:]]
 
 
 def _boxes(targets: DataFrame, by: Sequence[str], side_km: float, finer_km: float) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.records import bind_by_name, text_columns
 from obsflow.operators.reports import OBSERVATION_FEEDS, is_intact, parse_reports, report_as_csv
-from obsflow.plans.extract.requests import plan_requests
+from obsflow.plans.extract.requests import SLOT_DIGITS, plan_requests
 from obsflow.schemas import MARINE, SURFACE, Layout
 from obsflow.sources.files import write_files
 from obsflow.sources.scratch import materialize, scratch_folder
@@ -77,9 +77,10 @@ def write_run_snapshots(reports: DataFrame, folder: str) -> int:
     return write_files(reports.select(path.alias("path"), F.col("file_text").alias("content")), f"{folder}/snapshots")
 
 
-def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
-    """The service as replayed from a data folder's stored answers."""
-    return RecordedService(read_table(spark, data_dir, "api_responses"))
+def recorded_service(spark: SparkSession, data_dir: str, layout: Layout) -> RecordedService:
+    """The service as replayed from a data folder, leaving out early the answers whose slot is not of this feed."""
+    answers = read_table(spark, data_dir, "api_responses")
+    return RecordedService(answers.where(F.length("tm") == SLOT_DIGITS[layout.feed]))
 
 
 def surface_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +96,10 @@ def marine_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot at which each land or sea run stopped, and why, without writing any snapshot."""
     runs = read_table(spark, data_dir, "fetch_runs").where(F.col("feed").isin(*OBSERVATION_FEEDS))
-    return first_failures(parse_reports(recorded_service(spark, data_dir).ask(plan_requests(runs)), OBSERVATION_FEEDS))
+    service = RecordedService(read_table(spark, data_dir, "api_responses"))
+    return first_failures(parse_reports(service.ask(plan_requests(runs)), OBSERVATION_FEEDS))
 
 
 def _replay(spark: SparkSession, data_dir: str, layout: Layout) -> Backfill:
     runs = read_table(spark, data_dir, "fetch_runs")
-    return backfill(runs, layout, recorded_service(spark, data_dir), scratch_folder(spark, "backfill"))
+    return backfill(runs, layout, recorded_service(spark, data_dir, layout), scratch_folder(spark, "backfill"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.functions.paths import safe_name
 from obsflow.operators.records import bind_by_name, text_columns
 from obsflow.operators.reports import arrival, intact_reports, report_as_csv
 from obsflow.operators.sequences import with_previous
 from obsflow.plans.extract.reparse import report_cells
 from obsflow.schemas import STATIONS
-from obsflow.sources.files import safe_name, write_files
+from obsflow.sources.files import write_files
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.tables import read_table, read_texts
 

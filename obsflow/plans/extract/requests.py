@@ -18,8 +18,10 @@ from obsflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# A slot is a day (yyyyMMdd) on land and a minute (yyyyMMddHHmm) at sea.
+SLOT_DIGITS = {"surface": 8, "marine": 12}
+
 _ASKED = ("feed", "network", "start_text", "end_text", "stn_list")
-_SLOT_FORMATS = {"surface": "%Y%m%d", "marine": "%Y%m%d%H%M"}
 
 
 def as_fetch_runs(ranges: DataFrame) -> DataFrame:
@@ -37,8 +39,8 @@ def single_run(
     network: str | None = None,
 ) -> DataFrame:
     """One fetch run. Observations without a start are those of now, and without an end those of one slot."""
-    if feed in _SLOT_FORMATS:
-        start = start or datetime.now(SERVICE_ZONE).strftime(_SLOT_FORMATS[feed])
+    if feed in SLOT_DIGITS:
+        start = start or datetime.now(SERVICE_ZONE).strftime("%Y%m%d%H%M")[: SLOT_DIGITS[feed]]
         end = end or start
     asked = zip(_ASKED, (feed, network, start, end, stations))
     return as_fetch_runs(spark.range(1).select(*(F.lit(text).cast("string").alias(name) for name, text in asked)))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.functions.paths import relative_path, safe_name
 from obsflow.operators.deliveries import split_by_arrival
 from obsflow.operators.reports import OBSERVATION_FEEDS, arrival, intact_reports, report_as_csv
-from obsflow.sources.files import qualify, relative_path, safe_name, write_files
+from obsflow.sources.files import qualify, write_files
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.snapshots import read_snapshots
 from obsflow.sources.stored import StoredTable

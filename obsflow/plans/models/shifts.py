@@ -86,7 +86,7 @@ class ShiftSearch:
         return int(days[strength.argmax()]) if strength.max() >= self.min_score else None
 
     def _consensus(self, pairs: list[Comparison], days: np.ndarray, known: list[int]) -> tuple[np.ndarray, ...]:
-        """For a step on each day: its median size, the score a majority reaches, and how many can tell."""
+        """For a step on each day: its median size, the score a majority reaches, and the number of votes."""
         fits = [self._steps(common, differences, days, known) for common, differences in pairs]
         shifts, scores = (np.sort(np.array(values), axis=0) for values in zip(*fits))  # NaN sorts last
         votes = (~np.isnan(scores)).sum(axis=0)

@@ -42,13 +42,13 @@ def run_marine_chain(fetch_runs: DataFrame, service: Service, folder: str) -> Da
 def surface_reports_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the land chain on the stored answers."""
     runs, stations = read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "surface_stations")
-    return run_surface_chain(runs, stations, recorded_service(spark, data_dir), scratch_folder(spark, "chain"))
+    return run_surface_chain(runs, stations, recorded_service(spark, data_dir, SURFACE), scratch_folder(spark, "chain"))
 
 
 def marine_reports_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sea chain on the stored answers."""
     runs = read_table(spark, data_dir, "fetch_runs")
-    return run_marine_chain(runs, recorded_service(spark, data_dir), scratch_folder(spark, "chain"))
+    return run_marine_chain(runs, recorded_service(spark, data_dir, MARINE), scratch_folder(spark, "chain"))
 
 
 def _collect_and_load(fetch_runs: DataFrame, table: str, service: Service, folder: str) -> Warehouse:

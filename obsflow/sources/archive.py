@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.functions.paths import escape_path
 from obsflow.schemas import Layout
-from obsflow.sources.files import escape_path, make_folder, write_files
+from obsflow.sources.files import make_folder, write_files
 from obsflow.sources.snapshots import snapshot_feed
 
 LINES_PER_PART = 50_000

@@ -1,8 +1,8 @@
 """List, write and copy files with exact names, from Spark tasks, on any shared file system.
 
-Spark's writers choose their own file names and its listings hide empty files. Snapshots and published
-objects need neither, so tasks handle them through Arrow's file systems (local or mounted, HDFS, object
-stores). Every file appears complete or not at all, which also makes a retried task harmless.
+Spark's writers choose their own file names and its listings hide empty files. Neither will do for
+snapshots and published objects, so tasks handle them through Arrow's file systems (mounted, HDFS,
+object stores). Every file appears complete or not at all, which also makes a retried task harmless.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
@@ -72,11 +72,6 @@ def replacing(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     system.move(unfinished, path)
 
 
-def safe_name(text: Column) -> Column:
-    """Text from the data as one visible file name: itself if it is plain, else its digest."""
-    return F.when(text.rlike(r"^[A-Za-z0-9][\w-]{0,62}\z"), text).otherwise(F.sha2(text, 256))
-
-
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` (text as UTF-8) to its ``path`` under ``folder``; count the files."""
     target = qualify(files.sparkSession, folder)
@@ -138,25 +133,6 @@ def list_files(spark: SparkSession, folder: str, *, missing_ok: bool = False) ->
     return on_top.unionByName(to_walk.mapInArrow(walk, on_top.schema))
 
 
-def relative_path(uri: Column, folder: str) -> Column:
-    """The part of a file scan's ``_metadata.file_path`` that lies below the qualified ``folder``."""
-    root = "/" + folder.split("://", 1)[1].partition("/")[2]
-    absolute = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-    return F.substr(unescape_path(absolute), F.lit(len(root.rstrip("/")) + 2))
-
-
-def escape_path(path: Column) -> Column:
-    """Percent-encode what a file scan cannot take: colons, and a ``_`` or ``.`` that would hide a name."""
-    for pattern, escape in (("%", "%25"), (":", "%3A"), ("(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E")):
-        path = F.regexp_replace(path, pattern, escape)
-    return path
-
-
-def unescape_path(path: Column) -> Column:
-    """Undo percent-encoding."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
 @lru_cache(maxsize=4)
 def _default_file_system(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first()["value"].rstrip("/")

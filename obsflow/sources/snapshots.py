@@ -38,12 +38,14 @@ def read_snapshots(spark: SparkSession, folders: Sequence[str], *, required: boo
 
 
 def small_file_session(spark: SparkSession) -> SparkSession:
-    """A session that packs hundreds of small files into a task, where the defaults allow 32 or list just one."""
+    """A session for many small files. By default a task would read only 32 of them, or list only one folder."""
     return scan_session(
         spark,
         {
             "spark.sql.files.openCostInBytes": "128k",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+            # Else Spark takes a glob pattern for a stream's output folder, and warns that it is missing.
+            "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
         },
     )
 

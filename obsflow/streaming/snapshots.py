@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from obsflow.functions.paths import relative_path, unescape_path
 from obsflow.operators.deliveries import split_by_arrival
 from obsflow.plans.warehouse.consolidate import judge_snapshot_rows
 from obsflow.schemas import MARINE, Layout
 from obsflow.sources.archive import restore_snapshots
-from obsflow.sources.files import qualify, relative_path, unescape_path
+from obsflow.sources.files import qualify
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.snapshots import small_file_session, snapshot_feed, split_csv_files
 from obsflow.sources.tables import read_texts

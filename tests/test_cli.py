@@ -42,6 +42,9 @@ def test_step_by_step_from_reports_to_sql(spark, fetching, tmp_path):
     statement = 'SELECT "지역", "평균기온" FROM analytics.surface_kor_daily_analytics'
     main(["sql", statement, "--warehouse", f"{work}/warehouse", "--output", f"{work}/result"])
     assert rows_of(spark.read.parquet(f"{work}/result")) == [("가나", 1.5)]
+    (tmp_path / "same.sql").write_text(statement, encoding="utf-8")
+    main(["sql", "--file", f"{tmp_path}/same.sql", "--warehouse", f"{work}/warehouse", "--into", "analytics.kept"])
+    assert rows_of(spark.table("analytics.kept")) == [("가나", 1.5)]
     assert (tmp_path / "work/stage/surface/fields.txt").read_text().startswith("1. TM : about tm\n")
 
 
