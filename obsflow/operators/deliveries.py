@@ -1,37 +1,44 @@
-"""Cut a table's history into the deliveries that incremental jobs take one after another."""
+"""Cut a table's history into the deliveries that incremental jobs and streams take one after another."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.sources.files import qualify, subfolders
 
-def arrival_cuts(rows: DataFrame, deliveries: int, arrived: str = "fetched_at") -> list[str]:
-    """The times that cut the rows into ``deliveries`` parts of about equal size; none if there are no rows."""
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(arrived, shares, 100).cast("array<string>")).first()[0] if shares else None
-    return cuts or []
+_PREFIX = "delivery="
 
 
-def delivery_number(cuts: list[str], arrived: str = "fetched_at") -> Column:
-    """The part that a row falls in, counted from 0 for the earliest."""
-    return sum(((F.col(arrived) > F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts), F.lit(0))
+def equal_shares(history: DataFrame, count: int, arrived: str = "fetched_at") -> Column:
+    """Numbers that cut the rows into up to ``count`` deliveries of about equal size, earliest first."""
+    shares = [number / count for number in range(1, count + 1)]
+    ends = history.agg(F.percentile_approx(arrived, shares, 100).cast("array<string>")).first()[0] or []
+    return sum(((F.col(arrived) > F.lit(end).cast("timestamp_ntz")).cast("int") for end in ends[:-1]), F.lit(0))
 
 
-def split_by_arrival(rows: DataFrame, deliveries: int, arrived: str = "fetched_at") -> list[DataFrame]:
-    """Up to ``deliveries`` parts of about equal size, earliest first. Each row is in exactly one."""
-    cuts = arrival_cuts(rows, deliveries, arrived)
-    return [rows.where(delivery_number(cuts, arrived) == number) for number in range(len(cuts) + 1)]
+def write_deliveries(history: DataFrame, number: Column, folder: str) -> list[str]:
+    """Sort the rows into a subfolder per delivery ``number`` in one pass, and name those subfolders in order.
 
+    A history without rows is one empty delivery, so that the job that takes it still creates its tables.
+    """
+    history.withColumn("delivery", number).write.partitionBy("delivery").parquet(folder)
+    names = [name for name in subfolders(qualify(history.sparkSession, folder)) if name.startswith(_PREFIX)]
+    if not names:
+        names = [f"{_PREFIX}0"]
+        history.limit(0).write.parquet(f"{folder}/{names[0]}")
+    return sorted(names, key=lambda name: int(name.removeprefix(_PREFIX)))
 
-def split_by_year(rows: DataFrame, arrived: str = "fetched_at") -> dict[str, DataFrame]:
-    """One delivery per calendar year of arrival, earliest first. A table without rows is one empty delivery."""
-    years = sorted(year for (year,) in rows.select(F.year(arrived)).distinct().collect())
+
+def split_by_year(history: DataFrame, arrived: str = "fetched_at") -> dict[str, DataFrame]:
+    """One delivery per calendar year of arrival, earliest first. A history without rows is one empty delivery.
+
+    Each is a filter on the history. For a handful of years that is faster than writing them out first.
+    """
+    years = sorted(year for (year,) in history.select(F.year(arrived)).distinct().collect())
 
     def new_year(year: int) -> str:
         return f"make_timestamp_ntz({year}, 1, 1, 0, 0, 0)"
 
-    return {
-        str(year): rows.where(f"{arrived} >= {new_year(year)} AND {arrived} < {new_year(year + 1)}")
-        for year in years
-    } or {"empty": rows}
+    bounds = {str(year): f"{arrived} >= {new_year(year)} AND {arrived} < {new_year(year + 1)}" for year in years}
+    return {name: history.where(in_year) for name, in_year in bounds.items()} or {"empty": history}

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.paths import relative_path, safe_name
-from obsflow.operators.deliveries import split_by_arrival
+from obsflow.operators.deliveries import equal_shares
 from obsflow.operators.reports import OBSERVATION_FEEDS, arrival, intact_reports, report_as_csv
 from obsflow.sources.files import qualify, write_files
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.snapshots import read_snapshots
 from obsflow.sources.stored import StoredTable
-from obsflow.sources.tables import read_texts
+from obsflow.sources.tables import read_table, read_texts
 
 _SLOT = ["feed", "slot"]
 
@@ -61,8 +61,10 @@ class SlotSnapshots:
 def snapshot_slot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stored answers in two deliveries, earlier fetches first, and list the snapshots left."""
     snapshots = SlotSnapshots(spark, scratch_folder(spark, "slots"))
-    for number, delivery in enumerate(split_by_arrival(read_texts(spark, data_dir, "api_responses"), 2)):
-        snapshots.apply(str(number), delivery)
+    half = equal_shares(read_table(spark, data_dir, "api_responses"), 2)
+    answers = read_texts(spark, data_dir, "api_responses")
+    snapshots.apply("earlier", answers.where(half == 0))
+    snapshots.apply("later", answers.where(half == 1))
     return snapshots.contents()
 
 

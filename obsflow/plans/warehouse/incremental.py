@@ -49,14 +49,15 @@ class CurrentObservations:
 class AnnualMeans:
     """Yearly temperature means in which each station-day counts once, by its latest fetch."""
 
+    INPUT = (*STATION_DAY, "ta_max", "ta_avg", "ta_min", "fetched_at")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.temperatures = StoredTable(spark, f"{folder}/temperatures")
         self.table = StoredTable(spark, f"{folder}/years")
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge one delivery and average the years it touches again. Other years keep their files."""
-        narrow = delivery.select(*STATION_DAY, "ta_max", "ta_avg", "ta_min", "fetched_at")
-        years = upsert_station_days(self.temperatures, narrow, "year")
+        years = upsert_station_days(self.temperatures, delivery.select(*self.INPUT), "year")
         means = (
             self.temperatures.read(years)
             .where(reaches_floor())

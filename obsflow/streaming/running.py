@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from obsflow.operators.deliveries import arrival_cuts, delivery_number
-from obsflow.sources.files import make_folder
+from obsflow.operators.deliveries import equal_shares, write_deliveries
 
 REPLAY_DELIVERIES = 3
 
@@ -31,16 +31,9 @@ def replay(
 ) -> None:
     """Bring a new streaming job up to date by delivering ``history`` to it in order of arrival.
 
-    One pass sorts the history into a folder per delivery. The job is then started once for each, is shown
-    the folders that have arrived by then, and continues from its checkpoint, as it would on a schedule.
+    The job is started once per delivery, is shown the folders that have arrived by then, and continues from its
+    checkpoint, as it would on a schedule.
     """
-    spark, cuts = history.sparkSession, arrival_cuts(history, deliveries)
-    if cuts:
-        history.withColumn("delivery", delivery_number(cuts)).write.partitionBy("delivery").parquet(inbox)
-    else:
-        # Unlike a partitioned write this leaves a file even for no rows, so the job still creates its tables.
-        history.write.parquet(f"{inbox}/delivery=0")
-    for latest in range(len(cuts) + 1):
-        make_folder(spark, f"{inbox}/delivery={latest}")
-        arrived = ",".join(map(str, range(latest + 1)))
-        job(spark.readStream.schema(schema).parquet(f"{inbox}/delivery={{{arrived}}}")).awaitTermination()
+    names = write_deliveries(history, equal_shares(history, deliveries), inbox)
+    for arrived in accumulate(names, lambda earlier, name: f"{earlier},{name}"):
+        job(history.sparkSession.readStream.schema(schema).parquet(f"{inbox}/{{{arrived}}}")).awaitTermination()

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.functions.paths import relative_path, unescape_path
-from obsflow.operators.deliveries import split_by_arrival
+from obsflow.operators.deliveries import equal_shares
 from obsflow.plans.warehouse.consolidate import judge_snapshot_rows
 from obsflow.schemas import MARINE, Layout
 from obsflow.sources.archive import restore_snapshots
 from obsflow.sources.files import qualify
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.snapshots import small_file_session, snapshot_feed, split_csv_files
-from obsflow.sources.tables import read_texts
+from obsflow.sources.tables import read_table, read_texts
 from obsflow.streaming.running import REPLAY_DELIVERIES, start
 
 # By default Spark ignores a file that is a week older than the newest one, as a late copy may well be.
@@ -71,7 +71,9 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived sea snapshots appear in their folders, oldest first, and return the table they fill."""
     work = scratch_folder(spark, "snapshot-ingest")
     ingest = SnapshotIngest(spark, work)
-    for files in split_by_arrival(read_texts(spark, data_dir, "snapshot_files"), REPLAY_DELIVERIES, "modified_at"):
-        restore_snapshots(files, MARINE.feed, f"{work}/collectors")
+    delivery = equal_shares(read_table(spark, data_dir, "snapshot_files"), REPLAY_DELIVERIES, "modified_at")
+    files = read_texts(spark, data_dir, "snapshot_files")
+    for number in range(REPLAY_DELIVERIES):
+        restore_snapshots(files.where(delivery == number), MARINE.feed, f"{work}/collectors")
         ingest.start(f"{work}/collectors").awaitTermination()
     return ingest.accepted().withColumn("file_path", unescape_path(F.col("file_path")))
