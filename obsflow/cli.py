@@ -33,6 +33,7 @@ from obsflow.sources.service import LiveService, RecordedService, Service
 from obsflow.sources.stored import StoredTable
 from obsflow.sources.tables import read_table
 from obsflow.streaming.land import LiveSurfaceMart, RunningAnnualMeans
+from obsflow.streaming.running import file_stream
 from obsflow.streaming.sea import FirstArrivals, SeaStateBoard, SeaWindows, SilenceAlerts
 from obsflow.streaming.snapshots import SnapshotIngest
 
@@ -139,7 +140,7 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     else:
         raise ValueError("The land mart needs --catalogue")
     schema = MARINE_OBS_DDL if options.job in _SEA_STREAMS else SURFACE_OBS_DDL
-    job.start(spark.readStream.schema(schema).parquet(options.inbox), options.interval).awaitTermination()
+    job.start(file_stream(spark).schema(schema).parquet(options.inbox), options.interval).awaitTermination()
     return job.table.read()
 
 

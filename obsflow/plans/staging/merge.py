@@ -12,8 +12,8 @@ from obsflow.operators.records import bind_by_name, text_columns
 from obsflow.schemas import MARINE, Field, Layout, observation_layout
 from obsflow.session import session_settings
 from obsflow.sources.archive import restore_snapshots
-from obsflow.sources.scratch import scratch_folder
-from obsflow.sources.snapshots import read_snapshots
+from obsflow.sources.scratch import materialize, scratch_folder
+from obsflow.sources.snapshots import read_snapshot_texts, split_csv_files
 from obsflow.sources.stored import WHOLE, VersionedFolder
 from obsflow.sources.tables import read_texts
 
@@ -39,7 +39,8 @@ def merge_snapshots(spark: SparkSession, folders: Sequence[str], feed: str, expo
     ``FileNotFoundError`` if there is nothing to merge.
     """
     layout = observation_layout(feed)
-    snapshots = read_snapshots(spark, folders)
+    # Headers and lines take a pass each. Opening a small file costs more than parsing it, so that is done once.
+    snapshots = split_csv_files(materialize(read_snapshot_texts(spark, folders), "snapshots"))
     extras = extra_fields(snapshots, layout)
     export = write_export(snapshots, layout, export_folder, extras)
     as_text = ", ".join(f"{field.name} string" for field in (*layout.fields, *extras))

@@ -17,7 +17,12 @@ from obsflow.session import scan_session
 
 
 def read_snapshots(spark: SparkSession, folders: Sequence[str], *, required: bool = True) -> DataFrame:
-    """``file_path``, ``names`` and ``records`` of the ``*.csv`` files directly in ``folders``.
+    """``file_path``, ``names`` and ``records`` of the files that ``read_snapshot_texts`` finds."""
+    return split_csv_files(read_snapshot_texts(spark, folders, required=required))
+
+
+def read_snapshot_texts(spark: SparkSession, folders: Sequence[str], *, required: bool = True) -> DataFrame:
+    """``file_path`` and ``file_text`` of the ``*.csv`` files directly in ``folders``.
 
     Folders may be glob patterns. As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
     Raises ``FileNotFoundError`` if there is no such file, unless none is ``required``.
@@ -34,7 +39,7 @@ def read_snapshots(spark: SparkSession, folders: Sequence[str], *, required: boo
     # Files of no bytes give no rows, yet they are input. Only then is the whole listing looked at.
     if required and texts.isEmpty() and not texts.inputFiles():
         raise FileNotFoundError(f"No CSV files in {', '.join(folders)}")
-    return split_csv_files(texts)
+    return texts
 
 
 def small_file_session(spark: SparkSession) -> SparkSession:

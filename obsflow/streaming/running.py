@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from obsflow.operators.deliveries import equal_shares, write_deliveries
 
 REPLAY_DELIVERIES = 3
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of new files. By default Spark ignores one a week older than the newest, as a late copy may be."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a query that keeps its progress in ``<folder>/checkpoint`` and resumes from there.
 
@@ -36,4 +41,4 @@ def replay(
     """
     names = write_deliveries(history, equal_shares(history, deliveries), inbox)
     for arrived in accumulate(names, lambda earlier, name: f"{earlier},{name}"):
-        job(history.sparkSession.readStream.schema(schema).parquet(f"{inbox}/{{{arrived}}}")).awaitTermination()
+        job(file_stream(history.sparkSession).schema(schema).parquet(f"{inbox}/{{{arrived}}}")).awaitTermination()

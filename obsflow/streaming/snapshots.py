@@ -15,10 +15,8 @@ from obsflow.sources.files import qualify
 from obsflow.sources.scratch import scratch_folder
 from obsflow.sources.snapshots import small_file_session, snapshot_feed, split_csv_files
 from obsflow.sources.tables import read_table, read_texts
-from obsflow.streaming.running import REPLAY_DELIVERIES, start
+from obsflow.streaming.running import REPLAY_DELIVERIES, file_stream, start
 
-# By default Spark ignores a file that is a week older than the newest one, as a late copy may well be.
-_ANY_AGE = "36500d"
 _VERDICT_DDL = "file_path string, row_no int, reason string, field_no int, `values` array<string>"
 
 
@@ -38,8 +36,8 @@ class SnapshotIngest:
         root = qualify(self.spark, collectors)
         # If some file has an unusual name, a plain lookup reads other files twice. A recursive one does not.
         files = (
-            small_file_session(self.spark)
-            .readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+            file_stream(small_file_session(self.spark))
+            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
             .text(f"{root}/*/{self.layout.feed}", wholetext=True, pathGlobFilter="*.csv")
             .selectExpr("_metadata.file_path", "value AS file_text")
             .withColumn("file_path", relative_path(F.col("file_path"), root))

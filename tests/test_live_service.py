@@ -19,7 +19,7 @@ from tests.builders import frame, run, surface_report
 from tests.compare import rows_of
 
 BASE_URL = "https://weather.invalid/api"
-KEY = "made+up/key"
+KEY = "made+up/key"  # made up for the tests; it opens nothing
 
 
 def live(spark, folder, transport) -> LiveService:
