@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.evaluation import constant
 from obsflow.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great_circle_km
+from obsflow.operators.joins import lighter_side
 from obsflow.sources.scratch import materialize
 
 CELL_CAPACITY = 128
-_BROADCAST_ROWS = 100_000
+_BROADCAST_ROWS = 200_000
 _REFINEMENT = 4
 _FINEST_KM = 1e-6
 _SLACK_KM = 1e-7  # far above floating-point error, so that pruning never loses a tie
@@ -46,15 +47,27 @@ def nearest(
     the grid is then sized.
     """
     grid = _Grid(within_km, tuple(by))
-    candidates = _candidates(grid, origins, targets, targets if sites is None else sites, origin_key, k)
-    ranking = Window.partitionBy(*origin_key).orderBy("distance_km", "target")
-    return candidates.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
+    sites = _in_cells(targets if sites is None else sites, grid.side_km)
+    if within_km is None:
+        return _descend(grid, _spread(origins, origin_key), targets, sites, origin_key, k).drop("_spread")
+
+    crowded = sites.groupBy("_cell").agg((F.count("*") > CELL_CAPACITY).alias("_crowded")).where("_crowded")
+    if crowded.isEmpty():
+        return _closest(grid.pairs(grid.in_reach(origins), targets, grid.side_km), origin_key, k)
+
+    origins, crowded = _spread(materialize(origins, "origins"), origin_key), materialize(crowded, "crowded-cells")
+    marked = _in_cells(targets, grid.side_km).join(crowded, "_cell", "left").select(*targets.columns, "_crowded")
+    marked = materialize(marked, "targets")
+    sparse, dense = (marked.where(f"_crowded IS {state}").drop("_crowded") for state in ("NULL", "TRUE"))
+    in_the_open = grid.pairs(grid.in_reach(origins), lighter_side(sparse, "sparse-targets"), grid.side_km)
+    in_crowds = _descend(grid, origins, dense, sites.join(crowded, "_cell", "left_semi"), origin_key, k)
+    return _closest(in_the_open.unionByName(in_crowds.drop("place")), origin_key, k).drop("_spread")
 
 
 def within(origins: DataFrame, targets: DataFrame, km: float, *, by: Sequence[str] = ()) -> DataFrame:
     """Join each origin to every target at most ``km`` away. Columns are as for ``nearest``."""
     grid = _Grid(km, tuple(by))
-    return grid.pairs(grid.in_reach(origins), _placed(targets), grid.side_km)
+    return grid.pairs(grid.in_reach(origins), targets, grid.side_km)
 
 
 def grid_cell(point: str, side_km: float) -> Column:
@@ -66,6 +79,7 @@ class _Level(NamedTuple):
     """How the sites fill one grid: its occupied cubes, and the positions in the fullest of them."""
 
     side_km: float
+    sites: int
     cells: int
     fullest: int
     most_in_one_place: int
@@ -99,8 +113,7 @@ class _Grid:
 
     def pairs(self, frontier: DataFrame, targets: DataFrame, side_km: float) -> DataFrame:
         """Each origin with the targets in its cells that are within the radius, and their ``distance_km``."""
-        celled = targets.withColumn("_cell", grid_cell("_target_point", side_km))
-        pairs = frontier.join(celled, [*self.by, "_cell"]).withColumn(
+        pairs = frontier.join(_in_cells(targets, side_km), [*self.by, "_cell"]).withColumn(
             "distance_km", great_circle_km("lat", "lon", "target_lat", "target_lon")
         )
         if self.within_km is not None:
@@ -110,46 +123,40 @@ class _Grid:
         return pairs.drop("_cell", "_point", "_target_point")
 
 
-def _candidates(
-    grid: _Grid, origins: DataFrame, targets: DataFrame, sites: DataFrame, origin_key: Sequence[str], k: int
-) -> DataFrame:
-    """Pairs that include each origin's ``k`` nearest targets, and not many more."""
-    cell = grid_cell("_target_point", grid.side_km)
-    targets, sites = _placed(targets), _placed(sites).withColumn("_cell", cell)
-    if grid.within_km is None:
-        return _descend(grid, grid.in_reach(origins), targets, sites, origin_key, k)
+def _closest(pairs: DataFrame, origin_key: Sequence[str], k: int) -> DataFrame:
+    ranking = Window.partitionBy(*origin_key).orderBy("distance_km", "target")
+    return pairs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
 
-    crowded = sites.groupBy("_cell").agg((F.count("*") > CELL_CAPACITY).alias("_crowded")).where("_crowded")
-    if crowded.isEmpty():
-        return grid.pairs(grid.in_reach(origins), targets, grid.side_km)
 
-    crowded = materialize(crowded, "crowded-cells")
-    frontier = grid.in_reach(materialize(origins, "origins"))
-    marked = materialize(targets.withColumn("_cell", cell).join(crowded, "_cell", "left").drop("_cell"), "targets")
-    sparse, dense = (marked.where(f"_crowded IS {state}").drop("_crowded") for state in ("NULL", "TRUE"))
-    in_crowds = _descend(grid, frontier, dense, sites.join(crowded, "_cell", "left_semi"), origin_key, k)
-    return grid.pairs(frontier, sparse, grid.side_km).unionByName(in_crowds)
+def _spread(origins: DataFrame, origin_key: Sequence[str]) -> DataFrame:
+    """Deal the origins out to all cores. Each is a few bytes but meets hundreds of boxes, which Spark cannot see.
+
+    A plain repartition by key would be dropped as redundant after an aggregate, hence the column ``_spread``.
+    """
+    cores = origins.sparkSession.sparkContext.defaultParallelism
+    return origins.withColumn("_spread", F.xxhash64(*origin_key)).repartition(cores, "_spread")
 
 
 def _descend(
-    grid: _Grid, frontier: DataFrame, targets: DataFrame, sites: DataFrame, origin_key: Sequence[str], k: int
+    grid: _Grid, origins: DataFrame, targets: DataFrame, sites: DataFrame, origin_key: Sequence[str], k: int
 ) -> DataFrame:
-    """Refine the frontier's cells until none is crowded, then pair it with the targets in them."""
+    """Refine each origin's cells until none is crowded, then take the closest of the targets in them."""
     levels = _levels(sites, grid.side_km)
     if levels[0].most_in_one_place > max(k, _REFINEMENT):
         # Of the targets that share one position, only the k least ids can ever win.
         here = Window.partitionBy(*grid.by, "target_lat", "target_lon").orderBy("target")
         targets = targets.withColumn("_rank", F.row_number().over(here)).where(f"_rank <= {k}").drop("_rank")
+    groups = targets.select(*grid.by).distinct().count() if grid.by else 1
 
     def of_at_most(count: int, rows: DataFrame) -> DataFrame:
-        """A coarse grid has too few cubes to shuffle the origins by. Without ``by``, the census bounds its rows."""
-        return F.broadcast(rows) if not grid.by and count <= _BROADCAST_ROWS else rows
+        """A side with up to ``count`` rows per group. Origins are shuffled by cube only if there are many."""
+        return rows.hint("broadcast" if count * groups <= _BROADCAST_ROWS else "merge")
 
+    frontier, key = grid.in_reach(origins), ["_spread", *origin_key]
     for level, finer in zip(levels, levels[1:]):
         boxes = of_at_most(finer.cells, _boxes(targets, grid.by, level.side_km, finer.side_km))
-        frontier = _promising(frontier.join(boxes, [*grid.by, "_cell"]), origin_key, k, grid.reach_km)
-    last = levels[-1]
-    return grid.pairs(frontier, of_at_most(last.cells * last.fullest * max(k, _REFINEMENT), targets), last.side_km)
+        frontier = _promising(frontier.join(boxes, [*grid.by, "_cell"]), key, k, grid.reach_km)
+    return _closest(grid.pairs(frontier, of_at_most(levels[0].sites, targets), levels[-1].side_km), key, k)
 
 
 def _levels(sites: DataFrame, top_km: float) -> list[_Level]:
@@ -161,11 +168,11 @@ def _levels(sites: DataFrame, top_km: float) -> list[_Level]:
         .agg(F.count("*").alias("sharing"))
         .withColumn("side", F.explode(sides))
         .groupBy("side", F.expr(f"struct({_per_axis('floor(_target_point.@ / side)')})"))
-        .agg(F.count("*").alias("positions"), F.max("sharing").alias("sharing"))
+        .agg(F.sum("sharing").alias("sites"), F.count("*").alias("positions"), F.max("sharing").alias("sharing"))
         .groupBy("side")
-        .agg(F.count("*"), F.max("positions"), F.max("sharing"))
+        .agg(F.sum("sites"), F.count("*"), F.max("positions"), F.max("sharing"))
     )
-    top, *finer = sorted((_Level(*row) for row in census.collect()), reverse=True) or [_Level(top_km, 0, 0, 0)]
+    top, *finer = sorted((_Level(*row) for row in census.collect()), reverse=True) or [_Level(top_km, 0, 0, 0, 0)]
     finer = finer[: sum(level.fullest > CELL_CAPACITY for level in (top, *finer))]
     # A level can be jumped over when the next one has only a few cubes in all.
     stops = [level for level, following in zip(finer, finer[1:]) if following.cells > CELL_CAPACITY]
@@ -175,11 +182,11 @@ def _levels(sites: DataFrame, top_km: float) -> list[_Level]:
 def _boxes(targets: DataFrame, by: Sequence[str], side_km: float, finer_km: float) -> DataFrame:
     """The occupied finer cubes of each cube, with their number of targets and the box around those."""
     bounds = _per_axis("min(_target_point.@) AS low_@, max(_target_point.@) AS high_@")
-    return targets.groupBy(
-        *by,
-        grid_cell("_target_point", side_km).alias("_cell"),
-        grid_cell("_target_point", finer_km).alias("_finer"),
-    ).agg(F.expr(f"struct(count(*) AS targets, {bounds}) AS _box"))
+    return (
+        _in_cells(targets, side_km)
+        .groupBy(*by, "_cell", grid_cell("_target_point", finer_km).alias("_finer"))
+        .agg(F.expr(f"struct(count(*) AS targets, {bounds}) AS _box"))
+    )
 
 
 def _promising(options: DataFrame, origin_key: Sequence[str], k: int, reach_km: float) -> DataFrame:
@@ -199,8 +206,9 @@ def _promising(options: DataFrame, origin_key: Sequence[str], k: int, reach_km:
     )
 
 
-def _placed(targets: DataFrame) -> DataFrame:
-    return targets.withColumn("_target_point", cartesian_km("target_lat", "target_lon"))
+def _in_cells(targets: DataFrame, side_km: float) -> DataFrame:
+    placed = targets.withColumn("_target_point", cartesian_km("target_lat", "target_lon"))
+    return placed.withColumn("_cell", grid_cell("_target_point", side_km))
 
 
 def _per_axis(template: str, separator: str = ", ") -> str:

@@ -68,7 +68,11 @@ def test_nearest_targets(origins, targets, within_km):
     ]
 
 
-def test_nearest_among_the_targets_of_the_same_day(origins, targets):
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_nearest_among_the_targets_of_the_same_day(origins, targets, monkeypatch, may_broadcast):
+    if not may_broadcast:
+        monkeypatch.setattr("obsflow.operators.nearest._BROADCAST_ROWS", -1)
+        monkeypatch.setattr("obsflow.operators.joins.BROADCAST_BYTES", -1)
     # On day n, every n-th target reports.
     days = (2, 7, 500)
     origin_days, target_days = (rows.withColumn("day", F.explode(F.lit(list(days)))) for rows in (origins, targets))
