@@ -15,7 +15,7 @@ from obsflow.operators.reports import OBSERVATION_FEEDS
 from obsflow.plans.extract.backfill import backfill
 from obsflow.plans.extract.catalogues import NETWORKS, refresh_catalogues
 from obsflow.plans.extract.dictionary import refresh_dictionary
-from obsflow.plans.extract.requests import plan_requests, runs_without_slots, single_run
+from obsflow.plans.extract.requests import fetch_all, plan_requests, runs_without_slots, single_run
 from obsflow.plans.extract.resume import resume_backfills
 from obsflow.plans.staging.merge import merge_snapshots
 from obsflow.plans.staging.publish import publish_folder
@@ -29,7 +29,7 @@ from obsflow.schemas import MARINE, MARINE_OBS_DDL, SURFACE_OBS_DDL, observation
 from obsflow.session import build_session
 from obsflow.sources.catalog import Warehouse
 from obsflow.sources.http import HttpClient
-from obsflow.sources.service import LiveService, RecordedService, Service
+from obsflow.sources.service import LiveService, RecordedService, Service, stored_answers
 from obsflow.sources.stored import StoredTable
 from obsflow.sources.tables import read_table
 from obsflow.streaming.land import LiveSurfaceMart, RunningAnnualMeans
@@ -63,6 +63,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
+def _fetch(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fetch a range and store the answers, without parsing them."""
+    return fetch_all(_runs(spark, options), _service(spark, options))
+
+
+def _answers(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Everything fetched into FOLDER so far, as the input table api_responses."""
+    return stored_answers(_answer_store(spark, options))
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fetch a range into one CSV snapshot per slot, and tell where it stopped."""
     layout = observation_layout(options.feed)
@@ -85,7 +95,7 @@ def _chain(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _dictionary(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fetch reports and write the descriptions of their fields to FOLDER/catalogues."""
-    answers = _service(spark, options).ask(plan_requests(_runs(spark, options)))
+    answers = _service(spark, options).ask(plan_requests(_runs(spark, options), describe_fields=True))
     return refresh_dictionary(answers, f"{options.folder}/catalogues")
 
 
@@ -168,77 +178,90 @@ def _service(spark: SparkSession, options: Namespace) -> Service:
     if KEY_VARIABLE not in os.environ:
         raise ValueError(f"Put the service's access key in the environment variable {KEY_VARIABLE}")
     client = HttpClient(options.url, os.environ[KEY_VARIABLE], options.timeout)
-    return LiveService(client, StoredTable(spark, f"{options.folder}/answers"), options.tasks)
+    return LiveService(client, _answer_store(spark, options), options.tasks)
 
 
-def _parser() -> ArgumentParser:
-    common = ArgumentParser(add_help=False)
-    common.add_argument("--master", help="where Spark runs, unless spark-submit says so")
-    common.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
-    common.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    common.add_argument("--log-file", help="append the log to this local file")
-
-    fetching = ArgumentParser(add_help=False)
-    fetching.add_argument("--folder", required=True, help="where everything is written")
-    source = fetching.add_mutually_exclusive_group(required=True)
-    source.add_argument("--url", help=f"base address of the service; its key is read from {KEY_VARIABLE}")
-    source.add_argument("--replay", metavar="DATA", help="answer --runs from the stored answers in this data folder")
-    fetching.add_argument("--runs", help="a Parquet table of fetch runs, instead of the one range given here")
-    fetching.add_argument("--start", help="2024-03-01, or 2024-03-01-14-00 at sea; dashes optional (default now)")
-    fetching.add_argument("--stations", help="ids joined by colons (default all)")
-    fetching.add_argument("--tasks", type=int, default=LiveService.tasks, help="Spark tasks that call the service")
-    fetching.add_argument("--timeout", type=float, default=HttpClient.timeout, help="seconds allowed per request")
+def _answer_store(spark: SparkSession, options: Namespace) -> StoredTable:
+    return StoredTable(spark, f"{options.folder}/answers")
+
 
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="obsflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
-        about = command.__doc__
-        subparser = commands.add_parser(name, parents=[*parents, common], help=about, description=about)
+    def add(command: Command) -> ArgumentParser:
+        subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        common = subparser.add_argument_group("options of all commands")
+        common.add_argument("--master", help="where Spark runs, unless spark-submit says so")
+        common.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
+        common.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
+        common.add_argument("--log-file", help="append the log to this local file")
         return subparser
 
-    for name, command in {"backfill": _backfill, "resume": _resume, "chain": _chain, "dictionary": _dictionary}.items():
-        ranged = add(name, command, fetching)
-        ranged.add_argument("feed", choices=OBSERVATION_FEEDS)
-        ranged.add_argument("--end", help="the last slot, in the form of --start (default the same)")
-    add("catalogues", _catalogues, fetching).add_argument("--networks", nargs="+", choices=NETWORKS, default=["SFC"])
+    _add_fetching_commands(add)
+    _add_table_commands(add)
+    _add_streaming_commands(add)
+    return parser
 
-    merge = add("merge", _merge)
+
+def _add_fetching_commands(add: Callable[[Command], ArgumentParser]) -> None:
+    for command in (_fetch, _backfill, _resume, _chain, _dictionary, _catalogues):
+        parser = add(command)
+        parser.add_argument("--folder", required=True, help="where everything is written")
+        source = parser.add_mutually_exclusive_group(required=True)
+        source.add_argument("--url", help=f"base address of the service; its key is read from {KEY_VARIABLE}")
+        source.add_argument("--replay", metavar="DATA", help="answer --runs from the answers in this data folder")
+        parser.add_argument("--tasks", type=int, default=LiveService.tasks, help="Spark tasks that call the service")
+        parser.add_argument("--timeout", type=float, default=HttpClient.timeout, help="seconds allowed per request")
+        parser.add_argument("--runs", help="a Parquet table of fetch runs, instead of the one range given here")
+        parser.add_argument("--stations", help="ids joined by colons (default all)")
+        parser.add_argument("--start", help="20240301, or 202403011400 at sea; ranges may use dashes (default now)")
+        if command is _catalogues:
+            parser.add_argument("--networks", nargs="+", choices=NETWORKS, default=["SFC"])
+        else:
+            parser.add_argument("--end", help="the last slot, in the form of --start (default the same)")
+            parser.add_argument("feed", choices=OBSERVATION_FEEDS)
+    add(_answers).add_argument("--folder", required=True)
+
+
+def _add_table_commands(add: Callable[[Command], ArgumentParser]) -> None:
+    merge = add(_merge)
     merge.add_argument("feed", help="surface (or SFC) or marine, in any case")
     merge.add_argument("folders", nargs="+", help="folders of snapshots, or quoted glob patterns")
     merge.add_argument("--export", required=True)
 
-    publish = add("publish", _publish)
+    publish = add(_publish)
     publish.add_argument("source")
     publish.add_argument("target")
 
-    rebuild = add("refresh", _refresh)
+    rebuild = add(_refresh)
     rebuild.add_argument("tables", nargs="*", help="table names (default all six)")
     rebuild.add_argument("--stage", required=True)
     rebuild.add_argument("--warehouse", required=True)
 
-    sql = add("sql", _sql)
+    sql = add(_sql)
     text = sql.add_mutually_exclusive_group(required=True)
     text.add_argument("statement", nargs="?")
     text.add_argument("--file", type=Path, help="read it from a UTF-8 file; spark-submit may garble Korean arguments")
     sql.add_argument("--warehouse", required=True)
     sql.add_argument("--into", metavar="DATABASE.TABLE", help="create or replace this table with the result")
 
-    watching = ArgumentParser(add_help=False)
-    watching.add_argument("--folder", required=True, help="where the job keeps its tables and its progress")
-    watching.add_argument("--interval", help="such as '5 minutes'; without it the job ends once it has caught up")
+    query = add(_query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
+    query.add_argument("--data", required=True)
+
 
-    ingest = add("ingest", _ingest, watching)
+def _add_streaming_commands(add: Callable[[Command], ArgumentParser]) -> None:
+    ingest = add(_ingest)
     ingest.add_argument("feed", choices=OBSERVATION_FEEDS)
     ingest.add_argument("collectors")
 
-    stream = add("stream", _stream, watching)
+    stream = add(_stream)
     stream.add_argument("job", choices=["land-mart", "annual-means", *_SEA_STREAMS])
     stream.add_argument("inbox")
     stream.add_argument("--catalogue", help="the Parquet table of land stations, for land-mart")
 
-    query = add("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
-    query.add_argument("--data", required=True)
-    return parser
+    for parser in (ingest, stream):
+        parser.add_argument("--folder", required=True, help="where the job keeps its tables and its progress")
+        parser.add_argument("--interval", help="such as '5 minutes'; without it the job ends once it has caught up")

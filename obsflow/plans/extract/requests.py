@@ -12,7 +12,7 @@ from obsflow.functions.clock import compact_day, parse_compact_stamp
 from obsflow.operators.reports import FEEDS, OBSERVATION_FEEDS
 from obsflow.sources.http import SERVICE_ZONE
 from obsflow.sources.scratch import scratch_folder
-from obsflow.sources.service import LiveService
+from obsflow.sources.service import Service
 from obsflow.sources.stored import StoredTable
 from obsflow.sources.tables import read_table
 
@@ -73,11 +73,12 @@ def slot_name(request_no: Column) -> Column:
     return F.when(F.col("feed") == "marine", F.concat(day, time_of_day)).otherwise(day)
 
 
-def plan_requests(fetch_runs: DataFrame) -> DataFrame:
+def plan_requests(fetch_runs: DataFrame, *, describe_fields: bool = False) -> DataFrame:
     """One row per request: ``run_id``, ``request_no``, ``feed``, ``network``, ``slot``, ``query_string``.
 
     Observation runs ask once a day from start through end, and for nothing if their bounds are unreadable
     or reversed. A catalogue run asks once. The query string has neither address nor access key.
+    ``describe_fields`` asks every feed to explain its fields, as land reports always do.
     """
     is_catalogue, on_land = F.col("feed") == "stations", F.col("feed") == "surface"
     requests = F.when(is_catalogue, 1).otherwise(F.col("planned").cast("int"))
@@ -91,7 +92,7 @@ def plan_requests(fetch_runs: DataFrame) -> DataFrame:
         parameter("tm", F.col("slot")),
         parameter("stn", F.nullif("stn_list", F.lit(""))),
         # Land reports can be parsed only when they are comma-separated and describe their fields.
-        F.when(on_land, "disp=1&help=1").otherwise("help=0"),
+        F.when(on_land, "disp=1&help=1").otherwise(f"help={describe_fields:d}"),
     )
     return (
         with_bounds(fetch_runs.where(F.col("feed").isin(*FEEDS)))
@@ -122,8 +123,8 @@ def runs_without_slots(fetch_runs: DataFrame) -> DataFrame:
     )
 
 
-def fetch_all(fetch_runs: DataFrame, service: LiveService) -> DataFrame:
-    """Send every request of the runs to the live service, which stores the answers, and tell how each went."""
+def fetch_all(fetch_runs: DataFrame, service: Service) -> DataFrame:
+    """Send every request of the runs, of all three feeds, and tell how each went."""
     answers = service.ask(plan_requests(fetch_runs))
     return answers.selectExpr(
         "run_id", "request_no", "feed", "slot", "query_string", "status", "octet_length(body) AS body_bytes"

@@ -92,10 +92,11 @@ class LiveService:
             answers.append(self.ask(failed))
         return reduce(DataFrame.unionByName, answers)
 
-    def recorded(self) -> DataFrame:
-        """All answers so far, with the columns of ``api_responses`` and the ``error`` of unanswered ones."""
-        columns = ["response_id", "run_id", "feed", "network", "tm", "fetched_at", "status", "body", "error"]
-        return self.store.read().select(*columns)
+
+def stored_answers(store: StoredTable) -> DataFrame:
+    """All that a live service has stored, as ``api_responses`` with the ``error`` of unanswered requests."""
+    columns = ["response_id", "run_id", "feed", "network", "tm", "fetched_at", "status", "body", "error"]
+    return store.read().select(*columns)
 
 
 def read_saved_reports(spark: SparkSession, path: str, feed: str) -> DataFrame:

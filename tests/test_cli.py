@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partialmethod
+
 import pytest
 
 from obsflow.cli import KEY_VARIABLE, main
+from obsflow.sources.http import HttpClient
 from tests.builders import answer, marine_report, run, surface_report, write_tables
 from tests.compare import rows_of
 
@@ -63,6 +66,25 @@ def test_streams_catch_up_and_end(fetching, awkward_dir, tmp_path, capsys):
     assert "|1969|" in capsys.readouterr().out
 
 
+def test_fetched_answers_become_an_input_table_and_a_dictionary(spark, tmp_path, monkeypatch):
+    line = "B, 202401011359, 7, 부이, ="
+    plain, described = marine_report(line), marine_report(line, described=["1. TM : time"])
+
+    def transport(url: str, timeout: float) -> tuple[int, str]:
+        return 200, described if "help=1" in url else plain
+
+    monkeypatch.setattr(HttpClient, "__init__", partialmethod(HttpClient.__init__, transport=transport))
+    monkeypatch.setenv(KEY_VARIABLE, "made-up-key")  # made up for the test
+    live = ["marine", "--folder", str(tmp_path), "--url", "https://weather.invalid"]
+    main(["fetch", *live, "--start", "2024-01-01-14-00", "--end", "2024-01-02-14-00"])
+    main(["answers", "--folder", str(tmp_path), "--output", f"{tmp_path}/api_responses.parquet"])
+    main(["query", "marine_reports_to_observations", "--data", str(tmp_path), "--output", f"{tmp_path}/readings"])
+    readings = spark.read.parquet(f"{tmp_path}/readings").selectExpr("string(tm_kst)", "stn_id")
+    assert rows_of(readings) == [("2024-01-01 13:59:00", 7)] * 2
+    main(["dictionary", *live])
+    assert (tmp_path / "catalogues/marine/fields.txt").read_text() == "1. TM : time\n"
+
+
 @pytest.mark.parametrize(("end", "complaint"), [("2023-12-31", "reversed"), ("2024-01-02", KEY_VARIABLE)])
 def test_bad_bounds_or_a_missing_key_stop_a_backfill_before_it_fetches(spark, tmp_path, monkeypatch, end, complaint):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)

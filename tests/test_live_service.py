@@ -13,7 +13,7 @@ from obsflow.plans.extract.requests import fetch_all
 from obsflow.plans.extract.resume import resume_backfills
 from obsflow.sources import http
 from obsflow.sources.http import HttpClient, urllib_transport
-from obsflow.sources.service import LiveService
+from obsflow.sources.service import LiveService, stored_answers
 from obsflow.sources.stored import StoredTable
 from tests.builders import frame, run, surface_report
 from tests.compare import rows_of
@@ -38,7 +38,7 @@ def test_every_answer_is_stored_and_the_key_never_is(spark, tmp_path):
     outcomes = fetch_all(frame(spark, "fetch_runs", [*runs, run(3, "stations")]), service)
     assert rows_of(outcomes.select("run_id", "status")) == [(1, 200), (2, 503), (3, None)]
     land, sea, stations = (f"{BASE_URL}/{http.ENDPOINTS[feed]}" for feed in ("surface", "marine", "stations"))
-    assert rows_of(service.recorded().select("run_id", "body", "error")) == [
+    assert rows_of(stored_answers(service.store).select("run_id", "body", "error")) == [
         (1, f"{land}?tm=20240101&stn=1:2&disp=1&help=1&authKey=<key>", None),
         (2, f"{sea}?tm=202401011400&help=0&authKey=<key>", None),
         (3, None, f"TimeoutError: {stations}?inf=SFC&help=0&authKey=<key> after 2.5"),
