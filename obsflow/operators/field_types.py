@@ -34,37 +34,42 @@ _PLAIN = {
 def convert_fields(records: DataFrame, layout: Layout, *columns: str) -> DataFrame:
     """``columns``, a typed column for each of a bound record's ``texts``, and ``reason`` and ``field_no``.
 
-    ``reason`` is null for a good record. It is ``shape`` unless there is one text per field, and else ``date``,
-    ``integer`` or ``number`` after the first bad field, whose position is ``field_no``.
+    The last two are null for a good record; see ``misfit_reason`` and ``misfit_position``.
     """
     fields = layout.fields
     typed = [f"{_cast(f'get(texts, {place})', field.type)} AS {field.name}" for place, field in enumerate(fields)]
-    misfit = f"if(size(texts) = {len(fields)}, {_first_misfit(layout)}, NULL) AS misfit"
-    reasons = _sql_array(_REASONS.get(field.type, "") for field in fields)
-    return records.selectExpr(*columns, *typed, misfit).selectExpr(
-        "* EXCEPT (misfit)",
-        f"if(misfit IS NULL, 'shape', get({reasons}, misfit - 1)) AS reason",
-        "if(misfit > 0, misfit, NULL) AS field_no",
+    return records.selectExpr(*columns, *typed, f"{misfit_position(layout)} AS misfit").selectExpr(
+        "* EXCEPT (misfit)", f"{misfit_reason(layout)} AS reason", "if(misfit > 0, misfit, NULL) AS field_no"
     )
 
 
-def fits(text: str, sql_type: str) -> str:
-    """SQL that is true for a real day or minute in digits, a 64-bit integer or a finite decimal number."""
-    value = _cast(text, sql_type)
-    exists = f"abs({value}) < double('inf')" if sql_type == "double" else f"{value} IS NOT NULL"
-    return rf"({text} RLIKE r'^{_SPELLINGS[sql_type]}\z' AND {exists})"
-
+def misfit_position(layout: Layout) -> str:
+    """SQL for the position, from 1, of the first of ``texts`` that does not fit its field's type.
 
-def _first_misfit(layout: Layout) -> str:
-    """SQL for the position of the first of ``texts`` that does not fit its field's type, or 0 if all do."""
+    It is 0 if all fit, and null unless there is exactly one text per field.
+    """
     # One match clears most records, and only the others are checked field by field. A comma within a text
     # cannot fool it, because the pattern has room only for those between fields.
     plain_record = ",".join(_PLAIN[field.type] for field in layout.fields)
-    is_plain = rf"array_join(texts, ',', '') RLIKE r'^{plain_record}\z'"
     checks = " ".join(f"WHEN '{sql_type}' THEN {fits('text', sql_type)}" for sql_type in _SPELLINGS)
     types = _sql_array(field.type for field in layout.fields)
     verdicts = f"zip_with(texts, {types}, (text, kind) -> text IS NULL OR CASE kind {checks} ELSE true END)"
-    return f"if({is_plain}, 0, int(array_position({verdicts}, false)))"
+    return rf"""CASE WHEN size(texts) IS DISTINCT FROM {len(layout.fields)} THEN NULL
+                     WHEN array_join(texts, ',', '') RLIKE r'^{plain_record}\z' THEN 0
+                     ELSE int(array_position({verdicts}, false)) END"""
+
+
+def misfit_reason(layout: Layout) -> str:
+    """SQL that names what is wrong at position ``misfit``: the ``shape``, or a ``date``, ``integer`` or ``number``."""
+    reasons = _sql_array(_REASONS.get(field.type, "") for field in layout.fields)
+    return f"if(misfit IS NULL, 'shape', get({reasons}, misfit - 1))"
+
+
+def fits(text: str, sql_type: str) -> str:
+    """SQL that is true for a real day or minute in digits, a 64-bit integer or a finite decimal number."""
+    value = _cast(text, sql_type)
+    exists = f"abs({value}) < double('inf')" if sql_type == "double" else f"{value} IS NOT NULL"
+    return rf"({text} RLIKE r'^{_SPELLINGS[sql_type]}\z' AND {exists})"
 
 
 def _cast(text: str, sql_type: str) -> str:

@@ -1,6 +1,6 @@
 """Joins that broadcast one side only after measuring it, and have another way when it is too large.
 
-Catalyst judges a side by its compressed size, which says little about repetitive text, and it cannot see
+Catalyst goes by a side's compressed size, which says little about repetitive text, and it cannot see
 how few rows a filter on an aggregate will leave.
 """
 

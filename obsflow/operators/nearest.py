@@ -55,6 +55,7 @@ def nearest(
     if crowded.isEmpty():
         return _closest(grid.pairs(grid.in_reach(origins), targets, grid.side_km), origin_key, k)
 
+    # Only the targets in crowded cubes need the descent. Each origin then takes the best of both kinds.
     origins, crowded = _spread(materialize(origins, "origins"), origin_key), materialize(crowded, "crowded-cells")
     marked = _in_cells(targets, grid.side_km).join(crowded, "_cell", "left").select(*targets.columns, "_crowded")
     marked = materialize(marked, "targets")

@@ -17,7 +17,7 @@ from obsflow.sources.snapshots import read_snapshots
 from obsflow.sources.tables import read_texts
 
 
-def judge_snapshot_rows(snapshots: DataFrame, layout: Layout) -> DataFrame:
+def check_snapshot_rows(snapshots: DataFrame, layout: Layout) -> DataFrame:
     """The typed fields of each data line, with ``file_path``, ``row_no``, ``values``, ``reason`` and ``field_no``.
 
     ``reason`` is null unless a field is bad. Fields that a file or a short line lacks are just null.
@@ -30,8 +30,8 @@ def consolidate(folders: Sequence[str], layout: Layout, table: CheckedTable, *,
 
     Finding no snapshot is an error unless allowed, so that a mistyped folder does not empty the table.
     """
-    judged = judge_snapshot_rows(read_snapshots(table.spark, folders, required=not allow_empty), layout)
-    return table.load(judged.withColumn("year", F.year(layout.names[0])), layout.names, partition_by=["year"])
+    checked = check_snapshot_rows(read_snapshots(table.spark, folders, required=not allow_empty), layout)
+    return table.load(checked.withColumn("year", F.year(layout.names[0])), layout.names, partition_by=["year"])
 
 
 def consolidate_surface_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ staged AS (
                           WHEN 'merged_marine.csv' THEN {{marine_types}} END AS types
     FROM stage_lines
     WHERE line_no > 1
-), judged AS MATERIALIZED (
+), checked AS MATERIALIZED (
     SELECT *,
            len(texts) <> len(types)
                OR regexp_full_match(line_text, '(("([^"]|"")*"([^,"][^,]*)?|[^,"][^,]*)?,)*"([^"]|"")*')
@@ -15,9 +15,9 @@ staged AS (
     FROM staged
     WHERE types IS NOT NULL
 ), loaded_stations AS (
-    SELECT {{stations_as_typed}} FROM judged WHERE loadable AND file_name = 'stn_SFC_info.csv'
+    SELECT {{stations_as_typed}} FROM checked WHERE loadable AND file_name = 'stn_SFC_info.csv'
 ), loaded_surface AS MATERIALIZED (
-    SELECT {{surface_as_typed}} FROM judged WHERE loadable AND file_name = 'merged_SFC.csv'
+    SELECT {{surface_as_typed}} FROM checked WHERE loadable AND file_name = 'merged_SFC.csv'
 ), loaded_marine AS (
-    SELECT {{marine_as_typed}} FROM judged WHERE loadable AND file_name = 'merged_marine.csv'
+    SELECT {{marine_as_typed}} FROM checked WHERE loadable AND file_name = 'merged_marine.csv'
 )

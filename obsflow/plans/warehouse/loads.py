@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.csv_text import has_unclosed_quote, split_fields
 from obsflow.functions.evaluation import computed_once
-from obsflow.operators.field_types import convert_fields
+from obsflow.operators.field_types import convert_fields, misfit_position, misfit_reason
 from obsflow.operators.records import bind_by_position
 from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_STATIONS, RAW_SURFACE
 from obsflow.schemas import MARINE, STATIONS, SURFACE, Layout
@@ -24,21 +24,11 @@ from obsflow.sources.tables import read_table, read_texts
 LAYOUTS = {RAW_STATIONS: STATIONS, RAW_SURFACE: SURFACE, RAW_MARINE: MARINE}
 
 
-def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the typed fields of each ``line_text``, bound by position, and its ``reason`` and ``field_no``.
-
-    A line with an unclosed quote has no values at all, and so the wrong shape.
-    """
-    line = F.col("line_text")
-    records = bind_by_position(lines.withColumn("values", F.when(~has_unclosed_quote(line), split_fields(line))))
-    return convert_fields(records, layout, *lines.columns)
-
-
 def load_table(warehouse: Warehouse, name: str, stage_folder: str) -> DataFrame:
     """Create or replace one of the raw tables from its staged file, and return the stored rows."""
     layout = LAYOUTS[name]
     lines = read_data_lines(warehouse.spark, f"{stage_folder}/{layout.staged_name}")
-    _checked(warehouse, name).load(judge_lines(lines, layout), layout.names)
+    _checked(warehouse, name).load(convert_fields(_as_records(lines), layout, *lines.columns), layout.names)
     warehouse.offer([name])
     return warehouse.read(name)
 
@@ -50,13 +40,18 @@ def rejected_lines(warehouse: Warehouse, name: str) -> DataFrame:
 
 def unloadable_lines(stage_lines: DataFrame) -> DataFrame:
     """The archived data lines that the three loads would skip, with the reason and the first bad field."""
+    staged = {layout.staged_name: layout for layout in LAYOUTS.values()}
 
-    def of_layout(layout: Layout) -> DataFrame:
-        lines = stage_lines.where((F.col("file_name") == layout.staged_name) & (F.col("line_no") > 1))
-        reason = computed_once(F.col("reason")).alias("reason")
-        return judge_lines(lines, layout).select("batch_id", "file_name", "line_no", reason, "field_no", "line_text")
+    def by_file(sql_of: Callable[[Layout], str]) -> str:
+        return f"CASE file_name {' '.join(f'WHEN {name!r} THEN {sql_of(staged[name])}' for name in staged)} END"
 
-    return reduce(DataFrame.unionByName, map(of_layout, LAYOUTS.values())).where("reason IS NOT NULL")
+    return (
+        _as_records(stage_lines.where(F.col("file_name").isin(*staged) & (F.col("line_no") > 1)))
+        .withColumn("misfit", computed_once(F.expr(by_file(misfit_position))))
+        .where("misfit IS DISTINCT FROM 0")
+        .withColumn("reason", F.expr(by_file(misfit_reason)))
+        .selectExpr("batch_id", "file_name", "line_no", "reason", "misfit AS field_no", "line_text")
+    )
 
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +75,12 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.replace(unloadable_lines(read_texts(spark, data_dir, "stage_lines")))
 
 
+def _as_records(lines: DataFrame) -> DataFrame:
+    """Bind each ``line_text`` by position. With an unclosed quote it has no values, and so the wrong shape."""
+    line = F.col("line_text")
+    return bind_by_position(lines.withColumn("values", F.when(~has_unclosed_quote(line), split_fields(line))))
+
+
 def _checked(warehouse: Warehouse, name: str) -> CheckedTable:
     return CheckedTable(warehouse.spark, warehouse.table(name).folder)
 

@@ -21,8 +21,8 @@ def load_observations(api_responses: DataFrame, layout: Layout, table: CheckedTa
     """Replace ``table`` by the typed lines of all intact reports, with their ``fetched_at``; return them."""
     reports = intact_reports(api_responses, [layout.feed])
     records = bind_by_name(reports, layout.fields, "response_id", "fetched_at")
-    judged = convert_fields(records, layout, "response_id", "row_no", "`values`", "fetched_at")
-    return table.load(judged, [*layout.names, "fetched_at"])
+    checked = convert_fields(records, layout, "response_id", "row_no", "`values`", "fetched_at")
+    return table.load(checked, [*layout.names, "fetched_at"])
 
 
 def surface_reports_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:

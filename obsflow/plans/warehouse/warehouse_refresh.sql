@@ -1,7 +1,7 @@
 WITH {{loaded_tables}}, land_mart AS (
     SELECT * FROM loaded_surface LEFT JOIN loaded_stations ON stn = stn_id
 ), rejects AS (
-    SELECT file_name FROM judged WHERE NOT loadable
+    SELECT file_name FROM checked WHERE NOT loadable
 )
 SELECT 'station_surface_kor' AS table_name, count(*) AS row_count,
        (SELECT count(*) FROM rejects WHERE file_name = 'stn_SFC_info.csv') AS rejected, NULL::double AS mean_temp

@@ -16,14 +16,14 @@ _ACCEPTED, _REJECTED = "outcome=accepted", "outcome=rejected"
 class CheckedTable(StoredTable):
     """One pass writes accepted and rejected rows and one commit shows both, so together they equal the input."""
 
-    def load(self, judged: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    def load(self, checked: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table by ``columns`` of the rows without a ``reason``, and return it.
 
         Of the rows with a reason, all other columns are kept.
         """
         shown = [*columns, *partition_by]
-        details = judged.drop(*shown).schema
-        rows = judged.selectExpr(
+        details = checked.drop(*shown).schema
+        rows = checked.selectExpr(
             *shown,
             f"if(reason IS NULL, NULL, struct({', '.join(details.names)})) AS reject",
             "if(reason IS NULL, 'accepted', 'rejected') AS outcome",
@@ -34,7 +34,7 @@ class CheckedTable(StoredTable):
         version = self.new_version()
         rows.write.partitionBy("outcome", *partition_by).parquet(self.path(version))
         make_folder(self.spark, self.path(f"{version}/{_REJECTED}"))
-        self.commit({WHOLE: f"{version}/{_ACCEPTED}"}, judged.selectExpr(*shown).schema, rejects=details.jsonValue())
+        self.commit({WHOLE: f"{version}/{_ACCEPTED}"}, checked.selectExpr(*shown).schema, rejects=details.jsonValue())
         return self.read()
 
     def rejected(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Read large staged CSV files line by line, so that every line can be judged and none goes missing."""
+"""Read large staged CSV files line by line, so that every line can be checked and none goes missing."""
 
 from __future__ import annotations
 

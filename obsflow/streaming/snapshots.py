@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.functions.paths import relative_path, unescape_path
 from obsflow.operators.deliveries import equal_shares
-from obsflow.plans.warehouse.consolidate import judge_snapshot_rows
+from obsflow.plans.warehouse.consolidate import check_snapshot_rows
 from obsflow.schemas import MARINE, Layout
 from obsflow.sources.archive import restore_snapshots
 from obsflow.sources.files import qualify
@@ -43,7 +43,7 @@ class SnapshotIngest:
             .withColumn("file_path", relative_path(F.col("file_path"), root))
             .where(snapshot_feed(F.col("file_path")) == self.layout.feed)
         )
-        lines = judge_snapshot_rows(split_csv_files(files), self.layout).withColumns(
+        lines = check_snapshot_rows(split_csv_files(files), self.layout).withColumns(
             {
                 "values": F.expr("if(reason IS NULL, NULL, `values`)"),
                 "outcome": F.expr("if(reason IS NULL, 'accepted', 'rejected')"),
