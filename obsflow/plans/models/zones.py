@@ -100,13 +100,18 @@ def _centres(profiles: DataFrame, label: Column, before: Column) -> tuple[Centre
 
 def _worst_fit(profiles: DataFrame, label: Column, centres: Centres) -> Profile | None:
     """The profile farthest from its centre, to found an empty zone; None if all lie on their centres."""
-    misfits = _with_distance(profiles, label, centres).where("distance > 1e-9")
+    misfits = _with_distance(profiles, label, centres).where("distance > 0")
     worst = misfits.orderBy(F.desc("distance"), "profile").first()
     return worst.profile if worst else None
 
 
 def _with_distance(profiles: DataFrame, label: Column, centres: Centres) -> DataFrame:
-    return profiles.withColumn("label", label).withColumn("distance", _distance(_lookup(centres)[F.col("label")]))
+    """Add ``label`` and ``distance``. Centres are rounded, so a station that close to its centre is on it."""
+    return (
+        profiles.withColumn("label", label)
+        .withColumn("distance", _distance(_lookup(centres)[F.col("label")]))
+        .withColumn("distance", F.expr("if(distance < 1e-9, 0D, distance)"))
+    )
 
 
 def _distance(centre: Column) -> Column:

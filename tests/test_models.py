@@ -146,7 +146,7 @@ def test_zones_are_settled_and_no_worse_than_equal_groups_from_cold_to_warm(spar
 def test_there_are_fewer_than_four_zones_only_with_fewer_distinct_profiles(spark, warmth, zones):
     means = spark.range(1).select(F.posexplode(F.lit(warmth)).alias("stn", "profile_mean"))
     result = assign_zones(means.withColumn("profile", F.array_repeat("profile_mean", 8)))
-    assert rows_of(result.select("stn", "zone")) == list(enumerate(zones))
+    assert rows_of(result.select("stn", "zone", "distance")) == [(stn, zone, 0.0) for stn, zone in enumerate(zones)]
 
 
 def test_planted_shifts_are_found_at_their_own_station_and_undone(spark, tmp_path):
