@@ -44,7 +44,7 @@ class SpanRule:
 
     sentences: int = 3
     min_words: int = 20
-    enough_words: int = 40
+    enough_words: int = 25
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Where each span begins and ends, in code points, and the 128-bit hash of its words."""
