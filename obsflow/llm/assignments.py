@@ -23,7 +23,7 @@ _TERM = re.compile(
     (?: (?P<prefix>[rbufRBUF]{0,2})
         (?: (?P<fence>\"{3}|'{3}) (?P<block>(?s:.*?)) (?P=fence)
           | (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote)).)*+) (?P=quote) )
-      | (?P<bare> (?:\$\{[\w.-]++\}|[^\s,;&"'`<>(){}\[\]=])++ =*+ ) (?![(\[]) )""",
+      | (?P<bare> (?:\$\{[\w.-]++\}|[^\s,;&"'`<>(){}\[\]=])++ =*+ ) (?P<call>[(\[])? )""",
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=[ \t]*["'$])|\|\|)\s*+|(?<=["'])[ \t]++(?=["'])""")
@@ -73,6 +73,9 @@ def _lex(text: str, position: int, end: int, constants: dict[str, Assignment]) -
     while target := _TARGET.search(text, position, end):
         assignment, position = Assignment(target["tag"] or target["name"]), target.end()
         while term := _TERM.match(text, position, end):
+            if term["call"]:
+                position = term.end()
+                break
             start, stop = max(term.span(kind) for kind in ("block", "quoted", "bare"))
             _add_term(assignment, text, term, start, stop, constants)
             if not term["bare"]:
