@@ -23,7 +23,7 @@ ORDINARY, UNKNOWN = ".", "unknown"
 # This many such sentences, as list numbers and abbreviations make, may lie between two steps of a rule.
 MAX_SKIPPED = 3
 _COMMENT_MARKER = r"(?m)^[ \t]*+(?:[#;%*/!-]++|<!--|(?i:rem|dnl)\b)"
-_SENTENCE_BREAK = r"[.!?][\"')]*+\s++|\n[ \t\r]*+\n"
+_SENTENCE_BREAK = r"[.!?](?<!\b(?i:v|ver)\.)[\"')]*+\s++|\n[ \t\r]*+\n"
 _SPDX_TAG = r"SPDX-License-Identifier:([\w.+() \t-]+)"
 _SPDX_NAME = r"(?<![\w.+-])(?<!WITH )(?!(?:AND|OR|WITH)\b)\w[\w.+-]*"
 
