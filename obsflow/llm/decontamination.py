@@ -21,7 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsflow.llm.rows import each_salt, identity, let, pack, salt_of, salts_in_use, unpack
+from obsflow.functions.salts import each_salt, salt_of, salts_in_use
+from obsflow.llm.rows import identity, let, pack, unpack
 from obsflow.llm.tables import read_benchmark, read_documents
 from obsflow.operators.joins import lighter_side
 from obsflow.sources.scratch import materialize

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.functions.salts import each_salt, salt_of, salts_in_use
 from obsflow.llm.batches import slices_by_weight
-from obsflow.llm.rows import each_salt, identity, pack, salt_of, salts_in_use, unpack
+from obsflow.llm.rows import identity, pack, unpack
 from obsflow.llm.tables import read_documents
 from obsflow.sources.scratch import materialize
 

@@ -1,4 +1,4 @@
-"""Column helpers that the operators share: row identity, untouched extra columns, and salted joins."""
+"""Column helpers that the operators share: row identity, untouched extra columns, and local values."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 64
-
 
 def identity(id_col: str, text_col: str) -> Column:
     """A key that is never null and tells documents apart even where ids repeat or are missing.
@@ -36,20 +34,5 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def salt_of(*columns: Column | str) -> Column:
-    """A number below ``SALTS`` that spreads the rows of one key over as many tasks."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
-
-
-def salts_in_use(salt: Column) -> Column:
-    """Aggregate a key's salts into a bit mask."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt))
-
-
-def each_salt(mask: str) -> Column:
-    """One row per salt of a mask. A lookup row is thus repeated only as often as its key is busy."""
-    return F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.getbit(mask, salt) == 1))
-
-
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
