@@ -33,9 +33,9 @@ def frame(spark, name: str, rows: Iterable[dict]):
     return spark.createDataFrame(arrow_table(name, rows), INPUT_TABLES[name])
 
 
-def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
+def write_tables(folder: Path, row_group_size: int | None = None, **rows: Iterable[dict]) -> str:
     for name in INPUT_TABLES:
-        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet", row_group_size)
     return str(folder)
 
 

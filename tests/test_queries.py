@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
 
 from obsflow.plain_sql import has_plain_sql, plain_sql
 from obsflow.queries import QUERIES
-from tests.compare import assert_same_rows, duck, physical_plan
+from tests.compare import assert_same_rows, duck
+from tests.events import recording
 
 EXACT = [name for name in QUERIES if has_plain_sql(name)]
 ESTIMATED = [name for name in QUERIES if not has_plain_sql(name)]
@@ -22,23 +22,25 @@ COMPARED = [
     for tables in ("sample_dir", "awkward_dir", "empty_dir")
     if not (name in MERGES and tables == "empty_dir")
 ]
+CASE = "spark.obsflow.test.case"
 
 
-class Outcome(NamedTuple):
-    rows: pa.Table
-    plan: str
+@pytest.fixture(scope="module")
+def recorded(spark, tmp_path_factory):
+    with recording(spark, tmp_path_factory.mktemp("queries") / "events") as events:
+        yield events
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request):
+def outcomes(spark, request, recorded):
     """The selected cases by query and tables. They run a few at a time, since small ones leave most cores idle."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     # Each lane has its own session. Queries that create tables share a lane, as they share the catalog.
     lanes = [(ThreadPoolExecutor(1), spark.newSession()) for _ in range(4)]
 
-    def run(name: str, session, data_dir: str) -> Outcome:
-        result = QUERIES[name](session, data_dir)
-        return Outcome(result.toArrow(), physical_plan(result))
+    def run(name: str, session, data_dir: str) -> pa.Table:
+        session.conf.set(CASE, f"{name} {data_dir}")
+        return QUERIES[name](session, data_dir).toArrow()
 
     started = {}
     for name, tables in dict.fromkeys((case["name"], case["tables"]) for case in cases):
@@ -53,7 +55,7 @@ def outcomes(spark, request):
 @pytest.mark.parametrize(("name", "tables"), COMPARED)
 def test_query_matches_its_plain_sql(outcomes, request, name, tables):
     expected = duck(request.getfixturevalue(tables), plain_sql(name))
-    assert_same_rows(outcomes[name, tables].result().rows, expected)
+    assert_same_rows(outcomes[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
@@ -65,12 +67,13 @@ def test_merging_an_empty_archive_fails(outcomes, name, tables):
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", ESTIMATED)
 def test_estimate_of_no_rows_has_no_rows(outcomes, name, tables):
-    assert outcomes[name, tables].result().rows.num_rows == 0
+    assert outcomes[name, tables].result().num_rows == 0
 
 
 @pytest.mark.parametrize("tables", ["sample_dir"])
-@pytest.mark.parametrize("name", EXACT)
-def test_result_has_rows_and_needs_neither_all_pairs_nor_python_per_row(outcomes, name, tables):
-    outcome = outcomes[name, tables].result()
-    assert outcome.rows.num_rows > 0
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", outcome.plan)
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_of_a_query_needs_all_pairs_or_python_per_row(outcomes, recorded, sample_dir, name, tables):
+    assert outcomes[name, tables].result().num_rows > 0
+    own = [run for run in recorded.executions() if run.settings.get(CASE) == f"{name} {sample_dir}"]
+    steps = " ".join(node["nodeName"] for run in own for node in run.nodes)
+    assert "Scan parquet" in steps and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", steps)
