@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping
+from itertools import count
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +22,7 @@ from obsflow.sources.files import open_folder, qualify, replacing, subfolders
 WHOLE = "all"
 _POINTER = "_current.json"
 _VERSION = "version-"
+_PARTS_PER_TIER = 8
 
 
 class VersionedFolder:
@@ -31,12 +34,16 @@ class VersionedFolder:
         self._system, self._root = open_folder(self.folder)
 
     def exists(self) -> bool:
-        """Whether anything was committed."""
-        return self._system.get_file_info(f"{self._root}/{_POINTER}").is_file
+        """Whether anything was committed, and not dropped since."""
+        return bool(self._pointer())
 
     def parts(self) -> dict[str, str]:
         """The current subfolder of each part."""
-        return self._pointer()["parts"] if self.exists() else {}
+        return self._pointer().get("parts", {})
+
+    def note(self, name: str) -> Any:
+        """What was last committed under this name, or ``None``."""
+        return self._pointer().get(name)
 
     def schema(self) -> StructType:
         """The columns of the current rows."""
@@ -44,11 +51,11 @@ class VersionedFolder:
 
     def location(self) -> str:
         """The folder that holds the current files of an output written as a whole."""
-        return self.path(self._pointer()["parts"][WHOLE])
+        return self.path(self.parts()[WHOLE])
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this stream batch wrote last, as it has when Spark replays it after a stop."""
-        return self.exists() and self._pointer().get("batch_id") == batch_id
+        return self.note("batch_id") == batch_id
 
     def path(self, subfolder: str) -> str:
         """The full path of a subfolder."""
@@ -62,19 +69,28 @@ class VersionedFolder:
         """Make ``parts`` current in one step, together with whatever ``notes`` must never disagree with them."""
         if WHOLE in parts:
             self._system.create_dir(f"{self._root}/{parts[WHOLE]}")
-        with replacing(self._system, f"{self._root}/{_POINTER}") as stream:
-            stream.write(json.dumps({"parts": parts, "schema": schema.jsonValue(), **notes}).encode())
+        self._point_to({**self._pointer(), "parts": parts, "schema": schema.jsonValue(), **notes})
+
+    def drop(self) -> None:
+        """Make the output cease to exist. Its files stay, as ``superseded``."""
+        self._point_to({})
 
     def superseded(self) -> list[str]:
-        """Version folders that hold nothing current, including those of failed or running writes."""
-        current = {subfolder.split("/")[0] for subfolder in self.parts().values()}
+        """Version folders that no current part or note names, including those of failed or running writes."""
+        current = json.dumps(self._pointer())
         versions = (name for name in subfolders(self.folder) if name.startswith(_VERSION))
         return [self.path(name) for name in versions if name not in current]
 
     def _pointer(self) -> dict:
+        if not self._system.get_file_info(f"{self._root}/{_POINTER}").is_file:
+            return {}
         with self._system.open_input_stream(f"{self._root}/{_POINTER}") as stream:
             return json.loads(stream.read())
 
+    def _point_to(self, state: dict) -> None:
+        with replacing(self._system, f"{self._root}/{_POINTER}") as stream:
+            stream.write(json.dumps(state).encode())
+
 
 class StoredTable(VersionedFolder):
     """A Parquet table that is replaced as a whole or part by part, such as month by month."""
@@ -89,18 +105,45 @@ class StoredTable(VersionedFolder):
             return like.limit(0)
         return self.spark.read.schema(self.schema() if like is None else like.schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Replace the whole table and return the stored rows."""
+    def pattern(self) -> str:
+        """One path that Spark reads as all current parts."""
+        folders = list(self.parts().values())
+        return self.path(folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}")
+
+    def write_version(self, rows: DataFrame) -> str:
+        """Write rows to a new subfolder, which is not current yet, and name it."""
         version = self.new_version()
         rows.write.parquet(self.path(version))
-        self.commit({WHOLE: version}, rows.schema, batch_id=batch_id)
+        return version
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Replace the whole table and return the stored rows."""
+        self.commit({WHOLE: self.write_version(rows)}, rows.schema, batch_id=batch_id)
         return self.read()
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, unless they are the stream batch that was added last."""
+        if batch_id is None or not self.has_batch(batch_id):
+            self.append_version(self.write_version(rows), rows.schema, batch_id)
+
+    def append_version(self, version: str, schema: StructType, batch_id: int | None = None) -> None:
+        """Add a written subfolder as a part.
+
+        Every eighth part of a tier is folded with the other seven into one of the next tier. After a million
+        appends a table thus has fewer than fifty parts, and no row has been written more than seven times.
+        """
+        parts = self.parts()
+        for tier in count():
+            peers = [name for name in parts if name.startswith(f"tier-{tier}-")]
+            if len(peers) + 1 < _PARTS_PER_TIER:
+                break
+            folders = [self.path(subfolder) for subfolder in (*map(parts.pop, peers), version)]
+            version = self.write_version(self.spark.read.schema(schema).parquet(*folders).hint("rebalance"))
+        self.commit(parts | {f"tier-{tier}-{len(peers)}": version}, schema, batch_id=batch_id)
+
     def put(self, part: str, rows: DataFrame) -> DataFrame:
         """Add one named part, or replace it if it is there, and return its stored rows."""
-        version = self.new_version()
-        rows.write.parquet(self.path(version))
-        self.commit({**self.parts(), part: version}, rows.schema)
+        self.commit({**self.parts(), part: self.write_version(rows)}, rows.schema)
         return self.read([part])
 
     def replace_parts(
@@ -108,7 +151,9 @@ class StoredTable(VersionedFolder):
     ) -> None:
         """Replace ``parts`` by ``rows``, which ``part_of_row`` assigns to them. Other parts keep their files."""
         version = self.new_version()
-        rows.withColumn("part", part_of_row).write.partitionBy("part").parquet(self.path(version))
+        # Else every task would leave a small file in every part. Large parts are split again.
+        by_part = rows.withColumn("part", part_of_row).hint("rebalance", "part")
+        by_part.write.partitionBy("part").parquet(self.path(version))
         kept = {part: subfolder for part, subfolder in self.parts().items() if part not in parts}
         names = (name for name in subfolders(self.path(version)) if name.startswith("part="))
         written = {name.removeprefix("part="): f"{version}/{name}" for name in names}

@@ -73,6 +73,15 @@ def test_parts_are_replaced_or_emptied_one_by_one(spark, tmp_path):
     assert table.parts()["0"] == untouched
 
 
+def test_appended_parts_are_folded_so_that_the_pointer_stays_small(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for batch_id in range(17):
+        for _ in range(2):
+            table.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert rows_of(table.read()) == [(number,) for number in range(17)]
+    assert len(table.parts()) == len(table.read().inputFiles()) == 3
+
+
 def cluster_session(checkpoint_dir: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: checkpoint_dir)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
