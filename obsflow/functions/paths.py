@@ -12,10 +12,8 @@ def safe_name(text: Column) -> Column:
 
 
 def escape_path(path: Column) -> Column:
-    """Percent-encode what a file scan cannot take: colons, and a ``_`` or ``.`` that would hide a name."""
-    for pattern, escape in (("%", "%25"), (":", "%3A"), ("(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E")):
-        path = F.regexp_replace(path, pattern, escape)
-    return path
+    """Percent-encode the folder names ``.`` and ``..``, which no file system can hold."""
+    return F.regexp_replace(F.replace(path, F.lit("%"), F.lit("%25")), r"(?<![^/])\.(?=\.?/)", "%2E")
 
 
 def unescape_path(path: Column) -> Column:
@@ -23,8 +21,6 @@ def unescape_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def relative_path(uri: Column, folder: str) -> Column:
-    """The part of a file scan's ``_metadata.file_path`` that lies below ``folder``, given with its scheme."""
-    root = "/" + folder.split("://", 1)[1].partition("/")[2]
-    absolute = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-    return F.substr(unescape_path(absolute), F.lit(len(root.rstrip("/")) + 2))
+def relative_path(path: Column, root: str) -> Column:
+    """The part of a path that lies below the folder ``root``."""
+    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))

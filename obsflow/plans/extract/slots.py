@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.paths import relative_path, safe_name
 from obsflow.operators.deliveries import equal_shares
 from obsflow.operators.reports import OBSERVATION_FEEDS, arrival, intact_reports, report_as_csv
-from obsflow.sources.files import qualify, write_files
+from obsflow.sources.files import open_folder, qualify, write_files
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.snapshots import read_snapshots
 from obsflow.sources.stored import StoredTable
@@ -50,7 +50,7 @@ class SlotSnapshots:
     def contents(self) -> DataFrame:
         """Per snapshot: the answer it holds, the ``data_lines`` in its file, and its number of ``writes``."""
         files = read_snapshots(self.spark, [f"{self.snapshots}/*"], required=False).select(
-            relative_path(F.col("file_path"), self.snapshots).alias("path"),
+            relative_path(F.col("file_path"), open_folder(self.snapshots)[1]).alias("path"),
             F.size("records").cast("bigint").alias("data_lines"),
         )
         totals = F.max("last_write").alias("last_write"), F.sum("writes").alias("writes")

@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from obsflow.operators.records import bind_by_name, text_columns
+from obsflow.functions.csv_text import join_fields
+from obsflow.operators.records import bind_by_name
 from obsflow.schemas import MARINE, Field, Layout, observation_layout
-from obsflow.session import session_settings
 from obsflow.sources.archive import restore_snapshots
+from obsflow.sources.files import make_folder, write_lines
 from obsflow.sources.scratch import materialize, scratch_folder
-from obsflow.sources.snapshots import read_snapshot_texts, split_csv_files
+from obsflow.sources.snapshots import header_names, read_snapshot_texts, split_csv_files
+from obsflow.sources.staged import LOADABLE, loadable_path
 from obsflow.sources.stored import WHOLE, VersionedFolder
 from obsflow.sources.tables import read_texts
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
-MAX_EXTRA_COLUMNS = 5_000
 
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_CSV_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
 def merge_snapshots(spark: SparkSession, folders: Sequence[str], feed: str, export_folder: str) -> DataFrame:
@@ -38,14 +36,17 @@ def merge_snapshots(spark: SparkSession, folders: Sequence[str], feed: str, expo
     Values stay text, so ``0005`` is not turned into ``5``, and repeated lines stay. Raises
     ``FileNotFoundError`` if there is nothing to merge.
     """
-    layout = observation_layout(feed)
-    # Headers and lines take a pass each. Opening a small file costs more than parsing it, so that is done once.
-    snapshots = split_csv_files(materialize(read_snapshot_texts(spark, folders), "snapshots"))
-    extras = extra_fields(snapshots, layout)
-    export = write_export(snapshots, layout, export_folder, extras)
-    as_text = ", ".join(f"{field.name} string" for field in (*layout.fields, *extras))
-    merged = spark.read.options(**_CSV_OPTIONS).csv(export.location(), as_text).selectExpr(*layout.names)
-    log.info("Merged into %s, beginning:\n%s", export_folder, preview(merged))
+    layout, seen = observation_layout(feed), Observation()
+    # Opening a small file costs more than parsing it, so that is done once. The pass over headers reads only those.
+    texts = read_snapshot_texts(spark, folders, required=False).observe(seen, F.count("*").alias("files"))
+    stored = materialize(texts.withColumn("names", header_names(F.col("file_text"))), "snapshots")
+    if not seen.get["files"]:
+        raise FileNotFoundError(f"No CSV files in {', '.join(folders)}")
+    write_export(split_csv_files(stored.drop("names")), layout, export_folder, extra_fields(stored, layout))
+    as_text = ", ".join(f"{name} string" for name in layout.names)
+    merged = spark.read.options(**_CSV_OPTIONS).csv(loadable_path(spark, export_folder), as_text)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Merged into %s, beginning:\n%s", export_folder, preview(merged))
     return merged
 
 
@@ -61,25 +62,30 @@ def snapshot_records(snapshots: DataFrame, layout: Layout, extras: Sequence[Fiel
 def extra_fields(snapshots: DataFrame, layout: Layout) -> list[Field]:
     """The named columns of the snapshots that the layout does not know, in alphabetical order."""
     headers = snapshots.select(F.explode_outer("names").alias("header")).distinct()
-    unknown = headers.where(~F.col("header").isin("", *layout.headers)).take(MAX_EXTRA_COLUMNS + 1)
-    if len(unknown) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"More than {MAX_EXTRA_COLUMNS} unknown columns; do some files lack a header line?")
+    unknown = headers.where(~F.col("header").isin("", *layout.headers)).collect()
     return [Field(f"extra_{i}", "string", header) for i, (header,) in enumerate(sorted(unknown))]
 
 
 def write_export(
     snapshots: DataFrame, layout: Layout, export_folder: str, extras: Sequence[Field] = ()
 ) -> VersionedFolder:
-    """Replace the export by UTF-8 CSV part files, each with the header and with blanks for missing values."""
-    spark, fields = snapshots.sparkSession, [*layout.fields, *extras]
-    export = VersionedFolder(spark, export_folder)
+    """Replace the export by UTF-8 CSV part files, each with the header and with blanks for missing values.
+
+    A load binds by position and demands its table's number of fields. So with ``extras``, the same pass writes the
+    lines once more without them, as the part that loads read. A line is one value, so an export may be of any width.
+    """
+    spark, export = snapshots.sparkSession, VersionedFolder(snapshots.sparkSession, export_folder)
+    columns = {WHOLE: [field.header for field in (*layout.fields, *extras)]}
+    if extras:
+        columns[LOADABLE] = list(layout.headers)
+    lines = [join_fields(F.slice("texts", 1, len(headers))).alias(part) for part, headers in columns.items()]
     version = export.new_version()
-    # Headers that differ only in case are different columns.
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        rows = snapshot_records(snapshots, layout, extras).selectExpr(*text_columns(fields))
-        rows = rows.toDF(*(field.header for field in fields))
-        rows.write.options(**_CSV_OPTIONS).csv(export.path(version))
-    export.commit({WHOLE: version}, rows.schema)
+    for part in columns:
+        make_folder(spark, export.path(f"{version}/{part}"))
+    header_lines = {part: _csv_line(headers) for part, headers in columns.items()}
+    write_lines(snapshot_records(snapshots, layout, extras).select(lines), header_lines, export.path(version))
+    schema = StructType([StructField(header, StringType()) for header in columns[WHOLE]])
+    export.commit({part: f"{version}/{part}" for part in columns}, schema)
     return export
 
 
@@ -99,6 +105,12 @@ def merge_marine_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_archived(spark, data_dir, "marine")
 
 
+def _csv_line(fields: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line).writerow(fields)
+    return line.getvalue().removesuffix("\r\n")
+
+
 def _merge_archived(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     work = scratch_folder(spark, "merge")
     folders = restore_snapshots(read_texts(spark, data_dir, "snapshot_files"), feed, f"{work}/collectors")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.sources.files import copy_files, list_files, write_files
+from obsflow.sources.files import copy_files, file_size, list_files, qualify, write_files
 from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.stored import WHOLE, VersionedFolder
 from obsflow.sources.tables import read_table, read_texts
@@ -33,6 +34,23 @@ def plan_publication(local: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def publish(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Publish a file under the key ``target``, or a folder or an export below it; return the plan."""
+    return (publish_folder if file_size(spark, source) is None else publish_file)(spark, source, target)
+
+
+def publish_file(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Copy one file to the key ``target``, whose name may differ, unless an object of its size is there."""
+    if (size := file_size(spark, source)) is None:
+        raise FileNotFoundError(f"No file at {source}")
+    (source_folder, name), (target_folder, key) = (posixpath.split(qualify(spark, path)) for path in (source, target))
+    local, stored = (
+        spark.range(1).select(F.lit(key).alias("path"), F.lit(size_bytes).cast("bigint").alias("size_bytes"))
+        for size_bytes in (size, file_size(spark, target))
+    )
+    return _carry_out(plan_publication(local, stored), F.lit(name), source_folder, target_folder)
+
+
 def publish_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy the new and resized files under ``source`` to the same paths under ``target``; return the plan.
 
@@ -43,7 +61,8 @@ def publish_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
     if not export.exists():
         return _copy_changed(spark, source, target)
     current = export.parts()
-    plan = _copy_changed(spark, export.path(current[WHOLE]), published.path(current[WHOLE]))
+    version = current[WHOLE].partition("/")[0]
+    plan = _copy_changed(spark, export.path(version), published.path(version))
     if published.parts() != current:
         published.commit(current, export.schema())
     return plan
@@ -98,8 +117,12 @@ def publish_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy_changed(spark: SparkSession, source: str, target: str) -> DataFrame:
     local, stored = list_files(spark, source), list_files(spark, target, missing_ok=True)
-    plan = materialize(plan_publication(local, stored), "publication")
-    log.info("Published %d files to %s", copy_files(plan.where("action <> 'skip'"), source, target), target)
+    return _carry_out(materialize(plan_publication(local, stored), "publication"), F.col("path"), source, target)
+
+
+def _carry_out(plan: DataFrame, source_path: Column, source: str, target: str) -> DataFrame:
+    changed = plan.where("action <> 'skip'").withColumn("source_path", source_path)
+    log.info("Published %d files to %s", copy_files(changed, source, target), target)
     return plan
 
 

@@ -18,7 +18,7 @@ LINES_PER_PART = 50_000
 def restore_snapshots(snapshot_files: DataFrame, feed: str, folder: str) -> str:
     """Write a feed's snapshots back to ``<folder>/<collector>/<feed>/`` and return a glob of those folders.
 
-    Paths go through ``escape_path``, so that a scan finds every file whatever its name.
+    Paths go through ``escape_path``, so that a collector of any name gets a folder.
     """
     of_feed = snapshot_files.where(snapshot_feed(F.col("file_path")) == feed)
     make_folder(snapshot_files.sparkSession, folder)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsflow.sources.files import make_folder
 from obsflow.sources.stored import WHOLE, StoredTable
 
+log = logging.getLogger(__name__)
+
 _ACCEPTED, _REJECTED = "outcome=accepted", "outcome=rejected"
 
 
@@ -19,7 +23,7 @@ class CheckedTable(StoredTable):
     def load(self, checked: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table by ``columns`` of the rows without a ``reason``, and return it.
 
-        Of the rows with a reason, all other columns are kept.
+        Of the rows with a reason, all other columns are kept, and their number is logged.
         """
         shown = [*columns, *partition_by]
         details = checked.drop(*shown).schema
@@ -31,14 +35,20 @@ class CheckedTable(StoredTable):
         if partition_by:
             # Else every task would leave a small file in every partition. Large partitions are split again.
             rows = rows.hint("rebalance", *partition_by)
-        version = self.new_version()
+        version, counted = self.new_version(), Observation()
+        rows = rows.observe(counted, F.count("*").alias("lines"), F.count("reject").alias("rejected"))
         rows.write.partitionBy("outcome", *partition_by).parquet(self.path(version))
-        make_folder(self.spark, self.path(f"{version}/{_REJECTED}"))
-        self.commit({WHOLE: f"{version}/{_ACCEPTED}"}, checked.selectExpr(*shown).schema, rejects=details.jsonValue())
+        rejects = {"folder": f"{version}/{_REJECTED}", "schema": details.jsonValue()}
+        make_folder(self.spark, self.path(rejects["folder"]))
+        self.commit({WHOLE: f"{version}/{_ACCEPTED}"}, checked.selectExpr(*shown).schema, rejects=rejects)
+        lines, rejected = counted.get["lines"], counted.get["rejected"]
+        level = logging.WARNING if rejected else logging.INFO
+        log.log(level, "Loaded %d lines into %s and set %d aside", lines - rejected, self.folder, rejected)
         return self.read()
 
     def rejected(self) -> DataFrame:
-        """The rows that the latest load set aside, with where they stood and why."""
-        schema = StructType().add("reject", StructType.fromJson(self._pointer()["rejects"]))
-        folder = self.location().removesuffix(_ACCEPTED) + _REJECTED
-        return self.spark.read.schema(schema).parquet(folder).select("reject.*")
+        """The rows that the latest load set aside, with where they stood and why; none if there was no load."""
+        if not (rejects := self.note("rejects")):
+            return self.spark.sql("SELECT string(NULL) AS reason LIMIT 0")
+        schema = StructType().add("reject", StructType.fromJson(rejects["schema"]))
+        return self.spark.read.schema(schema).parquet(self.path(rejects["folder"])).select("reject.*")

@@ -1,23 +1,27 @@
-"""List, write and copy files with exact names, from Spark tasks, on any shared file system.
+"""List, read, write and copy files with exact names, from Spark tasks, on any shared file system.
 
-Spark's writers choose their own file names and its listings hide empty files. Neither will do for
-snapshots and published objects, so tasks handle them through Arrow's file systems (mounted, HDFS,
-object stores). Every file appears complete or not at all, which also makes a retried task harmless.
+Spark's writers choose their own file names. Its listings are held by the driver, and hide empty files and names
+that begin with ``_`` or ``.``. None of that will do for snapshots and published objects, so tasks handle them
+through Arrow's file systems (mounted, HDFS, object stores). Every file appears complete or not at all, which also
+makes a retried task harmless.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 import sys
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from fnmatch import fnmatchcase
 from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +29,14 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _UNFINISHED = ".unfinished-"
-_LISTING = pa.schema([("path", pa.string()), ("size_bytes", pa.int64())])
+_UNFINISHED_NAME = re.compile(re.escape(_UNFINISHED) + "[0-9a-f]{32}")
+# A found file has a size. A folder that is still to be opened has the patterns for the levels below it instead.
+_ENTRY = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("below", pa.list_(pa.string()))])
+_ENTRY_DDL = "path string, size_bytes bigint, below array<string>"
+# The pattern for a whole tree. Its first levels are dealt out anew, and each deeper folder is walked by one task.
+_TREE = ["**"] * 3
+_REMOTE_THREADS = 16
+_FILES_AT_ONCE = 64
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -62,75 +73,127 @@ def subfolders(uri: str) -> list[str]:
 
 
 @contextmanager
-def replacing(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def replacing(system: fs.FileSystem, path: str, *, folder_exists: bool = False) -> Iterator[pa.NativeFile]:
     """An output stream whose bytes take the place of ``path`` only once they are all written."""
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
-    system.create_dir(folder)
+    if not folder_exists:
+        system.create_dir(folder)
     with system.open_output_stream(unfinished, compression=None) as stream:
         yield stream
     system.move(unfinished, path)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` (text as UTF-8) to its ``path`` under ``folder``; count the files."""
+def write_files(files: DataFrame, folder: str, *, keep_existing: bool = False) -> int:
+    """Write each row's ``content`` (text as UTF-8) to its ``path`` under ``folder``; count the rows."""
     target = qualify(files.sparkSession, folder)
 
     def write(batch: pa.RecordBatch) -> None:
+        def write_one(path: str, content: pa.Scalar) -> None:
+            if not (keep_existing and system.get_file_info(path).is_file):
+                with replacing(system, path, folder_exists=True) as stream:
+                    stream.write(content.as_buffer())
+
         system, root = open_folder(target)
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with replacing(system, _inside(root, path)) as stream:
-                stream.write(content.as_buffer())
+        paths = [_inside(root, path) for path in batch["path"].to_pylist()]
+        _map_files(system, system.create_dir, set(map(posixpath.dirname, paths)))
+        _map_files(system, write_one, paths, batch["content"])
 
     return _for_each_batch(files.select("path", F.col("content").cast("binary")), write)
 
 
+def write_lines(lines: DataFrame, headers: Mapping[str, str], folder: str) -> None:
+    """In one pass, write each column of ``headers`` to ``<folder>/<column>/``: a file per task, header first."""
+    target = qualify(lines.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), name = open_folder(target), f"part-{TaskContext.get().partitionId():05d}.csv"
+        with ExitStack() as files:
+            streams = {column: files.enter_context(replacing(system, f"{root}/{column}/{name}")) for column in headers}
+            for column, stream in streams.items():
+                stream.write(f"{headers[column]}\n".encode())
+            for batch in batches:
+                for column, stream in streams.items():
+                    stream.write(b"\n".join([*batch[column].to_pylist(), b""]))
+        yield from ()
+
+    lines.select(*(F.col(column).cast("binary") for column in headers)).mapInArrow(write, "nothing int").collect()
+
+
+def read_files(listing: DataFrame, uri: str) -> DataFrame:
+    """``file_path`` and ``file_text`` for each ``path`` that ``find_files`` gave on the file system of ``uri``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read_one(path: str) -> str:
+            with system.open_input_stream(path, compression=None) as stream:
+                return stream.read().decode(errors="replace")
+
+        system, _ = open_folder(uri)
+        for batch in batches:
+            for first in range(0, len(batch), _FILES_AT_ONCE):
+                paths = batch["path"].slice(first, _FILES_AT_ONCE)
+                texts = _map_files(system, read_one, paths.to_pylist())
+                yield pa.record_batch({"file_path": paths, "file_text": pa.array(texts, pa.string())})
+
+    return _dealt_out(listing.select("path")).mapInArrow(read, "file_path string, file_text string")
+
+
 def copy_files(paths: DataFrame, source_folder: str, target_folder: str) -> int:
-    """Stream each row's ``path`` from one folder to the same place in another; count the files."""
+    """Stream each row's ``source_path`` in one folder to its ``path`` in another; count the files."""
     spark = paths.sparkSession
     source, target = qualify(spark, source_folder), qualify(spark, target_folder)
 
     def copy(batch: pa.RecordBatch) -> None:
-        source_system, source_root = open_folder(source)
-        target_system, target_root = open_folder(target)
-        for path in batch["path"].to_pylist():
+        def copy_one(source_path: str, path: str) -> None:
             with (
-                source_system.open_input_stream(_inside(source_root, path), compression=None) as original,
+                source_system.open_input_stream(_inside(source_root, source_path), compression=None) as original,
                 replacing(target_system, _inside(target_root, path)) as stream,
             ):
                 stream.upload(original)
 
-    # A row is a few bytes but stands for a whole file, so Spark's sizing by bytes would use too few tasks.
-    spread = paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
-    return _for_each_batch(spread, copy)
+        source_system, source_root = open_folder(source)
+        target_system, target_root = open_folder(target)
+        _map_files(target_system, copy_one, batch["source_path"].to_pylist(), batch["path"].to_pylist())
+
+    return _for_each_batch(_dealt_out(paths.select("source_path", "path")), copy)
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of the file at ``path``, or ``None`` if no file is there."""
+    system, inner = open_folder(qualify(spark, path))
+    found = system.get_file_info(inner)
+    return found.size if found.is_file else None
 
 
 def list_files(spark: SparkSession, folder: str, *, missing_ok: bool = False) -> DataFrame:
-    """``path`` and ``size_bytes`` of every file under ``folder``, with subfolders walked by tasks.
+    """``path`` below ``folder`` and ``size_bytes`` of every file there, listed level by level in tasks.
 
     With ``missing_ok``, a folder that does not exist is empty. Any other error of the file system is raised.
     """
     uri = qualify(spark, folder)
-    system, root = open_folder(uri)
-    cores, entries, unopened = spark.sparkContext.defaultParallelism, [], [root]
-    # The top of the tree is opened here, until there is a subfolder for every core.
-    while 0 < len(unopened) < cores:
-        found = system.get_file_info(fs.FileSelector(unopened.pop(0), allow_not_found=missing_ok))
-        entries += found
-        unopened += [entry.path for entry in found if entry.type == fs.FileType.Directory]
-    on_top = spark.createDataFrame(_describe(entries, root))
-    if not unopened:
-        return on_top
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task_system, _ = open_folder(uri)
-        for batch in batches:
-            for subfolder in batch["folder"].to_pylist():
-                selector = fs.FileSelector(subfolder, recursive=True, allow_not_found=True)
-                yield from _describe(task_system.get_file_info(selector), root).to_batches()
+    _, root = open_folder(uri)
+    found = _walk(spark, uri, [(root, _TREE)], missing_ok)
+    return found.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), "size_bytes")
+
 
-    to_walk = spark.createDataFrame(pa.table({"folder": unopened})).repartition(cores)
-    return on_top.unionByName(to_walk.mapInArrow(walk, on_top.schema))
+def find_files(spark: SparkSession, folders: Sequence[str], name: str, *, missing_ok: bool = False) -> DataFrame:
+    """Like ``list_files``, for the files that match ``name`` directly in some folders of one file system.
+
+    Folders and name may hold ``*``, ``?``, ``[...]`` and, in folders, ``{a,b}``. Each ``path`` is the whole path.
+    """
+    patterns = [pattern for folder in folders for pattern in _alternatives(qualify(spark, folder))]
+    if len({re.match(r"[^/]*//[^/]*", pattern)[0] for pattern in patterns}) != 1:
+        raise ValueError(f"Expected folders on one file system, not {list(folders)}")
+    starts = []
+    for pattern in patterns:
+        base = fixed_part(pattern)
+        starts.append((open_folder(base)[1], [*pattern.removeprefix(base).replace("**", "*").split("/")[1:], name]))
+    return _walk(spark, fixed_part(patterns[0]), starts, missing_ok)
+
+
+def fixed_part(pattern: str) -> str:
+    """The folders of a path pattern that come before its first wildcard."""
+    return re.sub(r"/[^/]*[*?[{].*", "", pattern, flags=re.DOTALL)
 
 
 @lru_cache(maxsize=4)
@@ -138,10 +201,58 @@ def _default_file_system(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first()["value"].rstrip("/")
 
 
-def _describe(entries: list[fs.FileInfo], root: str) -> pa.Table:
-    files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(_UNFINISHED)]
-    paths = [file.path.removeprefix(f"{root}/") for file in files]
-    return pa.table([paths, [file.size for file in files]], schema=_LISTING)
+def _alternatives(pattern: str) -> list[str]:
+    braces = re.search(r"\{([^{}]*)\}", pattern)
+    if not braces:
+        return [pattern]
+    chosen = (pattern[: braces.start()] + choice + pattern[braces.end() :] for choice in braces[1].split(","))
+    return [plain for choice in chosen for plain in _alternatives(choice)]
+
+
+def _walk(spark: SparkSession, uri: str, starts: Sequence[tuple[str, list[str]]], missing_ok: bool) -> DataFrame:
+    """The files that each start's patterns reach, one per level. The driver only checks that the starts exist."""
+    system, _ = open_folder(uri)
+    absent = {root for root, _ in starts if system.get_file_info(root).type != fs.FileType.Directory}
+    for root in absent:
+        system.get_file_info(fs.FileSelector(root, allow_not_found=missing_ok))
+    present = [{"path": root, "below": below} for root, below in starts if root not in absent]
+
+    def open_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task_system, _ = open_folder(uri)
+        for batch in batches:
+            yield batch.filter(batch["below"].is_null()).cast(_ENTRY)
+            for folder in batch.filter(batch["below"].is_valid()).to_pylist():
+                yield pa.RecordBatch.from_pylist(list(_entries(task_system, folder["path"], folder["below"])), _ENTRY)
+
+    entries = spark.createDataFrame(pa.Table.from_pylist(present, _ENTRY), _ENTRY_DDL)
+    for level in range(max((len(start["below"]) for start in present), default=0)):
+        entries = (_dealt_out(entries) if level else entries).mapInArrow(open_level, _ENTRY_DDL)
+    return entries.select("path", "size_bytes")
+
+
+def _entries(system: fs.FileSystem, folder: str, patterns: list[str]) -> Iterator[dict]:
+    pattern, *below = patterns
+    is_tree = pattern == _TREE[0]
+    for entry in system.get_file_info(fs.FileSelector(folder, recursive=is_tree and not below, allow_not_found=True)):
+        if not fnmatchcase(entry.base_name, pattern) or _UNFINISHED_NAME.fullmatch(entry.base_name):
+            continue
+        if entry.is_file and (is_tree or not below):
+            yield {"path": entry.path, "size_bytes": entry.size}
+        elif entry.type == fs.FileType.Directory and below:
+            yield {"path": entry.path, "below": below}
+
+
+def _dealt_out(paths: DataFrame) -> DataFrame:
+    """A row is a few bytes but stands for a file or folder, so Spark's sizing by bytes would use too few tasks."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+
+
+def _map_files(system: fs.FileSystem, action: Callable, *arguments: Iterable) -> list:
+    """``map``, with several calls in flight where each waits for a remote store."""
+    if isinstance(system, fs.LocalFileSystem):
+        return list(map(action, *arguments))
+    with ThreadPoolExecutor(_REMOTE_THREADS) as pool:
+        return list(pool.map(action, *arguments))
 
 
 def _inside(root: str, path: str) -> str:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.csv_text import split_fields, strip_byte_order_mark, with_plain_breaks
-from obsflow.session import scan_session
+from obsflow.sources.files import find_files, fixed_part, qualify, read_files
+from obsflow.sources.scratch import materialize
 
 
 def read_snapshots(spark: SparkSession, folders: Sequence[str], *, required: bool = True) -> DataFrame:
@@ -24,35 +24,20 @@ def read_snapshots(spark: SparkSession, folders: Sequence[str], *, required: boo
 def read_snapshot_texts(spark: SparkSession, folders: Sequence[str], *, required: bool = True) -> DataFrame:
     """``file_path`` and ``file_text`` of the ``*.csv`` files directly in ``folders``.
 
-    Folders may be glob patterns. As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
-    Raises ``FileNotFoundError`` if there is no such file, unless none is ``required``.
+    Folders may be glob patterns. Every name counts, also one that begins with ``_`` or ``.``, and so do empty
+    files. Raises ``FileNotFoundError`` if there is no such file, unless none is ``required``.
     """
-    try:
-        files = small_file_session(spark).read.text(list(folders), wholetext=True, pathGlobFilter="*.csv")
-        texts = files.selectExpr("_metadata.file_path", "value AS file_text")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        if required or len(folders) > 1:
-            raise FileNotFoundError(error.getMessage()) from error
-        texts = spark.sql("SELECT '' AS file_path, '' AS file_text LIMIT 0")
-    # Files of no bytes give no rows, yet they are input. Only then is the whole listing looked at.
-    if required and texts.isEmpty() and not texts.inputFiles():
+    listing = find_files(spark, folders, "*.csv", missing_ok=not required and len(folders) == 1)
+    if required and (listing := materialize(listing, "listing")).isEmpty():
         raise FileNotFoundError(f"No CSV files in {', '.join(folders)}")
-    return texts
-
-
-def small_file_session(spark: SparkSession) -> SparkSession:
-    """A session for many small files. By default a task would read only 32 of them, or list only one folder."""
-    return scan_session(
-        spark,
-        {
-            "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-            # Else Spark takes a glob pattern for a stream's output folder, and warns that it is missing.
-            "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
-        },
-    )
+    return read_files(listing, fixed_part(qualify(spark, folders[0])))
+
+
+def header_names(file_text: Column) -> Column:
+    """The ``names`` that ``split_csv_files`` gives, without splitting the rest of the file."""
+    first_line = F.regexp_extract(file_text, r"\A\ufeff?+(?:\r?\n)*+([^\n]*+\n?)", 1)
+    header = F.substring_index(with_plain_breaks(first_line), "\n", 1)
+    return F.when(header != "", split_fields(header)).otherwise(F.array())
 
 
 def split_csv_files(files: DataFrame) -> DataFrame:

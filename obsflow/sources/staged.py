@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsflow.operators.joins import lighter_side
 from obsflow.session import scan_session
-from obsflow.sources.stored import VersionedFolder
+from obsflow.sources.stored import WHOLE, VersionedFolder
 
+# The part of an export that has its table's columns and no others, where the whole export has more.
+LOADABLE = "loadable"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROWS_IN_PARTITION_MASK = 2**33 - 1
 
 
+def loadable_path(spark: SparkSession, path: str) -> str:
+    """Where the lines to load lie: in a versioned export's current files, or else at the path itself."""
+    export = VersionedFolder(spark, path)
+    parts = export.parts()
+    return export.path(parts.get(LOADABLE) or parts[WHOLE]) if parts else export.folder
+
+
 def read_data_lines(spark: SparkSession, path: str, split_size: str | None = None) -> DataFrame:
-    """Every line but the first of each file: ``file_path``, ``split_start``, ``line_no``, ``line_text``.
+    """Every line but the first of each file: ``file_path``, ``line_no`` (from 1 in its file) and ``line_text``.
 
     ``path`` is a file, a folder of files or a versioned export. Big files are read in splits of
-    ``split_size`` (by default the session's partition size), and ``line_no`` counts from 1 within the split
-    that begins at byte ``split_start``.
+    ``split_size``, by default the session's partition size.
 
     The CSV reader would skip the headers, but it also drops empty lines unseen and checks only the columns
     that a query happens to use. A text scan has no row numbers. So the scan is planned in a session of its
-    own that gives each split its own partition, where the row counter finds the header without a shuffle
-    or a second pass.
+    own that gives each split its own partition, where the row counter finds the header without a shuffle.
+    Only files of several splits have their lines counted beforehand.
     """
-    export = VersionedFolder(spark, path)
     size = split_size or spark.conf.get("spark.sql.files.maxPartitionBytes")
     one_split_per_task = {
         "spark.sql.files.maxPartitionBytes": size,
@@ -32,11 +42,25 @@ def read_data_lines(spark: SparkSession, path: str, split_size: str | None = Non
         "spark.sql.files.maxPartitionNum": 2**31 - 1,
     }
     reader = scan_session(spark, one_split_per_task).read
-    lines = reader.text(export.location() if export.exists() else export.folder, lineSep="\n")
+    lines = reader.text(loadable_path(spark, path), lineSep="\n")
     numbered = lines.select(
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         (F.monotonically_increasing_id().bitwiseAND(_ROWS_IN_PARTITION_MASK) + 1).alias("line_no"),
         F.expr(r"if(endswith(value, '\r'), substr(value, 1, length(value) - 1), value) AS line_text"),
     )
-    return numbered.where("split_start > 0 OR line_no > 1")
+    split = ["file_path", "split_start"]
+    in_big_files = lines.where(F.col("_metadata.file_size") > _bytes(size)).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS split_start"
+    )
+    if not in_big_files.isEmpty():
+        before = F.sum("count").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("count")
+        earlier = lighter_side(in_big_files.groupBy(split).count().select(*split, before.alias("before")), "splits")
+        numbered = numbered.join(earlier, split, "left").withColumn("line_no", F.expr("line_no + coalesce(before, 0)"))
+    return numbered.where("line_no > 1").select("file_path", "line_no", "line_text")
+
+
+def _bytes(size: str) -> int:
+    """A size as Spark's settings write it, such as ``128m``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")

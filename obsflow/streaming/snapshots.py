@@ -11,19 +11,23 @@ from obsflow.operators.deliveries import equal_shares
 from obsflow.plans.warehouse.consolidate import check_snapshot_rows
 from obsflow.schemas import MARINE, Layout
 from obsflow.sources.archive import restore_snapshots
-from obsflow.sources.files import qualify
+from obsflow.sources.files import find_files, make_folder, open_folder, qualify, read_files
 from obsflow.sources.scratch import scratch_folder
-from obsflow.sources.snapshots import small_file_session, snapshot_feed, split_csv_files
+from obsflow.sources.snapshots import split_csv_files
 from obsflow.sources.tables import read_table, read_texts
 from obsflow.streaming.running import REPLAY_DELIVERIES, file_stream, start
 
+_ARRIVAL_DDL = "path string"
+_PATHS_PER_LIST = 10_000
 _VERDICT_DDL = "file_path string, row_no int, reason string, field_no int, `values` array<string>"
 
 
 class SnapshotIngest:
     """Appends the lines of ``<collectors>/<collector>/<feed>/*.csv`` to a typed table or to its quarantine.
 
-    The two are partitions of one file sink, whose log commits each batch exactly once for both.
+    The two are partitions of one file sink, whose log commits each batch exactly once for both. Spark's own file
+    source would hide names that begin with ``_`` or ``.``, and keep every name in the driver. So tasks list the
+    folders, new paths are appended to ``<folder>/arrivals``, and the stream reads the files that appear there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = MARINE) -> None:
@@ -34,23 +38,11 @@ class SnapshotIngest:
     def start(self, collectors: str, interval: str | None = None, files_per_batch: int = 100_000) -> StreamingQuery:
         """Take up the files that no earlier start has loaded."""
         root = qualify(self.spark, collectors)
-        # If some file has an unusual name, a plain lookup reads other files twice. A recursive one does not.
-        files = (
-            file_stream(small_file_session(self.spark))
-            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-            .text(f"{root}/*/{self.layout.feed}", wholetext=True, pathGlobFilter="*.csv")
-            .selectExpr("_metadata.file_path", "value AS file_text")
-            .withColumn("file_path", relative_path(F.col("file_path"), root))
-            .where(snapshot_feed(F.col("file_path")) == self.layout.feed)
-        )
-        lines = check_snapshot_rows(split_csv_files(files), self.layout).withColumns(
-            {
-                "values": F.expr("if(reason IS NULL, NULL, `values`)"),
-                "outcome": F.expr("if(reason IS NULL, 'accepted', 'rejected')"),
-            }
-        )
-        writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.folder}/lines")
-        return start(writer, self.folder, interval)
+        if interval is None:
+            return self._catch_up(root, files_per_batch)
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.foreachBatch(lambda *_: self._catch_up(root, files_per_batch).awaitTermination())
+        return start(writer, f"{self.folder}/clock", interval)
 
     def accepted(self) -> DataFrame:
         """The loaded rows, each with its file and its number among that file's data lines."""
@@ -60,6 +52,25 @@ class SnapshotIngest:
         """The rejected lines, with their values as the file had them."""
         return self._lines("rejected").drop("outcome", *self.layout.names)
 
+    def _catch_up(self, root: str, files_per_batch: int) -> StreamingQuery:
+        arrivals, per_list = f"{self.folder}/arrivals", min(files_per_batch, _PATHS_PER_LIST)
+        make_folder(self.spark, arrivals)
+        present = find_files(self.spark, [f"{root}/*/{self.layout.feed}"], "*.csv", missing_ok=True).select("path")
+        new = present.join(self.spark.read.schema(_ARRIVAL_DDL).parquet(arrivals), "path", "left_anti")
+        new.hint("rebalance").write.option("maxRecordsPerFile", per_list).parquet(arrivals, mode="append")
+
+        lists = file_stream(self.spark).option("maxFilesPerTrigger", files_per_batch // per_list)
+        files = read_files(lists.schema(_ARRIVAL_DDL).parquet(arrivals), root)
+        files = files.withColumn("file_path", relative_path(F.col("file_path"), open_folder(root)[1]))
+        lines = check_snapshot_rows(split_csv_files(files), self.layout).withColumns(
+            {
+                "values": F.expr("if(reason IS NULL, NULL, `values`)"),
+                "outcome": F.expr("if(reason IS NULL, 'accepted', 'rejected')"),
+            }
+        )
+        writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.folder}/lines")
+        return start(writer, self.folder, None)
+
     def _lines(self, outcome: str) -> DataFrame:
         reader = self.spark.read.schema(f"{_VERDICT_DDL}, {self.layout.ddl}, outcome string")
         return reader.parquet(f"{self.folder}/lines").where(F.col("outcome") == outcome)

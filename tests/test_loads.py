@@ -58,7 +58,7 @@ def test_only_the_first_line_of_each_file_is_skipped_wherever_splits_fall(spark,
     lines = ["header", "", *(f"{'가' * (number % 4)}{number}" for number in range(15))]
     files = {"a.csv": "\n".join(["header", *lines]), "b.csv": "header\r\nlast\r\n", "c.csv": "h", "d.csv": "h\n1"}
     read = read_data_lines(spark, write_text_files(tmp_path, files), split_size)
-    assert sorted(row.line_text for row in read.collect()) == sorted([*lines, "last", "1"])
+    assert rows_of(read.select("line_no", "line_text")) == sorted([*enumerate(lines, start=2), (2, "last"), (2, "1")])
 
 
 def test_consolidation_stores_by_year_and_sets_bad_lines_aside(spark, tmp_path):

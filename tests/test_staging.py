@@ -8,13 +8,22 @@ from pathlib import Path
 
 import pytest
 
+from obsflow.plain_sql import plain_sql
 from obsflow.plans.staging.merge import merge_snapshots
-from obsflow.plans.staging.publish import publish_archive, publish_folder
+from obsflow.plans.staging.publish import publish, publish_archive, publish_folder
+from obsflow.plans.warehouse.consolidate import consolidate
+from obsflow.plans.warehouse.loads import LAYOUTS, load_table
+from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_SURFACE
+from obsflow.schemas import MARINE
+from obsflow.sources.checked import CheckedTable
+from obsflow.sources.files import find_files, list_files
 from obsflow.sources.staged import read_data_lines
 from obsflow.sources.stored import VersionedFolder
 from obsflow.sources.tables import read_table
+from obsflow.streaming.snapshots import SnapshotIngest
 from tests.builders import file_stamps, read_text_files, write_text_files
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, duck, rows_of
+from tests.events import recording
 
 
 def exported_records(spark, folder: Path) -> list[dict[str, str]]:
@@ -97,3 +106,53 @@ def test_errors_other_than_a_missing_object_are_raised(spark, tmp_path, source,
     (tmp_path / "loop").symlink_to(tmp_path / "loop")
     with pytest.raises(OSError):
         publish_folder(spark, str(tmp_path / source), f"file://{tmp_path / target}")
+
+
+def test_six_thousand_extra_columns_merge(spark, tmp_path):
+    wide = {"TM": "20240101"} | {f"X{number}": str(number) for number in range(6000)}
+    files = {"1.csv": f"{','.join(wide)}\n{','.join(wide.values())}\n", "2.csv": '\ufeff\r\n\nTM,"a,b"\r\n20240102,c'}
+    merged = merge_snapshots(spark, [write_text_files(tmp_path / "land", files)], "surface", str(tmp_path / "export"))
+    assert rows_of(merged.select("tm")) == [("20240101",), ("20240102",)]
+    assert exported_records(spark, tmp_path / "export") == [wide, {"TM": "20240102", "a,b": "c"}]
+
+
+def test_files_of_any_name_are_merged_consolidated_and_ingested(spark, tmp_path):
+    paths = ["a/marine/1.csv", "a/marine/_2.csv", "a/marine/.3.csv", "_b/marine/4:00 [%41].csv"]
+    root = write_text_files(tmp_path / "in", {path: f"STN_ID\n{number}\n" for number, path in enumerate(paths)})
+    assert merge_snapshots(spark, [f"{root}/*/marine"], "marine", str(tmp_path / "export")).count() == 4
+    assert consolidate([f"{root}/{{a,_b}}/marine"], MARINE, CheckedTable(spark, str(tmp_path / "table"))).count() == 4
+    ingest = SnapshotIngest(spark, str(tmp_path / "job"))
+    ingest.start(root).awaitTermination()
+    assert rows_of(ingest.accepted().select("stn_id", "file_path")) == list(enumerate(paths))
+
+
+@pytest.mark.parametrize("table", [RAW_SURFACE, RAW_MARINE])
+def test_merging_publishing_and_loading_loses_no_row_to_extra_columns(
+    spark, sample_dir, warehouse, tmp_path, caplog, table
+):
+    layout, archived = LAYOUTS[table], read_table(spark, sample_dir, "snapshot_files").collect()
+    root = write_text_files(tmp_path / "in", {file.file_path: file.file_text for file in archived})
+    merge_snapshots(spark, [f"{root}/*/{layout.feed}"], layout.feed, str(tmp_path / "export"))
+    publish(spark, str(tmp_path / "export"), str(tmp_path / "stage" / layout.staged_name))
+    assert len(VersionedFolder(spark, str(tmp_path / "stage" / layout.staged_name)).schema()) > len(layout.fields)
+    with caplog.at_level(logging.WARNING, "obsflow"):
+        loaded = load_table(warehouse, table, str(tmp_path / "stage"))
+    assert_same_rows(loaded, duck(sample_dir, plain_sql(f"consolidate_{layout.feed}_snapshots")))
+    assert f"Loaded {loaded.count()} lines" in caplog.text
+
+
+def test_flat_folders_are_listed_by_tasks(spark, tmp_path):
+    files = {f"{folder}{number}.csv": "x" for folder in ("", "a/", "a/b/c/d/") for number in range(50)}
+    root = write_text_files(tmp_path / "in", files)
+    with recording(spark, tmp_path / "events") as events:
+        assert rows_of(list_files(spark, root)) == [(path, 1) for path in sorted(files)]
+        assert find_files(spark, [root, f"{root}/?"], "1*.csv").count() == 22
+        assert [sum(events.per_task(node)) for node in events.nodes("LocalTableScan")] == [1, 2]
+
+
+def test_one_file_is_published_under_a_key_of_its_own(spark, tmp_path):
+    for text, action, stored in [("one", "upload", "one"), ("two", "skip", "one"), ("three", "replace", "three")]:
+        write_text_files(tmp_path, {"local.csv": text})
+        plan = publish(spark, str(tmp_path / "local.csv"), str(tmp_path / "store/raw/key.csv"))
+        assert rows_of(plan.select("path", "action")) == [("key.csv", action)]
+        assert read_text_files(tmp_path / "store") == {"raw/key.csv": stored}
