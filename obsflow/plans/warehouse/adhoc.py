@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import time
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.plans.warehouse import marts
 from obsflow.plans.warehouse.journal import logged
+from obsflow.plans.warehouse.statements import execute, split_statements
 from obsflow.plans.warehouse.tables import RAW_MARINE, RAW_STATIONS, RAW_SURFACE
 from obsflow.session import run_together, session_settings
-from obsflow.sources.catalog import Warehouse
+from obsflow.sources.catalog import MissingTableError, Warehouse
 from obsflow.sources.scratch import cut_lineage, scratch_folder
 from obsflow.sources.tables import read_table, table_path
 
@@ -35,17 +41,61 @@ SELECT obs_date, coalesce(land_rows, 0) AS land_rows, land_temp, coalesce(sea_ro
 FROM land FULL JOIN sea USING (obs_date)
 """
 
+# Corrects the sea readings in a work table. Two statements fail on purpose, to show that they change nothing.
+CORRECT_SEA_READINGS = """
+CREATE OR REPLACE TABLE analytics.sea_work (
+    tm_kst TIMESTAMP_NTZ, stn_id BIGINT, stn_ko STRING, "해수면 온도" DOUBLE, "기온" DOUBLE
+);
+INSERT INTO analytics.sea_work SELECT tm_kst, stn_id, stn_ko, tw_c, ta_c FROM raw_data.marine_kor;
+TRUNCATE TABLE analytics.sea_work;
+INSERT INTO analytics.sea_work SELECT tm_kst, stn_id, stn_ko, tw_c, ta_c FROM raw_data.marine_kor;
+DELETE FROM analytics.sea_work WHERE "해수면 온도" = -99 AND "기온" = -99;
+UPDATE analytics.sea_work SET "기온" = NULL WHERE "기온" = -99;
+CREATE OR REPLACE TABLE analytics.sea_fixed AS SELECT * FROM analytics.sea_work;
+CREATE OR REPLACE TABLE analytics.sea_fixed AS
+    SELECT to_date(tm_kst) AS obs_date, stn_id, stn_ko, "해수면 온도", "기온" FROM analytics.sea_fixed;
+INSERT OVERWRITE analytics.sea_fixed
+    SELECT * FROM analytics.sea_fixed UNION ALL SELECT NULL, NULL, raise_error('fails on purpose'), NULL, NULL;
+DROP TABLE analytics.sea_work;
+INSERT INTO analytics.sea_fixed SELECT to_date(tm_kst), stn_id, stn_ko, "해수면 온도", "기온" FROM analytics.sea_work;
+"""
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """How one statement of a script went: its ``rows``, or else its ``error``."""
+
+    statement: str
+    seconds: float
+    rows: DataFrame | None
+    error: Exception | None
+
 
 def run_sql(warehouse: Warehouse, statement: str, into: str | None = None) -> DataFrame:
     """Run one Spark SQL statement in which double quotes name columns, and log its outcome and time.
 
-    The statement runs to its end here, so that the log tells the truth about it. Its result may be of any
+    ``CREATE [OR REPLACE] TABLE``, ``INSERT``, ``UPDATE``, ``DELETE``, ``TRUNCATE`` and ``DROP TABLE`` are stored
+    in the warehouse whole or not at all. Other statements that write raise ``UnsupportedStatementError``.
+
+    The statement runs to its end here, so that the log tells the truth about it. A query's result may be of any
     size: it goes to a checkpoint, or creates or replaces the warehouse table ``into``.
     """
-    warehouse.offer(warehouse.names())
-    with logged(" ".join(statement.split())), session_settings(warehouse.spark, _STANDARD_QUOTING):
-        result = warehouse.spark.sql(statement)
-        return cut_lineage(result) if into is None else warehouse.replace(into, result)
+    warehouse.offer()
+    return _run(warehouse, statement, into)
+
+
+def run_script(warehouse: Warehouse, script: str) -> list[Outcome]:
+    """Run statements separated by semicolons as ``run_sql`` does, one after another, going on past failures."""
+    warehouse.offer()
+    outcomes = []
+    for statement in split_statements(script):
+        started, rows, error = time.perf_counter(), None, None
+        try:
+            rows = _run(warehouse, statement)
+        except (PySparkException, Py4JJavaError, MissingTableError, ValueError, OSError) as failure:
+            error = failure
+        outcomes.append(Outcome(statement, time.perf_counter() - started, rows, error))
+    return outcomes
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = LAND_AND_SEA_BY_DAY) -> DataFrame:
@@ -62,3 +112,19 @@ def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = LAND_AND_SEA_
     )
     marts.build_annual_trend(warehouse)
     return run_sql(warehouse, statement)
+
+
+def sql_write_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the sea readings with a script of writing statements, and return the table that it leaves."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.link(RAW_MARINE, table_path(data_dir, "marine_obs"), read_table(spark, data_dir, "marine_obs").schema)
+    run_script(warehouse, CORRECT_SEA_READINGS)
+    return warehouse.read("analytics.sea_fixed").withColumnsRenamed({"해수면 온도": "sea_temp", "기온": "air_temp"})
+
+
+def _run(warehouse: Warehouse, statement: str, into: str | None = None) -> DataFrame:
+    with logged(" ".join(statement.split())), session_settings(warehouse.spark, _STANDARD_QUOTING):
+        result = execute(warehouse, statement)
+        if into is not None:
+            return warehouse.replace(into, result)
+        return cut_lineage(result) if result.columns else result

@@ -49,6 +49,7 @@ _ALL: tuple[Query, ...] = (
     marts.annual_temperature_trend,
     refresh.warehouse_refresh,
     adhoc.adhoc_sql,
+    adhoc.sql_write_script,
     chains.surface_reports_to_trend,
     chains.marine_reports_to_mart,
     observations.surface_reports_to_observations,

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from obsflow.sources.files import qualify, subfolders
-from obsflow.sources.stored import StoredTable
+from obsflow.sources.stored import WHOLE, StoredTable
 
 _TABLE_NAME = re.compile(r"[a-z]\w*\.[a-z]\w*", re.ASCII | re.IGNORECASE)
 
@@ -27,6 +27,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = qualify(spark, folder)
+        self._linked: set[str] = set()
 
     def table(self, name: str) -> StoredTable:
         """The storage behind ``database.table``."""
@@ -36,8 +37,11 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """Every table that has been built here."""
-        found = (f"{base}.{table}" for base in subfolders(self.folder) for table in subfolders(f"{self.folder}/{base}"))
-        return [name for name in found if _TABLE_NAME.fullmatch(name) and self.table(name).exists()]
+        return [name for name in self._names_ever_used() if self.table(name).exists()]
+
+    def has(self, name: str) -> bool:
+        """Whether the table is stored here, or stands for data that was linked."""
+        return self.table(name).exists() or name.lower() in self._linked
 
     def read(self, name: str) -> DataFrame:
         """The table's rows as they are now; a later replacement does not disturb the reader."""
@@ -52,15 +56,58 @@ class Warehouse:
         self.offer([name])
         return stored
 
-    def offer(self, names: Iterable[str]) -> None:
-        """Point the session catalog at the current version of each of these tables that exists."""
-        for name in names:
+    def insert(self, name: str, fill: Callable[[str], None], *, overwrite: bool = False) -> None:
+        """Let ``fill`` insert into an empty twin of a table, then add its rows or put them in the table's place.
+
+        The table's own files are not touched, so a failure changes nothing and the new rows may come from them.
+        """
+        table, old = self.table(name), self.spark.table(name)
+        version = table.new_version()
+        twin = f"{name}_{version.replace('-', '_')}"
+        self._point(twin, table.path(version), old.schema)
+        try:
+            fill(twin)
+        finally:
+            self._forget(twin)
+        if overwrite:
+            table.commit({WHOLE: version}, old.schema)
+        else:
+            if not table.exists():
+                table.replace(old)
+            table.append_version(version, old.schema)
+        self.offer([name])
+
+    def drop(self, name: str) -> None:
+        """Remove a table for this and every later session. No file is deleted."""
+        self.table(name).drop()
+        self._linked.discard(name.lower())
+        self._forget(name)
+
+    def offer(self, names: Iterable[str] | None = None) -> None:
+        """Bring the session catalog up to date with these tables, or with all: built, replaced or dropped."""
+        for name in self._names_ever_used() if names is None else names:
             table = self.table(name)
             if table.exists():
-                self.link(name, table.location(), table.schema())
+                self._point(name, table.pattern(), table.schema())
+            elif not self.has(name):
+                self._forget(name)
 
     def link(self, name: str, location: str, schema: StructType) -> None:
-        """Offer the Parquet data at ``location`` under a table name, without copying it."""
+        """Offer the Parquet data at ``location`` under a table name. A statement that changes it changes a copy."""
+        self._point(name, location, schema)
+        self._linked.add(name.lower())
+
+    def _names_ever_used(self) -> list[str]:
+        found = (f"{base}.{table}" for base in subfolders(self.folder) for table in subfolders(f"{self.folder}/{base}"))
+        return [name for name in found if _TABLE_NAME.fullmatch(name)]
+
+    def _forget(self, name: str) -> None:
+        """Take a pointer out of the session catalog. Dropping a table of the catalog's own would delete its files."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _point(self, name: str, location: str, schema: StructType) -> None:
         spark, database = self.spark, name.partition(".")[0]
         location = qualify(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(f'{self.folder}/{database}')}")
