@@ -18,11 +18,12 @@ from obsflow.plans.extract.dictionary import refresh_dictionary
 from obsflow.plans.extract.requests import fetch_all, plan_requests, runs_without_slots, single_run
 from obsflow.plans.extract.resume import resume_backfills
 from obsflow.plans.staging.merge import merge_snapshots
-from obsflow.plans.staging.publish import publish_folder
-from obsflow.plans.warehouse.adhoc import run_sql
+from obsflow.plans.staging.publish import publish
+from obsflow.plans.warehouse.adhoc import run_script, run_sql
 from obsflow.plans.warehouse.chains import run_marine_chain, run_surface_chain
 from obsflow.plans.warehouse.loads import load_table
 from obsflow.plans.warehouse.refresh import refresh, summarize
+from obsflow.plans.warehouse.statements import split_statements
 from obsflow.plans.warehouse.tables import RAW_STATIONS, TABLES
 from obsflow.queries import QUERIES
 from obsflow.schemas import MARINE, MARINE_OBS_DDL, SURFACE_OBS_DDL, observation_layout
@@ -115,8 +116,8 @@ def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Copy the new and resized files of a folder or an export to the stage."""
-    return publish_folder(spark, options.source, options.target)
+    """Copy a file to a key, or a folder or an export to the stage, where new or resized."""
+    return publish(spark, options.source, options.target)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -127,9 +128,15 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run one SQL statement over the warehouse."""
-    statement = options.file.read_text(encoding="utf-8") if options.file else options.statement
-    return run_sql(Warehouse(spark, options.warehouse), statement, options.into)
+    """Run SQL over the warehouse. A script goes on past failures, then raises them or shows its last result."""
+    text = options.file.read_text(encoding="utf-8") if options.file else options.statement
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.into or len(split_statements(text)) < 2:
+        return run_sql(warehouse, text, options.into)
+    outcomes = run_script(warehouse, text)
+    if errors := [outcome.error for outcome in outcomes if outcome.error]:
+        raise ExceptionGroup(f"{len(errors)} of {len(outcomes)} statements failed", errors)
+    return outcomes[-1].rows
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -178,7 +185,7 @@ def _service(spark: SparkSession, options: Namespace) -> Service:
     if KEY_VARIABLE not in os.environ:
         raise ValueError(f"Put the service's access key in the environment variable {KEY_VARIABLE}")
     client = HttpClient(options.url, os.environ[KEY_VARIABLE], options.timeout)
-    return LiveService(client, _answer_store(spark, options), options.tasks)
+    return LiveService(client, _answer_store(spark, options), options.tasks, refetch=options.refetch)
 
 
 def _answer_store(spark: SparkSession, options: Namespace) -> StoredTable:
@@ -214,6 +221,7 @@ def _add_fetching_commands(add: Callable[[Command], ArgumentParser]) -> None:
         source.add_argument("--replay", metavar="DATA", help="answer --runs from the answers in this data folder")
         parser.add_argument("--tasks", type=int, default=LiveService.tasks, help="Spark tasks that call the service")
         parser.add_argument("--timeout", type=float, default=HttpClient.timeout, help="seconds allowed per request")
+        parser.add_argument("--refetch", action="store_true", help="ask again for slots that have a stored answer")
         parser.add_argument("--runs", help="a Parquet table of fetch runs, instead of the one range given here")
         parser.add_argument("--stations", help="ids joined by colons (default all)")
         parser.add_argument("--start", help="20240301, or 202403011400 at sea; ranges may use dashes (default now)")
@@ -231,9 +239,9 @@ def _add_table_commands(add: Callable[[Command], ArgumentParser]) -> None:
     merge.add_argument("folders", nargs="+", help="folders of snapshots, or quoted glob patterns")
     merge.add_argument("--export", required=True)
 
-    publish = add(_publish)
-    publish.add_argument("source")
-    publish.add_argument("target")
+    copy = add(_publish)
+    copy.add_argument("source")
+    copy.add_argument("target")
 
     rebuild = add(_refresh)
     rebuild.add_argument("tables", nargs="*", help="table names (default all six)")

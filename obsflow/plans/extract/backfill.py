@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from obsflow.plans.extract.requests import SLOT_DIGITS, plan_requests
 from obsflow.schemas import MARINE, SURFACE, Layout
 from obsflow.sources.files import write_files
 from obsflow.sources.scratch import materialize, scratch_folder
-from obsflow.sources.service import RecordedService, Service
+from obsflow.sources.service import EVERY_SLOT, RecordedService, Service
 from obsflow.sources.snapshots import split_csv_files
 from obsflow.sources.stored import StoredTable
 from obsflow.sources.tables import read_table
@@ -37,22 +38,31 @@ class Backfill:
 def backfill(fetch_runs: DataFrame, layout: Layout, service: Service, folder: str) -> Backfill:
     """Fetch the runs of one feed and write ``<folder>/snapshots/run-<id>/<feed>/<slot>.csv``.
 
-    All slots are fetched in parallel, but a run's snapshots end before its first failed slot, so whatever
-    is on disk is an unbroken range. A rerun replaces the snapshots it fetches and touches no others.
+    All runs are fetched together, in the service's waves of slots. Each wave is saved before the next is asked for,
+    and a run that has failed is in no later wave. Its snapshots end before its first failed slot, so whatever is on
+    disk is an unbroken range. A rerun replaces the snapshots and stop reports of its runs and touches no others.
     """
-    requests = plan_requests(fetch_runs.where(F.col("feed") == layout.feed))
-    reports = as_snapshots(parse_reports(service.ask(requests), [layout.feed]))
-
+    runs = fetch_runs.where(F.col("feed") == layout.feed)
     stop_table = StoredTable(fetch_runs.sparkSession, f"{folder}/stops/{layout.feed}")
-    stops = stop_table.replace(first_failures(reports))
-    kept = reports.join(stops.select("run_id", "failed_no"), "run_id", "left").where(
-        "failed_no IS NULL OR request_no < failed_no"
-    )
-    written = write_run_snapshots(kept, folder)
-    log.info("Wrote %d %s snapshots; runs that stopped are in %s", written, layout.feed, stop_table.location())
-    records = bind_by_name(split_csv_files(kept), layout.fields, "run_id", "slot")
+    requests, asked, waves = plan_requests(runs), 0, []
+    for size in service.waves():
+        wave = requests.where(F.col("request_no") <= asked + size)
+        reports = as_snapshots(parse_reports(service.ask(wave), [layout.feed]))
+        failures = first_failures(reports)
+        earlier = stop_table.read(like=failures)
+        stops = stop_table.replace(failures.unionByName(earlier if waves else earlier.join(runs, "run_id", "left_anti")))
+        kept = reports.join(stops.select("run_id", "failed_no"), "run_id", "left")
+        waves.append(kept.where("failed_no IS NULL OR request_no < failed_no"))
+        written = write_run_snapshots(waves[-1], folder)
+        log.info("Wrote %d %s snapshots; runs that stopped are in %s", written, layout.feed, stop_table.location())
+
+        asked += size
+        requests = plan_requests(runs.join(stops, "run_id", "left_anti")).where(F.col("request_no") > asked)
+        if size == EVERY_SLOT or requests.isEmpty():
+            break
+    records = bind_by_name(split_csv_files(reduce(DataFrame.unionByName, waves)), layout.fields, "run_id", "slot")
     rows = records.selectExpr("run_id", "slot", "row_no", *text_columns(layout.fields))
-    return Backfill(f"{folder}/snapshots/*/{layout.feed}", rows, stops)
+    return Backfill(f"{folder}/snapshots/*/{layout.feed}", rows, stops.join(runs, "run_id", "left_semi"))
 
 
 def as_snapshots(reports: DataFrame, *carried: str) -> DataFrame:
@@ -71,10 +81,11 @@ def first_failures(reports: DataFrame) -> DataFrame:
     return first.select("run_id", "feed", "failure.*")
 
 
-def write_run_snapshots(reports: DataFrame, folder: str) -> int:
+def write_run_snapshots(reports: DataFrame, folder: str, *, keep_existing: bool = False) -> int:
     """Write each report's ``file_text`` as the snapshot of its run and slot."""
     path = F.format_string("run-%d/%s/%s.csv", "run_id", "feed", "slot")
-    return write_files(reports.select(path.alias("path"), F.col("file_text").alias("content")), f"{folder}/snapshots")
+    files = reports.select(path.alias("path"), F.col("file_text").alias("content"))
+    return write_files(files, f"{folder}/snapshots", keep_existing=keep_existing)
 
 
 def recorded_service(spark: SparkSession, data_dir: str, layout: Layout) -> RecordedService:

@@ -24,10 +24,10 @@ SLOT_DIGITS = {"surface": 8, "marine": 12}
 _ASKED = ("feed", "network", "start_text", "end_text", "stn_list")
 
 
-def as_fetch_runs(ranges: DataFrame) -> DataFrame:
+def as_fetch_runs(ranges: DataFrame, submitted_at: Column) -> DataFrame:
     """Give each range a ``run_id`` that follows from what it asks for, so that asking again continues it."""
     run_id = f"bigint(conv(left(md5(concat_ws('|', {', '.join(_ASKED)})), 15), 16, 10)) AS run_id"
-    return ranges.selectExpr(run_id, *_ASKED)
+    return ranges.selectExpr(run_id, *_ASKED).withColumn("submitted_at", submitted_at.cast("timestamp_ntz"))
 
 
 def single_run(
@@ -39,11 +39,13 @@ def single_run(
     network: str | None = None,
 ) -> DataFrame:
     """One fetch run. Observations without a start are those of now, and without an end those of one slot."""
+    now = datetime.now(SERVICE_ZONE).replace(tzinfo=None)
     if feed in SLOT_DIGITS:
-        start = start or datetime.now(SERVICE_ZONE).strftime("%Y%m%d%H%M")[: SLOT_DIGITS[feed]]
+        start = start or now.strftime("%Y%m%d%H%M")[: SLOT_DIGITS[feed]]
         end = end or start
     asked = zip(_ASKED, (feed, network, start, end, stations))
-    return as_fetch_runs(spark.range(1).select(*(F.lit(text).cast("string").alias(name) for name, text in asked)))
+    one_range = spark.range(1).select(*(F.lit(text).cast("string").alias(name) for name, text in asked))
+    return as_fetch_runs(one_range, F.lit(now.isoformat()))
 
 
 def with_bounds(fetch_runs: DataFrame) -> DataFrame:
@@ -73,12 +75,13 @@ def slot_name(request_no: Column) -> Column:
     return F.when(F.col("feed") == "marine", F.concat(day, time_of_day)).otherwise(day)
 
 
-def plan_requests(fetch_runs: DataFrame, *, describe_fields: bool = False) -> DataFrame:
+def plan_requests(fetch_runs: DataFrame, *carried: str, describe_fields: bool = False) -> DataFrame:
     """One row per request: ``run_id``, ``request_no``, ``feed``, ``network``, ``slot``, ``query_string``.
 
     Observation runs ask once a day from start through end, and for nothing if their bounds are unreadable
     or reversed. A catalogue run asks once. The query string has neither address nor access key.
-    ``describe_fields`` asks every feed to explain its fields, as land reports always do.
+    ``describe_fields`` asks every feed to explain its fields, as land reports always do. Any ``carried`` columns
+    of the runs follow.
     """
     is_catalogue, on_land = F.col("feed") == "stations", F.col("feed") == "surface"
     requests = F.when(is_catalogue, 1).otherwise(F.col("planned").cast("int"))
@@ -105,7 +108,7 @@ def plan_requests(fetch_runs: DataFrame, *, describe_fields: bool = False) -> Da
                 ),
             }
         )
-        .select("run_id", "request_no", "feed", "network", "slot", query_string.alias("query_string"))
+        .select("run_id", "request_no", "feed", "network", "slot", query_string.alias("query_string"), *carried)
     )
 
 

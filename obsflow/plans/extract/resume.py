@@ -11,8 +11,8 @@ from obsflow.operators.reports import OBSERVATION_FEEDS, arrival, is_intact, par
 from obsflow.plans.extract.backfill import as_snapshots, write_run_snapshots
 from obsflow.plans.extract.requests import plan_requests, slot_name, with_bounds
 from obsflow.sources.scratch import materialize, scratch_folder
-from obsflow.sources.service import RecordedService, Service
-from obsflow.sources.stored import StoredTable
+from obsflow.sources.service import EVERY_SLOT, RecordedService, Service
+from obsflow.sources.stored import WHOLE, StoredTable
 from obsflow.sources.tables import read_table, read_texts
 
 log = logging.getLogger(__name__)
@@ -24,36 +24,58 @@ _COUNTS = ["done", "stops", "data_lines"]
 def resume_backfills(fetch_runs: DataFrame, service: Service, folder: str) -> DataFrame:
     """Take each observation run on from its first slot that is not done, as far as the service allows.
 
-    A run gets past a slot once some attempt at it is intact. Progress is kept in ``<folder>/progress``, so
-    any later process continues there: done slots are never requested or written again, and a call that
-    gets no new answer writes nothing. Returns per run how many slots are ``planned`` and ``done``, the
-    failed attempts that held it up (``stops``), its ``data_lines``, and the ``next_slot`` to fetch.
+    A run gets past a slot once some attempt at it is intact. Runs advance together in the service's waves, and one
+    that is held up is in no later wave. Progress is committed to ``<folder>/progress`` after every wave, so any
+    later process continues there: done slots are never requested or written again, and a call that gets no new
+    answer writes nothing. Returns per run how many slots are ``planned`` and ``done``, the failed attempts that
+    held it up (``stops``), its ``data_lines``, and the ``next_slot`` to fetch.
     """
     table = StoredTable(fetch_runs.sparkSession, f"{folder}/progress")
+    _write_owed_snapshots(table, folder, keep_existing=True)
     runs = fetch_runs.where(F.col("feed").isin(*OBSERVATION_FEEDS))
+    for size in service.waves():
+        unhindered = _take_wave(runs, size, service, table)
+        _write_owed_snapshots(table, folder, keep_existing=False)
+        if size == EVERY_SLOT or (runs := materialize(runs.join(unhindered, "run_id", "left_semi"), "runs")).isEmpty():
+            break
+    return table.read().drop("last_failure")
+
+
+def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drive every observation run as far as the stored answers go, and return each run's progress."""
+    service = RecordedService(read_texts(spark, data_dir, "api_responses"))
+    return resume_backfills(read_table(spark, data_dir, "fetch_runs"), service, scratch_folder(spark, "resume"))
+
+
+def _take_wave(runs: DataFrame, size: int, service: Service, table: StoredTable) -> DataFrame:
+    """Ask for each run's next ``size`` slots and commit. Returns the runs that got past them all and have more."""
     stored = table.read(like=_not_started(runs))
     before = (
         with_bounds(runs)
         .join(stored.select("run_id", *_COUNTS, "last_failure"), "run_id", "left")
         .fillna(0, _COUNTS)
     )
+    attempts = _new_attempts(before, size, service)
+    slots = materialize(_slots_reached(attempts), "slots")
+    if not (table.exists() and slots.isEmpty() and runs.join(stored, "run_id", "left_anti").isEmpty()):
+        consumed = attempts.join(slots, _REQUEST).where("success IS NULL OR arrival <= success")
+        progress = _advance(before, consumed).unionByName(stored.join(runs, "run_id", "left_anti"))
+        owed = table.write_version(consumed.where(is_intact()).select("run_id", "feed", "slot", "file_text"))
+        table.commit({WHOLE: table.write_version(progress)}, progress.schema, owed=owed)
+    passed = slots.groupBy("run_id").agg(F.count("success").alias("passed")).where(F.col("passed") == size)
+    return table.read().where("done < planned").join(passed, "run_id", "left_semi")
 
-    attempts = _new_attempts(runs, before, service)
-    slots = materialize(_slots_reached(attempts, before), "slots")
-    if table.exists() and slots.isEmpty() and runs.join(stored, "run_id", "left_anti").isEmpty():
-        return stored.drop("last_failure")
 
-    consumed = attempts.join(slots, _REQUEST).where("success IS NULL OR arrival <= success")
-    written = write_run_snapshots(consumed.where(is_intact()), folder)
-    log.info("Wrote %d snapshots to %s", written, folder)
-    of_other_runs = stored.join(runs, "run_id", "left_anti")
-    return table.replace(_advance(before, consumed).unionByName(of_other_runs)).drop("last_failure")
+def _write_owed_snapshots(table: StoredTable, folder: str, *, keep_existing: bool) -> None:
+    """A wave's snapshots are committed with its progress and become files afterwards, at the latest on a restart.
 
-
-def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drive every observation run as far as the stored answers go, and return each run's progress."""
-    service = RecordedService(read_texts(spark, data_dir, "api_responses"))
-    return resume_backfills(read_table(spark, data_dir, "fetch_runs"), service, scratch_folder(spark, "resume"))
+    So there is never a file of a slot that does not count as done.
+    """
+    if owed := table.note("owed"):
+        reports = table.spark.read.schema("run_id bigint, feed string, slot string, file_text string")
+        written = write_run_snapshots(reports.parquet(table.path(owed)), folder, keep_existing=keep_existing)
+        log.info("Wrote %d snapshots to %s", written, folder)
+        table.commit(table.parts(), table.schema(), owed=None)
 
 
 def _not_started(runs: DataFrame) -> DataFrame:
@@ -67,30 +89,25 @@ def _not_started(runs: DataFrame) -> DataFrame:
     )
 
 
-def _new_attempts(runs: DataFrame, before: DataFrame, service: Service) -> DataFrame:
-    """The parsed attempts at open slots, without those that an earlier call has counted."""
-    open_requests = (
-        plan_requests(runs)
-        .join(before.select("run_id", "done", "last_failure"), "run_id")
-        .where("request_no > done")
-    )
+def _new_attempts(before: DataFrame, size: int, service: Service) -> DataFrame:
+    """The parsed attempts at the next open slots, without those that an earlier call has counted."""
+    open_requests = plan_requests(before, "done", "last_failure").where(f"request_no - done BETWEEN 1 AND {size}")
     attempts = (
         service.ask_with_retries(open_requests)
         .withColumn("arrival", arrival())
         .where("request_no > done + 1 OR last_failure IS NULL OR arrival > last_failure")
     )
-    return as_snapshots(parse_reports(attempts, OBSERVATION_FEEDS), "arrival")
+    return as_snapshots(parse_reports(attempts, OBSERVATION_FEEDS), "arrival", "done")
 
 
-def _slots_reached(attempts: DataFrame, before: DataFrame) -> DataFrame:
+def _slots_reached(attempts: DataFrame) -> DataFrame:
     """The attempted slots whose predecessors have all succeeded, each with its first ``success``, if any."""
     # After the aggregate a run has one row per calendar day at most, however many attempts there were.
     passed = """count(success) OVER (
         PARTITION BY run_id ORDER BY request_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     return (
-        attempts.groupBy(*_REQUEST)
+        attempts.groupBy(*_REQUEST, "done")
         .agg(F.min(F.when(is_intact(), F.col("arrival"))).alias("success"))
-        .join(before.select("run_id", "done"), "run_id")
         .withColumn("passed", F.expr(passed))
         .where("request_no = done + passed + 1")
         .select(*_REQUEST, "success")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.clock import compact_day
@@ -23,7 +23,7 @@ def missing_ranges(surface_obs: DataFrame) -> DataFrame:
     )
 
 
-def runs_for_gaps(gaps: DataFrame, ids_per_run: int = 100) -> DataFrame:
+def runs_for_gaps(gaps: DataFrame, submitted_at: Column, ids_per_run: int = 100) -> DataFrame:
     """The fetch runs that ask for ``missing_ranges``, with stations that lack the same days sharing a run.
 
     A run's stations come from one stretch of ``ids_per_run`` ids. That keeps its address short even when
@@ -40,7 +40,7 @@ def runs_for_gaps(gaps: DataFrame, ids_per_run: int = 100) -> DataFrame:
             "stn_list",
         )
     )
-    return as_fetch_runs(ranges)
+    return as_fetch_runs(ranges, submitted_at)
 
 
 def yearly_completeness(surface_obs: DataFrame) -> DataFrame:
@@ -123,8 +123,9 @@ def surface_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetch runs that would close the gaps in the land stations' histories."""
-    return runs_for_gaps(surface_gap_ranges(spark, data_dir))
+    """The fetch runs that would close the gaps in the land stations' histories, dated by the latest fetch."""
+    as_of = read_table(spark, data_dir, "surface_obs").agg(F.max("fetched_at")).scalar()
+    return runs_for_gaps(surface_gap_ranges(spark, data_dir), as_of)
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,5 +5,6 @@ WITH ranges AS (
     FROM ({{surface_gap_ranges}})
     GROUP BY gap_start, gap_end, floor(stn / 100)
 )
-SELECT ('0x' || md5(concat_ws('|', feed, start_text, end_text, stn_list))[:15])::bigint AS run_id, *
+SELECT ('0x' || md5(concat_ws('|', feed, start_text, end_text, stn_list))[:15])::bigint AS run_id, *,
+       (SELECT max(fetched_at) FROM surface_obs) AS submitted_at
 FROM ranges

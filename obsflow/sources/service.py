@@ -2,34 +2,48 @@
 
 from __future__ import annotations
 
+import math
 import time
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.csv_text import strip_byte_order_mark
+from obsflow.operators.deliveries import write_deliveries
 from obsflow.operators.joins import lighter_side
 from obsflow.operators.reports import arrival, is_intact, parse_reports
 from obsflow.sources.http import ANSWER_DDL, HttpClient
+from obsflow.sources.scratch import materialize, scratch_folder
 from obsflow.sources.stored import StoredTable
 
-SLOT = ["run_id", "slot"]
+# A wave that holds every slot of every run.
+EVERY_SLOT = 2**31 - 1
 
 _ANSWER = ["response_id", "fetched_at", "status", "body"]
+_STORED_DDL = (
+    "response_id bigint, run_id bigint, feed string, network string, tm string, query_string string, "
+    f"{ANSWER_DDL}, intact boolean"
+)
 # A catalogue may be asked for without a slot, and that request has its answers too.
 _ANSWERS_REQUEST = "run_id = answered_run AND coalesce(slot, '') = answered_slot"
 
 
 class Service(Protocol):
-    """Answers requests (``run_id``, ``feed``, ``slot``, ``query_string`` and any other columns).
+    """Answers requests (``run_id``, ``feed``, ``network``, ``slot``, ``query_string`` and any other columns).
 
     An answer is its request plus ``response_id``, ``fetched_at``, ``status`` and ``body``. Reading the
     returned rows again must not ask again.
     """
 
+    def waves(self) -> Iterator[int]:
+        """How many slots of each run to ask for, time after time, before looking at which runs have stopped."""
+
     def ask(self, requests: DataFrame) -> DataFrame:
         """Exactly one row per request: its first answer, or nulls if none came."""
 
@@ -42,10 +56,15 @@ class RecordedService:
     """Replays stored answers, in the order they once came, by joining them to the requests.
 
     Reports compress so well that they would pass for a small table. The joins are therefore told never to
-    broadcast them, which would also leave all parsing to the few tasks that hold the requests.
+    broadcast them, which would also leave all parsing to the few tasks that hold the requests. Asking costs
+    nobody anything, so by default there is a single wave.
     """
 
     api_responses: DataFrame
+    wave_slots: int = EVERY_SLOT
+
+    def waves(self) -> Iterator[int]:
+        return repeat(self.wave_slots)
 
     def ask(self, requests: DataFrame) -> DataFrame:
         answer = F.struct(*_ANSWER)
@@ -64,7 +83,9 @@ class RecordedService:
 class LiveService:
     """Calls the real service from ``tasks`` Spark tasks, and stores every answer before anything reads it.
 
-    At most ``tasks * client.threads`` requests are open at a time, whatever the size of the cluster.
+    At most ``tasks * client.threads`` requests are open at a time, whatever the size of the cluster. Answers are
+    committed whenever the tasks have sent about ``requests_per_task`` each, which is all that a retried task or a
+    stop can cost. Unless told to ``refetch``, a slot that has an intact answer in the store is not asked for again.
     """
 
     client: HttpClient
@@ -72,15 +93,30 @@ class LiveService:
     tasks: int = 8
     attempts: int = 3
     retry_pause: float = 5.0
+    wave_slots: int = 256
+    requests_per_task: int = 256
+    refetch: bool = False
+
+    def waves(self) -> Iterator[int]:
+        """One slot first, so that a bad key costs one request per run. Then four times as many each time."""
+        size = 1
+        while True:
+            yield size
+            size = min(4 * size, self.wave_slots)
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        call = self.store.new_version()
-        answers = (
-            requests.repartition(self.tasks, *SLOT)
-            .mapInArrow(self.client.answer_batches, f"{requests.schema.toNullable().toDDL()}, {ANSWER_DDL}")
-            .withColumns({"response_id": F.xxhash64(F.lit(call), *SLOT), "tm": F.col("slot")})
-        )
-        return self.store.put(call, answers).drop("tm", "error")
+        spark, asked = requests.sparkSession, ["run_id", "slot", "query_string"]
+        nothing = spark.createDataFrame([], _STORED_DDL)
+        # A request without a slot asks for the present, so no stored answer equals it.
+        usable = self.store.read(like=nothing).where(F.col("intact") & F.lit(not self.refetch))
+        known = usable.withColumnRenamed("tm", "slot").groupBy(asked).agg(F.max(arrival()).alias("known"))
+        response_id = F.coalesce("known.response_id", F.xxhash64(F.lit(uuid.uuid4().hex), *asked))
+        planned = materialize(requests.join(known, asked, "left").withColumn("response_id", response_id), "requests")
+        self._fetch(planned.where("known IS NULL").dropDuplicates(["response_id"]), nothing.columns)
+
+        answers = self.store.read(like=nothing).select(*_ANSWER)
+        answered = lighter_side(planned.drop("known"), "requests").join(answers, "response_id")
+        return materialize(answered.select(*requests.columns, *_ANSWER), "answers")
 
     def ask_with_retries(self, requests: DataFrame) -> DataFrame:
         answers = [self.ask(requests)]
@@ -92,6 +128,18 @@ class LiveService:
             answers.append(self.ask(failed))
         return reduce(DataFrame.unionByName, answers)
 
+    def _fetch(self, requests: DataFrame, stored_columns: list[str]) -> None:
+        """Send the requests in committed lots of bounded size."""
+        spark, lots = requests.sparkSession, math.ceil(requests.count() / (self.tasks * self.requests_per_task))
+        if not lots:
+            return
+        requests = requests.selectExpr("response_id", "run_id", "feed", "network", "slot AS tm", "query_string")
+        folder, answer_ddl = scratch_folder(spark, "lots"), f"{requests.schema.toNullable().toDDL()}, {ANSWER_DDL}"
+        for lot in write_deliveries(requests, F.pmod("response_id", F.lit(lots)), folder):
+            some = spark.read.schema(requests.schema).parquet(f"{folder}/{lot}").repartition(self.tasks, "response_id")
+            answers = parse_reports(some.mapInArrow(self.client.answer_batches, answer_ddl))
+            self.store.append(answers.withColumn("intact", is_intact()).select(stored_columns))
+
 
 def stored_answers(store: StoredTable) -> DataFrame:
     """All that a live service has stored, as ``api_responses`` with the ``error`` of unanswered requests."""

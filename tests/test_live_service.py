@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import io
+from dataclasses import replace
 from email.message import Message
-from http.client import IncompleteRead
+from http.client import HTTPResponse, IncompleteRead
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
 
+from obsflow.plans.extract.backfill import backfill
 from obsflow.plans.extract.requests import fetch_all
 from obsflow.plans.extract.resume import resume_backfills
+from obsflow.schemas import SURFACE
 from obsflow.sources import http
 from obsflow.sources.http import HttpClient, urllib_transport
 from obsflow.sources.service import LiveService, stored_answers
 from obsflow.sources.stored import StoredTable
 from tests.builders import frame, run, surface_report
 from tests.compare import rows_of
+from tests.faults import STOP
 
 BASE_URL = "https://weather.invalid/api"
 KEY = "made+up/key"  # made up for the tests; it opens nothing
@@ -62,6 +67,50 @@ def test_only_failed_requests_are_tried_again(spark, tmp_path):
     assert sorted(calls.read_text().split()) == ["20240101"] + ["20240102"] * 2 + ["20240103"] * 3
 
 
+def noting(calls, status: int, body: str):
+    """A transport that always gives the same answer, and notes each slot it is asked for in a file."""
+
+    def transport(url: str, timeout: float) -> tuple[int, str]:
+        with calls.open("a") as log:
+            log.write(f"{url.partition('tm=')[2][:8]}\n")
+        return status, body
+
+    return transport
+
+
+def test_a_bad_key_costs_one_request(spark, tmp_path):
+    years = frame(spark, "fetch_runs", [run(1, "surface", "20150101", "20251025")])
+    result = backfill(years, SURFACE, live(spark, tmp_path, noting(tmp_path / "calls", 401, "")), str(tmp_path))
+    assert rows_of(result.stops.select("failed_slot", "reason")) == [("20150101", "http_error")]
+    assert (tmp_path / "calls").read_text().split() == ["20150101"]
+
+
+def test_a_stop_keeps_the_answers_so_far_and_they_are_not_fetched_again(spark, tmp_path):
+    def append_and_stop(*arguments):
+        append(*arguments)
+        raise InterruptedError(STOP)
+
+    month, calls = frame(spark, "fetch_runs", [run(1, "surface", "20240101", "20240130")]), tmp_path / "calls"
+    service, append = live(spark, tmp_path, noting(calls, 200, surface_report())), StoredTable.append
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "append", append_and_stop)
+        fetch_all(month, replace(service, requests_per_task=5))
+    assert 0 < stored_answers(service.store).count() < 30
+    assert fetch_all(month, service).where("status = 200").count() == 30
+    assert sorted(calls.read_text().split()) == [f"202401{number:02}" for number in range(1, 31)]
+    fetch_all(month, replace(service, refetch=True))
+    assert len(calls.read_text().split()) == stored_answers(service.store).count() == 60
+
+
+def test_a_good_page_is_read_to_its_end(monkeypatch):
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(chunk), chunk) for chunk in ["가".encode() * 50_000, b"end", b""])
+    wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks)
+    response = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+    response.begin()
+    monkeypatch.setattr(http, "urlopen", lambda url, timeout: response)
+    assert urllib_transport(BASE_URL, 5) == (200, "가" * 50_000 + "end")
+
+
 @pytest.fixture
 def error_page(monkeypatch):
     """Lets every URL answer with status 404, the given bytes and the given headers."""
