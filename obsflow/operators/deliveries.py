@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.sources.files import qualify, subfolders
+from obsflow.sources.scratch import scratch_folder
 
 _PREFIX = "delivery="
 
@@ -31,14 +32,8 @@ def write_deliveries(history: DataFrame, number: Column, folder: str) -> list[st
 
 
 def split_by_year(history: DataFrame, arrived: str = "fetched_at") -> dict[str, DataFrame]:
-    """One delivery per calendar year of arrival, earliest first. A history without rows is one empty delivery.
-
-    Each is a filter on the history. For a handful of years that is faster than writing them out first.
-    """
-    years = sorted(year for (year,) in history.select(F.year(arrived)).distinct().collect())
-
-    def new_year(year: int) -> str:
-        return f"make_timestamp_ntz({year}, 1, 1, 0, 0, 0)"
-
-    bounds = {str(year): f"{arrived} >= {new_year(year)} AND {arrived} < {new_year(year + 1)}" for year in years}
-    return {name: history.where(in_year) for name, in_year in bounds.items()} or {"empty": history}
+    """One delivery per calendar year of arrival, earliest first, from a single pass over the history."""
+    spark = history.sparkSession
+    folder = scratch_folder(spark, "deliveries")
+    names = write_deliveries(history, F.year(arrived), folder)
+    return {name.removeprefix(_PREFIX): spark.read.schema(history.schema).parquet(f"{folder}/{name}") for name in names}

@@ -30,7 +30,7 @@ class LiveSurfaceMart:
 
     INPUT = tuple(_MART_NAMES)
 
-    def __init__(self, stations: DataFrame, folder: str, period: Period = "month") -> None:
+    def __init__(self, stations: DataFrame, folder: str, period: Period = "week") -> None:
         self.stations = stations
         self.folder = folder
         self.period = period
@@ -76,7 +76,7 @@ class RunningAnnualMeans:
 def stream_surface_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the land observations as a stream, and return the daily mart that it leaves."""
     work = scratch_folder(spark, "live-mart")
-    job = LiveSurfaceMart(read_table(spark, data_dir, "surface_stations"), work, period="year")
+    job = LiveSurfaceMart(read_table(spark, data_dir, "surface_stations"), work)
     replay(read_table(spark, data_dir, "surface_obs").select(*job.INPUT), SURFACE_OBS_DDL, f"{work}/inbox", job.start)
     return job.table.read().drop("fetched_at")
 

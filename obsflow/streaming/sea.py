@@ -47,7 +47,7 @@ class FirstArrivals:
         return start(readings.writeStream.foreachBatch(self.apply), self.folder, interval)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Append one batch. Each batch is one named part, so a replay takes its own place."""
+        """Append one batch. Each table commits the batch's id with its rows, so a replay adds nothing twice."""
         if self.recent.has_batch(batch_id):
             return
         is_late = F.col("fetched_at") - F.col("tm_kst") > F.lit(self.patience)
@@ -55,15 +55,15 @@ class FirstArrivals:
         diverted = batch.withColumn("reason", reason).where("reason IS NOT NULL")
         known = self.recent.read(like=batch.select(*SEA_READING))
         unseen = earliest_fetch(batch.where(reason.isNull()), SEA_READING).join(known, list(SEA_READING), "left_anti")
-        passed, _ = run_together(
+        run_together(
             batch.sparkSession,
-            lambda: self.table.put(str(batch_id), unseen.selectExpr(*batch.columns)),
-            lambda: self.set_aside.put(str(batch_id), diverted),
+            lambda: self.table.append(unseen.selectExpr(*batch.columns), batch_id),
+            lambda: self.set_aside.append(diverted, batch_id),
         )
 
         horizon = batch.agg(F.max("fetched_at") - F.lit(self.patience)).scalar()
-        keys = known.unionByName(passed.select(*SEA_READING))
-        self.recent.replace(keys.where(F.coalesce(F.col("tm_kst") >= horizon, F.lit(True))), batch_id)
+        keys = known.unionByName(batch.where(reason.isNull()).select(*SEA_READING))
+        self.recent.replace(keys.where(F.coalesce(F.col("tm_kst") >= horizon, F.lit(True))).distinct(), batch_id)
 
 
 class SeaWindows:
@@ -72,7 +72,7 @@ class SeaWindows:
     INPUT = (*SEA_READING, "wh_m", "ws_gst", "pa_hpa", "fetched_at")
     _TOTALS = {"arrivals": F.sum, "max_wave": F.max, "max_gust": F.max, "min_pressure": F.min}
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "month") -> None:
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "week") -> None:
         self.folder = folder
         self.period = period
         self.table = StoredTable(spark, f"{folder}/windows")
@@ -175,7 +175,7 @@ def stream_marine_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_marine_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the sea readings as a stream, and return the sliding windows that it leaves."""
-    return _replay(spark, data_dir, SeaWindows(spark, scratch_folder(spark, "sea-windows"), period="year"))
+    return _replay(spark, data_dir, SeaWindows(spark, scratch_folder(spark, "sea-windows")))
 
 
 def stream_latest_sea_state(spark: SparkSession, data_dir: str) -> DataFrame:

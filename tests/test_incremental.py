@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from pathlib import Path
+
+import pytest
 
 from obsflow.plain_sql import plain_sql
 from obsflow.plans.warehouse.incremental import AnnualMeans, CurrentObservations
+from obsflow.queries import QUERIES
 from obsflow.sources.tables import read_table
 from tests.builders import NOON, frame, land_day
 from tests.compare import assert_same_rows, duck, rows_of
+from tests.events import recording
 from tests.faults import stopping_before_commit
 
 
@@ -45,3 +50,11 @@ def test_a_revision_changes_or_withdraws_only_its_own_year(spark, tmp_path):
         means.apply(revision)
         assert rows_of(means.table.read()) == [(2021, 1, 30.0, 11.0, 0.0), (2022, 1, 30.0, 15.0, 0.0)]
     assert means.table.parts()["2021-01-01"] == untouched
+
+
+@pytest.mark.parametrize("name", ["surface_upsert", "annual_means_incremental"])
+def test_the_source_is_scanned_once_and_a_small_period_is_one_file(spark, sample_dir, tmp_path, name):
+    with recording(spark, tmp_path / "events") as events:
+        files = QUERIES[name](spark, sample_dir).inputFiles()
+        assert len(events.nodes("surface_obs.parquet")) == 1
+    assert len(files) == len({Path(file).parent for file in files}) > 1

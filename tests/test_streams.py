@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from obsflow.sources.tables import read_table
 from obsflow.streaming.land import LiveSurfaceMart, RunningAnnualMeans
 from obsflow.streaming.sea import FirstArrivals, SeaStateBoard, SeaWindows, SilenceAlerts
 from obsflow.streaming.snapshots import SnapshotIngest
-from tests.builders import NOON, frame, sea_reading, write_text_files
+from tests.builders import NOON, frame, land_day, sea_reading, write_text_files
 from tests.compare import assert_same_rows, duck, rows_of
 from tests.faults import stopping_before_commit
 
@@ -102,3 +103,36 @@ def test_each_snapshot_is_loaded_once_however_late_it_comes(spark, tmp_path):
     accepted = ingest.accepted().select("file_path", "row_no", "stn_id")
     assert rows_of(accepted) == [("a/marine/1.csv", 2, 1), ("b/marine/2.csv", 1, 2)]
     assert rows_of(ingest.quarantine()) == [("a/marine/1.csv", 1, "integer", 2, ["x", ""])]
+
+
+def test_with_an_interval_snapshots_are_taken_up_as_they_appear(spark, tmp_path):
+    def wait_for(ticks: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(query.recentProgress) < ticks:
+            assert query.isActive and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    ingest = SnapshotIngest(spark, str(tmp_path / "job"))
+    query = ingest.start(str(tmp_path / "in"), "1 second")
+    try:
+        wait_for(1)
+        write_text_files(tmp_path / "in", {"a/marine/1.csv": "STN_ID\n1\n"})
+        wait_for(len(query.recentProgress) + 2)
+    finally:
+        query.stop()
+        for loading in spark.streams.active:
+            loading.awaitTermination()
+    assert rows_of(ingest.accepted().select("stn_id")) == [(1,)]
+
+
+def test_one_late_row_rewrites_one_week(spark, tmp_path):
+    times = [hours_later(24 * day) for day in range(28)]
+    land = LiveSurfaceMart(frame(spark, "surface_stations", []), str(tmp_path / "land"))
+    for job, table, rows in [
+        (land, "surface_obs", [land_day(1, at.date()) for at in times]),
+        (SeaWindows(spark, str(tmp_path / "sea")), "marine_obs", [sea_reading(1, at) for at in times]),
+    ]:
+        job.apply(frame(spark, table, rows).select(*job.INPUT), 0)
+        before = set(job.table.read().inputFiles())
+        job.apply(frame(spark, table, rows[9:10]).select(*job.INPUT), 1)
+        assert (len(before), len(before - set(job.table.read().inputFiles()))) == (4, 1)
