@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
-grows, and a chain of any length needs only a logarithmic number of passes in practice.
+grows, and a chain of any length needs only a logarithmic number of passes in practice. Both steps salt their
+join, because the root of a giant component is an end of most edges.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.functions.salts import each_salt, salt_of, salts_in_use
 from obsflow.sources.scratch import cut_lineage
 
 
@@ -26,14 +28,19 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node it knows."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    salted = edges.withColumn("salt", salt_of("high"))
+    ends = salted.selectExpr("stack(2, high, low, NULL, low, NULL, salt) AS (node, lesser, salt)")
+    nodes = ends.groupBy("node").agg(F.min("lesser").alias("least"), salts_in_use(F.col("salt")).alias("salts"))
+    least = nodes.where("least IS NOT NULL").select(F.col("node").alias("low"), "least", each_salt("salts").alias("salt"))
+    return salted.join(least, ["low", "salt"], "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return edges.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+    salted = edges.withColumn("salt", salt_of("low"))
+    nodes = salted.groupBy("high").agg(F.min("low").alias("least"), salts_in_use(F.col("salt")).alias("salts"))
+    attached = salted.join(nodes.select("high", "least", each_salt("salts").alias("salt")), ["high", "salt"])
+    return attached.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

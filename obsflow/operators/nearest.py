@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from obsflow.functions.evaluation import constant
 from obsflow.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great_circle_km
@@ -65,10 +66,32 @@ def nearest(
     return _closest(in_the_open.unionByName(in_crowds.drop("place")), origin_key, k).drop("_spread")
 
 
-def within(origins: DataFrame, targets: DataFrame, km: float, *, by: Sequence[str] = ()) -> DataFrame:
-    """Join each origin to every target at most ``km`` away. Columns are as for ``nearest``."""
+def within(
+    origins: DataFrame, targets: DataFrame, km: float, *, by: Sequence[str] = (), sites: DataFrame | None = None
+) -> DataFrame:
+    """Join each origin to every target at most ``km`` away. Columns and ``sites`` are as for ``nearest``.
+
+    In a crowded cube both sides are cut into blocks of about ``CELL_CAPACITY``, and each two blocks meet apart.
+    """
     grid = _Grid(km, tuple(by))
-    return grid.pairs(grid.in_reach(origins), targets, grid.side_km)
+    census = _in_cells(targets if sites is None else sites, grid.side_km).groupBy("_cell").count()
+    crowded = census.selectExpr("_cell.*", f"ceil(count / {CELL_CAPACITY}) AS _blocks").where("_blocks > 1")
+    crowded = lighter_side(crowded, "crowded-cells").select(F.struct(*_AXES).alias("_cell"), "_blocks")
+    spark, blocks = origins.sparkSession, ("_origin_block", "_target_block")
+    cell = {f"_{axis}": F.col(f"_cell.{axis}") for axis in _AXES}
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        plain = [field.name for field in side.schema if isinstance(field.dataType, AtomicType)]
+        count = F.coalesce("_blocks", F.lit(1))
+        side = side.join(crowded, "_cell", "left").withColumn(own, F.pmod(F.xxhash64(*plain), count))
+        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), count - 1))).drop("_blocks")
+        # The rows are few and their pairs many, so Spark's sizing by bytes would give all pairs to one task.
+        return side.withColumns(cell).drop("_cell").repartition(tasks, *by, *blocks, *cell)
+
+    frontier = in_blocks(grid.in_reach(origins), *blocks)
+    placed = in_blocks(_in_cells(targets, grid.side_km), *reversed(blocks))
+    return grid.measured(frontier.join(placed.hint("merge"), [*by, *blocks, *cell])).drop(*blocks, *cell)
 
 
 def grid_cell(point: str, side_km: float) -> Column:
@@ -114,9 +137,11 @@ class _Grid:
 
     def pairs(self, frontier: DataFrame, targets: DataFrame, side_km: float) -> DataFrame:
         """Each origin with the targets in its cells that are within the radius, and their ``distance_km``."""
-        pairs = frontier.join(_in_cells(targets, side_km), [*self.by, "_cell"]).withColumn(
-            "distance_km", great_circle_km("lat", "lon", "target_lat", "target_lon")
-        )
+        return self.measured(frontier.join(_in_cells(targets, side_km), [*self.by, "_cell"]))
+
+    def measured(self, pairs: DataFrame) -> DataFrame:
+        """The candidate pairs that are within the radius, and their ``distance_km``."""
+        pairs = pairs.withColumn("distance_km", great_circle_km("lat", "lon", "target_lat", "target_lon"))
         if self.within_km is not None:
             # The straight line rules out most candidates before any trigonometry runs.
             straight = F.expr(_per_axis("(_point.@ - _target_point.@) * (_point.@ - _target_point.@)", " + "))

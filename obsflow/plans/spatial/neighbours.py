@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.clock import month_start
 from obsflow.functions.geo import cartesian_km, chord_km
+from obsflow.functions.salts import each_salt, salt_of, salts_in_use
 from obsflow.functions.validity import plausible
 from obsflow.operators.components import component_roots
 from obsflow.operators.nearest import grid_cell, nearest, within
@@ -53,7 +54,8 @@ def change_correlations(
     """The correlation of day-to-day temperature changes for each two stations at most ``within_km`` apart.
 
     Stations meet month by month with their changes packed into one row. A month is shuffled once per grid
-    cube in reach, not once per neighbour and day, and the days are unpacked straight into the aggregate.
+    cube in reach, not once per neighbour and day, and the days are unpacked straight into the aggregate. The pairs
+    of a dense area are made block by block, in many tasks.
     """
     by_day = Window.partitionBy("stn").orderBy("tm")
     # In whole billionths of a degree, so that changes that are equal on paper are equal here.
@@ -69,7 +71,7 @@ def change_correlations(
     partners = as_targets(months).withColumnRenamed("changes", "target_changes")
     correlation = "if(min(a) < max(a) AND min(b) < max(b), covar_pop(a, b) / sqrt(var_pop(a) * var_pop(b)), NULL)"
     return (
-        within(months, partners, within_km, by=["month"])
+        within(months, partners, within_km, by=["month"], sites=as_targets(land_positions(stations)))
         .where("stn < target")
         .selectExpr("stn AS stn_a", "target AS stn_b", "distance_km", "target_changes", "explode(changes) AS (day, a)")
         .withColumn("b", F.try_element_at("target_changes", "day"))
@@ -104,8 +106,10 @@ def linked_groups(stations: DataFrame, link_km: float = 10.0) -> DataFrame:
     roots = component_roots(links.selectExpr("home AS a", "node AS b"))
 
     grouped = members.join(roots, "node", "left").selectExpr("stn AS stn_id", "coalesce(root, node) AS group_id")
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").select("stn_id", "group_id", "group_size")
+    salted = grouped.withColumn("salt", salt_of("stn_id"))
+    sizes = salted.groupBy("group_id").agg(F.count("*").alias("group_size"), salts_in_use(F.col("salt")).alias("salts"))
+    sized = salted.join(sizes.withColumn("salt", each_salt("salts")), ["group_id", "salt"])
+    return sized.select("stn_id", "group_id", "group_size")
 
 
 def neighbour_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
