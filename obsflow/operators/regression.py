@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Literal
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 
 from obsflow.sources.files import open_folder, qualify, replacing
 
+log = logging.getLogger(__name__)
+
 Family = Literal["gaussian", "binomial"]
 
 _RIDGE = 1e-4
+_SETTLED = 1e-5
 # Tasks finish in any order, which moves the last bits of a sum. Rounding makes reruns agree.
 _DECIMALS = 6
 
@@ -29,6 +33,7 @@ class LinearModel:
     intercept: float = 0.0
     weights: dict[str, float] = field(default_factory=dict)
     means: dict[str, float] = field(default_factory=dict)
+    converged: bool = True
 
     def prediction(self) -> Column:
         """The predicted value, or for a binomial model the probability."""
@@ -49,14 +54,23 @@ class LinearModel:
             return cls(**json.loads(stream.read()))
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], label: Column, family: Family) -> LinearModel:
-    """Fit by distributed least squares. With no rows to learn from, the model scores 0, or a chance of 0.5."""
+def fit_linear(
+    rows: DataFrame, features: Sequence[str], label: Column, family: Family, max_passes: int = 50
+) -> LinearModel:
+    """Fit by distributed least squares. With no rows to learn from, the model scores 0, or a chance of 0.5.
+
+    A binomial fit repeats until its weights settle. If ``max_passes`` end it first, as they do when all labels are
+    the same, that is logged and the model is marked as not ``converged``.
+    """
     count, *averages = rows.agg(F.count("*"), *(F.avg(name) for name in features)).first()
     if count == 0:
         return LinearModel(family)
     means = {name: round(mean or 0.0, _DECIMALS) for name, mean in zip(features, averages)}
     filled = F.array(*(F.expr(f"coalesce({name}, {mean!r}D)") for name, mean in means.items()))
     examples = rows.select(array_to_vector(filled).alias("features"), label.cast("double").alias("label"))
-    fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, maxIter=10, tol=1e-3).fit(examples)
+    fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, maxIter=max_passes, tol=_SETTLED).fit(examples)
+    converged = family == "gaussian" or fitted.summary.numIterations < max_passes
+    if not converged:
+        log.warning("The %s fit had not converged after %d passes", family, max_passes)
     weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(features, fitted.coefficients)}
-    return LinearModel(family, round(fitted.intercept, _DECIMALS), weights, means)
+    return LinearModel(family, round(fitted.intercept, _DECIMALS), weights, means, converged)

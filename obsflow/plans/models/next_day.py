@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from obsflow.functions.validity import is_plausible, plausible
+from obsflow.operators.joins import lighter_side
 from obsflow.operators.regression import Family, LinearModel, fit_linear
-from obsflow.operators.versions import STATION_DAY, station_days
+from obsflow.operators.versions import STATION_DAY, has_key, station_days
 from obsflow.plans.climate.thresholds import WET_DAY_MM
 from obsflow.plans.models.features import SEASON, STANDARD_PRESSURE_HPA, in_latest_year, season
 from obsflow.session import run_together
@@ -76,18 +77,20 @@ def train_rain_forecast(surface_obs: DataFrame, model_path: str) -> DataFrame:
 
 
 def outlook(surface_obs: DataFrame, temperature_path: str, rain_path: str, today: date | None = None) -> DataFrame:
-    """Tomorrow's mean temperature and chance of rain, from saved models, at each station that reported ``today``.
+    """Mean temperature and chance of rain, from saved models, for the day after each station's own latest one.
 
-    By default today is the latest day observed. Only the last weeks of observations are read.
+    Rows without station or day are skipped, as are days after ``today`` if that is given. A station that has
+    stopped reporting keeps its last forecast, whose date tells so.
     """
-    spark = surface_obs.sparkSession
-    last_day = F.lit(today or surface_obs.agg(F.max("tm")).first()[0]).cast("date")
-    recent = surface_obs.where(F.col("tm").between(last_day - max(_LOOKBACK_DAYS), last_day))
+    spark, key = surface_obs.sparkSession, list(STATION_DAY)
+    observed = surface_obs.where(has_key(STATION_DAY) & (F.col("tm") <= F.lit(today or date.max)))
+    latest = lighter_side(observed.groupBy("stn").agg(F.max("tm").alias("last_day")), "latest-days")
+    recent = observed.join(latest, "stn").where(F.col("tm") >= F.col("last_day") - max(_LOOKBACK_DAYS))
     temperatures = score_temperature(temperature_cases(recent), LinearModel.load(spark, temperature_path))
     return (
         score_rain(rain_cases(recent), LinearModel.load(spark, rain_path))
-        .join(temperatures, list(STATION_DAY), "left")
-        .where(F.col("tm") > last_day)
+        .join(latest.selectExpr("stn", "last_day + 1 AS tm"), key, "left_semi")
+        .join(temperatures, key, "left")
         .selectExpr(*STATION_DAY, "predicted AS mean_temp", "probability AS rain_chance")
     )
 
@@ -103,7 +106,7 @@ def predict_next_day_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tomorrow_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save both models, and forecast the day after the latest observations."""
+    """Train and save both models, and forecast the day after each station's latest observations."""
     observations = read_table(spark, data_dir, "surface_obs")
     temperature_path, rain_path = _model_path(spark), _model_path(spark)
     run_together(

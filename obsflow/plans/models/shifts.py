@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _YEAR_DAYS = 365.25
 _SHIFT_COLUMNS = {"stn": "bigint", "day": "int", "shift": "double", "score": "double", "neighbours": "int"}
+_MIN_VOTES = 2
 
 Comparison = tuple[np.ndarray, np.ndarray]
 """The days that a station shares with a neighbour, and how much warmer it was on each."""
@@ -50,7 +51,10 @@ class ShiftSearch:
     """The step in units of its standard error. The best step in years of pure noise rarely reaches 3.7."""
 
     def find(self, series: pd.DataFrame) -> pd.DataFrame:
-        """One station's shifts, from a row for each ``target`` it is compared with and one for itself."""
+        """One station's shifts, from a row for each ``target`` it is compared with and one for itself.
+
+        Without any, it gets one row without a day, with the most neighbours that could vote on any of its days.
+        """
         stn = series["stn"].iloc[0]
         own = series[series["target"] == stn].iloc[0]
         pairs = []
@@ -66,8 +70,10 @@ class ShiftSearch:
         for day in steps:
             shift, score, votes = self._consensus(pairs, np.array([day]), [other for other in steps if other != day])
             shifts.append((stn, day, shift[0], score[0], votes[0]))
-        table = pd.DataFrame(shifts, columns=list(_SHIFT_COLUMNS))
-        return table[(table["shift"].abs() >= self.min_shift) & (table["score"] >= self.min_score)]
+        shifts = [row for row in shifts if abs(row[2]) >= self.min_shift and row[3] >= self.min_score]
+        if not shifts:
+            shifts = [(stn, None, None, None, self._consensus(pairs, own["days"], [])[2].max() if pairs else 0)]
+        return pd.DataFrame(shifts, columns=list(_SHIFT_COLUMNS))
 
     def _strongest_steps(self, pairs: list[Comparison], days: np.ndarray) -> list[int]:
         """Take the strongest step, refit with it, and repeat until none is strong enough."""
@@ -92,7 +98,7 @@ class ShiftSearch:
         votes = (~np.isnan(scores)).sum(axis=0)
         middle, each_day = np.array([np.maximum(votes - 1, 0) // 2, votes // 2]), np.arange(len(days))
         lower, upper = scores[middle, each_day]
-        majority = np.where(votes >= 2, np.maximum(np.maximum(lower, -upper), 0.0), 0.0)
+        majority = np.where(votes >= _MIN_VOTES, np.maximum(np.maximum(lower, -upper), 0.0), 0.0)
         return np.nan_to_num(shifts[middle, each_day].mean(axis=0)), majority, votes
 
     def _steps(
@@ -137,7 +143,10 @@ def _noise(errors: np.ndarray) -> float:
 
 
 def find_shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch = ShiftSearch()) -> DataFrame:
-    """One row per shift in ``days`` (``stn``, ``tm``, ``ta_avg``).
+    """One row per shift in ``days`` (``stn``, ``tm``, ``ta_avg``), and one per station that has none.
+
+    The ``finding`` is ``shift`` or ``clean``, or tells why the station could not be examined: it has
+    ``no_position``, or ``too_few_neighbours`` share a year of days with it.
 
     ``shift_day`` is the first day at the new level, ``shift`` the jump in degrees, ``score`` its strength
     and ``neighbours`` the number that could vote on it. Neighbours are chosen per year, because stations open
@@ -153,22 +162,33 @@ def find_shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch = Shif
     compared = lighter_side(_neighbours_and_self(days, stations, search), "neighbours").join(series, "target")
     ddl = ", ".join(f"{name} {sql_type}" for name, sql_type in _SHIFT_COLUMNS.items())
     shifts = compared.groupBy("stn").applyInPandas(lambda station: search.find(station), ddl)
-    return shifts.selectExpr(
+    placed = land_positions(stations).selectExpr("stn", "true AS placed")
+    every_station = days.select("stn").distinct().join(placed, "stn", "left").join(shifts, "stn", "left")
+    finding = f"""CASE WHEN day IS NOT NULL THEN 'shift'
+                       WHEN neighbours >= {_MIN_VOTES} THEN 'clean'
+                       WHEN placed THEN 'too_few_neighbours'
+                       ELSE 'no_position' END AS finding"""
+    return every_station.selectExpr(
         "stn",
         "date_from_unix_date(day) AS shift_day",
         "round(shift, 3) AS shift",
         "round(score, 1) AS score",
-        "neighbours",
+        "coalesce(neighbours, 0) AS neighbours",
+        finding,
     )
 
 
 def adjust_series(days: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Add ``adjustment`` and ``adjusted``, which raise or lower earlier days to the station's present level."""
-    history = shifts.groupBy("stn").agg(F.sort_array(F.collect_list(F.struct("shift_day", "shift"))).alias("shifts"))
+    """Add ``adjustment`` and ``adjusted``, which raise or lower earlier days to the station's present level.
+
+    Both are null at a station that could not be examined.
+    """
+    examined = shifts.where("finding IN ('shift', 'clean')")
+    history = examined.groupBy("stn").agg(F.sort_array(F.collect_list(F.struct("shift_day", "shift"))).alias("shifts"))
     later_shifts = "aggregate(shifts, 0D, (total, s) -> total + if(s.shift_day > tm, s.shift, 0D))"
     return (
         days.join(history, "stn", "left")
-        .selectExpr(*days.columns, f"coalesce({later_shifts}, 0D) AS adjustment")
+        .selectExpr(*days.columns, f"{later_shifts} AS adjustment")
         .withColumn("adjusted", F.col("ta_avg") + F.col("adjustment"))
     )
 
@@ -183,7 +203,7 @@ def homogenize(surface_obs: DataFrame, stations: DataFrame, folder: str) -> Data
 
 
 def detect_station_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lasting jumps in the land stations' mean temperatures. The adjusted series are stored."""
+    """Each land station's lasting jumps in mean temperature, or why it has none. Adjusted series are stored."""
     stations = read_table(spark, data_dir, "surface_stations")
     return homogenize(read_table(spark, data_dir, "surface_obs"), stations, scratch_folder(spark, "shifts"))
 

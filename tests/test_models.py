@@ -7,10 +7,11 @@ import random
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from obsflow.operators.regression import LinearModel
+from obsflow.operators.regression import LinearModel, fit_linear
 from obsflow.plain_sql import plain_sql
 from obsflow.plans.models import next_day, sea_air
 from obsflow.plans.models.shifts import detect_station_shifts, homogenize
@@ -61,7 +62,7 @@ def test_rain_forecast_beats_the_usual_share_and_ignores_how_rows_are_partitione
     observations, path = read_table(spark, sample_dir, "surface_obs"), str(tmp_path / "model.json")
     ((share,),) = rows_of(duck(sample_dir, f"SELECT avg(rained::int) FROM ({RAIN_CASES}) WHERE NOT held_out"))
     result = next_day.train_rain_forecast(observations, path)
-    assert error_ratio(result, "probability", share, "rained") <= 0.8
+    assert error_ratio(result, "probability", share, "rained") <= 0.8 and LinearModel.load(spark, path).converged
     assert rows_of(next_day.train_rain_forecast(observations.repartition(5), path)) == rows_of(result)
 
 
@@ -94,9 +95,20 @@ def test_the_outlook_for_an_unseen_day_is_what_the_models_say_once_it_is_seen(sp
     in_hindsight = rows_of(temperatures.join(rain, ["stn", "tm"]).where("tm = '2024-02-11'"))
     ahead = rows_of(next_day.outlook(observations.where("tm <= '2024-02-10'"), *paths))
     assert in_hindsight and set(in_hindsight) <= set(ahead)
-    reporting = observations.where("tm = '2024-02-10'").selectExpr("stn", "tm + 1").distinct()
+    reporting = observations.where("tm <= '2024-02-10' AND stn IS NOT NULL").groupBy("stn").agg(F.max("tm") + 1)
     assert [row[:2] for row in ahead] == rows_of(reporting)
 
+    ahead_of_all = frame(spark, "surface_obs", [land_day(stn, date(2024, 2, 12), ta_avg=1.0) for stn in (None, 9999)])
+    with_early_rows = rows_of(next_day.outlook(observations.where("tm <= '2024-02-10'").union(ahead_of_all), *paths))
+    assert [row[:2] for row in set(with_early_rows) ^ set(ahead)] == [(9999, date(2024, 2, 13))]
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, caplog):
+    rows = spark.range(0, 200, 1, 1).selectExpr("id / 20 AS x", "id + pmod(hash(id), 90) > 140 AS wet")
+    assert fit_linear(rows, ["x"], F.col("wet"), "binomial").converged and not caplog.records
+    assert not fit_linear(rows, ["x"], F.col("wet"), "binomial", max_passes=2).converged
+    assert "not converged after 2 passes" in caplog.text
+
 
 @pytest.mark.parametrize("model", TRAININGS)
 def test_every_case_of_the_awkward_tables_gets_a_finite_estimate(spark, awkward_dir, tmp_path, model):
@@ -162,7 +174,7 @@ def test_planted_shifts_are_found_at_their_own_station_and_undone(spark, tmp_pat
 
     rows = [land_day(stn, day, ta_avg=temperature(stn, number)) for stn in range(8) for number, day in enumerate(days)]
     stations = frame(spark, "surface_stations", [station(stn, 35 + stn / 50, 127.0) for stn in range(8)])
-    found = rows_of(homogenize(frame(spark, "surface_obs", rows), stations, str(tmp_path)))
+    found = rows_of(homogenize(frame(spark, "surface_obs", rows), stations, str(tmp_path)).where("finding <> 'clean'"))
     for (stn, day, shift, *_), (planted_stn, since, size) in zip(found, planted, strict=True):
         assert stn == planted_stn and abs((day - days[since]).days) <= 5 and shift == pytest.approx(size, abs=0.2)
 
@@ -172,4 +184,20 @@ def test_planted_shifts_are_found_at_their_own_station_and_undone(spark, tmp_pat
 
 
 def test_short_noisy_records_show_no_shifts(spark, awkward_dir):
-    assert detect_station_shifts(spark, awkward_dir).collect() == []
+    assert detect_station_shifts(spark, awkward_dir).where("finding = 'shift'").collect() == []
+
+
+def test_long_series_without_shifts_are_clean_and_unexamined_stations_are_marked(spark, tmp_path):
+    rng, days = np.random.default_rng(4), days_from(date(2015, 1, 1), 3650)
+    weather, local = rng.normal(0, 3, len(days)), rng.normal(0, 0.7, (len(days), 42))
+    for number in range(1, len(days)):
+        local[number] += 0.7 * local[number - 1]
+    series = {"stn": np.tile(np.arange(42), len(days)), "tm": np.repeat(days, 42), "ta_avg": (local.T + weather).T.ravel()}
+    observations = spark.createDataFrame(pa.table(series)).selectExpr("*", "make_timestamp_ntz(2025, 1, 1, 0, 0, 0) AS fetched_at")
+    stations = frame(spark, "surface_stations", [station(stn, 35 + stn / 50, 127.0) for stn in range(41)])
+    found = homogenize(observations.where("stn <> 40 OR tm < '2015-07-01'"), stations, str(tmp_path))
+    *examined, short, unplaced = rows_of(found.select("stn", "finding").distinct())
+    assert (short, unplaced) == ((40, "too_few_neighbours"), (41, "no_position"))
+    assert len(examined) == 40 and sum(finding == "clean" for _, finding in examined) >= 38
+    unadjusted = StoredTable(spark, str(tmp_path / "adjusted")).read().where("adjustment IS NULL")
+    assert rows_of(unadjusted.select("stn").distinct()) == [(40,), (41,)]
