@@ -1,7 +1,8 @@
 """Turn texts into token ids with the ``tokenizers`` library, asking it once for each distinct piece of text.
 
 A byte-level BPE never merges across the splits of its pre-tokenizer. Cutting texts where that is sure to split
-gives the same ids as encoding them whole, and most pieces are then words that have been seen before.
+gives the same ids as encoding them whole, and most pieces are then words that have been seen before. Any other
+kind of tokenizer gets the whole texts.
 """
 
 from __future__ import annotations
@@ -9,15 +10,17 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-_CACHE_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 130
-_PIECES_AT_ONCE = 4096
+_CACHE_BYTES = 40 * 2**20
+_PIECES_PER_TEXT = 256
+_TEXTS_AT_ONCE = 256
 # The first bytes of UTF-8 characters that may be white space, beyond ASCII.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -28,43 +31,66 @@ class Encoder:
     def __init__(self, definition: str, id_type: str, end_id: int):
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits = _sure_splits(json.loads(definition))
         self._id_type, self._end_id = np.dtype(id_type), end_id
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._token_bytes = _token_bytes(settings) if _can_be_cut(settings) else None
+        self._begins_word = np.arange(256) > ord(" ")
+        self._begins_word[_WHITE_SPACE_LEADS + [t["content"].encode()[0] for t in settings["added_tokens"]]] = False
+        self._pieces = self._piece_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts in a row, each text's followed by the end id, and how many each text has."""
-        _, offsets, content = (texts := texts.cast(pa.large_binary())).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        text = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-        bounds = bounds - bounds[0]
-
-        is_cut = np.zeros(len(text) + 1, bool)
-        is_cut[1:-1] = self._splits[text[:-1].astype(np.uint16) << 8 | text[1:]]
+        """The ids of non-null UTF-8 texts in a row, each text's followed by the end id, and how many each has."""
+        ids, ends = self._encode_whole(texts) if self._token_bytes is None else self._encode_by_piece(texts)
+        return np.insert(ids, ends, self._end_id), np.diff(ends, prepend=0) + 1
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and where each text's end."""
+        ids, counts = [np.empty(0, self._id_type)], []
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts.slice(first, _TEXTS_AT_ONCE).cast(pa.large_string()).to_pylist()
+            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(encoded), self._id_type))
+            counts += map(len, encoded)
+        return np.concatenate(ids), np.cumsum(counts, dtype=np.int64)
+
+    def _encode_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        text, bounds = _flat(texts)
+        is_cut = self._word_starts(text)
+        before, after = text[:-1], text[1:]
+        is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(text)])
-        distinct = pieces.dictionary_encode()
-
-        _, ends, encoded = self._ids_of(distinct.dictionary.to_pylist()).take(distinct.indices).buffers()
-        ends = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, bounds)] // self._id_type.itemsize
-        ids = np.frombuffer(encoded or b"", self._id_type, ends[-1])
-        return np.insert(ids, ends[1:], self._end_id), np.diff(ends) + 1
-
-    def _ids_of(self, pieces: list[bytes]) -> pa.Array:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
-        for unseen in batched([piece for piece in pieces if piece not in cache], _PIECES_AT_ONCE):
-            texts = [piece.decode(errors="replace") for piece in unseen]
-            for piece, encoding in zip(unseen, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                cache[piece] = ids = np.array(encoding.ids, self._id_type).tobytes()
-                self._cached_bytes += len(piece) + len(ids) + _BYTES_PER_ENTRY
-        return pa.array([cache[piece] for piece in pieces], pa.large_binary())
+        pieces = _cut(text, cuts).dictionary_encode()
+        encoded, ends = _flat(self._ids_of(pieces.dictionary).take(pieces.indices))
+        return encoded.view(self._id_type), ends[np.searchsorted(cuts, bounds[1:])] // self._id_type.itemsize
+
+    def _word_starts(self, text: np.ndarray) -> np.ndarray:
+        """The spaces that neither white space nor an added token follows. Nothing before them can join them."""
+        return np.append((text[:-1] == ord(" ")) & self._begins_word[text[1:]], [False] * min(len(text) + 1, 2))
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct pieces."""
+        if self._pieces.nbytes + self._piece_ids.nbytes > _CACHE_BYTES:
+            self._pieces = self._piece_ids = pa.array([], pa.large_binary())
+        asked = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        unseen = pieces.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(unseen))
+        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(unseen)])
+        self._pieces = pa.concat_arrays([self._pieces, unseen])
+        return self._piece_ids.take(places)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """A text costs the library more than a word, so pieces are joined where they start words and parted again."""
+        text, bounds = _flat(pieces)
+        joins = self._word_starts(text)[bounds] & (np.diff(bounds, append=0) > 1)
+        joins[::_PIECES_PER_TEXT] = False
+        ids, _ = self._encode_whole(_cut(text, bounds[~joins]))
+        firsts = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, side="right")
+        return _cut(ids, firsts * self._id_type.itemsize)
 
 
 def narrowest_id_type(definition: str, end_id: int) -> str:
@@ -73,20 +99,35 @@ def narrowest_id_type(definition: str, end_id: int) -> str:
     return "<u2" if highest < 2**16 else "<u4"
 
 
-def _sure_splits(definition: dict) -> np.ndarray:
-    """For each pair of bytes, whether the tokenizer always splits between them. Unknown kinds get whole texts."""
-    splits, splitter = np.zeros((256, 256), bool), definition.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    alters_text = definition.get("normalizer") or splitter.get("add_prefix_space") or definition["model"].get("dropout")
+def _can_be_cut(settings: dict) -> bool:
+    """Whether this is a plain byte-level BPE: it splits into words, and its tokens spell the text byte for byte."""
+    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    if model.get("type", "BPE") != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
+        return False
+    alters_text = settings.get("normalizer") or splitter.get("add_prefix_space")
+    alters_tokens = any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     looks_across = any(
         token["lstrip"] or token["rstrip"] or token["single_word"] or re.search("[ .,]", token["content"])
-        for token in definition.get("added_tokens", [])
+        for token in settings["added_tokens"]
     )
-    if byte_level and not alters_text and not looks_across:
-        # A space starts a piece if no white space or added token follows, and so does a stop after a letter.
-        splits[ord(" "), ord("!") :] = True
-        splits[ord(" "), _WHITE_SPACE_LEADS] = False
-        for token in definition.get("added_tokens", []):
-            splits[ord(" "), token["content"].encode()[0]] = False
-        splits[ord("a") : ord("z") + 1, list(b".,")] = True
-    return splits.ravel()
+    return model["vocab"].keys() >= set(ByteLevel.alphabet()) and not (alters_text or alters_tokens or looks_across)
+
+
+def _token_bytes(settings: dict) -> np.ndarray:
+    """How many bytes of text each id stands for."""
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _flat(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, and the bounds between them."""
+    _, offsets, content = (strings := strings.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of ``_flat``."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -136,7 +136,8 @@ def write_token_store(
     spark = docs.sparkSession
     folder, definition = qualify(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
     id_type, cores = narrowest_id_type(definition, end_id), spark.sparkContext.defaultParallelism
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce(F.make_valid_utf8(text_col), F.lit("")).cast("binary")
+    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     documents, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
     shards = max(math.ceil(size / shard_bytes), min(size // _LEAST_SHARD_BYTES, cores), 1)
     parts = max(math.ceil(documents / keys_per_part), min(shards, cores))
@@ -234,7 +235,7 @@ def _gather_by_seeking(file: pa.NativeFile) -> Gather:
 
 
 def _with_parts(keys: DataFrame, parts: int) -> DataFrame:
-    key: Column = F.concat_ws(":", F.col("copy").cast("string"), F.col("doc_id").cast("string"))
+    key = F.concat_ws(":", F.col("copy").cast("string"), F.col("doc_id").cast("string"))
     return keys.withColumns({"key": key, "part": F.shiftrightunsigned(F.xxhash64(key), 1) % parts})
 
 
