@@ -87,22 +87,23 @@ class LanguageModel:
     seed: int
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score``; see ``identify_languages``."""
+        """A struct of ``lang_pred`` and ``score``, as in ``identify_languages``, and the ``lead`` over the next."""
 
-        @F.arrow_udf("struct<lang_pred: string, score: double>")
+        @F.arrow_udf("struct<lang_pred: string, score: double, lead: double>")
         def nearest_prototype(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             profiler = Profiler(self.prototypes.shape[1], self.seed)
-            kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+            kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("lead", pa.float64())])
             for texts in batches:
                 yield pa.array([self._nearest(profiler.profile(text.as_py())) for text in texts], kind)
 
         return nearest_prototype(F.make_valid_utf8(text))
 
-    def _nearest(self, profile: np.ndarray | None) -> tuple[str, float]:
+    def _nearest(self, profile: np.ndarray | None) -> tuple[str, float, float]:
         if profile is None or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         cosines = np.einsum("ld,d->l", self.prototypes, profile)
-        return self.languages[cosines.argmax()], min(max(float(cosines.max()), 0.0), 1.0)
+        second, best = sorted([0.0, *cosines.clip(0, 1).tolist()])[-2:]
+        return self.languages[cosines.argmax()], best, best - second
 
 
 def fit_languages(
@@ -165,16 +166,19 @@ def keep_languages(
     *,
     languages: list[str] | None = None,
     min_score: float = 0.1,
+    min_lead: float = 0.02,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that ``identify_languages`` gives a wanted language with at least ``min_score``.
 
     All learned languages are wanted by default, and ``und`` never is. Text that shares nothing with a prototype
-    scores around 1 / sqrt(dimensions), so the default asks for over four times what chance gives.
+    scores around 1 / sqrt(dimensions), so the default asks for over four times what chance gives. A text whose best
+    language leads the next by less than that noise, ``min_lead``, is not identified either: it usually mixes both.
     """
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     predicted = pack(docs, found=model.predict(F.col(text_col)))
-    return unpack(predicted.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)))
+    is_sure = (F.col("found.score") >= min_score) & (F.col("found.lead") >= min_lead)
+    return unpack(predicted.where(F.col("found.lang_pred").isin(wanted) & is_sure))
 
 
 def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:

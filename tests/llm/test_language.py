@@ -67,12 +67,13 @@ def test_odd_rows(spark, model):
     assert Counter(found) == Counter((doc_id, lang, lang == "und") for doc_id, _, lang in known + letterless)
     assert_clashing_columns_kept(identified)
     assert rows_of(keep_languages(docs, model).select("doc_id", "score")) == [(row[0], "old") for row in known]
-    assert rows_of(keep_languages(docs, model, languages=["cc", "und"], min_score=0).select("doc_id"))[0] == (1,)
+    assert rows_of(keep_languages(docs, model, languages=["cc", "und"], min_lead=0).select("doc_id")) == [(1,)]
 
 
-def test_ties_go_to_the_first_language_and_an_empty_table_teaches_none(spark):
+def test_ties_go_to_the_first_language_but_are_not_kept_and_an_empty_table_teaches_none(spark):
     docs = documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")], "lang")
     assert rows_of(identify_languages(docs, fit_languages(docs)).select("lang_pred").distinct()) == [("yy",)]
+    assert keep_languages(docs, fit_languages(docs)).collect() == []
     ignorant = fit_languages(docs.limit(0))
     assert rows_of(identify_languages(docs, ignorant).select("lang_pred", "score").distinct()) == [("und", 0.0)]
     assert identify_languages(documents(spark, []), ignorant).collect() == []
