@@ -18,7 +18,7 @@ from obsflow.sources.scratch import materialize, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that resemble none of them or have no letter.
+    """Learn the labelled languages, and drop the documents that are not clearly in one of them.
 
     Where no document has a label, no language is known and nothing is kept.
     """
