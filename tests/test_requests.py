@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from obsflow.plans.extract.requests import plan_requests, request_plan, single_run
 from obsflow.plans.quality.coverage import missing_ranges, runs_for_gaps
 from obsflow.sources.http import SERVICE_ZONE
@@ -47,7 +49,9 @@ def test_the_same_range_is_the_same_run(spark):
 def test_gap_runs_ask_for_exactly_the_missing_days(spark):
     present = {1: (1, 4), 2: (1, 4), 150: (1, 4), 3: (1, 2, 4)}
     rows = [land_day(stn, date(2024, 1, day)) for stn, days in present.items() for day in days]
-    requests = plan_requests(runs_for_gaps(missing_ranges(frame(spark, "surface_obs", rows))))
+    runs = runs_for_gaps(missing_ranges(frame(spark, "surface_obs", rows)), F.lit("2024-02-01 09:00"))
+    assert runs.dtypes == frame(spark, "fetch_runs", []).dtypes and runs.first().submitted_at == datetime(2024, 2, 1, 9)
+    requests = plan_requests(runs)
     assert sorted(row.query_string.removesuffix("&disp=1&help=1") for row in requests.collect()) == [
         "tm=20240102&stn=150",
         "tm=20240102&stn=1:2",
