@@ -88,8 +88,8 @@ def _matches(
     texts = docs.select(identity(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     hits = _known_shingles(texts, item_shingles, shingle_words)
     places = materialize(_passages(hits, widest_gap=math.ceil((1 - threshold) * lengths[-1])), "places")
-    passages = places.groupBy("passage").agg(F.first("cells").alias("cells"), salts_in_use(F.col("salt")).alias("salts"))
-    passages = materialize(passages, "passages")
+    salts = salts_in_use(F.col("salt")).alias("salts")
+    passages = materialize(places.groupBy("passage").agg(F.first("cells").alias("cells"), salts), "passages")
 
     candidates = _within_radius(_window_fingerprints(passages, lengths, threshold), item_prints, radius)
     verified = _similarities(candidates, passages, item_shingles).where(F.col("similarity") >= threshold)
@@ -211,7 +211,8 @@ def _within_radius(windows: DataFrame, item_prints: DataFrame, radius: int) -> D
     """Every pair of a window and an item of its length whose fingerprints differ in at most ``radius`` bits."""
 
     def blocks(fingerprint: str) -> Column:
-        values = [F.shiftright(fingerprint, BLOCK_BITS * block).bitwiseAND(2**BLOCK_BITS - 1) for block in range(BLOCKS)]
+        shifts = range(0, BITS, BLOCK_BITS)
+        values = [F.shiftright(fingerprint, shift).bitwiseAND(2**BLOCK_BITS - 1) for shift in shifts]
         return F.posexplode(F.array(*values)).alias("block", "value")
 
     flips = [flip for flip in range(2**BLOCK_BITS) if flip.bit_count() <= radius // BLOCKS]
@@ -220,7 +221,8 @@ def _within_radius(windows: DataFrame, item_prints: DataFrame, radius: int) -> D
     pairs = windows.select("*", blocks("fingerprint")).join(lighter_side(nearby, "index"), ["length", "block", "value"])
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))).alias("distance")
     item = F.struct("anonymous", "id", "digest").alias("item")
-    return pairs.where(distance <= radius).select("passage", "start", "length", item, "item_weight", distance).distinct()
+    close = pairs.where(distance <= radius)
+    return close.select("passage", "start", "length", item, "item_weight", distance).distinct()
 
 
 def _similarities(candidates: DataFrame, passages: DataFrame, item_shingles: DataFrame) -> DataFrame:

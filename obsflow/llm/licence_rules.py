@@ -27,6 +27,10 @@ _UNDER = (
     r"\b(?:licensed|released|distributed|published|provided|available|covered|governed|subject|modify it|shared)"
     r"(?: to you)? (?:under|by|to) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
+_ISC_GRANT = (
+    r"\bpermission to use copy modify and (?:or )?distribute this software"
+    r" for any purpose with or without fee is hereby granted\b"
+)
 _PUBLISHER = r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
 _LATER = r"(?: of the license)? or (?:at your option )?(?:any )?(?:later|newer)"
 
@@ -37,13 +41,11 @@ SENTENCES = [
     ("denial", r"\b(?:not|never|no longer|isn t) (?:be )?(?=" + _UNDER + ")"),
     ("mit-notice", _UNDER + r"(?:mit|expat)(?: style)? license\b"),
     ("mit-grant", r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software\b"),
-    ("mit-condition", r"\bthe above copyright notice and this permission notice .{0,40}shall be included in all copies\b"),
+    ("mit-condition", r"\bthe above copyright notice and this permission notice .{0,40}shall be included\b"),
     ("mit-warranty", r"\bthe software is provided as is without warranty of any kind\b"),
     ("isc-notice", _UNDER + r"isc license\b"),
-    ("isc-grant", r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or without"
-                  r" fee is hereby granted provided that the above copyright notice\b"),
-    ("zero-grant", r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or without"
-                   r" fee is hereby granted\b"),
+    ("isc-grant", _ISC_GRANT + r" provided that the above copyright notice\b"),
+    ("zero-grant", _ISC_GRANT),
     ("isc-warranty", r"\bthe software is provided as is and .{1,60} disclaims? all warranties\b"),
     ("bsd-notice:$1", _UNDER + r"(?:bsd ([234]) clause)\b"),
     ("bsd-notice:$1", _UNDER + r"([234]) clause bsd\b"),

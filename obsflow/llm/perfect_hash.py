@@ -23,7 +23,7 @@ Gather = Callable[[np.ndarray, np.dtype, int], np.ndarray]
 
 
 def build_perfect_hash(digests: np.ndarray) -> bytes:
-    """The function of distinct 128-bit digests, given as pairs of ``uint64``: each level's first word, then the words."""
+    """The function of distinct digests, each two ``uint64``: every level's first word, then the words."""
     levels, bounds = [], np.zeros(_MAX_LEVELS + 1, "<u8")
     while len(digests):
         if len(levels) == _MAX_LEVELS:

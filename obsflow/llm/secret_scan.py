@@ -71,15 +71,15 @@ def find_secrets(docs: DataFrame, *, text_col: str = "text", min_score: float =
 
 
 def _scan(text: str, min_score: float) -> list[tuple]:
+    assigned = _ASSIGN.finditer(text) if "=" in text or ":" in text else []
     matches = {
-        "assign": [match for match in _ASSIGN.finditer(text) if len(match[2]) >= MIN_LENGTH]
-        if "=" in text or ":" in text
-        else [],
+        "assign": [match for match in assigned if len(match[2]) >= MIN_LENGTH],
         "access": _ACCESS.finditer(text),
         "hex": _HEX.finditer(text),
     }
     base = [(kind, *match.span(), None, 1.0) for kind, found in matches.items() for match in found]
-    return sorted([*base, *_secret_literals(text, min_score)], key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+    spans = [*base, *_secret_literals(text, min_score)]
+    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
 def _secret_literals(text: str, min_score: float) -> Iterator[tuple]:

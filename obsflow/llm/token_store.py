@@ -79,7 +79,7 @@ class TokenStore:
         return spark.read.parquet(f"{self.folder}/keys").select("doc_id", "copy")
 
     def locate(self, keys: DataFrame) -> DataFrame:
-        """The stored ones of the keys (``doc_id``, ``copy``), with ``shard``, ``offset``, ``start`` and ``n_tokens``."""
+        """The stored keys among these (``doc_id``, ``copy``): ``shard``, ``offset``, ``start``, ``n_tokens``."""
         keys = keys.select("doc_id", "copy")
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +101,9 @@ class TokenStore:
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, run in _runs(batches, "shard"):
+                portions = slices_by_weight(4 * run["n_tokens"].to_numpy(), _BYTES_AT_ONCE)
                 with _open(self.folder, _shard_file(number)) as shard:
-                    for rows in (run[some] for some in slices_by_weight(4 * run["n_tokens"].to_numpy(), _BYTES_AT_ONCE)):
+                    for rows in (run[some] for some in portions):
                         spans = zip(rows["offset"].to_pylist(), rows["n_tokens"].to_pylist())
                         ids = [self._ids_at(shard, *span).astype("<u4").tobytes() for span in spans]
                         yield rows.append_column("ids", pa.array(ids, pa.binary()))

@@ -47,10 +47,10 @@ def brute_force(docs: dict[int, str], items: dict[int, str], threshold: float, r
         for first in (place for place, shingle in enumerate(text) if shingle in holders):
             window = (text[first:] + ["?"] * len(item))[: len(item)]
             similarity = weight(Counter(window) & Counter(item)) / weight(Counter(window) | Counter(item))
-            if similarity >= threshold and (distance := (fingerprint(window) ^ fingerprint(item)).bit_count()) <= radius:
-                yield -similarity, first, distance
+            if similarity >= threshold and (bits := (fingerprint(window) ^ fingerprint(item)).bit_count()) <= radius:
+                yield -similarity, first, bits
 
-    pairs = ((d, i, list(windows(shingles(text), shingles(item)))) for d, text in docs.items() for i, item in items.items())
+    pairs = ((d, i, list(windows(shingles(docs[d]), shingles(items[i])))) for d in docs for i in items)
     return [(d, i, -min(found)[0], *min(found)[1:]) for d, i, found in pairs if found]
 
 

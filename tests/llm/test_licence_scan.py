@@ -54,7 +54,7 @@ TEXTS = NOTICES | {
     "LICENCED UNDER A Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Licence": ["CC-BY-NC-SA-3.0"],
     "Published under CC0.": ["CC0-1.0"],
     "// SPDX-License-Identifier: (MIT OR GPL-2.0+ WITH Some-exception)\nint x;": ["MIT", "GPL-2.0+"],
-    "Copyright 2021 Nobody\nAvailable under the 3-clause BSD license\nReleased under the MIT License": ["BSD-3-Clause", "MIT"],
+    "Copyright 2021 Me\nAvailable under 3-clause BSD\nReleased under the MIT License": ["BSD-3-Clause", "MIT"],
     "Released under the MIT License. Again: released under the MIT License.": ["MIT"],
     "This file is not licensed under the MIT License.": [],
     "People often compare the MIT License with the Apache License, Version 2.0.": [],

@@ -51,7 +51,7 @@ def test_the_sample_meets_its_targets(spark, sample_dir):
 
 def test_a_deep_tree_over_a_hot_source_and_many_small_ones_is_repeatable(spark):
     rng = random.Random(11)
-    names = [None, "", "Z", "a", "é", "￿", "😀", *(f"s{number}" for number in range(60))]
+    names = [None, "", "Z", "a", "é", "\uffff", "😀", *(f"s{number}" for number in range(60))]
     rows = [(n, "w " * rng.randint(0, 40), "hot" if n % 3 == 0 else rng.choice(names)) for n in range(1500)]
     docs = documents(spark, rows, "source")
     plan = plan_mix(docs, IN_TURN, budget=0.9, fan_in=4).collect()

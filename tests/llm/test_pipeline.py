@@ -27,7 +27,7 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     item, long_text = prose(rng, 25), prose(rng, 60_000)
     clean = [(n, prose(rng, 30, lang), lang, f"s{n % 3}") for n, lang in enumerate(["aa", "bb"] * 30)]
     clean += [(60, long_text, None, None), (None, prose(rng, 30), "aa", "s0")]
-    unreadable = [(70, None, "aa", "s0"), (71, "", None, None), (72, "1 2 3", "aa", "s0"), (73, "άλλη γλώσσα", None, "s0")]
+    unreadable = [(70, None, "aa", "s0"), (71, "", None, None), (72, "1 2 3", "aa", "s0"), (73, "γλώσσα", None, "s0")]
     copies = [clean[0], (80, *clean[1][1:]), (81, f"{long_text} more", "aa", "s1")]
     leaks = [(90, f"{prose(rng, 50)} {item} {prose(rng, 50)}", "aa", "s0")]
     folder = data_folder(spark, tmp_path, clean + unreadable + copies + leaks, item)

@@ -45,7 +45,7 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
 def test_documents_drawn_from_few_sentences_match_brute_force(spark, rule):
     rng = random.Random(9)
     pool = [prose(rng, rng.choice([1, 7, 12, 30])) + rng.choice([".", '?"', "!!", "。", "\n"]) for _ in range(7)]
-    docs = {n: "".join(rng.choice([" ", "\n", "  "]) + s for s in rng.choices(pool, k=n % 12)) for n in range(90)}
+    docs = {n: "".join(rng.choice([" ", "\n", "\u00a0 "]) + s for s in rng.choices(pool, k=n % 12)) for n in range(90)}
     cleaned = remove_repeated_spans(documents(spark, rng.sample(list(docs.items()), len(docs))), rule)
     assert dict(rows_of(cleaned.select("doc_id", "text"))) == brute_force(docs, rule)
 
@@ -60,10 +60,11 @@ def test_odd_rows(spark):
         (3, passage.replace(" ", "  "), ""),
         (4, f"{long_text} {passage}", f"{long_text} "),
         (None, f"{passage} {other} {other}", f"{other} "),
-        *[(5, None, None), (6, "", ""), (7, " \n", " \n"), (8, "No. No. No.", "No. No. No."), (9, "No. No. No.", "No. No. No.")],
+        *[(5, None, None), (6, "", ""), (7, " \n", " \n")],
+        *[(doc_id, "No. No. No.", "No. No. No.") for doc_id in (8, 9)],
     ]
-    docs = with_clashing_columns(documents(spark, [row[:2] for row in rows_and_results])).selectExpr("*", "0 AS removed")
-    cleaned = remove_repeated_spans(docs)
+    docs = with_clashing_columns(documents(spark, [row[:2] for row in rows_and_results]))
+    cleaned = remove_repeated_spans(docs.selectExpr("*", "0 AS removed"))
     assert Counter(rows_of(cleaned.select("doc_id", "text"))) == Counter(row[::2] for row in rows_and_results)
     assert cleaned.where("doc_id = 2").first().removed == [(6, 7 + len(passage))]
     assert_clashing_columns_kept(cleaned)

@@ -21,6 +21,7 @@ BASE = [
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
+FRAGMENTS = [*"\"'`=:+.\\<>/(){}$ \n", "a", "f", '"""', "${a}", "token"]
 # Made-up code, and the literals in it that reach a sensitive name.
 LITERALS = {
     'dbPassword: str = "n0t r3al!"': ["n0t r3al!"],
@@ -56,7 +57,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def assert_base_matches_patterns(spark, folder: str) -> None:
-    texts, result = dict(rows_of(read_documents(spark, folder).select("doc_id", "text"))), document_secrets(spark, folder)
+    texts = dict(rows_of(read_documents(spark, folder).select("doc_id", "text")))
+    result = document_secrets(spark, folder)
     rows = rows_of(result)
     assert len(rows) == len(texts) and "Exchange" not in physical_plan(result)
     for doc_id, *counts, digest, spans in rows:
@@ -72,10 +74,11 @@ def test_base_spans_of_the_sample(spark, sample_dir):
 
 
 def test_base_spans_at_their_limits(spark, tmp_path):
+    starts = ("AKIA", "AKIA" * 2, "ab", "Token= '")
     texts = [
-        *(f"😀 {start}{'0' * more}" for start in ("AKIA", "AKIA" * 2, "ab", "Token= '") for more in (5, 6, 15, 16, 21, 22)),
+        *(f"😀 {start}{'0' * more}" for start in starts for more in (5, 6, 15, 16, 21, 22)),
         "token=abc password=secret=abcdefgh",
-        "paſſword=abcdefgh toKen=abcdefgh APIKEY' : abcdefgh",
+        "pa\u017f\u017fword=abcdefgh to\u212aen=abcdefgh APIKEY' : abcdefgh",
         None,
     ]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
@@ -110,6 +113,6 @@ def test_lexing_stays_linear_on_hostile_text(piece, tail):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"\"'`=:+.\\<>/(){}$ \n", "a", "f", '"""', "${a}", "token"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_any_text_lexes_into_ranges_inside_it(text):
     assert all(0 <= start < end <= len(text) for found in assignments(text) for start, end in found.literals)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-import zlib
 
 from obsflow.llm.sharding import communication_matrix, shuffle_into_shards, shuffled_shards, write_shards
 from obsflow.llm.tables import read_documents

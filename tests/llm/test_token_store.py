@@ -22,7 +22,7 @@ from obsflow.llm.token_store import TokenStore, default_tokenizer_file, summariz
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r.,'<!1aZé한 \u0085  　\x1f\x00😀", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'<!1aZé한\u00a0\u0085 \u2003\u3000\x1f\x00😀", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -62,9 +62,8 @@ def test_equal_keys_are_refused():
 def test_the_sample_reads_back_as_the_tokenizer_encodes_it(spark, sample_dir, ids_of):
     ids = {row.doc_id: ids_of(row.text) for row in read_documents(spark, sample_dir).orderBy("doc_id").collect()}
     starts = accumulate(map(len, ids.values()), initial=0)
-    assert rows_of(token_files(spark, sample_dir)) == [
-        (doc_id, start, len(own), zlib.crc32(np.array(own, "<u4")), 0) for (doc_id, own), start in zip(ids.items(), starts)
-    ]
+    expected = [(d, start, len(ids[d]), zlib.crc32(np.array(ids[d], "<u4")), 0) for d, start in zip(ids, starts)]
+    assert rows_of(token_files(spark, sample_dir)) == expected
 
 
 def test_odd_rows_round_trip_through_files_and_index(spark, tmp_path, ids_of):
@@ -84,7 +83,8 @@ def test_odd_rows_round_trip_through_files_and_index(spark, tmp_path, ids_of):
     assert all(store.get(doc_id) is None for doc_id in range(200, 1200)) and store.get(1, copy=3) is None
 
     asked = spark.createDataFrame([(1, 2), (1, 2), (None, 1), (3, 0)], "doc_id long, copy int")
-    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in store.read(asked).orderBy("start").collect()]
+    read = store.read(asked).orderBy("start").collect()
+    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read]
     assert found == [(1, ids_of("b")), (1, ids_of("b")), (None, ids_of("y 😀"))]
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_token_store(docs.limit(1), str(folder), default_tokenizer_file())
