@@ -31,7 +31,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     salted = edges.withColumn("salt", salt_of("high"))
     ends = salted.selectExpr("stack(2, high, low, NULL, low, NULL, salt) AS (node, lesser, salt)")
     nodes = ends.groupBy("node").agg(F.min("lesser").alias("least"), salts_in_use(F.col("salt")).alias("salts"))
-    least = nodes.where("least IS NOT NULL").select(F.col("node").alias("low"), "least", each_salt("salts").alias("salt"))
+    least = nodes.where("least IS NOT NULL").withColumnRenamed("node", "low").withColumn("salt", each_salt("salts"))
     return salted.join(least, ["low", "salt"], "left").selectExpr("high", "coalesce(least, low) AS low")
 
 

@@ -50,7 +50,8 @@ def backfill(fetch_runs: DataFrame, layout: Layout, service: Service, folder: st
         reports = as_snapshots(parse_reports(service.ask(wave), [layout.feed]))
         failures = first_failures(reports)
         earlier = stop_table.read(like=failures)
-        stops = stop_table.replace(failures.unionByName(earlier if waves else earlier.join(runs, "run_id", "left_anti")))
+        still_true = earlier if waves else earlier.join(runs, "run_id", "left_anti")
+        stops = stop_table.replace(failures.unionByName(still_true))
         kept = reports.join(stops.select("run_id", "failed_no"), "run_id", "left")
         waves.append(kept.where("failed_no IS NULL OR request_no < failed_no"))
         written = write_run_snapshots(waves[-1], folder)

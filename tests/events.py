@@ -50,7 +50,8 @@ class Recording:
 
     def _take(self, event: dict) -> None:
         if "sparkPlanInfo" in event:
-            execution = self._executions.setdefault(event["executionId"], Execution(event.get("modifiedConfigs", {}), []))
+            begun = Execution(event.get("modifiedConfigs", {}), [])
+            execution = self._executions.setdefault(event["executionId"], begun)
             execution.nodes = list(_flattened(event["sparkPlanInfo"]))
         elif event["Event"] == "SparkListenerTaskEnd":
             for value in event["Task Info"]["Accumulables"]:

@@ -43,7 +43,7 @@ def cluster(spark, monkeypatch):
 def busy_dir(tmp_path_factory) -> str:
     """A third of the answers are of one run and a third of one slot. So for one observation and one group."""
     rng, slots = random.Random(13), [f"{day:%Y%m%d}" for day in days_from(date(2015, 1, 1), ROWS)]
-    runs = [run(0, "surface", slots[0], slots[-1]), *(run(n, "surface", slots[0], slots[0]) for n in range(1, ROWS + 2))]
+    runs = [run(n, "surface", slots[0], slots[0] if n else slots[-1]) for n in range(ROWS + 2)]
     answers, days, stations = [], [], []
     for n, slot in enumerate(slots):
         for asked in [(0, "surface", slot), (1, "surface", slots[0]), (n + 2, "surface", slots[0])]:
@@ -66,7 +66,14 @@ def assert_no_task_joins_half_a_busy_key(events: Recording) -> None:
 
 @pytest.mark.parametrize(
     "name",
-    ["surface_backfill", "backfill_resume", "failed_reports", "surface_revisions", "surface_daily_mart", "station_groups"],
+    [
+        "surface_backfill",
+        "backfill_resume",
+        "failed_reports",
+        "surface_revisions",
+        "surface_daily_mart",
+        "station_groups",
+    ],
 )
 def test_every_join_of_a_query_splits_its_busy_keys(cluster, busy_dir, tmp_path, name):
     with recording(cluster, tmp_path / "events") as events:
@@ -84,9 +91,11 @@ def test_components_split_the_links_of_a_hub(cluster, tmp_path):
 def test_the_pairs_of_a_dense_area_are_made_by_many_tasks(spark, tmp_path):
     rng, count = random.Random(14), 500
     stations = [station(stn, 35 + rng.random() / 50, 127 + rng.random() / 50) for stn in range(count)]
-    days = [land_day(stn, day, ta_avg=rng.randint(0, 99) / 4) for stn in range(count) for day in days_from(NOON.date(), 31)]
+    january = days_from(NOON.date(), 31)
+    days = [land_day(stn, day, ta_avg=rng.randint(0, 99) / 4) for stn in range(count) for day in january]
     folder = write_tables(tmp_path, surface_obs=days, surface_stations=stations)
     with recording(spark, tmp_path / "events") as events:
-        assert_same_rows(QUERIES["station_correlations"](spark, folder), duck(folder, plain_sql("station_correlations")))
+        result = QUERIES["station_correlations"](spark, folder)
+        assert_same_rows(result, duck(folder, plain_sql("station_correlations")))
         pairs = max((events.per_task(node) for node in events.nodes("Join ")), key=sum)
     assert sum(pairs) == count * (count - 1) / 2 and len(pairs) >= 6 and max(pairs) < sum(pairs) / 3

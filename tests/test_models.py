@@ -192,8 +192,9 @@ def test_long_series_without_shifts_are_clean_and_unexamined_stations_are_marked
     weather, local = rng.normal(0, 3, len(days)), rng.normal(0, 0.7, (len(days), 42))
     for number in range(1, len(days)):
         local[number] += 0.7 * local[number - 1]
-    series = {"stn": np.tile(np.arange(42), len(days)), "tm": np.repeat(days, 42), "ta_avg": (local.T + weather).T.ravel()}
-    observations = spark.createDataFrame(pa.table(series)).selectExpr("*", "make_timestamp_ntz(2025, 1, 1, 0, 0, 0) AS fetched_at")
+    series = {"stn": np.tile(np.arange(42), len(days)), "tm": np.repeat(days, 42)}
+    observations = spark.createDataFrame(pa.table(series | {"ta_avg": (local + weather[:, None]).ravel()}))
+    observations = observations.withColumn("fetched_at", F.col("tm").cast("timestamp_ntz"))
     stations = frame(spark, "surface_stations", [station(stn, 35 + stn / 50, 127.0) for stn in range(41)])
     found = homogenize(observations.where("stn <> 40 OR tm < '2015-07-01'"), stations, str(tmp_path))
     *examined, short, unplaced = rows_of(found.select("stn", "finding").distinct())

@@ -35,11 +35,11 @@ def as_a_new_session_sees(warehouse: Warehouse) -> dict[str, list[tuple]]:
     ("statement", "rows"),
     [
         ("INSERT INTO analytics.t (n) VALUES (4);", [*THREE_ROWS, (4, None)]),
-        ("WITH m AS (SELECT max(n) n FROM analytics.t) INSERT OVERWRITE INTO analytics.t SELECT n, '' FROM m", [(3, "")]),
+        ("WITH m AS (SELECT max(n), '' FROM analytics.t) INSERT OVERWRITE INTO analytics.t TABLE m", [(3, "")]),
         ("""DELETE FROM analytics.t WHERE "the word" <> 'a' -- a null keeps its row""", [(1, "a"), (3, None)]),
         ("DELETE FROM analytics.t x WHERE x.n IN (SELECT n + 1 FROM analytics.t WHERE n = 1)", [(1, "a"), (3, None)]),
         (
-            """/* old values */ UPDATE analytics.t SET n = -n, "The Word" = concat(n, ', where') WHERE "the word" > 'a'""",
+            """/* note */ UPDATE analytics.t SET n = -n, "The Word" = concat(n, ', where') WHERE "the word" > 'a'""",
             [(-2, "2, where"), (1, "a"), (3, None)],
         ),
         ("TRUNCATE analytics.t", []),
@@ -98,7 +98,8 @@ def test_changing_a_linked_table_leaves_its_input_alone(spark, warehouse, tmp_pa
 
 
 def test_a_script_goes_on_past_failures_and_a_rerun_ends_the_same(spark, warehouse, awkward_dir, caplog):
-    warehouse.link(RAW_MARINE, table_path(awkward_dir, "marine_obs"), read_table(spark, awkward_dir, "marine_obs").schema)
+    readings = read_table(spark, awkward_dir, "marine_obs")
+    warehouse.link(RAW_MARINE, table_path(awkward_dir, "marine_obs"), readings.schema)
     with caplog.at_level(logging.INFO, "obsflow"):
         outcomes = run_script(warehouse, CORRECT_SEA_READINGS)
     assert [number for number, outcome in enumerate(outcomes, start=1) if outcome.error] == [9, 11]
