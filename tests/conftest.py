@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         # Many short queries spend most of their time being planned and compiled.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Tests read plans from the event log, so a busy machine must not make Spark drop events.
+        "spark.scheduler.listenerbus.eventqueue.capacity": "1000000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any job that shifts wall-clock times fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -33,9 +33,10 @@ class Recording:
         with next(self._folder.glob("recording*")).open("rb") as log:
             log.seek(self._bytes_read)
             for line in log:
-                if line.endswith(b"\n"):
-                    self._bytes_read += len(line)
-                    self._take(json.loads(line))
+                if not line.endswith(b"\n"):
+                    break
+                self._bytes_read += len(line)
+                self._take(json.loads(line))
         return list(self._executions.values())
 
     def nodes(self, text: str) -> list[dict]:
@@ -50,8 +51,8 @@ class Recording:
 
     def _take(self, event: dict) -> None:
         if "sparkPlanInfo" in event:
-            begun = Execution(event.get("modifiedConfigs", {}), [])
-            execution = self._executions.setdefault(event["executionId"], begun)
+            execution = self._executions.setdefault(event["executionId"], Execution({}, []))
+            execution.settings |= event.get("modifiedConfigs", {})
             execution.nodes = list(_flattened(event["sparkPlanInfo"]))
         elif event["Event"] == "SparkListenerTaskEnd":
             for value in event["Task Info"]["Accumulables"]:
