@@ -33,6 +33,8 @@ BITS, BLOCKS, BLOCK_BITS = 64, 8, 8
 FULL_WEIGHT = 1000
 # The Bloom filter of the benchmark's shingles is at most this many 64-bit words, whatever the benchmark's size.
 FILTER_WORDS = 2**21
+# A longer stretch of known shingles is cut into overlapping passages, in each of which this many windows start.
+PASSAGE_STARTS = 512
 
 
 def find_benchmark_items(
@@ -87,7 +89,7 @@ def _matches(
 
     texts = docs.select(identity(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     hits = _known_shingles(texts, item_shingles, shingle_words)
-    places = materialize(_passages(hits, widest_gap=math.ceil((1 - threshold) * lengths[-1])), "places")
+    places = materialize(_passages(hits, lengths[-1], threshold), "places")
     salts = salts_in_use(F.col("salt")).alias("salts")
     passages = materialize(places.groupBy("passage").agg(F.first("cells").alias("cells"), salts), "passages")
 
@@ -158,17 +160,20 @@ def _known_shingles(texts: DataFrame, item_shingles: DataFrame, width: int) -> D
     return likely.select("doc", "position", "shingle").join(vocabulary, "shingle")
 
 
-def _passages(hits: DataFrame, widest_gap: int) -> DataFrame:
+def _passages(hits: DataFrame, longest: int, threshold: float) -> DataFrame:
     """Stretches of known shingles: ``doc``, ``begin``, ``cells`` (null where unknown), and their digest ``passage``."""
-    in_order = Window.partitionBy("doc").orderBy("position")
+    in_order, widest_gap = Window.partitionBy("doc").orderBy("position"), math.ceil((1 - threshold) * longest)
     gap = F.col("position") - F.lag("position").over(in_order) - 1
     # The shingles of a repeated row come with a gap of -1.
     gaps = hits.withColumn("gap", F.when(gap <= widest_gap, gap)).where("gap IS DISTINCT FROM -1")
     begun = gaps.withColumn("begin", F.max(F.when(F.col("gap").isNull(), F.col("position"))).over(in_order))
-    cell = F.struct("shingle", "weight")
-    padded = F.array_append(F.array_repeat(F.when(F.lit(False), cell), F.coalesce("gap", F.lit(0))), cell)
+    first, last = (f"greatest(position - begin - {reach}, 0) DIV {PASSAGE_STARTS}" for reach in (longest - 1, 0))
+    tiled = begun.selectExpr("*", f"explode(sequence({first}, {last})) AS tile")
+    tiled = tiled.withColumn("begin", F.expr(f"int(begin + tile * {PASSAGE_STARTS})"))
+    cell, unknown = F.struct("shingle", "weight"), F.least("gap", F.col("position") - F.col("begin"))
+    padded = F.array_append(F.array_repeat(F.when(F.lit(False), cell), unknown), cell)
     cells = F.flatten(F.sort_array(F.collect_list(F.struct("position", padded.alias("padded"))))["padded"])
-    passages = begun.groupBy("doc", "begin").agg(cells.alias("cells"))
+    passages = tiled.groupBy("doc", "begin").agg(cells.alias("cells"))
     return passages.withColumns({"passage": F.unhex(F.sha2(F.to_json("cells"), 256)), "salt": salt_of("doc")})
 
 
@@ -203,7 +208,7 @@ def _window_fingerprints(passages: DataFrame, lengths: list[int], threshold: flo
     tallied = passages.repartition(tasks, "passage").select("passage", tallies.alias("tallies"))
     fitting = F.filter(F.lit(lengths), lambda length: (F.size("tallies") - 1) / length >= threshold)
     sized = tallied.select("*", F.explode(fitting).alias("length"))
-    starts = F.filter(F.sequence(F.lit(0), F.size("tallies") - 2), promising)
+    starts = F.filter(F.sequence(F.lit(0), F.least(F.size("tallies") - 1, F.lit(PASSAGE_STARTS)) - 1), promising)
     return sized.select("passage", "length", F.inline(F.transform(starts, window)))
 
 

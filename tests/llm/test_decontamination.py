@@ -10,6 +10,7 @@ import pytest
 import regex
 import xxhash
 
+from obsflow.llm import decontamination
 from obsflow.llm.decontamination import (
     FULL_WEIGHT,
     WORD,
@@ -54,8 +55,10 @@ def brute_force(docs: dict[int, str], items: dict[int, str], threshold: float, r
     return [(d, i, -min(found)[0], *min(found)[1:]) for d, i, found in pairs if found]
 
 
-@pytest.mark.parametrize(("threshold", "radius", "broadcast_bytes"), [(0.8, 15, 2**25), (0.5, 11, -1), (0.6, 5, 2**25)])
-def test_every_window_within_the_radius_is_found(spark, monkeypatch, threshold, radius, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("threshold", "radius", "broadcast_bytes", "starts"), [(0.8, 15, 2**25, 512), (0.5, 11, -1, 7), (0.6, 5, 2**25, 30)]
+)
+def test_every_window_within_the_radius_is_found(spark, monkeypatch, threshold, radius, broadcast_bytes, starts):
     rng = random.Random(3)
     template = words(rng, 9)
     items = {n: " ".join(template * (n % 3) + words(rng, rng.randint(12, 90))) for n in range(12)}
@@ -73,6 +76,7 @@ def test_every_window_within_the_radius_is_found(spark, monkeypatch, threshold,
     docs = {n: document() for n in range(60)}
     expected = brute_force(docs, items, threshold, radius)
     assert len({row[4] for row in expected}) > 3
+    monkeypatch.setattr(decontamination, "PASSAGE_STARTS", starts)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         tables = documents(spark, docs.items()), benchmark(spark, items.items())
@@ -95,7 +99,7 @@ def test_odd_documents_and_items(spark):
     items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, "?!"), (4, "Yes"), (5, long_item)])
     dirty = [
         (1, item.upper().replace(" ", ",\n")),
-        (2, f"{prose(rng, 100_000)} {item} {prose(rng, 9)} {item}"),
+        (2, f"{prose(rng, 100_000)} {item} {prose(rng, 9)}" + f" {item}" * 1000),
         *[(3, item)] * 2,
         (None, f"so {item}"),
         (4, "yes."),
