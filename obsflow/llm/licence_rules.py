@@ -24,8 +24,8 @@ EQUIVALENTS = {
 
 # How a notice grants a licence that it names.
 _UNDER = (
-    r"\b(?:licensed|released|distributed|published|provided|available|covered|governed|subject|modify it|shared)"
-    r"(?: to you)? (?:under|by|to) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    r"\b(?:(?:licensed|released|distributed|published|provided|available|shared|covered|modify it)(?: to you)? under"
+    r"|(?:covered|governed) by|subject to) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
 _ISC_GRANT = (
     r"\bpermission to use copy modify and (?:or )?distribute this software"
