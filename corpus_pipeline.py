@@ -6,6 +6,8 @@ before the next one begins, so a lost executor costs at most part of one stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.llm.decontamination import drop_contaminated
@@ -14,8 +16,11 @@ from obsflow.llm.mixing import mix_sources, repeating_weights
 from obsflow.llm.simhash import drop_near_duplicates
 from obsflow.llm.tables import read_benchmark, read_documents
 from obsflow.llm.token_store import default_tokenizer_file, summarize_store, write_token_store
+from obsflow.session import build_session
 from obsflow.sources.scratch import materialize, scratch_folder
 
+STORE_SETTING = "spark.obsflow.tokenStore"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that are not clearly in one of them.
@@ -43,9 +48,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, to a token store, and list each as it was read back.
 
-    The store goes to the new folder that the session's ``spark.obsflow.tokenStore`` names, or else to scratch.
+    The store goes to the new folder that the session's ``STORE_SETTING`` names, or else to scratch.
     """
-    folder = spark.conf.get("spark.obsflow.tokenStore", None) or scratch_folder(spark, "tokens")
+    folder = spark.conf.get(STORE_SETTING, None) or scratch_folder(spark, "tokens")
     return summarize_store(spark, write_token_store(docs, folder, default_tokenizer_file(), end_id=0))
 
 
@@ -64,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new folder for the token store")
+    options = parser.parse_args()
+    run(build_session(settings={STORE_SETTING: options.tokens}), options.data).show()
