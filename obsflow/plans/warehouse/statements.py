@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from obsflow.sources.catalog import MissingTableError, Warehouse
 
 _QUOTED_OR_COMMENT = re.compile(
-    r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"[^"]*"|`[^`]*`|(?P<comment>--[^\n]*|/\*.*?\*/)""", re.DOTALL
+    r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"[^"]*"|`[^`]*`|(?P<comment>--(?:\\\n|[^\r\n])*|/\*.*?\*/)""", re.DOTALL
 )
 _WORD = r'(?:\w+|(?:"_*")+|(?:`_*`)+)'
 _TABLE = rf"(?P<table>(?>{_WORD}(?:\.{_WORD})*))"
@@ -153,6 +153,8 @@ def _without_texts(sql: str) -> str:
 
     def blank(found: re.Match) -> str:
         text = found[0]
+        if text.startswith("/*") and "/*" in text[2:]:
+            raise UnsupportedStatementError("Comments may not be nested")
         return " " * len(text) if found["comment"] else text[-1] + "_" * (len(text) - 2) + text[-1]
 
     return _QUOTED_OR_COMMENT.sub(blank, sql)

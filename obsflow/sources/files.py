@@ -1,6 +1,6 @@
 """List, read, write and copy files with exact names, from Spark tasks, on any shared file system.
 
-Spark's writers choose their own file names. Its listings are held by the driver, and hide empty files and names
+Spark's writers choose their own file names. Its listings gather in one process, and hide empty files and names
 that begin with ``_`` or ``.``. None of that will do for snapshots and published objects, so tasks handle them
 through Arrow's file systems (mounted, HDFS, object stores). Every file appears complete or not at all, which also
 makes a retried task harmless.
@@ -210,7 +210,7 @@ def _alternatives(pattern: str) -> list[str]:
 
 
 def _walk(spark: SparkSession, uri: str, starts: Sequence[tuple[str, list[str]]], missing_ok: bool) -> DataFrame:
-    """The files that each start's patterns reach, one per level. The driver only checks that the starts exist."""
+    """The files that each start's patterns reach, one per level. Only the starts are looked at outside tasks."""
     system, _ = open_folder(uri)
     absent = {root for root, _ in starts if system.get_file_info(root).type != fs.FileType.Directory}
     for root in absent:

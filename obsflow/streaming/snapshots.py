@@ -26,7 +26,7 @@ class SnapshotIngest:
     """Appends the lines of ``<collectors>/<collector>/<feed>/*.csv`` to a typed table or to its quarantine.
 
     The two are partitions of one file sink, whose log commits each batch exactly once for both. Spark's own file
-    source would hide names that begin with ``_`` or ``.``, and keep every name in the driver. So tasks list the
+    source would hide names that begin with ``_`` or ``.``, and keep every name in memory. So tasks list the
     folders, new paths are appended to ``<folder>/arrivals``, and the stream reads the files that appear there.
     """
 
