@@ -12,9 +12,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from obsflow.llm import token_store
 from obsflow.llm.encoding import Encoder
 from obsflow.llm.perfect_hash import PerfectHash, build_perfect_hash, gather_from
 from obsflow.llm.tables import read_documents
@@ -91,6 +93,24 @@ def test_odd_rows_round_trip_through_files_and_index(spark, tmp_path, ids_of):
     assert store.get(1, 2).tolist() == ids_of("b")
 
 
+def test_tasks_that_die_half_way_through_a_shard_leave_the_same_store(spark, tmp_path, monkeypatch):
+    def die_on_first_attempt(encoder, texts):
+        encoder.calls = getattr(encoder, "calls", 0) + 1
+        if encoder.calls == 3 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("stopped for the test")
+        return encode(encoder, texts)
+
+    def files_of(name: str) -> dict[Path, bytes]:
+        write_token_store(docs, str(tmp_path / name), default_tokenizer_file())
+        return {file.relative_to(tmp_path / name): file.read_bytes() for file in (tmp_path / name).rglob("*.bin")}
+
+    docs, encode = documents(spark, [(n, prose(random.Random(n), 30)) for n in range(50)]), Encoder.encode
+    undisturbed = files_of("undisturbed")
+    monkeypatch.setattr(token_store, "_BYTES_AT_ONCE", 1000)
+    monkeypatch.setattr(Encoder, "encode", die_on_first_attempt)
+    assert files_of("retried") == undisturbed and list((tmp_path / "retried/ids").glob(".unfinished-*"))
+
+
 def test_text_keys_and_an_end_id_beyond_sixteen_bits(spark, tmp_path):
     docs = spark.createDataFrame([("페이지/1", "a"), ("", "")], "url string, body string")
     options = {"id_col": "url", "text_col": "body", "end_id": 70_000, "keys_per_part": 1}
