@@ -106,17 +106,19 @@ class LiveService:
 
     def ask(self, requests: DataFrame) -> DataFrame:
         spark, asked = requests.sparkSession, ["run_id", "slot", "query_string"]
-        nothing = spark.createDataFrame([], _STORED_DDL)
+        stored = self.store.read(like=spark.read.schema(_STORED_DDL).parquet())
         # A request without a slot asks for the present, so no stored answer equals it.
-        usable = self.store.read(like=nothing).where(F.col("intact") & F.lit(not self.refetch))
-        known = usable.withColumnRenamed("tm", "slot").groupBy(asked).agg(F.max(arrival()).alias("known"))
-        response_id = F.coalesce("known.response_id", F.xxhash64(F.lit(uuid.uuid4().hex), *asked))
+        usable = stored.where(F.col("intact") & F.lit(not self.refetch)).withColumnRenamed("tm", "slot")
+        known = usable.groupBy(asked).agg(F.max_by("response_id", arrival()).alias("known"))
+        response_id = F.coalesce("known", F.xxhash64(F.lit(uuid.uuid4().hex), *asked))
         planned = materialize(requests.join(known, asked, "left").withColumn("response_id", response_id), "requests")
-        self._fetch(planned.where("known IS NULL").dropDuplicates(["response_id"]), nothing.columns)
 
-        answers = self.store.read(like=nothing).select(*_ANSWER)
-        answered = lighter_side(planned.drop("known"), "requests").join(answers, "response_id")
-        return materialize(answered.select(*requests.columns, *_ANSWER), "answers")
+        missing = planned.where("known IS NULL").dropDuplicates(["response_id"])
+        answers = spark.read.schema(_STORED_DDL).parquet(*self._fetch(missing, stored.columns))
+        if not planned.where("known IS NOT NULL").isEmpty():
+            answers = answers.unionByName(stored)
+        answered = lighter_side(planned, "requests").join(answers.select(*_ANSWER), "response_id")
+        return answered.select(*requests.columns, *_ANSWER)
 
     def ask_with_retries(self, requests: DataFrame) -> DataFrame:
         answers = [self.ask(requests)]
@@ -128,8 +130,8 @@ class LiveService:
             answers.append(self.ask(failed))
         return reduce(DataFrame.unionByName, answers)
 
-    def _fetch(self, requests: DataFrame, stored_columns: list[str]) -> None:
-        """Send the requests in committed lots of bounded size."""
+    def _fetch(self, requests: DataFrame, stored_columns: list[str]) -> Iterator[str]:
+        """Send the requests in committed lots of bounded size, and name the folder of each lot's answers."""
         spark, lots = requests.sparkSession, math.ceil(requests.count() / (self.tasks * self.requests_per_task))
         if not lots:
             return
@@ -138,7 +140,10 @@ class LiveService:
         for lot in write_deliveries(requests, F.pmod("response_id", F.lit(lots)), folder):
             some = spark.read.schema(requests.schema).parquet(f"{folder}/{lot}").repartition(self.tasks, "response_id")
             answers = parse_reports(some.mapInArrow(self.client.answer_batches, answer_ddl))
-            self.store.append(answers.withColumn("intact", is_intact()).select(stored_columns))
+            answers = answers.withColumn("intact", is_intact()).select(stored_columns)
+            version = self.store.write_version(answers)
+            self.store.append_version(version, answers.schema)
+            yield self.store.path(version)
 
 
 def stored_answers(store: StoredTable) -> DataFrame:

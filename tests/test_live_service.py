@@ -91,9 +91,9 @@ def test_a_stop_keeps_the_answers_so_far_and_they_are_not_fetched_again(spark, t
         raise InterruptedError(STOP)
 
     month, calls = frame(spark, "fetch_runs", [run(1, "surface", "20240101", "20240130")]), tmp_path / "calls"
-    service, append = live(spark, tmp_path, noting(calls, 200, surface_report())), StoredTable.append
+    service, append = live(spark, tmp_path, noting(calls, 200, surface_report())), StoredTable.append_version
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "append", append_and_stop)
+        patch.setattr(StoredTable, "append_version", append_and_stop)
         fetch_all(month, replace(service, requests_per_task=5))
     assert 0 < stored_answers(service.store).count() < 30
     assert fetch_all(month, service).where("status = 200").count() == 30
