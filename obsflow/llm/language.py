@@ -109,7 +109,6 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     *,
-    id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
     texts_per_language: int = 1000,
@@ -118,24 +117,25 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn a prototype for each label from a repeatable sample of at most ``texts_per_language`` whole texts.
 
-    Rows with a null label or without a letter teach nothing, and copies of a text count once. The id, null or not,
-    only draws the sample. Other columns are ignored. A table with nothing to learn gives a model without languages.
+    Rows with a null label or without a letter teach nothing, and copies of a text count once. No other column
+    is looked at. A table with nothing to learn gives a model without languages.
     """
     if dimensions <= 0 or dimensions % 8:
         raise ValueError(f"dimensions must be a positive multiple of 8, not {dimensions}")
     labelled = docs.select(
         F.col(lang_col).cast("string").alias("lang"),
         F.make_valid_utf8(text_col).alias("text"),
-        F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"),
+        F.xxhash64(F.lit(seed), text_col).alias("draw"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("count"))
+    sizes = distinct_texts.limit(MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different labels")
 
     # Thinning comes before the shuffle, so a language's task receives little more than its sample.
     sized = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
-    thinned = sized.where(F.pmod("draw", "count") < 2 * texts_per_language).select("lang", "text").distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "text")))
+    thinned = sized.where(F.pmod("draw", "count") < 2 * texts_per_language).drop("count").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = thinned.withColumn("place", place).where(F.col("place") <= texts_per_language)
 
     def bundle(rows: pa.Table) -> pa.Table:

@@ -50,8 +50,8 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
     assert all(0 <= row[3] <= 1 for row in rows) and "Exchange" not in physical_plan(result)
 
 
-def test_the_model_does_not_depend_on_how_rows_are_partitioned(training, model):
-    again = fit_languages(training.repartition(7), texts_per_language=15)
+def test_the_model_depends_neither_on_ids_nor_on_copies_nor_on_partitions(training, model):
+    again = fit_languages(training.union(training).drop("doc_id").repartition(7), texts_per_language=15)
     assert model.languages == again.languages == tuple(SYLLABLES) and (model.prototypes == again.prototypes).all()
 
 
