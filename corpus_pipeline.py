@@ -2,6 +2,9 @@
 
 Every stage takes a session, what the stage before it kept, and the data folder. Its result is stored as Parquet
 before the next one begins, so a lost executor costs at most part of one stage.
+
+All stages read texts whole, however long, and turn an empty table into an empty one. All but the last keep every
+column as it is, whatever its name.
 """
 
 from __future__ import annotations
@@ -25,29 +28,41 @@ STORE_SETTING = "spark.obsflow.tokenStore"
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that are not clearly in one of them.
 
-    Where no document has a label, no language is known and nothing is kept.
+    Null and empty texts go, as do those without a letter and those for which two languages tie. A null id, source
+    or label is no reason to go, and repeated rows fare alike. Where no document has a label, nothing is kept.
     """
     return keep_languages(docs, fit_languages(docs.where(~is_held_out())))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of exact and near copies."""
+    """Keep the document with the least id of every group of exact and near copies.
+
+    Null and empty texts form one group, a null id counts as the greatest, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold an item of the data folder's benchmark.
+
+    Only the text decides, so null and empty texts stay, null ids are examined too, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that sources weigh 5, 2, 1 in turn and share 150% of all words."""
+    """Take each document up to twice, so that sources weigh 5, 2, 1 in turn and share 150% of all words.
+
+    The null source is the last one, null and empty texts have no words, and repeated rows are taken equally often.
+    A document that is taken twice keeps its id, null or not.
+    """
     return mix_sources(docs, repeating_weights([5, 2, 1]), budget=1.5, max_repeats=2)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, to a token store, and list each as it was read back.
 
+    Rows that share an id are numbered as copies, null ids come last, and a null or empty text is the end id alone.
     The store goes to the new folder that the session's ``STORE_SETTING`` names, or else to scratch.
     """
     folder = spark.conf.get(STORE_SETTING, None) or scratch_folder(spark, "tokens")
