@@ -98,7 +98,8 @@ def test_marts_are_stored_under_their_display_names(built, mart, columns):
 def test_a_refresh_that_stopped_ends_with_the_same_tables_when_run_again(built, warehouse, stage, caplog):
     with caplog.at_level(logging.INFO, "obsflow"), stopping_before_commit("surface_kor_daily_analytics"):
         refresh(warehouse, stage)
-    outcomes = {message.split()[5].rstrip(":"): message.split()[0] for message in caplog.messages}
+    journal = [record.message.split() for record in caplog.records if record.name.endswith("journal")]
+    outcomes = {words[5].rstrip(":"): words[0] for words in journal}
     assert outcomes == dict.fromkeys(TABLES[:-1], "succeeded") | {SURFACE_DAILY: "failed"}
     refresh(warehouse, stage)
     assert rows_of(summarize(warehouse)) == rows_of(summarize(built)) == SUMMARY
