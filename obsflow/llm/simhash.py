@@ -68,7 +68,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, that with the least id, with its columns unchanged."""
     grouped = _with_leaders(docs, id_col, text_col, shingle_words, max_distance, block_size)
-    kept = pack(docs, doc=identity(id_col, text_col)).join(grouped.where("doc = leader"), "doc", "left_semi")
+    # With the very type of the stored key, the join needs no cast, and the window can reuse its exchange of the texts.
+    doc = identity(id_col, text_col).cast(grouped.schema["doc"].dataType)
+    kept = pack(docs, doc=doc).join(grouped.where("doc = leader"), "doc", "left_semi")
     others = F.to_json(F.col("row").dropFields(text_col))
     once = kept.withColumn("copy", F.row_number().over(Window.partitionBy("doc").orderBy(others))).where("copy = 1")
     return unpack(once)
