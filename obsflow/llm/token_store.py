@@ -108,8 +108,9 @@ class TokenStore:
                         ids = [self._ids_at(shard, *span).astype("<u4").tobytes() for span in spans]
                         yield rows.append_column("ids", pa.array(ids, pa.binary()))
 
-        by_shard = places.repartitionById(self.shards, F.col("shard").cast("int")).sortWithinPartitions("offset")
-        return by_shard.mapInArrow(fetch, _with_columns(places, {"ids": "binary"}))
+        by_shard = places.repartitionById(self.shards, F.col("shard").cast("int"))
+        in_order = by_shard.sortWithinPartitions("shard", "offset")
+        return in_order.mapInArrow(fetch, _with_columns(places, {"ids": "binary"}))
 
     def _ids_at(self, shard: pa.NativeFile, offset: int, count: int) -> np.ndarray:
         width = np.dtype(self.id_type).itemsize
@@ -145,7 +146,8 @@ def write_token_store(
 
     places = _write_shards(texts, folder, shards, definition, id_type, end_id)
     tokens = _write_index(places, folder, parts)
-    store = TokenStore(folder, id_type, end_id, shards, parts, documents, tokens)
+    last_shard = places.agg(F.max("shard")).first()[0] or 0
+    store = TokenStore(folder, id_type, end_id, last_shard + 1, parts, documents, tokens)
     manifest = {name: value for name, value in asdict(store).items() if name != "folder"}
     _write(folder, "manifest.json", json.dumps(manifest, indent=2).encode())
     return store

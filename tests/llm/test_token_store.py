@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from dataclasses import replace
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -81,6 +82,8 @@ def test_odd_rows_round_trip_through_files_and_index(spark, tmp_path, ids_of):
     payload = b"".join(file.read_bytes() for file in sorted((folder / "ids").glob("*.bin")))
     assert np.frombuffer(payload, "<u2").tolist() == list(chain(*(ids_of(text) for *_, text in in_order)))
     assert store.tokens == len(payload) // 2
+    all_shards_in_one_task = replace(store, shards=1).read(store.keys(spark)).orderBy("start").collect()
+    assert b"".join(row.ids for row in all_shards_in_one_task) == np.frombuffer(payload, "<u2").astype("<u4").tobytes()
     assert all(store.get(doc_id, copy).tolist() == ids_of(text) for doc_id, copy, text in in_order)
     assert all(store.get(doc_id) is None for doc_id in range(200, 1200)) and store.get(1, copy=3) is None
 
