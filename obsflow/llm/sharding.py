@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsflow.llm.copies import number_copies
 from obsflow.llm.rows import pack, unpack
 from obsflow.llm.tables import read_documents
 from obsflow.operators.joins import lighter_side
@@ -39,20 +40,19 @@ def shuffle_into_shards(
     """Every row with its ``shard`` and its ``slot`` there, gapless from 0. Shard sizes are at most one row apart.
 
     The result's tasks hold consecutive slots of one shard, in order; ``rows_per_task`` changes no row. Only the
-    id is looked at, so null, empty and long texts are like any other. Rows with a null or repeated id each get
-    their own slot, at the cost of one more exchange. Input columns named ``shard`` or ``slot`` are replaced,
-    and an empty table stays empty.
+    id is looked at, so null, empty and long texts are like any other. Where an id repeats, null included, rows are
+    told apart by their content instead and each gets its own slot, at the cost of one more write and exchange.
+    Input columns named ``shard`` or ``slot`` are replaced, and an empty table stays empty.
     """
     if not 0 < shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must be from 1 to {MAX_MATRIX_CELLS}, not {shards}")
     partitions = min(partitions, MAX_MATRIX_CELLS // shards)
-    packed, draws = pack(rows, id=F.col(id_col)), _draws(seed, partitions)
-    ids = materialize(packed.groupBy("id").count(), "ids")
-    keys = ids.selectExpr("id", "explode(sequence(1L, count)) AS copy").withColumns(draws)
+    keyed = _with_unique_keys(rows, id_col).withColumns(_draws(seed, partitions))
+    keys = materialize(keyed.select("id", "copy"), "keys").withColumns(_draws(seed, partitions))
 
-    sent, ids_repeat = np.zeros(partitions, np.int64), False
-    for partition, count, last_copy in keys.groupBy("partition").agg(F.count("*"), F.max("copy")).collect():
-        sent[partition], ids_repeat = count, ids_repeat or last_copy > 1
+    sent = np.zeros(partitions, np.int64)
+    for partition, count in keys.groupBy("partition").count().collect():
+        sent[partition] = count
     received = sent.sum() // shards + (np.arange(shards) < sent.sum() % shards)
     runs = _runs(keys, communication_matrix(sent, received, np.random.default_rng(seed)))
 
@@ -67,9 +67,7 @@ def shuffle_into_shards(
 
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("task")) - F.col("count")
     starts = routed(keys).groupBy("shard", "task").count().select("task", before.alias("start"))
-    copy = F.row_number().over(Window.partitionBy("id").orderBy(F.md5(F.to_json("row")))) if ids_repeat else F.lit(1)
-    leaving = routed(packed.withColumn("copy", copy.cast("long")).withColumns(draws))
-    arrived = leaving.join(lighter_side(starts, "starts"), "task").repartitionById(shards * pieces, F.col("task"))
+    arrived = routed(keyed).join(lighter_side(starts, "starts"), "task").repartitionById(shards * pieces, F.col("task"))
     place = F.row_number().over(Window.partitionBy("shard", "task").orderBy("second", "first"))
     return unpack(arrived, shard=F.col("shard"), slot=F.col("start") + place - 1)
 
@@ -102,6 +100,16 @@ def _hypergeometric(colours: np.ndarray, wanted: int, random: np.random.Generato
     return drawn
 
 
+def _with_unique_keys(rows: DataFrame, id_col: str) -> DataFrame:
+    """Each ``row`` with an ``id`` and a ``copy`` number that no other row has both of."""
+    packed = pack(rows, id=F.col(id_col))
+    if packed.groupBy("id").count().where("count > 1").isEmpty():
+        return packed.withColumn("copy", F.lit(0).cast("long"))
+    origins = {"origin": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    stored = materialize(packed.withColumns({"id": F.md5(F.to_json("row")), **origins}), "rows")
+    return number_copies(stored, "id", "origin", "place").select("row", "id", "copy")
+
+
 def _draws(seed: int, partitions: int) -> dict[str, Column]:
     """A row's partition, and its sort keys in the first and the second permutation."""
 
