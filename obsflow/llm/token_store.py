@@ -25,17 +25,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsflow.llm.batches import slices_by_weight
+from obsflow.llm.copies import number_copies
 from obsflow.llm.encoding import Encoder, narrowest_id_type
 from obsflow.llm.perfect_hash import Gather, PerfectHash, build_perfect_hash, gather_from
 from obsflow.llm.tables import read_documents
 from obsflow.operators.joins import lighter_side
 from obsflow.sources.files import open_folder, qualify, replacing
-from obsflow.sources.scratch import scratch_folder
+from obsflow.sources.scratch import materialize, scratch_folder
 
 # ``offset`` counts ids from the beginning of the shard, and ``start`` from that of the store.
 RECORD = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("offset", "<u8"), ("start", "<u8"), ("n_tokens", "<u4")])
@@ -43,6 +44,7 @@ _PLACE = RECORD.names[1:]
 _SPARK_HASH_SEED = 42
 _BYTES_AT_ONCE = 4 * 2**20
 _LEAST_SHARD_BYTES = 2**20
+_LEADING_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -131,9 +133,10 @@ def write_token_store(
     """Encode every row into a new store, with about ``shard_bytes`` of text per shard. Ids are integers or strings.
 
     The tokenizer adds no special tokens, and ``end_id`` follows each document. A null or empty text is the end
-    id alone, and no text is truncated. Rows that share an id are all stored, as copies 0, 1, ... in the order of
-    their texts. Null is an id like any other and sorts last. Other columns are ignored, and an empty table gives
-    a store in which nothing is found. A retried task writes the same bytes under the same name.
+    id alone, and no text is truncated. Rows that share an id are all stored, over as many shards as they fill, as
+    copies 0, 1, ... in the order of their texts' first bytes and then hashes. Null is an id like any other and sorts
+    last. Other columns are ignored, and an empty table gives a store in which nothing is found. A retried task
+    writes the same bytes under the same name.
     """
     spark = docs.sparkSession
     folder, definition = qualify(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
@@ -181,15 +184,20 @@ def _write_shards(texts: DataFrame, folder: str, shards: int, definition: str, i
                     shard.write(ids)
                     offsets, written = written + counts.cumsum() - counts, written + len(ids)
                     places = {"shard": np.full(len(counts), number), "offset": offsets, "n_tokens": counts}
-                    yield pa.record_batch({name: batch[name][some] for name in ("doc_id", "copy")} | places)
-
-    # Ranges of the window's own keys need no second exchange, and its sort is the order of the files.
-    ranges = texts.withColumn("last", F.col("doc_id").isNull()).repartitionByRange(shards, "last", "doc_id")
-    copy = F.row_number().over(Window.partitionBy("last", "doc_id").orderBy("text")) - 1
-    in_order = ranges.withColumn("copy", copy).sortWithinPartitions("last", "doc_id", "text")
-    schema = _with_columns(in_order.select("doc_id", "copy"), dict.fromkeys(("shard", "offset", "n_tokens"), "long"))
-    in_order.mapInArrow(encode, schema).write.parquet(f"{folder}/keys")
-    return spark.read.schema(schema).parquet(f"{folder}/keys")
+                    yield pa.record_batch({"doc_id": batch["doc_id"][some]} | places)
+
+    # A range shuffle never parts equal keys. The text and the input partition let one id fill many shards.
+    tie = F.struct(F.substring("text", 1, _LEADING_BYTES), F.xxhash64("text"), F.spark_partition_id())
+    order = [F.asc_nulls_last("doc_id"), "tie"]
+    in_order = texts.withColumn("tie", tie).repartitionByRange(shards, *order).sortWithinPartitions(*order).drop("tie")
+    place = dict.fromkeys(("shard", "offset", "n_tokens"), "long")
+    placed, numbered = (_with_columns(texts.select("doc_id"), types) for types in (place, place | {"copy": "long"}))
+
+    # An empty list of keys claims the folder, so an existing store is refused before any of its shards is touched.
+    spark.createDataFrame([], numbered).limit(0).write.parquet(f"{folder}/keys")
+    places = materialize(in_order.mapInArrow(encode, placed), "places")
+    number_copies(places, "doc_id", "shard", "offset").write.parquet(f"{folder}/keys", mode="append")
+    return spark.read.schema(numbered).parquet(f"{folder}/keys")
 
 
 def _write_index(places: DataFrame, folder: str, parts: int) -> int:
