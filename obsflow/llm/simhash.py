@@ -19,7 +19,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.salts import each_salt, salt_of, salts_in_use
@@ -53,7 +53,9 @@ def near_duplicate_groups(
     by it. Null ids sort last, so ``component_id`` is null only in a group without any id. Other columns are
     ignored, and an empty table gives no rows. ``block_size`` bounds the work of a task and changes no row.
     """
-    grouped = _with_leaders(docs, id_col, text_col, shingle_words, max_distance, block_size)
+    printed = _fingerprints(docs, id_col, text_col, shingle_words)
+    leaders = _leaders(printed, max_distance, block_size).withColumn("salt", each_salt("salts"))
+    grouped = printed.join(leaders, ["fingerprint", "salt"])
     return grouped.select(F.col("doc.id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id"))
 
 
@@ -67,13 +69,14 @@ def drop_near_duplicates(
     block_size: int = 1024,
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, that with the least id, with its columns unchanged."""
-    grouped = _with_leaders(docs, id_col, text_col, shingle_words, max_distance, block_size)
-    # With the very type of the stored key, the join needs no cast, and the window can reuse its exchange of the texts.
-    doc = identity(id_col, text_col).cast(grouped.schema["doc"].dataType)
-    kept = pack(docs, doc=doc).join(grouped.where("doc = leader"), "doc", "left_semi")
-    others = F.to_json(F.col("row").dropFields(text_col))
-    once = kept.withColumn("copy", F.row_number().over(Window.partitionBy("doc").orderBy(others))).where("copy = 1")
-    return unpack(once)
+    printed = _fingerprints(docs, id_col, text_col, shingle_words)
+    leaders = _leaders(printed, max_distance, block_size).where("node = leader").selectExpr("node AS doc")
+    # With the very type of the stored key, the join needs no cast and can reuse the aggregate's exchange of the texts.
+    rows = pack(docs, doc=identity(id_col, text_col).cast(printed.schema["doc"].dataType))
+    if not printed.groupBy("doc").count().where("count > 1").isEmpty():
+        # Repeats of a row collapse inside each task, before they could meet in one.
+        rows = rows.groupBy("doc").agg(F.min_by("row", F.to_json(F.col("row").dropFields(text_col))).alias("row"))
+    return unpack(rows.join(leaders, "doc", "left_semi"))
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -118,18 +121,19 @@ def spanning_links(prints: DataFrame, max_distance: int = 3, block_size: int = 1
     return in_order.mapInArrow(link, prints.selectExpr("node AS a", "node AS b").schema.toNullable())
 
 
-def _with_leaders(
-    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int, block_size: int
-) -> DataFrame:
-    """Every row's identity ``doc``, its ``fingerprint``, and the least identity of its group, ``leader``."""
+def _fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """Every row's identity ``doc`` and its ``fingerprint``, computed once, with a ``salt``."""
     fingerprint = simhash(F.col(text_col), shingle_words).alias("fingerprint")
     printed = materialize(docs.select(identity(id_col, text_col).alias("doc"), fingerprint), "fingerprints")
-    printed = printed.withColumn("salt", salt_of("doc"))
+    return printed.withColumn("salt", salt_of("doc"))
+
+
+def _leaders(printed: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Each ``fingerprint`` once: its rows' ``salts``, their least identity ``node``, and its group's, ``leader``."""
     prints = printed.groupBy("fingerprint").agg(F.min("doc").alias("node"), salts_in_use(F.col("salt")).alias("salts"))
     prints = materialize(prints, "distinct-fingerprints")
     rooted = prints.join(component_roots(spanning_links(prints, max_distance, block_size)), "node", "left")
-    leaders = rooted.select("fingerprint", F.coalesce("root", "node").alias("leader"), each_salt("salts").alias("salt"))
-    return printed.join(leaders, ["fingerprint", "salt"])
+    return rooted.select("fingerprint", "salts", "node", F.coalesce("root", "node").alias("leader"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
