@@ -164,8 +164,8 @@ def _passages(hits: DataFrame, longest: int, threshold: float) -> DataFrame:
     """Stretches of known shingles: ``doc``, ``begin``, ``cells`` (null where unknown), and their digest ``passage``."""
     in_order, widest_gap = Window.partitionBy("doc").orderBy("position"), math.ceil((1 - threshold) * longest)
     gap = F.col("position") - F.lag("position").over(in_order) - 1
-    # The shingles of a repeated row come with a gap of -1.
-    gaps = hits.withColumn("gap", F.when(gap <= widest_gap, gap)).where("gap IS DISTINCT FROM -1")
+    # The hits of a repeated row collapse inside each task, so a document's task gets at most one per word.
+    gaps = hits.distinct().withColumn("gap", F.when(gap <= widest_gap, gap))
     begun = gaps.withColumn("begin", F.max(F.when(F.col("gap").isNull(), F.col("position"))).over(in_order))
     first, last = (f"greatest(position - begin - {reach}, 0) DIV {PASSAGE_STARTS}" for reach in (longest - 1, 0))
     tiled = begun.selectExpr("*", f"explode(sequence({first}, {last})) AS tile")

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow.llm.copies import repeat_rows
 from obsflow.llm.rows import identity, let, pack, unpack
 from obsflow.llm.tables import read_documents
 from obsflow.operators.joins import lighter_side
@@ -74,7 +75,7 @@ def plan_mix(
     empty table gives no rows. The result depends on the rows and arguments alone.
     """
     plan = _plan(docs, weighting, budget, max_repeats, _unit(id_col, text_col, source_col), text_col, seed, fan_in)
-    rows = plan.withColumn("each", F.explode(F.sequence(F.lit(1), "rows")))
+    rows = repeat_rows(plan, "unit", "rows")
     return rows.select(F.col("unit.doc.id").alias(id_col), "unit.source", "size", "source_size", "target", "copies")
 
 

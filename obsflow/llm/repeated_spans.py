@@ -79,9 +79,11 @@ def remove_repeated_spans(
     """
     packed = pack(docs, doc=identity(id_col, text_col))
     text = F.make_valid_utf8(F.col("row")[text_col])
-    spans = materialize(_hashed_spans(packed.select("doc", F.coalesce(text, F.lit("")).alias("text")), rule), "spans")
+    hashed = _hashed_spans(packed.select("doc", F.coalesce(text, F.lit("")).alias("text")), rule)
+    # The input partition spreads even the repeats of one row. Salts are stored, so both sides of the join agree.
+    spans = materialize(hashed.withColumn("salt", salt_of("doc", F.spark_partition_id())), "spans")
 
-    fresh = spans.where(~F.col("again")).withColumn("salt", salt_of("doc"))
+    fresh = spans.where(~F.col("again"))
     holders = fresh.groupBy(*_HASH).agg(
         F.min("doc.id").alias("first_id"), F.count("*").alias("holders"), salts_in_use(F.col("salt")).alias("salts")
     )
