@@ -2,7 +2,9 @@
 
 After the span deduplication of Raffel et al., "Exploring the Limits of Transfer Learning with a Unified Text-to-Text
 Transformer" (2020). A span begins at every sentence. Spans are hashed and joined across the corpus, the first
-occurrence of each stays, and every sentence that a later occurrence covers is removed.
+occurrence of each stays, and every sentence that a later occurrence covers is removed. Where sentences are so long
+that a passage could hide between their ends, further spans begin inside them, chosen by winnowing (Schleimer,
+Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
 
 Only hashes and offsets meet in that join. The first holder of a span is found by a partial aggregate, and the
 join back is salted, so a passage that a third of the documents hold is spread over many tasks.
@@ -11,14 +13,16 @@ join back is salted, so a passage that a third of the documents hold is spread o
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,7 @@ from obsflow.sources.scratch import materialize
 
 # A line break or an ideographic stop, or else a stop with closing marks and white space after it.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]”’»]*+\s+)""")
+_WORD = re.compile(r"\S+")
 _HASH = ["high", "low"]
 _BYTES_AT_ONCE = 2**20
 
@@ -41,6 +46,9 @@ class SpanRule:
     It holds ``sentences`` sentences. Where those have fewer than ``min_words`` words it takes more, as a few short
     sentences repeat by chance. Where fewer already have ``enough_words`` it stops there, so that a repeated passage
     of one or two long sentences is caught too. A span that would pass the end of its text does not exist.
+
+    Every passage of over twice ``enough_words`` holds a span that its own text decides, wherever it stands. If none
+    of whole sentences fits, that is the ``enough_words`` words from the longest word that leaves room for them.
     """
 
     sentences: int = 3
@@ -48,20 +56,49 @@ class SpanRule:
     enough_words: int = 25
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Where each span begins and ends, in code points, and the 128-bit hash of its words."""
-        bounds = [len(text) - len(text.lstrip())]
-        bounds += [stop.end() for stop in SENTENCE_END.finditer(text, bounds[0])]
-        if bounds[-1] < len(text):
-            bounds.append(len(text))
-        sentences = [" ".join(text[begin:end].split()).encode() for begin, end in pairwise(bounds)]
-        words_before = np.cumsum([0, *(sentence.count(b" ") + 1 for sentence in sentences)])
-        firsts = np.arange(len(sentences))
-        shortest = np.searchsorted(words_before, words_before[:-1] + self.min_words)
-        longest = np.searchsorted(words_before, words_before[:-1] + self.enough_words)
-        ends = np.minimum(np.maximum(firsts + self.sentences, shortest), longest)
-        firsts, ends, bounds = firsts[ends <= len(sentences)], ends[ends <= len(sentences)], np.array(bounds, np.int32)
-        runs = (b" ".join(sentences[first:end]) for first, end in zip(firsts.tolist(), ends.tolist()))
-        return bounds[firsts], bounds[ends], [xxhash.xxh3_128_digest(run) for run in runs]
+        """Where each span begins and ends, counted in words and in order, and the 128-bit hash of its words."""
+        sentences = [text[begin:end].split() for begin, end in _sentence_ranges(text)]
+        words = list(chain.from_iterable(sentences))
+        starts, ends = self._of_whole_sentences(np.cumsum([0, *map(len, sentences)]))
+        inner = [(start, start + self.enough_words) for start in self._inner_starts(words, starts, ends)]
+        ranges = sorted({*zip(starts.tolist(), ends.tolist()), *inner})
+        hashes = [xxhash.xxh3_128_digest(" ".join(words[start:end]).encode()) for start, end in ranges]
+        return *np.fromiter(chain.from_iterable(ranges), np.int32).reshape(-1, 2).T, hashes
+
+    def cut(self, text: str, spans: list[list[int]]) -> tuple[str, list[tuple[int, int]]]:
+        """The text without the sentences that some sorted spans cover, and the removed ranges in code points.
+
+        A sentence that is only partly covered stays whole, unless ``min_words`` of it repeat or the repeat has no
+        whole sentence. Then just the repeated words go.
+        """
+        sentences = [[word.start() for word in _WORD.finditer(text, *where)] for where in _sentence_ranges(text)]
+        offsets, bounds = [*chain.from_iterable(sentences), len(text)], [0, *accumulate(map(len, sentences))]
+        removed = []
+        for start, end in _merged(spans):
+            first, last = bounds[bisect_left(bounds, start)], bounds[bisect_right(bounds, end) - 1]
+            if first < last:
+                start = first if first - start < self.min_words else start
+                end = last if end - last < self.min_words else end
+            removed.append((offsets[start], offsets[end]))
+        gaps = pairwise([(0, 0), *removed, (len(text), len(text))])
+        return "".join(text[before[1] : after[0]] for before, after in gaps), removed
+
+    def _of_whole_sentences(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = bounds[:-1]
+        shortest, longest = (bounds.searchsorted(starts + words) for words in (self.min_words, self.enough_words))
+        ends = np.minimum(np.maximum(np.arange(len(starts)) + self.sentences, shortest), longest)
+        return starts[ends < len(bounds)], bounds[ends[ends < len(bounds)]]
+
+    def _inner_starts(self, words: list[str], starts: np.ndarray, ends: np.ndarray) -> set[int]:
+        width = 2 * self.enough_words + 1
+        passages = np.arange(len(words) - width + 1)
+        # Whether a sentence ends at a passage's very edge depends on the text around it, so such spans do not count.
+        next_end = np.append(ends, len(words))[starts.searchsorted(passages, side="right")]
+        unspanned = passages[next_end >= passages + width]
+        if not len(unspanned):
+            return set()
+        lengths = sliding_window_view(np.fromiter(map(len, words), np.int32), width - self.enough_words + 1)
+        return set((unspanned + lengths[unspanned].argmax(axis=1)).tolist())
 
 
 def remove_repeated_spans(
@@ -95,7 +132,8 @@ def remove_repeated_spans(
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         removed = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        results = [_cut(text.as_py(), some.as_py() or []) for text, some in zip(texts, ranges)]
+        pairs = zip(texts, ranges)
+        results = [rule.cut(text.as_py(), some.as_py()) if some.is_valid else (None, []) for text, some in pairs]
         return pa.array(results, pa.struct([("text", pa.string()), ("removed", removed)]))
 
     # Texts without a repeat stay in the JVM.
@@ -106,7 +144,7 @@ def remove_repeated_spans(
 
 
 def _hashed_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """``doc``, ``start``, ``end``, the hash's halves, and whether the span stands ``again`` in its own document."""
+    """``doc``, ``start`` and ``end`` in words, the hash's halves, and whether the span stands ``again`` in its text."""
 
     def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,18 +165,22 @@ def _seen_before(hashes: list[bytes]) -> list[bool]:
     return [firsts.setdefault(digest, place) < place for place, digest in enumerate(hashes)]
 
 
-def _cut(text: str | None, ranges: list[list[int]]) -> tuple[str | None, list[tuple[int, int]]]:
-    """The text without the sorted ranges, and those merged where they touch."""
+def _sentence_ranges(text: str) -> Iterator[tuple[int, int]]:
+    """Each sentence from its first word up to the next one's."""
+    begin = len(text) - len(text.lstrip())
+    bounds = [begin, *(stop.end() for stop in SENTENCE_END.finditer(text, begin))]
+    return pairwise(bounds if bounds[-1] == len(text) else [*bounds, len(text)])
+
+
+def _merged(ranges: list[list[int]]) -> list[tuple[int, int]]:
+    """Sorted ranges, joined where they touch."""
     merged: list[tuple[int, int]] = []
     for start, end in ranges:
         if merged and start <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(merged[-1][1], end)
         else:
             merged.append((start, end))
-    if not merged:
-        return text, merged
-    gaps = pairwise([(0, 0), *merged, (len(text), len(text))])
-    return "".join(text[before[1] : after[0]] for before, after in gaps), merged
+    return merged
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -14,22 +15,38 @@ from tests.compare import rows_of
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, sentences, with_clashing_columns
 
 
+def spans_by_hand(words: list[str], stops: list[int], rule: SpanRule) -> list[tuple[int, int]]:
+    whole, inner = {}, set()
+    for first, start in enumerate(stops):
+        for count, end in enumerate(stops[first:]):
+            if end - start >= (rule.min_words if count >= rule.sentences else rule.enough_words):
+                whole[start] = end
+                break
+    for start in range(len(words) - 2 * rule.enough_words):
+        end = start + 2 * rule.enough_words + 1
+        if not any(whole.get(inside, end) < end for inside in range(start + 1, end)):
+            longest = max(range(start, end - rule.enough_words + 1), key=lambda place: len(words[place]))
+            inner.add((longest, longest + rule.enough_words))
+    return sorted(whole.items() | inner)
+
+
 def brute_force(docs: dict[int, str], rule: SpanRule) -> dict[int, str]:
     seen, cleaned = set(), {}
     for doc_id, text in sorted(docs.items()):
-        body = text.lstrip()
-        bounds = sorted({0, len(body), *(stop.end() for stop in SENTENCE_END.finditer(body))})
-        parts, covered = [body[begin:end] for begin, end in pairwise(bounds)], set()
-        for first in range(len(parts)):
-            span: list[str] = []
-            for last in range(first, len(parts)):
-                span += parts[last].split()
-                if len(span) >= (rule.min_words if last - first + 1 >= rule.sentences else rule.enough_words):
-                    if tuple(span) in seen:
-                        covered.update(range(first, last + 1))
-                    seen.add(tuple(span))
-                    break
-        kept = (part for place, part in enumerate(parts) if place not in covered)
+        body, spaced, stops, covered = text.lstrip(), [], [0], set()
+        for begin, end in pairwise(sorted({0, len(body), *(stop.end() for stop in SENTENCE_END.finditer(body))})):
+            spaced += re.findall(r"\S+\s*", body[begin:end])
+            stops.append(len(spaced))
+        words = [word.rstrip() for word in spaced]
+        for start, end in spans_by_hand(words, stops, rule):
+            if tuple(words[start:end]) in seen:
+                covered.update(range(start, end))
+            seen.add(tuple(words[start:end]))
+        for run in [list(run) for repeated, run in groupby(range(len(words)), covered.__contains__) if repeated]:
+            inside = [stop for stop in stops if run[0] <= stop <= run[-1] + 1]
+            edges = [range(run[0], inside[0]), range(inside[-1], run[-1] + 1)] if len(inside) > 1 else []
+            covered.difference_update(*(edge for edge in edges if len(edge) < rule.min_words))
+        kept = (word for place, word in enumerate(spaced) if place not in covered)
         cleaned[doc_id] = text[: len(text) - len(body)] + "".join(kept)
     return cleaned
 
@@ -50,6 +67,25 @@ def test_documents_drawn_from_few_sentences_match_brute_force(spark, rule):
     assert dict(rows_of(cleaned.select("doc_id", "text"))) == brute_force(docs, rule)
 
 
+def test_a_passage_of_51_words_is_caught_however_long_its_sentences_and_nothing_else_is_cut(spark):
+    rng = random.Random(14)
+
+    def running_text(count: int, sentence_words: int) -> str:
+        ends = rng.choices([" ", ". ", "\n"], [2 * sentence_words - 2, 1, 1], k=count)
+        return "".join(prose(rng, 1) + end for end in ends)
+
+    rows, passages = [], {}
+    for sentence_words in [2, 8, 15, 30, 60, 10_000] * 50:
+        passage = running_text(51, sentence_words)
+        for _ in range(2):
+            before, after = (running_text(rng.randint(0, 80), sentence_words) for _ in range(2))
+            rows.append((len(rows), before + passage + after))
+        passages[len(rows) - 1] = len(before), len(before + passage)
+    removed = {row.doc_id: row.removed for row in remove_repeated_spans(documents(spark, rows)).collect()}
+    assert {doc_id for doc_id, ranges in removed.items() if ranges} == passages.keys()
+    assert all(begin <= start < end <= stop for d, (begin, stop) in passages.items() for start, end in removed[d])
+
+
 def test_odd_rows(spark):
     rng = random.Random(10)
     passage, other, long_text = (" ".join(sentences(rng, count)) for count in (4, 3, 20_000))
