@@ -111,7 +111,8 @@ class ProjectionIndex:
         )
 
         def search_piece(block: pa.Table, piece: pa.Table) -> pa.Table:
-            return _search_piece(block, piece.sort_by("leaf"), projection, k, stretch)
+            # Equal vectors tie, so only the k least ids can win, or one more if the query is among them.
+            return _search_piece(block, first_copies(piece, k + 1).sort_by("leaf"), projection, k, stretch)
 
         blocks = asking.groupBy("asked_cell", "asked_piece", "asked_block")
         paired = blocks.cogroup(entries.groupBy("cell", "piece", "block"))
@@ -183,6 +184,15 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def first_copies(entries: pa.Table, count: int) -> pa.Table:
+    """The entries whose ``id`` is among the ``count`` least of those with an equal ``vector``."""
+    matrix = _matrix(entries["vector"])
+    _, groups = np.unique(matrix.view(f"V{matrix.itemsize * matrix.shape[1]}").ravel(), return_inverse=True)
+    order = np.lexsort((entries["id"].to_numpy(), groups))
+    places = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
+    return entries.take(order[places < count])
+
+
 def _search_piece(block: pa.Table, piece: pa.Table, projection: Projection, k: int, stretch: float) -> pa.Table:
     """Verify each query's projected neighbours in one subtree until its stopping test holds."""
     query_ids, floors, ids = block["query_id"].to_numpy(), block["floor"].to_numpy(), piece["id"].to_numpy()

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from obsflow.llm.kdtree import TreeTop, leaf_numbers, nearest_first
-from obsflow.llm.neighbours import build_index, chi_square_quantile, nearest_embeddings, recall
+from obsflow.llm.neighbours import build_index, chi_square_quantile, first_copies, nearest_embeddings, recall
 from obsflow.llm.tables import read_embeddings
 from tests.compare import rows_of
 from tests.llm.corpus import with_clashing_columns
@@ -55,6 +56,13 @@ def test_the_tree_yields_exactly_the_points_in_reach_and_opens_few_leaves():
         assert set(top.cell_of(points[near])) <= set(top.cells_within(probe, 0.01)) != set(range(16))
 
 
+def test_of_many_equal_vectors_only_those_that_can_win_a_tie_are_verified():
+    ids = list(range(99, -1, -1))
+    entries = pa.table({"id": ids, "vector": [[3.0, 0.0 if n % 2 else n + 1.0] for n in ids]})
+    assert sorted(first_copies(entries, 3)["id"].to_pylist()) == sorted([1, 3, 5, *range(0, 100, 2)])
+    assert len(first_copies(entries[:0], 3)) == 0
+
+
 def test_the_sample_reaches_the_recall_with_exact_scores(spark, sample_dir):
     rows = {row.vec_id: row.embedding for row in read_embeddings(spark, sample_dir).collect()}
     exact = {(q, other): score for q, _, other, score in brute_force(rows, [q for q in rows if q % 50 == 0], 5)}
