@@ -124,8 +124,9 @@ def spanning_links(prints: DataFrame, max_distance: int = 3, block_size: int = 1
 def _fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     """Every row's identity ``doc`` and its ``fingerprint``, computed once, with a ``salt``."""
     fingerprint = simhash(F.col(text_col), shingle_words).alias("fingerprint")
-    printed = materialize(docs.select(identity(id_col, text_col).alias("doc"), fingerprint), "fingerprints")
-    return printed.withColumn("salt", salt_of("doc"))
+    printed = docs.select(identity(id_col, text_col).alias("doc"), fingerprint)
+    # The input partition spreads even the repeats of one row. Salts are stored, so both sides of the join agree.
+    return materialize(printed.withColumn("salt", salt_of("doc", F.spark_partition_id())), "fingerprints")
 
 
 def _leaders(printed: DataFrame, max_distance: int, block_size: int) -> DataFrame:
