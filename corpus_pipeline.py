@@ -53,7 +53,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, so that sources weigh 5, 2, 1 in turn and share 150% of all words.
 
-    The null source is the last one, null and empty texts have no words, and repeated rows are taken equally often.
+    The null source is the last one, null and empty texts have no words, and repeated rows share their copies evenly.
     A document that is taken twice keeps its id, null or not.
     """
     return mix_sources(docs, repeating_weights([5, 2, 1]), budget=1.5, max_repeats=2)

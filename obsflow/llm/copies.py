@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.operators.joins import lighter_side
+from obsflow.sources.scratch import materialize
 
 COPIES_AT_ONCE = 2**16
 
@@ -26,10 +27,17 @@ def number_copies(stored: DataFrame, key: str, piece: str, place: str) -> DataFr
     return joined.select(*stored.columns, (F.coalesce("before", F.lit(0)) + within).alias("copy"))
 
 
+def number_as_read(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with their ``copy``, from 0 among those of one ``key``, in an order that is stored and so holds."""
+    origins = {"origin": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return number_copies(materialize(rows.withColumns(origins), "rows"), key, *origins).drop(*origins)
+
+
 def repeat_rows(rows: DataFrame, key: str, times: str) -> DataFrame:
-    """Each row as many ``times`` as it says, at least once. Blocks of copies are dealt out by ``key`` and number."""
+    """Each row as many ``times`` as it says, at least once, with its ``copy`` from 0. Blocks of them are dealt out."""
     # A block is one small row until it is expanded, so Spark's sizing by bytes would use too few tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = rows.withColumn("first", F.explode(F.sequence(F.lit(1), times, F.lit(COPIES_AT_ONCE))))
-    each = F.explode(F.sequence("first", F.least(times, F.col("first") + COPIES_AT_ONCE - 1)))
-    return blocks.repartition(tasks, key, "first").withColumn("first", each).drop("first")
+    last = F.col(times) - 1
+    blocks = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_AT_ONCE))))
+    each = F.explode(F.sequence("copy", F.least(last, F.col("copy") + COPIES_AT_ONCE - 1)))
+    return blocks.repartition(tasks, key, "copy").withColumn("copy", each)

@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm.copies import repeat_rows
+from obsflow.functions.salts import SALTS
+from obsflow.llm.copies import number_as_read, repeat_rows
 from obsflow.llm.rows import identity, let, pack, unpack
 from obsflow.llm.tables import read_documents
 from obsflow.operators.joins import lighter_side
@@ -70,12 +71,14 @@ def plan_mix(
     size, and the excess is shared out again. A source without a positive weight gets nothing.
 
     The null source is a source of its own. Null and empty texts have size 0; they move no mass and are rounded
-    each by itself. Texts of any length count whole. Rows equal in id, text and source all count and get the same
-    number of copies; other rows with a null or repeated id are decided apart. Other columns are ignored, and an
-    empty table gives no rows. The result depends on the rows and arguments alone.
+    each by itself. Texts of any length count whole. Rows equal in id, text and source all count and share their
+    copies evenly, so however often a row repeats, its source misses the target by less than one document. Other
+    rows with a null or repeated id are decided apart. Other columns are ignored, and an empty table gives no rows.
+    The result depends on the rows and arguments alone.
     """
-    plan = _plan(docs, weighting, budget, max_repeats, _unit(id_col, text_col, source_col), text_col, seed, fan_in)
-    rows = repeat_rows(plan, "unit", "rows")
+    units = _count_units(docs, _unit(id_col, text_col, source_col), text_col)
+    plan = _plan(units, weighting, budget, max_repeats, seed, fan_in)
+    rows = repeat_rows(plan, "unit", "rows").withColumn("copies", _copies_of_row())
     return rows.select(F.col("unit.doc.id").alias(id_col), "unit.source", "size", "source_size", "target", "copies")
 
 
@@ -91,47 +94,57 @@ def mix_sources(
     seed: int = 0,
     fan_in: int = 512,
 ) -> DataFrame:
-    """Each row as many times as ``plan_mix`` says, with all its columns unchanged, its id included."""
+    """Each row as many times as ``plan_mix`` says, with all its columns unchanged, its id included.
+
+    Where rows equal in id, text and source cannot share their copies evenly, those read first get one more.
+    """
     unit = _unit(id_col, text_col, source_col)
-    plan = _plan(docs, weighting, budget, max_repeats, unit, text_col, seed, fan_in)
-    taken = pack(docs, unit=unit).join(plan.where("copies > 0").select("unit", "copies"), "unit")
-    return unpack(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    units, rows = _count_units(docs, unit, text_col), pack(docs, unit=unit)
+    rows = rows.withColumn("copy", F.lit(0)) if units.where("rows > 1").isEmpty() else number_as_read(rows, "unit")
+    plan = _plan(units, weighting, budget, max_repeats, seed, fan_in).where("total > 0")
+    salted = plan.selectExpr("unit", "rows", "total", f"explode(sequence(0, least(rows, {SALTS}) - 1)) AS salt")
+    taken = rows.withColumn("salt", F.col("copy") % SALTS).join(salted, ["unit", "salt"])
+    return unpack(taken.select("row", F.explode(F.array_repeat(F.lit(0), _copies_of_row().cast("int")))))
 
 
 def _unit(id_col: str, text_col: str, source_col: str) -> Column:
     return F.struct(identity(id_col, text_col).alias("doc"), F.col(source_col).alias("source"))
 
 
+def _count_units(docs: DataFrame, unit: Column, text_col: str) -> DataFrame:
+    """Each ``unit`` of equal id, text and source once, with its ``size`` and number of ``rows``."""
+    size = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD)).cast("long")
+    return materialize(docs.groupBy(unit.alias("unit"), size.alias("size")).agg(F.count("*").alias("rows")), "units")
+
+
+def _copies_of_row() -> Column:
+    """What the row with a ``copy`` number gets when its unit's ``total`` is dealt out to all its ``rows`` in turn."""
+    return F.expr("(total + rows - 1 - copy) DIV rows")
+
+
 def _plan(
-    docs: DataFrame,
-    weighting: Weighting,
-    budget: float,
-    max_repeats: float,
-    unit: Column,
-    text_col: str,
-    seed: int,
-    fan_in: int,
+    units: DataFrame, weighting: Weighting, budget: float, max_repeats: float, seed: int, fan_in: int
 ) -> DataFrame:
+    """The units with their ``source_size``, their source's ``target``, and the ``total`` of their rows' copies."""
     if fan_in < 2 or budget < 0 or max_repeats < 0:
         raise ValueError("fan_in must be at least 2, and neither budget nor max_repeats may be negative")
-    size = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD)).cast("long")
-    units = materialize(docs.groupBy(unit.alias("unit"), size.alias("size")).agg(F.count("*").alias("rows")), "units")
-    words = F.col("size") * F.col("rows")
-    sources = units.groupBy("unit.source").agg(F.sum(words).alias("source_size"), F.count("*").alias("units"))
+    size, rows = F.col("size"), F.col("rows")
+    sources = units.groupBy("unit.source").agg(F.sum(size * rows).alias("source_size"), F.count("*").alias("units"))
     sources = _with_targets(materialize(weighting(sources), "weights"), budget, max_repeats)
     most_units = sources.agg(F.max("units")).first()[0] or 0
 
     rated = units.join(lighter_side(sources, "targets"), F.col("unit.source").eqNullSafe(F.col("source")))
-    fraction = F.col("rate") - F.floor("rate")
-    entrants = rated.where((fraction > 0) & (words > 0)).select(
+    wanted = F.col("rate") * rows
+    fraction = wanted - F.floor(wanted)
+    entrants = rated.where((fraction > 0) & (size > 0)).select(
         F.pmod(F.xxhash64(F.lit(f"leaf {seed}"), "unit"), F.ceil(F.col("units") / fan_in)).alias("node"),
-        F.struct("unit", words.alias("room"), (fraction * words).alias("mass")).alias("entrant"),
+        F.struct("unit", size.alias("room"), (fraction * size).alias("mass")).alias("entrant"),
     )
     winners = _reduce(entrants, most_units, fan_in, seed).withColumn("won", F.lit(True))
-    wordless_win = (words == 0) & (_uniform(f"wordless {seed}", F.col("unit")) < fraction)
-    copies = F.floor("rate") + F.coalesce("won", wordless_win).cast("long")
+    wordless_win = (size == 0) & (_uniform(f"wordless {seed}", F.col("unit")) < fraction)
+    total = F.floor(wanted) + F.coalesce("won", wordless_win).cast("long")
     decided = rated.join(winners, "unit", "left")
-    return decided.select("unit", "rows", "size", "source_size", "target", copies.alias("copies"))
+    return decided.select("unit", "rows", "size", "source_size", "target", total.alias("total"))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsflow.llm.copies import number_copies
+from obsflow.llm.copies import number_as_read
 from obsflow.llm.rows import pack, unpack
 from obsflow.llm.tables import read_documents
 from obsflow.operators.joins import lighter_side
@@ -105,9 +105,7 @@ def _with_unique_keys(rows: DataFrame, id_col: str) -> DataFrame:
     packed = pack(rows, id=F.col(id_col))
     if packed.groupBy("id").count().where("count > 1").isEmpty():
         return packed.withColumn("copy", F.lit(0).cast("long"))
-    origins = {"origin": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    stored = materialize(packed.withColumns({"id": F.md5(F.to_json("row")), **origins}), "rows")
-    return number_copies(stored, "id", "origin", "place").select("row", "id", "copy")
+    return number_as_read(packed.withColumn("id", F.md5(F.to_json("row"))), "id")
 
 
 def _draws(seed: int, partitions: int) -> dict[str, Column]:

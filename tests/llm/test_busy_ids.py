@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from obsflow.llm import copies
 from obsflow.llm.decontamination import drop_contaminated
-from obsflow.llm.mixing import plan_mix, repeating_weights
+from obsflow.llm.mixing import mix_sources, plan_mix, repeating_weights
 from obsflow.llm.repeated_spans import remove_repeated_spans
 from obsflow.llm.sharding import shuffle_into_shards
-from obsflow.llm.simhash import drop_near_duplicates
+from obsflow.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from obsflow.llm.token_store import default_tokenizer_file, summarize_store, write_token_store
 from obsflow.session import session_settings
 from tests.compare import rows_of
@@ -84,6 +84,14 @@ def test_near_duplicates(spark, docs, events):
     assert max(rows for node in by_document for rows in events.per_task(node, "records read")) < BUSY
 
 
+def test_the_list_of_near_duplicate_groups(spark, docs, events):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        groups = rows_of(near_duplicate_groups(docs).select("doc_id", "component_id"))
+    by_fingerprint = events.nodes("Exchange hashpartitioning(fingerprint#")
+    assert max(rows for node in by_fingerprint for rows in events.per_task(node, "records read")) < BUSY
+    assert groups == rows_of(docs.selectExpr("doc_id", "doc_id AS component_id"))
+
+
 def test_decontamination(spark, docs, events):
     items = spark.createDataFrame([(1, BUSY_TEXT)], "item_id long, text string").coalesce(1)
     assert rows_of(drop_contaminated(docs, items).select("doc_id")) == [(doc_id,) for doc_id in range(2 * BUSY)]
@@ -102,3 +110,10 @@ def test_the_mixing_plan(docs, events, monkeypatch):
     plan = plan_mix(docs, repeating_weights([1])).select("doc_id", F.spark_partition_id().alias("task")).collect()
     assert Counter((row.doc_id,) for row in plan) == Counter(rows_of(docs.select("doc_id")))
     assert max(Counter(row.task for row in plan).values()) < BUSY
+
+
+def test_the_mix(spark, docs, events):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        mixed = mix_sources(docs, repeating_weights([1]), budget=1.5, fan_in=64).collect()
+    assert most_rows_received(events) < BUSY
+    assert (len(mixed), sum(row.doc_id is None for row in mixed)) == (4.5 * BUSY, 1.5 * BUSY)

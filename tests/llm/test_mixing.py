@@ -72,6 +72,16 @@ def test_equal_documents_meet_a_whole_target_exactly(spark):
     assert mix_sources(docs, named_weights({"only": 1}), budget=0.25, fan_in=8).count() == 250
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_does_not_pull_its_source_off_target(spark):
+    rows = [(None, "x y z", "web", f"twin {n}") for n in range(300)]
+    rows += [(n, "w " * (1 + n % 5), "web", "single") for n in range(600)]
+    docs = documents(spark, rows, "source", "note")
+    plan, mixed = (job(docs, IN_TURN, budget=0.505).collect() for job in (plan_mix, mix_sources))
+    assert_meets_targets(plan, 0.505)
+    assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert len(set(mixed)) == len(mixed)
+
+
 def test_odd_rows(spark):
     doubled = [(1, None, "a"), (2, "", "a"), *[(3, "x y", "a")] * 2, (3, "z", "a"), (None, "w " * 300_000, None)]
     left_out = [(4, "unweighted " * 9, "b"), (5, None, "wordless")]
