@@ -1,9 +1,9 @@
 """Remove repeated passages by sliding a span of sentences over every document.
 
 After the span deduplication of Raffel et al., "Exploring the Limits of Transfer Learning with a Unified Text-to-Text
-Transformer" (2020). A span begins at every sentence. Spans are hashed and joined across the corpus, the first
-occurrence of each stays, and every sentence that a later occurrence covers is removed. Where sentences are so long
-that a passage could hide between their ends, further spans begin inside them, chosen by winnowing (Schleimer,
+Transformer" (2020). A span begins and a span ends at every sentence. Spans are hashed and joined across the corpus,
+the first occurrence of each stays, and every sentence that a later occurrence covers is removed. Where sentences are
+so long that a passage could hide between their ends, further spans begin inside them, chosen by winnowing (Schleimer,
 Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting", 2003).
 
 Only hashes and offsets meet in that join. The first holder of a span is found by a partial aggregate, and the
@@ -41,11 +41,14 @@ _BYTES_AT_ONCE = 2**20
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How far the span that begins at a sentence reaches.
+    """How far a span reaches, forwards from the start of each sentence and backwards from its end.
 
     It holds ``sentences`` sentences. Where those have fewer than ``min_words`` words it takes more, as a few short
     sentences repeat by chance. Where fewer already have ``enough_words`` it stops there, so that a repeated passage
-    of one or two long sentences is caught too. A span that would pass the end of its text does not exist.
+    of one or two long sentences is caught too. A span that would pass an edge of its text does not exist.
+
+    Any run of sentences that is long enough for a span is thus covered to its last word by spans that lie inside it.
+    Forward spans alone would miss its closing sentences, as those that begin there reach beyond the run.
 
     Every passage of over twice ``enough_words`` holds a span that its own text decides, wherever it stands. If none
     of whole sentences fits, that is the ``enough_words`` words from the longest word that leaves room for them.
@@ -59,9 +62,12 @@ class SpanRule:
         """Where each span begins and ends, counted in words and in order, and the 128-bit hash of its words."""
         sentences = [text[begin:end].split() for begin, end in _sentence_ranges(text)]
         words = list(chain.from_iterable(sentences))
-        starts, ends = self._of_whole_sentences(np.cumsum([0, *map(len, sentences)]))
+        bounds = np.cumsum([0, *map(len, sentences)])
+        starts, ends = self._of_whole_sentences(bounds)
+        mirrored = self._of_whole_sentences(len(words) - bounds[::-1])
+        backward = zip(*((len(words) - places).tolist() for places in reversed(mirrored)))
         inner = [(start, start + self.enough_words) for start in self._inner_starts(words, starts, ends)]
-        ranges = sorted({*zip(starts.tolist(), ends.tolist()), *inner})
+        ranges = sorted({*zip(starts.tolist(), ends.tolist()), *backward, *inner})
         hashes = [xxhash.xxh3_128_digest(" ".join(words[start:end]).encode()) for start, end in ranges]
         return *np.fromiter(chain.from_iterable(ranges), np.int32).reshape(-1, 2).T, hashes
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import pytest
 
@@ -16,18 +16,23 @@ from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, sen
 
 
 def spans_by_hand(words: list[str], stops: list[int], rule: SpanRule) -> list[tuple[int, int]]:
-    whole, inner = {}, set()
+    whole, backward, inner = {}, set(), set()
     for first, start in enumerate(stops):
         for count, end in enumerate(stops[first:]):
             if end - start >= (rule.min_words if count >= rule.sentences else rule.enough_words):
                 whole[start] = end
                 break
+    for last, end in enumerate(stops):
+        for count, start in enumerate(stops[last::-1]):
+            if end - start >= (rule.min_words if count >= rule.sentences else rule.enough_words):
+                backward.add((start, end))
+                break
     for start in range(len(words) - 2 * rule.enough_words):
         end = start + 2 * rule.enough_words + 1
         if not any(whole.get(inside, end) < end for inside in range(start + 1, end)):
             longest = max(range(start, end - rule.enough_words + 1), key=lambda place: len(words[place]))
             inner.add((longest, longest + rule.enough_words))
-    return sorted(whole.items() | inner)
+    return sorted(whole.items() | backward | inner)
 
 
 def brute_force(docs: dict[int, str], rule: SpanRule) -> dict[int, str]:
@@ -86,6 +91,31 @@ def test_a_passage_of_51_words_is_caught_however_long_its_sentences_and_nothing_
     assert all(begin <= start < end <= stop for d, (begin, stop) in passages.items() for start, end in removed[d])
 
 
+def test_a_later_exact_copy_that_is_long_enough_for_a_span_comes_back_empty(spark):
+    rng = random.Random(15)
+    shapes = [shape for count in range(1, 5) for shape in product([1, 7, 23, 28], repeat=count)]
+    rows, expected = [], []
+    for number, shape in enumerate(shapes):
+        text = " ".join(f"{prose(rng, length)}." for length in shape)
+        has_span = sum(shape) >= (20 if len(shape) >= 3 else 25)
+        rows += [(2 * number, text), (2 * number + 1, text)]
+        expected += [(2 * number, text), (2 * number + 1, "" if has_span else text)]
+    assert rows_of(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text")) == expected
+
+
+def test_three_repeated_sentences_inside_other_text_all_go_whatever_their_lengths(spark):
+    rng = random.Random(16)
+    shapes = [shape for shape in product([1, 7, 12, 23, 28, 60], repeat=3) if sum(shape) >= 20]
+    rows, expected = [], []
+    for shape in shapes:
+        run = "".join(f"{prose(rng, length)}. " for length in shape)
+        for kept in (run, ""):
+            before, after = sentences(rng, 2)
+            expected.append((len(rows), f"{before} {kept}{after}"))
+            rows.append((len(rows), f"{before} {run}{after}"))
+    assert rows_of(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text")) == expected
+
+
 def test_odd_rows(spark):
     rng = random.Random(10)
     passage, other, long_text = (" ".join(sentences(rng, count)) for count in (4, 3, 20_000))
