@@ -93,6 +93,24 @@ def test_the_sample_flags_the_documents_that_quote_an_item_and_no_clean_ones(spa
     assert set() < {d for d in share if share[d] == 1} <= flagged <= {d for d in share if share[d] >= 0.8}
 
 
+def test_one_inner_edit_is_tolerated_only_in_items_of_49_words_or_more(spark):
+    rng = random.Random(5)
+    items = {length: words(rng, length) for length in (15, 48, 49, 80)}
+    rows, expected = [], []
+    for length, item in items.items():
+        head, (middle, *tail) = item[: length // 2], item[length // 2 :]
+        for inner in ([middle], ["other"], ["other", middle], []):
+            if inner == [middle]:
+                expected.append((len(rows), length, 1.0))
+            elif length >= 49:
+                expected.append((len(rows), length, (length - 9) / (length + 1)))
+            rows.append((len(rows), " ".join(words(rng, 30) + head + inner + tail + words(rng, 30))))
+    tables = documents(spark, rows), benchmark(spark, ((length, " ".join(item)) for length, item in items.items()))
+    assert rows_of(find_benchmark_items(*tables).select("doc_id", "item_id", "similarity")) == expected
+    found = {doc_id for doc_id, *_ in expected}
+    assert rows_of(drop_contaminated(*tables)) == [row for row in rows if row[0] not in found]
+
+
 def test_odd_documents_and_items(spark):
     rng = random.Random(4)
     item, long_item = prose(rng, 20), prose(rng, 1500)
