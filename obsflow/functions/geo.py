@@ -12,12 +12,17 @@ EARTH_RADIUS_KM = 6371.0
 
 def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """Haversine distance between two positions, given as names of columns in degrees."""
+    return F.expr(great_circle_sql(lat_a, lon_a, lat_b, lon_b))
+
+
+def great_circle_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """``great_circle_km`` as SQL, for positions that only a lambda can name."""
     haversine = (
         f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
         f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
     )
     # Between antipodes the sum can exceed 1 in its last bit, where asin is undefined.
-    return F.expr(f"2 * {EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2)")
+    return f"2 * {EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2)"
 
 
 def cartesian_km(lat: str, lon: str) -> Column:

@@ -1,9 +1,12 @@
-"""Exact nearest-neighbour and radius joins on the sphere, as equi-joins on grid cells.
+"""Exact nearest-neighbour and radius joins on the sphere, by shuffling on grid cells.
 
-Points are placed in a grid of cubes. Where a cube holds at most ``CELL_CAPACITY`` target sites, one join on
-the cube finds the candidates. A crowded cube is searched through ever finer grids, and at each one an origin
-keeps only the cubes that could still hold one of its nearest targets. A dense cluster therefore costs a few
-more joins instead of a comparison of all its pairs, and no candidate is ever dropped on a guess.
+Points are placed in a grid of cubes. For the nearest within a radius the cubes are tiles, many radii wide. An
+origin goes to its own tile and a target to each tile that it reaches, so what is shuffled does not depend on how
+densely they lie, and each tile is searched inside a task.
+
+Without a radius, and in a tile with more than ``TILE_CAPACITY`` target sites, the search joins through ever finer
+grids, and at each one an origin keeps only the cubes that could still hold one of its nearest targets. Neither way
+compares all pairs of a dense cluster, and no candidate is ever dropped on a guess.
 """
 
 from __future__ import annotations
@@ -11,23 +14,30 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, StructType
 
 from obsflow.functions.evaluation import constant
-from obsflow.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great_circle_km
+from obsflow.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great_circle_km, great_circle_sql
 from obsflow.operators.joins import lighter_side
+from obsflow.operators.tile_search import shortlists
+from obsflow.operators.versions import has_key
 from obsflow.sources.scratch import materialize
 
 CELL_CAPACITY = 128
+TILE_CAPACITY = 250_000
+_TILE_RADII = 16
+_BUSY_ORIGINS = 50_000
 _BROADCAST_ROWS = 200_000
 _REFINEMENT = 4
 _FINEST_KM = 1e-6
 _SLACK_KM = 1e-7  # far above floating-point error, so that pruning never loses a tie
 _AXES = "xyz"
+_CUBE = [f"_{axis}" for axis in _AXES]
 
 
 def nearest(
@@ -49,21 +59,25 @@ def nearest(
     """
     grid = _Grid(within_km, tuple(by))
     sites = _in_cells(targets if sites is None else sites, grid.side_km)
+
+    def by_descent(some: DataFrame) -> DataFrame:
+        return _descend(grid, _spread(some, origin_key), targets, sites, origin_key, k).drop("_spread")
+
     if within_km is None:
-        return _descend(grid, _spread(origins, origin_key), targets, sites, origin_key, k).drop("_spread")
+        return by_descent(origins)
 
-    crowded = sites.groupBy("_cell").agg((F.count("*") > CELL_CAPACITY).alias("_crowded")).where("_crowded")
+    origins = materialize(origins, "origins").withColumn("_point", cartesian_km("lat", "lon"))
+    tile = grid_cell("_point", grid.tile_km)
+    origins = origins.withColumns({f"_{axis}": tile[axis] for axis in _AXES}).drop("_point")
+    census = grid.in_tiles(sites).groupBy(_CUBE).count()
+    crowded = census.where(F.col("count") > TILE_CAPACITY).select(_CUBE)
     if crowded.isEmpty():
-        return _closest(grid.pairs(grid.in_reach(origins), targets, grid.side_km), origin_key, k)
+        return _search_tiles(grid, origins, grid.in_tiles(targets), k)
 
-    # Only the targets in crowded cubes need the descent. Each origin then takes the best of both kinds.
-    origins, crowded = _spread(materialize(origins, "origins"), origin_key), materialize(crowded, "crowded-cells")
-    marked = _in_cells(targets, grid.side_km).join(crowded, "_cell", "left").select(*targets.columns, "_crowded")
-    marked = materialize(marked, "targets")
-    sparse, dense = (marked.where(f"_crowded IS {state}").drop("_crowded") for state in ("NULL", "TRUE"))
-    in_the_open = grid.pairs(grid.in_reach(origins), lighter_side(sparse, "sparse-targets"), grid.side_km)
-    in_crowds = _descend(grid, origins, dense, sites.join(crowded, "_cell", "left_semi"), origin_key, k)
-    return _closest(in_the_open.unionByName(in_crowds.drop("place")), origin_key, k).drop("_spread")
+    crowded, targets = materialize(crowded, "crowded-tiles"), materialize(targets, "targets")
+    in_the_open = (side.join(crowded, _CUBE, "left_anti") for side in (origins, grid.in_tiles(targets)))
+    in_crowds = origins.join(crowded, _CUBE, "left_semi").drop(*_CUBE)
+    return _search_tiles(grid, *in_the_open, k).unionByName(by_descent(in_crowds))
 
 
 def within(
@@ -125,15 +139,29 @@ class _Grid:
     def side_km(self) -> float:
         return 2 * (min(self.reach_km, EARTH_RADIUS_KM) + _SLACK_KM)
 
+    @property
+    def tile_km(self) -> float:
+        return _TILE_RADII * self.reach_km
+
     def in_reach(self, origins: DataFrame) -> DataFrame:
         """Each origin once per ``_cell`` that its radius touches, which is eight at most."""
         placed = origins.withColumn("_point", cartesian_km("lat", "lon"))
         if self.within_km is None:
             return placed.withColumn("_cell", grid_cell("_point", self.side_km))
+        placed = self.touching(placed, "_point", self.side_km)
+        return placed.withColumn("_cell", F.expr(f"struct({_per_axis('_@ AS @')})")).drop(*_CUBE)
+
+    def in_tiles(self, targets: DataFrame) -> DataFrame:
+        """Each target once per tile that it reaches, which for most is only its own."""
+        placed = targets.withColumn("_target_point", cartesian_km("target_lat", "target_lon"))
+        return self.touching(placed, "_target_point", self.tile_km).drop("_target_point")
+
+    def touching(self, rows: DataFrame, point: str, side_km: float) -> DataFrame:
+        """Each row once per cube ``_x``, ``_y``, ``_z`` of the given size that the radius around it touches."""
         for axis in _AXES:
-            first, last = (f"floor((_point.{axis} {sign} {self.reach_km!r}D) / {self.side_km!r}D)" for sign in "-+")
-            placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
-        return placed.withColumn("_cell", F.expr(f"struct({_per_axis('_@ AS @')})")).drop("_x", "_y", "_z")
+            first, last = (f"floor(({point}.{axis} {sign} {self.reach_km!r}D) / {side_km!r}D)" for sign in "-+")
+            rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
+        return rows
 
     def pairs(self, frontier: DataFrame, targets: DataFrame, side_km: float) -> DataFrame:
         """Each origin with the targets in its cells that are within the radius, and their ``distance_km``."""
@@ -149,6 +177,53 @@ class _Grid:
         return pairs.drop("_cell", "_point", "_target_point")
 
 
+def _search_tiles(grid: _Grid, origins: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest targets in each origin's tile, with one shuffle of both sides and none of their pairs."""
+    group = [*grid.by, *_CUBE]
+    own, theirs = ([name for name in side.columns if name not in group] for side in (origins, targets))
+    origins, targets = (side.where(has_key(group)) for side in (origins, targets))
+    busy, blocks = F.broadcast(_busy_groups(origins, group)), F.coalesce("_blocks", F.lit(1))
+    plain = [field.name for field in origins.schema if isinstance(field.dataType, AtomicType)]
+    asking = origins.join(busy, group, "left").select(
+        *group, F.pmod(F.xxhash64(*plain), blocks).alias("_block"), F.struct(*own).alias("_origin")
+    )
+    offered = targets.join(busy, group, "left").select(
+        *group, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"), F.struct(*theirs).alias("_target")
+    )
+
+    order = [F.asc_nulls_last("_target.target_lat"), "_target.target_lon", "_target.target"]
+    position = (f"coalesce(_origin.{name}, _target.target_{name})" for name in ("lat", "lon"))
+    rows = (
+        asking.unionByName(offered, allowMissingColumns=True)
+        .withColumn("_first", F.row_number().over(Window.partitionBy(*group, "_block").orderBy(*order)) == 1)
+        .sortWithinPartitions(*group, "_block", *order)
+        .withColumn("_point", cartesian_km(*position))
+        .select("_first", "_point", F.struct(*grid.by, "_origin.*").alias("_origin"), "_target")
+    )
+    fields = rows.schema.toNullable()
+    listed = StructType([fields["_origin"]]).add("_found", ArrayType(fields["_target"].dataType))
+    found = rows.mapInArrow(partial(shortlists, k=k, reach_km=grid.reach_km, slack_km=_SLACK_KM), listed)
+
+    km = great_circle_sql("_origin.lat", "_origin.lon", "one.target_lat", "one.target_lon")
+    ranked = f"sort_array(transform(_found, (one, number) -> struct({km} AS distance_km, one.target, number AS at)))"
+    return (
+        found.selectExpr("*", f"posexplode({ranked}) AS (_ahead, _hit)")
+        .where((F.col("_ahead") < k) & (F.col("_hit.distance_km") <= grid.within_km))
+        .withColumn("_target", F.expr("_found[_hit.at]"))
+        .selectExpr("_origin.*", "_target.*", "_hit.distance_km", "_ahead + 1 AS place")
+    )
+
+
+def _busy_groups(origins: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups with more than one core's share of the origins, and the ``_blocks`` to deal those out to.
+
+    There are fewer such groups than cores, so they can always be broadcast.
+    """
+    share = max(_BUSY_ORIGINS, math.ceil(origins.count() / origins.sparkSession.sparkContext.defaultParallelism))
+    sized = origins.groupBy(*group).agg(F.ceil(F.count("*") / share).alias("_blocks"))
+    return materialize(sized.where("_blocks > 1"), "busy-tiles")
+
+
 def _closest(pairs: DataFrame, origin_key: Sequence[str], k: int) -> DataFrame:
     ranking = Window.partitionBy(*origin_key).orderBy("distance_km", "target")
     return pairs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)

@@ -14,8 +14,10 @@ from obsflow.operators.components import component_roots
 from obsflow.operators.nearest import nearest, within
 from obsflow.plain_sql import plain_sql
 from obsflow.plans.spatial.neighbours import station_groups
+from obsflow.session import session_settings
 from tests.builders import station, write_tables
 from tests.compare import assert_same_rows, duck, rows_of
+from tests.events import recording
 
 
 def scatter(rng: random.Random, count: int) -> list[tuple[float, float]]:
@@ -86,6 +88,44 @@ def test_nearest_among_the_targets_of_the_same_day(origins, targets, monkeypatch
     ]
 
 
+def test_a_dense_network_shuffles_each_row_about_once(spark, tmp_path):
+    rng = random.Random(9)
+    at_sea, on_land = ([(rng.uniform(35, 36), rng.uniform(127, 128)) for _ in range(2000)] for _ in range(2))
+    sites = points(spark, on_land, "target", "target_lat", "target_lon")
+    sides = (points(spark, at_sea, "origin", "lat", "lon"), sites)
+    days = (side.withColumn("day", F.explode(F.lit([1, 2, 3]))) for side in sides)
+    with recording(spark, tmp_path / "events") as events:
+        found = nearest(*days, ["origin", "day"], 1, within_km=30.0, by=["day"], sites=sites)
+        partners = rows_of(found.select("origin", "day", "target"))
+        exchanges = [node for node in events.nodes("Exchange") if node["nodeName"] == "Exchange"]
+        shuffled = sum(sum(events.per_task(node, "shuffle records written")) for node in exchanges)
+    closest = distances(at_sea, on_land).argmin(axis=1)
+    assert partners == [(origin, day, target) for origin, target in enumerate(closest) for day in (1, 2, 3)]
+    assert shuffled < 1.5 * 3 * (len(at_sea) + len(on_land))
+
+
+@pytest.mark.parametrize("k", [1, 3, 20])
+def test_a_tile_may_span_many_batches(spark, origins, targets, k):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = rows_of(nearest(origins, targets, ["origin"], k, within_km=40.0).select("origin", "place", "target"))
+    assert found == [(n, *hit) for n in range(len(ORIGINS)) for hit in ranked(n, range(len(TARGETS)), k, 40.0)]
+
+
+@pytest.mark.parametrize(("limit", "rows"), [("TILE_CAPACITY", 200), ("_BUSY_ORIGINS", 1)])
+def test_a_tile_too_full_for_one_task_loses_no_neighbour(origins, targets, monkeypatch, limit, rows):
+    monkeypatch.setattr(f"obsflow.operators.nearest.{limit}", rows)
+    found = rows_of(nearest(origins, targets, ["origin"], 3, within_km=40.0).select("origin", "place", "target"))
+    assert found == [(n, *hit) for n in range(len(ORIGINS)) for hit in ranked(n, range(len(TARGETS)), 3, 40.0)]
+
+
+def test_rows_without_a_day_or_a_position_meet_nothing(spark):
+    rows = [(1, None, 0.0, 0.0), (2, 1, None, 0.0), (3, 1, 0.0, None), (4, 1, 0.0, 0.0), (5, 1, 0.0, 0.0)]
+    asking = spark.createDataFrame(rows, "origin int, day int, lat double, lon double")
+    offered = asking.toDF("target", "day", "target_lat", "target_lon")
+    found = nearest(asking, offered, ["origin"], 1, within_km=30.0, by=["day"])
+    assert rows_of(found.select("origin", "target", "distance_km")) == [(4, 4, 0.0), (5, 4, 0.0)]
+
+
 def test_all_targets_within_a_radius(origins, targets):
     found = rows_of(within(origins, targets, 25.0).select("origin", "target", "distance_km"))
     assert [[origin, target] for origin, target, _ in found] == np.argwhere(KM <= 25).tolist()
