@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
+from itertools import islice, repeat
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from obsflow.sources.stored import StoredTable
 # A wave that holds every slot of every run.
 EVERY_SLOT = 2**31 - 1
 
+_MOST_LOTS_PER_COMMIT = 32
 _ANSWER = ["response_id", "fetched_at", "status", "body"]
 _STORED_DDL = (
     "response_id bigint, run_id bigint, feed string, network string, tm string, query_string string, "
@@ -84,8 +85,10 @@ class LiveService:
     """Calls the real service from ``tasks`` Spark tasks, and stores every answer before anything reads it.
 
     At most ``tasks * client.threads`` requests are open at a time, whatever the size of the cluster. Answers are
-    committed whenever the tasks have sent about ``requests_per_task`` each, which is all that a retried task or a
-    stop can cost. Unless told to ``refetch``, a slot that has an intact answer in the store is not asked for again.
+    committed after each lot of about ``requests_per_task`` for every task. Where they come so fast that committing
+    would take longer than asking, as many lots go together as the latest pace fits into ``commit_seconds``, 32 at
+    most. One commit's requests are all that a retried task or a stop can cost. Unless told to ``refetch``, a slot
+    that has an intact answer in the store is not asked for again.
     """
 
     client: HttpClient
@@ -96,6 +99,7 @@ class LiveService:
     wave_slots: int = 256
     requests_per_task: int = 256
     refetch: bool = False
+    commit_seconds: float = 10.0
 
     def waves(self) -> Iterator[int]:
         """One slot first, so that a bad key costs one request per run. Then four times as many each time."""
@@ -131,18 +135,25 @@ class LiveService:
         return reduce(DataFrame.unionByName, answers)
 
     def _fetch(self, requests: DataFrame, stored_columns: list[str]) -> Iterator[str]:
-        """Send the requests in committed lots of bounded size, and name the folder of each lot's answers."""
+        """Send the requests in committed lots of bounded size, and name the folder of each commit's answers."""
         spark, lots = requests.sparkSession, math.ceil(requests.count() / (self.tasks * self.requests_per_task))
         if not lots:
             return
         requests = requests.selectExpr("response_id", "run_id", "feed", "network", "slot AS tm", "query_string")
         folder, answer_ddl = scratch_folder(spark, "lots"), f"{requests.schema.toNullable().toDDL()}, {ANSWER_DDL}"
-        for lot in write_deliveries(requests, F.pmod("response_id", F.lit(lots)), folder):
-            some = spark.read.schema(requests.schema).parquet(f"{folder}/{lot}").repartition(self.tasks, "response_id")
+        lot_of_request = F.pmod("response_id", F.lit(lots))
+        # Else every task would leave a small file in every lot.
+        waiting = iter(write_deliveries(requests.repartition(lot_of_request), lot_of_request, folder))
+        together = 1
+        while taken := [f"{folder}/{lot}" for lot in islice(waiting, together)]:
+            started = time.perf_counter()
+            some = spark.read.schema(requests.schema).parquet(*taken).repartition(self.tasks, "response_id")
             answers = parse_reports(some.mapInArrow(self.client.answer_batches, answer_ddl))
             answers = answers.withColumn("intact", is_intact()).select(stored_columns)
             version = self.store.write_version(answers)
             self.store.append_version(version, answers.schema)
+            lots_per_second = len(taken) / (time.perf_counter() - started)
+            together = max(1, int(min(lots_per_second * self.commit_seconds, _MOST_LOTS_PER_COMMIT)))
             yield self.store.path(version)
 
 

@@ -6,6 +6,7 @@ import io
 from dataclasses import replace
 from email.message import Message
 from http.client import HTTPResponse, IncompleteRead
+from itertools import count
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
@@ -102,6 +103,17 @@ def test_a_stop_keeps_the_answers_so_far_and_they_are_not_fetched_again(spark, t
     assert len(calls.read_text().split()) == stored_answers(service.store).count() == 60
 
 
+@pytest.mark.parametrize(("seconds", "commits"), [(0.5, 2), (60.0, 4)])
+def test_lots_share_a_commit_only_while_answers_come_fast(spark, tmp_path, monkeypatch, seconds, commits):
+    monkeypatch.setattr("obsflow.sources.service.time", SimpleNamespace(perf_counter=count(step=seconds).__next__))
+    year, calls = frame(spark, "fetch_runs", [run(1, "surface", "20240101", "20241231")]), tmp_path / "calls"
+    service = replace(live(spark, tmp_path, noting(calls, 200, surface_report())), requests_per_task=50)
+    assert fetch_all(year, service).where("status = 200").count() == 366
+    assert len(service.store.parts()) == commits
+    asked = calls.read_text().split()
+    assert len(asked) == len(set(asked)) == stored_answers(service.store).count() == 366
+
+
 def test_a_good_page_is_read_to_its_end(monkeypatch):
     chunks = b"".join(b"%x\r\n%s\r\n" % (len(chunk), chunk) for chunk in ["가".encode() * 50_000, b"end", b""])
     wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks)
