stream_marine_dedup: read each batch twice instead of four times

Symptom: Every batch was read in full four times: for its first arrivals, its diverted rows, its newest fetch time and the keys to remember.
Evidence: On 3,989,984 readings the query read 27,823,108 rows in 27 stages with 14 exchanges; Spark prunes neither rows nor columns of a stream batch.
Fix: Note the newest fetch time while the diverted rows are written, and take the keys to remember from the rows just stored, which are already distinct.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 840 -> 728 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.34 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3564 -> 2991 s, shuffle 12.26 -> 12.25 GB, spill 14.62 -> 14.67 GB, read 22.72 -> 15.45 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 800 -> 936 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.41 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -121,10 +121,13 @@ class StoredTable(VersionedFolder):
         self.commit({WHOLE: self.write_version(rows)}, rows.schema, batch_id=batch_id)
         return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, unless they are the stream batch that was added last."""
-        if batch_id is None or not self.has_batch(batch_id):
-            self.append_version(self.write_version(rows), rows.schema, batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows and return them as stored. The stream batch that was added last is only handed back."""
+        if batch_id is not None and self.has_batch(batch_id):
+            return rows
+        version = self.write_version(rows)
+        self.append_version(version, rows.schema, batch_id)
+        return self.spark.read.schema(rows.schema).parquet(self.path(version))
 
     def append_version(self, version: str, schema: StructType, batch_id: int | None = None) -> None:
         """Add a written subfolder as a part.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,23 +47,36 @@ class FirstArrivals:
         return start(readings.writeStream.foreachBatch(self.apply), self.folder, interval)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Append one batch. Each table commits the batch's id with its rows, so a replay adds nothing twice."""
+        """Append one batch. Each table commits the batch's id with its rows, so a replay adds nothing twice.
+
+        Spark reads all rows and columns of a batch anew for every use, so only the two appends use it.
+        """
         if self.recent.has_batch(batch_id):
             return
         is_late = F.col("fetched_at") - F.col("tm_kst") > F.lit(self.patience)
         reason = F.when(~has_key(SEA_READING), "keyless").when(is_late, "late")
-        diverted = batch.withColumn("reason", reason).where("reason IS NOT NULL")
         known = self.recent.read(like=batch.select(*SEA_READING))
         unseen = earliest_fetch(batch.where(reason.isNull()), SEA_READING).join(known, list(SEA_READING), "left_anti")
-        run_together(
+        added, newest = run_together(
             batch.sparkSession,
             lambda: self.table.append(unseen.selectExpr(*batch.columns), batch_id),
-            lambda: self.set_aside.append(diverted, batch_id),
+            lambda: self._divert(batch.withColumn("reason", reason), batch_id),
         )
 
-        horizon = batch.agg(F.max("fetched_at") - F.lit(self.patience)).scalar()
-        keys = known.unionByName(batch.where(reason.isNull()).select(*SEA_READING))
-        self.recent.replace(keys.where(F.coalesce(F.col("tm_kst") >= horizon, F.lit(True))).distinct(), batch_id)
+        # Each on-time key was either known or has just been added, so none comes twice.
+        keys = known.unionByName(added.select(*SEA_READING))
+        if newest is not None:
+            keys = keys.where(F.col("tm_kst") >= F.lit(newest).cast("timestamp_ntz") - F.lit(self.patience))
+        self.recent.replace(keys, batch_id)
+
+    def _divert(self, batch: DataFrame, batch_id: int) -> str | None:
+        """Set aside the rows that have a ``reason``, and return the whole batch's newest ``fetched_at`` as text."""
+        newest = F.max("fetched_at").cast("string").alias("newest")
+        if self.set_aside.has_batch(batch_id):
+            return batch.agg(newest).first()["newest"]
+        seen = Observation()
+        self.set_aside.append(batch.observe(seen, newest).where("reason IS NOT NULL"), batch_id)
+        return seen.get["newest"]
 
 
 class SeaWindows:

@@ -16,6 +16,7 @@ from obsflow.streaming.sea import FirstArrivals, SeaStateBoard, SeaWindows, Sile
 from obsflow.streaming.snapshots import SnapshotIngest
 from tests.builders import NOON, frame, land_day, sea_reading, write_text_files
 from tests.compare import assert_same_rows, duck, rows_of
+from tests.events import recording
 from tests.faults import stopping_before_commit
 
 SHUFFLED = "pmod(hash(*), 2) = 0"
@@ -81,6 +82,44 @@ def test_late_and_keyless_rows_are_diverted_and_old_readings_forgotten(spark, tm
     assert rows_of(job.recent.read()) == [(2, hours_later(24))]
 
 
+def test_first_arrivals_read_a_batch_once_for_each_table_that_takes_its_rows(spark, tmp_path):
+    job = FirstArrivals(spark, str(tmp_path / "job"))
+    deliver(job, frame(spark, "marine_obs", [sea_reading(1, NOON)]))
+    with recording(spark, tmp_path / "events") as events:
+        deliver(job, frame(spark, "marine_obs", [sea_reading(1, hours_later(hours)) for hours in range(100)]))
+        passes = [sum(events.per_task(node)) for node in events.nodes("Scan ExistingRDD")]
+    assert passes == [100, 100]
+    assert rows_of(job.recent.read()) == [(1, hours_later(hours)) for hours in range(75, 100)]
+
+
+@pytest.mark.parametrize("stop_at", [None, "readings", "set_aside", "recent"])
+def test_the_newest_fetch_decides_what_is_remembered_even_if_it_adds_no_row(spark, tmp_path, stop_at):
+    job = FirstArrivals(spark, str(tmp_path))
+    job.apply(frame(spark, "marine_obs", [sea_reading(1, NOON), sea_reading(2, hours_later(6))]), 0)
+    keyless = [sea_reading(None, hours_later(7)), sea_reading(4, None, hours_later(7))]
+    refetch = sea_reading(2, hours_later(6), hours_later(30))
+    batch = frame(spark, "marine_obs", 2 * [*keyless, sea_reading(3, hours_later(8)), refetch])
+    if stop_at:
+        with stopping_before_commit(stop_at):
+            job.apply(batch, 1)
+    job.apply(batch, 1)
+    assert rows_of(job.table.read().select("stn_id")) == [(1,), (2,), (3,)]
+    assert rows_of(job.set_aside.read().select("reason")) == 4 * [("keyless",)]
+    assert rows_of(job.recent.read()) == [(2, hours_later(6)), (3, hours_later(8))]
+
+
+def test_an_empty_batch_forgets_nothing_and_a_keyless_one_moves_time_on(spark, tmp_path):
+    job = FirstArrivals(spark, str(tmp_path))
+    for rows, remembered in [
+        ([], []),
+        ([sea_reading(1, NOON)], [(1, NOON)]),
+        ([], [(1, NOON)]),
+        ([sea_reading(None, hours_later(25))], []),
+    ]:
+        deliver(job, frame(spark, "marine_obs", rows))
+        assert rows_of(job.recent.read()) == remembered
+
+
 def test_late_readings_shorten_split_and_withdraw_alerts(spark, tmp_path):
     def alerts_after(heard: dict[int, list[int]]) -> list[tuple]:
         readings = [sea_reading(stn_id, hours_later(hour)) for stn_id, hours in heard.items() for hour in hours]
