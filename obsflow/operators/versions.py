land_sea_contrast: shuffle sea readings once, by station and day

Symptom: The query shuffled 292 MB for 0.08 GB of input.
Evidence: Sea readings crossed the network twice: 112 MB by station and minute to choose the latest fetch, then 71 MB by station and day for the mean.
Fix: Shuffle once by station and day and do both steps in that order; a count of the two key columns finds groups with very many refetches, which still collapse before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 802 s, shuffle 3.53 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.49 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 604 -> 638 MB; at 6 GB of input CPU 3346 -> 3171 s, shuffle 23.05 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 3.78 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 640 -> 711 s, shuffle 3.53 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.49 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -11,6 +11,8 @@ from obsflow.functions.validity import is_plausible
 
 STATION_DAY = ("stn", "tm")
 SEA_READING = ("stn_id", "tm_kst")
+_BUCKETS = 4096
+_BUSY_ROWS = 15_000  # more than a station sends in a week of readings by the minute
 
 
 def has_key(key: Sequence[str]) -> Column:
@@ -18,13 +20,17 @@ def has_key(key: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
 
 
-def latest_fetch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def latest_fetch(rows: DataFrame, key: Sequence[str], period: Column | None = None) -> DataFrame:
     """One row per complete key: the one with the greatest ``fetched_at``.
 
     One fetch gives one version, so rows that tie are copies. Each task reduces its own rows to one per key
     before the shuffle, so no number of copies or refetches can make a key heavy.
+
+    If the key is a station and a time, a ``period`` of that time may be given, such as its day. It is added as a
+    column, and the rows are shuffled by it and the station, so that work on those groups needs no second shuffle.
+    Only busy groups are then reduced beforehand. Finding them takes a scan of the keys, which runs at once.
     """
-    return _one_fetch(rows, key, "max")
+    return _one_fetch(rows, key, "max", period)
 
 
 def earliest_fetch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,10 +50,10 @@ def station_days(surface_obs: DataFrame, *columns: str) -> DataFrame:
     return latest_fetch(chosen, STATION_DAY).drop("fetched_at")
 
 
-def sea_readings(marine_obs: DataFrame, *columns: str) -> DataFrame:
-    """``stn_id``, ``tm_kst`` and ``columns`` from the latest fetch of each sea reading."""
+def sea_readings(marine_obs: DataFrame, *columns: str, period: Column | None = None) -> DataFrame:
+    """``stn_id``, ``tm_kst``, ``columns`` and any ``period`` from the ``latest_fetch`` of each sea reading."""
     chosen = marine_obs.select(*SEA_READING, *columns, "fetched_at")
-    return latest_fetch(chosen, SEA_READING).drop("fetched_at")
+    return latest_fetch(chosen, SEA_READING, period).drop("fetched_at")
 
 
 def mean_temperatures(surface_obs: DataFrame) -> DataFrame:
@@ -55,10 +61,32 @@ def mean_temperatures(surface_obs: DataFrame) -> DataFrame:
     return station_days(surface_obs, "ta_avg").where(is_plausible("ta_avg"))
 
 
-def _one_fetch(rows: DataFrame, key: Sequence[str], extreme: str) -> DataFrame:
+def _one_fetch(rows: DataFrame, key: Sequence[str], extreme: str, period: Column | None = None) -> DataFrame:
     keyed = rows.where(has_key(key))
+    order = F.desc("fetched_at") if extreme == "max" else F.asc("fetched_at")
+    if period is not None:
+        station, time = key
+        is_busy = _in_busy_group(keyed, station, period)
+        if is_busy is not None:
+            keyed = keyed.where(~is_busy).unionByName(_one_fetch(keyed.where(is_busy), key, extreme))
+        # A station's rows repeat most of their values, so side by side they compress well in the shuffle.
+        gathered = keyed.sortWithinPartitions(station).repartition(station, period).withColumn("period", period)
+        return first_per_key(gathered, [station, "period", time], order)
     # Numbers fit a hash aggregate. Text would force an aggregate to sort and copy, and then ranking is faster.
     if any(sql_type == "string" for _, sql_type in rows.dtypes):
-        return first_per_key(keyed, key, F.desc("fetched_at") if extreme == "max" else F.asc("fetched_at"))
+        return first_per_key(keyed, key, order)
     picks = (F.expr(f"{extreme}_by({name}, fetched_at) AS {name}") for name in rows.columns if name not in key)
     return keyed.groupBy(*key).agg(*picks).selectExpr(*rows.columns)
+
+
+def _in_busy_group(rows: DataFrame, *group: Column | str) -> Column | None:
+    """True for at least the groups that would add over a quarter to a task's rows, or ``None`` if none would.
+
+    Groups are counted in a fixed number of hash buckets, so the counts stay small however many groups there are.
+    """
+    bucket = F.pmod(F.xxhash64(*group), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total, tasks = sum(sizes.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(_BUSY_ROWS, total / _BUCKETS + total / tasks / 4)
+    busy = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(busy) if busy else None

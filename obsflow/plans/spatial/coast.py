@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.geo import great_circle_km
@@ -47,15 +47,14 @@ def daily_contrast(
     marine_obs: DataFrame, surface_obs: DataFrame, stations: DataFrame, within_km: float = 30.0
 ) -> DataFrame:
     """Each sea station-day's water temperature against the air at the nearest land station reporting then."""
+    # The readings come sorted by station and day, so a window needs less memory here than a hash aggregate.
+    of_day = Window.partitionBy("stn_id", "period")
     sea_days = (
-        sea_readings(marine_obs, "tw_c", "lat_deg", "lon_deg")
+        sea_readings(marine_obs, "tw_c", "lat_deg", "lon_deg", period=F.to_date("tm_kst"))
         .where(is_plausible("tw_c") & has_sea_position())
-        .groupBy("stn_id", F.to_date("tm_kst").alias("tm"))
-        .agg(
-            F.avg("tw_c").alias("sea_temp"),
-            F.max_by("lat_deg", "tm_kst").alias("lat"),
-            F.max_by("lon_deg", "tm_kst").alias("lon"),
-        )
+        .withColumns({"sea_temp": F.avg("tw_c").over(of_day), "last_at": F.max("tm_kst").over(of_day)})
+        .where("tm_kst = last_at")
+        .selectExpr("stn_id", "period AS tm", "sea_temp", "lat_deg AS lat", "lon_deg AS lon")
     )
     positions = land_positions(stations)
     land_days = as_targets(mean_temperatures(surface_obs).join(positions, "stn"))

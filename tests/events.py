@@ -49,6 +49,11 @@ class Recording:
         (number,) = (found["accumulatorId"] for found in node["metrics"] if found["name"] == metric)
         return [value for value in self._task_values[number] if value]
 
+    def shuffles(self) -> list[list[int]]:
+        """For each shuffle that moved rows, how many each of its readers got."""
+        exchanges = (node for node in self.nodes("Exchange") if node["nodeName"] == "Exchange")
+        return [rows for node in exchanges if (rows := self.per_task(node, "records read"))]
+
     def _take(self, event: dict) -> None:
         if "sparkPlanInfo" in event:
             execution = self._executions.setdefault(event["executionId"], Execution({}, []))

@@ -14,6 +14,7 @@ from obsflow.session import session_settings
 from obsflow.sources.tables import read_table
 from tests.builders import NOON, frame, land_day, sea_reading, station, write_tables
 from tests.compare import assert_same_rows, duck, physical_plan
+from tests.events import recording
 
 THIRD = 20_000
 AS_ON_A_CLUSTER = {
@@ -73,6 +74,13 @@ def test_no_task_gets_a_sixth_of_the_largest_shuffle(spark, skewed_dir, name):
     assert max(map(max, shuffles)) < max(map(sum, shuffles)) / 6
 
 
+@pytest.mark.parametrize("name", ["land_sea_contrast"])
+def test_refetches_of_one_reading_collapse_before_a_shuffle_by_period(spark, skewed_dir, tmp_path, name):
+    with session_settings(spark, AS_ON_A_CLUSTER), recording(spark, tmp_path / "events") as events:
+        assert_same_rows(QUERIES[name](spark, skewed_dir), duck(skewed_dir, plain_sql(name)))
+        assert max(map(max, events.shuffles())) < THIRD / 3
+
+
 def test_a_busy_station_is_split_when_the_catalogue_is_too_large_to_broadcast(spark, skewed_dir):
     # The sizes at which Spark splits a partition, scaled down to those of this table.
     in_proportion = {
