marine_station_history: shuffle sea readings once, by station and week

Symptom: The query shuffled 155 MB for 0.04 GB of input.
Evidence: Readings crossed the network twice: 74 MB by station and minute to choose the latest fetch, then 58 MB by station and week to find the runs.
Fix: Shuffle once by station and week and do both steps in that order; the sort before that shuffle, shared with land_sea_contrast, is now by station and time, which needs less memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 582 -> 470 s, shuffle 2.32 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.31 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 419 -> 587 MB; at 6 GB of input CPU 2072 -> 1251 s, shuffle 16.48 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.87 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 724 -> 502 s, shuffle 2.89 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.46 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 805 MB.

@@ -98,14 +98,22 @@ def number_in_time(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
 
 
 def equal_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, series: Sequence[str], min_readings: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    series: Sequence[str],
+    min_readings: int = 1,
+    *,
+    period: str | None = None,
 ) -> DataFrame:
     """The maximal runs of equal values in each of the ``series`` columns, which share a type.
 
     A run has the keys, ``series`` (the column's name), ``value``, ``first_at``, ``last_at`` and ``readings``.
-    Nulls are passed over. ``time`` must be unique within a key.
+    Nulls are passed over. ``time`` must be unique within a key. If the rows are already shuffled by key and a
+    ``period`` of time, name that column: it then serves as the block, and the rows stay where they are.
     """
-    pieces = _runs_within_blocks(rows, keys, time, series, with_singles=min_readings <= 1)
+    blocks = rows.withColumn("_block", F.col(period) if period else block_of(F.col(time), WEEK))
+    pieces = _runs_within_blocks(blocks, keys, time, series, with_singles=min_readings <= 1)
     is_long, at_edge = F.col("readings") >= min_readings, F.col("_opens") | F.col("_closes")
 
     # Only a block's first and last run can reach into another block. Those of a key share the null lane,
@@ -150,13 +158,13 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: timedelta, **com
 
 
 def _runs_within_blocks(
-    rows: DataFrame, keys: Sequence[str], time: str, series: Sequence[str], with_singles: bool
+    blocks: DataFrame, keys: Sequence[str], time: str, series: Sequence[str], with_singles: bool
 ) -> DataFrame:
     """Runs cut at block edges, with whether each ``_opens`` or ``_closes`` its block.
 
     One sort serves all series, and only the rows at the two ends of a run go on from there.
     """
-    in_block = Window.partitionBy("_block", *keys).orderBy(time)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(time)
 
     def marks(name: str) -> Column:
         """``_starts`` and ``_ends`` are null where the value's neighbour lies in another block."""
@@ -169,8 +177,7 @@ def _runs_within_blocks(
         )
 
     run_ends = (
-        rows.withColumn("_block", block_of(F.col(time), WEEK))
-        .withColumn("_marks", F.array(*map(marks, series)))
+        blocks.withColumn("_marks", F.array(*map(marks, series)))
         .select("_block", *keys, time, F.inline_outer("_marks"))
         .where("value IS NOT NULL AND (_starts OR _ends) IS NOT FALSE")
         .where("true" if with_singles else "(_starts AND _ends) IS NOT TRUE")

@@ -70,7 +70,8 @@ def _one_fetch(rows: DataFrame, key: Sequence[str], extreme: str, period: Column
         if is_busy is not None:
             keyed = keyed.where(~is_busy).unionByName(_one_fetch(keyed.where(is_busy), key, extreme))
         # A station's rows repeat most of their values, so side by side they compress well in the shuffle.
-        gathered = keyed.sortWithinPartitions(station).repartition(station, period).withColumn("period", period)
+        # Sorting by the station alone would be a radix sort, which reserves more memory.
+        gathered = keyed.sortWithinPartitions(station, time).repartition(station, period).withColumn("period", period)
         return first_per_key(gathered, [station, "period", time], order)
     # Numbers fit a hash aggregate. Text would force an aggregate to sort and copy, and then ranking is faster.
     if any(sql_type == "string" for _, sql_type in rows.dtypes):

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.functions.clock import HOUR, to_micros
+from obsflow.functions.clock import HOUR, block_of, to_micros
 from obsflow.functions.geo import great_circle_km
 from obsflow.functions.validity import has_sea_position
 from obsflow.operators.joins import prefilter
-from obsflow.operators.sequences import equal_runs, number_in_time, with_previous
+from obsflow.operators.sequences import WEEK, equal_runs, number_in_time, with_previous
 from obsflow.operators.versions import sea_readings
 from obsflow.sources.scratch import materialize
 from obsflow.sources.tables import read_table
@@ -23,8 +23,9 @@ def station_history(marine_obs: DataFrame) -> DataFrame:
 
     A period is valid until the next one begins, so a station's periods neither overlap nor leave holes.
     """
-    identities = _fixes(marine_obs).select("stn_id", "tm_kst", F.struct(*_IDENTITY).alias("identity"))
-    runs = equal_runs(identities, ["stn_id"], "tm_kst", ["identity"])
+    by_week = _fixes(marine_obs, period=block_of(F.col("tm_kst"), WEEK))
+    identities = by_week.select("stn_id", "period", "tm_kst", F.struct(*_IDENTITY).alias("identity"))
+    runs = equal_runs(identities, ["stn_id"], "tm_kst", ["identity"], period="period")
     periods = materialize(runs.select("stn_id", "value.*", "first_at", "readings"), "periods")
     return number_in_time(periods, ["stn_id"], "first_at").selectExpr(
         "stn_id", "position AS version", *_IDENTITY, "first_at AS valid_from", "next_time AS valid_to", "readings"
@@ -80,5 +81,5 @@ def drifter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return buoy_tracks(read_table(spark, data_dir, "marine_obs"))
 
 
-def _fixes(marine_obs: DataFrame) -> DataFrame:
-    return sea_readings(marine_obs, *_IDENTITY).where(F.col("stn_ko").isNotNull() & has_sea_position())
+def _fixes(marine_obs: DataFrame, period: Column | None = None) -> DataFrame:
+    return sea_readings(marine_obs, *_IDENTITY, period=period).where(F.col("stn_ko").isNotNull() & has_sea_position())

@@ -74,7 +74,7 @@ def test_no_task_gets_a_sixth_of_the_largest_shuffle(spark, skewed_dir, name):
     assert max(map(max, shuffles)) < max(map(sum, shuffles)) / 6
 
 
-@pytest.mark.parametrize("name", ["land_sea_contrast"])
+@pytest.mark.parametrize("name", ["land_sea_contrast", "marine_station_history"])
 def test_refetches_of_one_reading_collapse_before_a_shuffle_by_period(spark, skewed_dir, tmp_path, name):
     with session_settings(spark, AS_ON_A_CLUSTER), recording(spark, tmp_path / "events") as events:
         assert_same_rows(QUERIES[name](spark, skewed_dir), duck(skewed_dir, plain_sql(name)))

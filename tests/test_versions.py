@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from obsflow.operators import versions
 from obsflow.operators.versions import sea_readings
 from obsflow.plain_sql import plain_sql
+from obsflow.plans.marine.tracks import station_history
 from obsflow.queries import QUERIES
 from obsflow.session import session_settings
 from tests.builders import NOON, days_from, frame, land_day, sea_reading, station, write_tables
 from tests.compare import assert_same_rows, duck, rows_of
 from tests.events import recording
 
-BY_PERIOD = ["land_sea_contrast"]
+BY_PERIOD = ["land_sea_contrast", "marine_station_history"]
 
 
 def later(hours: int):
@@ -57,3 +58,18 @@ def test_readings_are_shuffled_once_on_their_way_to_periods(spark, tmp_path, nam
     with session_settings(spark, unmerged), recording(spark, tmp_path / "events") as events:
         assert_same_rows(QUERIES[name](spark, folder), duck(folder, plain_sql(name)))
         assert len(readings) <= sum(map(sum, events.shuffles())) < 1.3 * len(readings)
+
+
+def test_a_history_runs_across_weeks_and_passes_over_odd_rows(spark):
+    def seen(hours: int, name: str | None, delay: int = 0, stn_id: int | None = 1, lat: float | None = 35.0) -> dict:
+        return sea_reading(stn_id, later(hours), later(hours + delay), stn_ko=name, lat_deg=lat, lon_deg=127.0)
+
+    repeated = 2 * [seen(0, "가"), seen(900, "가"), seen(901, "나"), seen(2000, "가")]
+    revised, withdrawn = [seen(200, "나"), seen(200, "가", delay=700)], [seen(400, "나"), seen(400, None, delay=1)]
+    unusable = [seen(1, "나", stn_id=None), seen(2, "나") | {"tm_kst": None}, seen(3, "나", lat=None)]
+    history = station_history(frame(spark, "marine_obs", [*repeated, *revised, *withdrawn, *unusable]))
+    assert rows_of(history.select("stn_id", "version", "stn_ko", "valid_from", "valid_to", "readings")) == [
+        (1, 1, "가", NOON, later(901), 3),
+        (1, 2, "나", later(901), later(2000), 1),
+        (1, 3, "가", later(2000), None, 1),
+    ]
